@@ -6,13 +6,13 @@ Nothing here shuffles, so it serves batches and streams alike. Repeated payloads
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens.functions.evaluation import once
 from joblens.functions.links import vacancy_id_of, vacancy_ids_in
 from joblens.functions.numbers import to_whole_number
-from joblens.functions.text import NOT_SPECIFIED, SPACE_CHARACTERS, match_text, strip
+from joblens.functions.text import NOT_SPECIFIED, SPACE_CHARACTERS, match_text, or_empty, strip
 from joblens.operators.keywords import KeywordRules
 from joblens.sources.markup import Element, parse_html, read_each, text_fields
 
@@ -47,10 +47,11 @@ def detail_listings(pages: DataFrame, rules: KeywordRules) -> DataFrame:
     """The listing on each detail page that has a title and describes an IT job."""
     parsed = pages.select("payload_id", "url", once(read_each(F.col("body"), _read_detail, _DETAIL)).alias("page"))
     titled = parsed.select("payload_id", "url", "page.*").where(F.col("title") != "")
-    tags = F.nullif("skills", F.lit(""))
-    in_it = rules.keep_matching(
-        titled, match_text("title", F.coalesce(tags, F.substring("description", 1, MATCHED_DESCRIPTION)))
-    )
+
+    def skills_or_description(length: int) -> Column:
+        return F.coalesce(F.nullif("skills", F.lit("")), F.substring(or_empty("description"), 1, length))
+
+    in_it = rules.keep_matching(titled, match_text("title", skills_or_description(MATCHED_DESCRIPTION)))
     return in_it.select(
         "payload_id",
         F.col("url").alias("link"),
@@ -58,7 +59,7 @@ def detail_listings(pages: DataFrame, rules: KeywordRules) -> DataFrame:
         F.coalesce("company", F.lit(NOT_SPECIFIED)).alias("company"),
         *[F.coalesce(to_whole_number(name), F.lit(0)).alias(name) for name in ("salary_min", "salary_max")],
         F.coalesce("region", F.lit("Russia")).alias("region"),
-        F.coalesce(tags, F.substring("description", 1, STORED_DESCRIPTION)).alias("skills_req"),
+        skills_or_description(STORED_DESCRIPTION).alias("skills_req"),
         F.coalesce(F.translate("salary_text", "\xa0", " "), F.lit(NOT_SPECIFIED)).alias("salary_text"),
     )
 

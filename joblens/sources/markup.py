@@ -78,8 +78,10 @@ class Element:
 def parse_html(body: str) -> Element:
     """The root of a page. Comments and scripts hold nothing, and elements left open end with their parent."""
     page = _Page()
-    # The extra bracket flushes the last text, while a tag or comment that was cut off stays unread.
-    page.feed(body + "<")
+    # A marked section is made a comment, as browsers read it; the parser would raise on an unknown one.
+    page.feed(body.replace("<![", "<! ["))
+    # One more bracket flushes the last text, while a tag or comment that was cut off stays unread.
+    page.feed("<")
     while page.open:
         page.close_innermost()
     return page.elements[0]
