@@ -1,10 +1,15 @@
 """Matching listings of one vacancy across sources when link, title and company are all written differently.
 
-There are no labelled pairs, so the data vouches for itself. Listings are compared on four normalised fields.
-Agreeing on two or three of them is a *rule*, and a field that the rule does not use is its *witness*: if the rule
-finds true matches, the witness mostly agrees too, and if it finds coincidences, it does not. How far a rule can be
-trusted depends on how common the agreeing values are, since one title at a staffing agency means little and at a
-small firm a lot. So trust is learned per rule and band of rarity.
+There are no labelled pairs, so the data vouches for itself. Listings are compared on four normalised fields:
+skills, pay, employer and title. Two things are learned.
+
+*Filler words.* Listings that agree on everything but the title show which title words come and go, such as
+"urgent" or "hybrid". Titles are compared without them.
+
+*Trust.* Agreeing on two or three fields is a rule, and a field that the rule does not use is its witness: if the
+rule finds true matches the witness mostly agrees too, and if it finds coincidences it does not. One title at a
+staffing agency means little and at a small firm a lot, so trust is learned per rule and per band of how common
+the agreeing values are.
 
 Pairs are only ever counted, from the sizes of groups, and never listed.
 """
@@ -13,7 +18,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joblens import scratch
@@ -21,77 +26,132 @@ from joblens.functions.names import employer
 from joblens.functions.skills import skill_set
 from joblens.functions.text import unless_placeholder, words
 from joblens.operators.components import connected_components
-from joblens.operators.reshape import attach, fan_out
-from joblens.plans.listings import read_listings, with_combined_skills, with_salary
+from joblens.operators.reshape import attach, constant_rows, fan_out
+from joblens.plans.listings import SHORTEST_TITLE, read_listings, with_combined_skills, with_salary
+from joblens.schemas import SOURCES
 
 # The most telling first: a rule's witness is the first of these that it does not use.
 FIELDS = ("skill_key", "pay_key", "employer_key", "title_key")
-RULES = [fields for size in (2, 3) for fields in combinations(FIELDS, size)]
+_BESIDE_TITLE = FIELDS[:-1]
+# Pay comes in a few even sums, so it counts only together with two other fields.
+RULES = [*combinations(FIELDS, 3), *combinations(("skill_key", "employer_key", "title_key"), 2)]
+
+_PLACEHOLDERS = ("not specified", "nan", "none", "не указано", "не указана")
 
 
-def with_fields(listings: DataFrame) -> DataFrame:
-    """Add the `FIELDS`, null where unknown, and ``profile``, which is equal for a source's identical listings."""
-    title_words = F.sort_array(F.array_distinct(words(unless_placeholder("title", "not specified"))))
-    texts = {
-        "skill_key": F.array_join(skill_set("skills"), ","),
-        "pay_key": F.col("salary_mid").cast("string"),
-        "employer_key": employer("company"),
-        "title_key": F.array_join(title_words, " "),
-    }
-    keyed = with_salary(with_combined_skills(listings)).withColumns(texts)
-    known = keyed.withColumns({name: F.nullif(name, F.lit("")) for name in FIELDS})
-    return known.withColumn("profile", F.md5(F.to_json(F.struct("source", *FIELDS))))
+def with_profile(listings: DataFrame) -> DataFrame:
+    """Add ``title_words``, the other `FIELDS` as hashes or null, and ``profile``, equal for a source's repeats."""
+    title = unless_placeholder("title", *_PLACEHOLDERS)
+    normalised = with_salary(with_combined_skills(listings)).withColumns(
+        {
+            "skill_key": F.nullif(F.array_join(skill_set("skills"), ","), F.lit("")),
+            "pay_key": F.col("salary_mid"),
+            "employer_key": employer(unless_placeholder("company", *_PLACEHOLDERS)),
+            "title_words": F.when(F.length(title) >= SHORTEST_TITLE, F.sort_array(F.array_distinct(words(title)))),
+        }
+    )
+    hashed = normalised.withColumns({name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in _BESIDE_TITLE})
+    return hashed.withColumn("profile", F.md5(F.to_json(F.struct("source", "title_words", *_BESIDE_TITLE))))
+
+
+def filler_words(profiles: DataFrame, least_unsteady: float = 0.5) -> DataFrame:
+    """The words that are usually in only some of the titles of otherwise equal listings."""
+    alike = profiles.dropna(subset=[*_BESIDE_TITLE, "title_words"]).withColumn("job", F.xxhash64(*_BESIDE_TITLE))
+    sizes = alike.groupBy("job").agg(F.count("*").alias("titles")).where(F.col("titles") > 1)
+    uses = alike.select("job", F.explode("title_words").alias("word")).groupBy("job", "word").count()
+    # One imaginary steady use keeps a word that was seen once from being dismissed.
+    unsteady = F.count_if(F.col("count") < F.col("titles")) / (F.count("*") + 1)
+    scored = uses.join(sizes, "job").groupBy("word").agg(unsteady.alias("unsteady"))
+    return scored.where(F.col("unsteady") > least_unsteady)
+
+
+def with_title_key(profiles: DataFrame, fillers: DataFrame) -> DataFrame:
+    """Replace ``title_words`` by a hash of those that are no fillers; null if none is left."""
+    identity = [name for name in profiles.columns if name != "title_words"]
+    return (
+        profiles.withColumn("word", F.explode_outer("title_words"))
+        .join(fillers, "word", "left")
+        .groupBy(*identity)
+        .agg(F.bit_xor(F.when(F.isnotnull("word") & F.isnull("unsteady"), F.xxhash64("word"))).alias("title_key"))
+    )
 
 
 def rule_blocks(profiles: DataFrame) -> DataFrame:
-    """One row per profile and rule whose fields it has: the ``block`` it falls in, its ``rarity`` and ``witness``."""
-    values = profiles.unpivot("profile", list(FIELDS), "field", "value").where(F.isnotnull("value")).distinct()
+    """One row per profile and rule whose fields it has, with the ``block`` of all that agree on those fields.
+
+    ``band`` is the order of magnitude of the product of the values' frequencies.
+    """
+    values = profiles.unpivot(["profile", "source"], list(FIELDS), "field", "value").where(F.isnotnull("value"))
     counted = attach(values, values.groupBy("field", "value").count(), ["field", "value"])
-    described = counted.groupBy("profile").agg(
-        *[F.max(F.when(F.col("field") == name, F.xxhash64("value"))).alias(name) for name in FIELDS],
+    described = counted.groupBy("profile", "source").agg(
+        *[F.max(F.when(F.col("field") == name, F.col("value"))).alias(name) for name in FIELDS],
         *[F.max(F.when(F.col("field") == name, F.log10("count"))).alias(f"{name}_frequency") for name in FIELDS],
     )
     blocks = [
         {
-            "rule": " ".join(rule),
+            "rule": number,
             "block": F.array(*rule),
-            "rarity": -F.floor(sum(F.col(f"{name}_frequency") for name in rule) * 2),
-            "witness": F.col(next(name for name in FIELDS if name not in rule)),
+            "band": F.floor(sum(F.col(f"{name}_frequency") for name in rule)),
+            "witness": F.col(_witness(rule)),
         }
-        for rule in RULES
+        for number, rule in enumerate(RULES)
     ]
-    return described.select("profile", fan_out(*blocks)).where(F.isnotnull("rarity"))
+    return described.select("profile", "source", fan_out(*blocks)).where(F.isnotnull("band"))
 
 
 def shared_blocks(blocks: DataFrame) -> DataFrame:
-    """The blocks of several profiles, with their pairs that have a witness and those whose witness agrees."""
-    witnessed = F.when(F.isnotnull("witness"), F.col("profiles").cast("double")).otherwise(0.0)
+    """The blocks of several profiles, with their witnessed cross-source pairs and how many of those agree."""
+
+    def cross_source_pairs(counts: list[Column]) -> Column:
+        return (sum(counts) ** 2 - sum(count**2 for count in counts)) / 2
+
+    witnessed = [F.count(F.when(F.col("source") == source, F.col("witness"))).alias(source) for source in SOURCES]
     return (
-        blocks.groupBy("rule", "rarity", "block", "witness")
-        .agg(F.count("*").alias("profiles"), F.min("profile").alias("first_profile"))
-        .groupBy("rule", "rarity", "block")
+        blocks.groupBy("rule", "band", "block", "witness")
+        .agg(F.count("*").alias("profiles"), F.min("profile").alias("first_profile"), *witnessed)
+        .groupBy("rule", "band", "block")
         .agg(
             F.sum("profiles").alias("profiles"),
             F.min("first_profile").alias("first_profile"),
-            (F.sum(witnessed) * (F.sum(witnessed) - 1) / 2).alias("pairs"),
-            F.sum(witnessed * (witnessed - 1) / 2).alias("agreeing_pairs"),
+            cross_source_pairs([F.sum(source) for source in SOURCES]).alias("pairs"),
+            F.sum(cross_source_pairs([F.col(source) for source in SOURCES])).alias("agreeing_pairs"),
         )
         .where(F.col("profiles") > 1)
     )
 
 
 def rule_trust(shared: DataFrame) -> DataFrame:
-    """The model: per rule and rarity, the share of pairs that the witness confirms, less one for caution."""
-    return shared.groupBy("rule", "rarity").agg((F.sum("agreeing_pairs") / (F.sum("pairs") + 1)).alias("trust"))
+    """Per rule and band, the estimated share of its pairs that are true matches.
+
+    Sources word things differently, so a witness fails to confirm even some true matches. How often it does
+    confirm them is measured on the pairs that agree in all three other fields.
+    """
+    rules = [{"rule": number, "field": _witness(rule), "is_sure": len(rule) == 3} for number, rule in enumerate(RULES)]
+    bands = shared.groupBy("rule", "band").agg(*[F.sum(name).alias(name) for name in ("pairs", "agreeing_pairs")])
+
+    def of_sure_pairs(count: str) -> Column:
+        return F.sum(F.when(F.col("is_sure"), F.col(count))).over(Window.partitionBy("field"))
+
+    confirmed = F.try_divide("agreeing_pairs", "pairs")
+    confirmed_if_true = F.try_divide(of_sure_pairs("agreeing_pairs"), of_sure_pairs("pairs"))
+    described = bands.join(constant_rows(shared.sparkSession, *rules), "rule")
+    return described.select("rule", "band", F.try_divide(confirmed, confirmed_if_true).alias("trust"))
+
+
+def _witness(rule: tuple[str, ...]) -> str:
+    return next(name for name in FIELDS if name not in rule)
 
 
 def cross_source_matches(listings: DataFrame, least_trust: float = 0.7) -> DataFrame:
     """The listings whose vacancy is also in another source, each naming the vacancy's first listing."""
-    shown = ["source", "row_id", "url", "title", "company"]
-    described = scratch.checkpoint(with_fields(listings).select(*shown, "position", "profile", *FIELDS))
-    blocks = scratch.checkpoint(rule_blocks(described))
+    shown, compared = ["source", "row_id", "url", "title", "company"], ["profile", "title_words", *_BESIDE_TITLE]
+    described = scratch.checkpoint(with_profile(listings).select(*shown, "position", *compared))
+    profiles = described.select("source", *compared).distinct()
+    keyed = scratch.checkpoint(with_title_key(profiles, filler_words(profiles)))
+
+    blocks = scratch.checkpoint(rule_blocks(keyed))
     shared = scratch.checkpoint(shared_blocks(blocks))
-    trusted = attach(shared, rule_trust(shared).where(F.col("trust") >= least_trust), ["rule", "rarity"])
+    trusted = attach(shared, rule_trust(shared).where(F.col("trust") >= least_trust), ["rule", "band"])
     edges = blocks.join(trusted, ["rule", "block"]).select("profile", "first_profile").toDF("a", "b")
 
     members = attach(described, connected_components(edges).withColumnRenamed("node", "profile"), ["profile"])

@@ -1,23 +1,32 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every node merges into whichever of itself and its neighbours has the least hash. That removes a
-fixed share of the nodes whatever the shape of the graph, so even one long chain takes only a logarithmic number
-of steps, each smaller than the last. A hub costs no more than its edges: its choice is a partial aggregate.
+In each step every node merges into the node with the least hash that it can see. Seeing just its neighbours
+already removes a fixed share of the nodes, whatever the shape of the graph, so even one long chain takes a
+logarithmic number of steps, each smaller than the last. Here a node sees as far as the edges within one task
+reach, which cuts off the long tail of tiny steps. A hub costs no more than its edges, because its choice is a
+partial aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblens import scratch
-from joblens.operators.reshape import fan_out
+
+# A task looks at this many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 50
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node joined to another by the edges ``(a, b)``.
 
-    A component is named by one of its nodes, the same in every run.
+    A component is named by one of its nodes.
     """
     edges = scratch.stage(_distinct_edges(edges))
     merges: list[DataFrame] = []
@@ -28,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = edges.join(merged.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("target", end)
         edges = scratch.stage(_distinct_edges(edges))
 
-    labels = edges.toDF("node", "component")
+    labels = (merges.pop() if merges else edges).toDF("node", "component")
     for merged in reversed(merges):
         followed = merged.join(labels.withColumnRenamed("node", "target"), "target", "left")
         labels = followed.select("node", F.coalesce("component", "target").alias("component"))
@@ -41,10 +50,30 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
+    node_type = edges.schema["a"].dataType.simpleString()
+    drawn = edges.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    seen = drawn.mapInArrow(_least_in_sight, f"node {node_type}, target {node_type}, draw bigint")
+    return seen.groupBy("node").agg(F.min_by("target", "draw").alias("target"))
+
+
+def _least_in_sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of some edges, the node with the least draw that those edges connect it to."""
+    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+        edges = pa.Table.from_batches(chunk)
+        ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks).combine_chunks().dictionary_encode()
+        draws = np.empty(len(ends.dictionary), np.int64)
+        draws[ends.indices] = np.concatenate([edges["a_draw"], edges["b_draw"]])
+        by_draw = np.argsort(draws)
+        roots = by_draw[_least_connected(*np.split(np.argsort(by_draw)[ends.indices], 2), len(draws))]
+        nodes, targets = ends.dictionary.take(by_draw), ends.dictionary.take(roots)
+        yield pa.record_batch([nodes, targets, pa.array(draws[roots])], names=["node", "target", "draw"])
+
 
-    ends = edges.select(
-        F.least(ticket("a"), ticket("b")).alias("winner"), fan_out({"node": F.col("a")}, {"node": F.col("b")})
-    )
-    return ends.groupBy("node").agg(F.min("winner")["node"].alias("target"))
+def _least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """The least number connected to each of ``range(size)``: hook greater roots under lesser ones, then flatten."""
+    root = np.arange(size)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root

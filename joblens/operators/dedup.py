@@ -34,5 +34,7 @@ def _keep(
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     kept = choose(F.struct(*others), F.struct(*order)).alias("_kept")
-    grouped = rows.groupBy(*keys).agg(kept, *[total.alias(name) for name, total in totals.items()])
+    # Spark sorts for this aggregate. Links all start alike, so leading with a hash makes that much faster.
+    grouped = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    grouped = grouped.agg(kept, *[total.alias(name) for name, total in totals.items()])
     return grouped.select(*[name if name in keys else f"_kept.{name}" for name in rows.columns], *totals)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblens import scratch
@@ -17,6 +17,8 @@ from joblens.operators.reshape import fan_out
 log = logging.getLogger(__name__)
 
 _CARRIED = ("diagonal", "solution", "residual", "direction")
+# A predicted error below this share of the last measured one may be mere rounding.
+_ROUNDING = 1e-12
 
 
 def solve_symmetric(
@@ -32,50 +34,39 @@ def solve_symmetric(
     diagonal = equations.select("unknown", F.col("unknown").alias("into"), F.col("diagonal").alias("weight"))
     matrix = scratch.stage(couplings.select(both_ways, "weight").unionByName(diagonal))
 
-    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    state = equations.withColumns(
-        {"solution": F.lit(0.0), "residual": F.col("target"), "direction": F.col("target") / F.col("diagonal")}
-    )
+    start = {"solution": F.lit(0.0), "residual": F.col("target"), "direction": F.col("target") / F.col("diagonal")}
+    solved = _iterate(equations.withColumns(start).select("unknown", *_CARRIED), matrix, tolerance, most_steps)
+    return equations.join(solved.select("unknown", "solution"), "unknown")
+
+
+def _iterate(state: DataFrame, matrix: DataFrame, tolerance: float, most_steps: int) -> DataFrame:
+    diagonal, solution, residual, direction, image = map(F.col, (*_CARRIED, "image"))
+    # The image is the matrix times the direction. The rest of the state rides along the matrix's diagonal.
+    on_diagonal = F.col("into") == F.col("unknown")
+    product = [F.sum(F.col("weight") * direction).alias("image")]
+    product += [F.max(F.when(on_diagonal, F.col(name))).alias(name) for name in _CARRIED]
+    dot_products = {
+        "error": F.sum(residual * residual / diagonal),
+        "overlap": F.sum(residual * image / diagonal),
+        "stretch": F.sum(image * image / diagonal),
+        "curvature": F.sum(direction * image),
+    }
+
     goal = None
-    for step_no in range(most_steps):
-        state, sums = scratch.checkpoint_measuring(
-            _with_image(state, matrix),
-            error=_scaled_dot(residual, residual),
-            overlap=_scaled_dot(residual, image),
-            stretch=_scaled_dot(image, image),
-            curvature=F.sum(direction * image),
-        )
+    for step_no in range(1, most_steps + 1):
+        multiplied = matrix.join(state, "unknown").groupBy(F.col("into").alias("unknown")).agg(*product)
+        state, sums = scratch.checkpoint_measuring(multiplied, **dot_products)
         if not sums["error"]:
-            break
+            return state
         goal = goal or sums["error"] * tolerance**2
         length = sums["error"] / sums["curvature"]
-        state = state.withColumns(
-            {"solution": F.col("solution") + length * direction, "residual": residual - length * image}
-        )
-        if sums["error"] <= goal:
-            break
         # Expanding the square gives the next error now, which saves a second pass per step.
         next_error = max(sums["error"] - 2 * length * sums["overlap"] + length**2 * sums["stretch"], 0.0)
-        state = state.withColumn("direction", residual / F.col("diagonal") + next_error / sums["error"] * direction)
-    else:
-        raise RuntimeError(f"The equations did not settle in {most_steps} steps")
-    log.info("The equations settled in %d steps", step_no + 1)
-    return equations.join(state.select("unknown", "solution"), "unknown")
-
-
-def _with_image(state: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Add ``image``, the matrix times ``direction``. The rest of the state rides along the diagonal."""
-    own = F.col("into") == F.col("unknown")
-    return (
-        matrix.join(state.select("unknown", *_CARRIED), "unknown")
-        .groupBy("into")
-        .agg(
-            F.sum(F.col("weight") * F.col("direction")).alias("image"),
-            *[F.max(F.when(own, F.col(name))).alias(name) for name in _CARRIED],
-        )
-        .withColumnRenamed("into", "unknown")
-    )
-
-
-def _scaled_dot(left: Column, right: Column) -> Column:
-    return F.sum(left * right / F.col("diagonal"))
+        next_residual = residual - image * length
+        next_direction = next_residual / diagonal + direction * (next_error / sums["error"])
+        state = state.select("unknown", diagonal, solution + direction * length, next_residual, next_direction)
+        state = state.toDF("unknown", *_CARRIED)
+        if max(next_error, sums["error"] * _ROUNDING) <= goal:
+            log.info("The equations settled in %d steps", step_no)
+            return state
+    raise RuntimeError(f"The equations did not settle in {most_steps} steps")

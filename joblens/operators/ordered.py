@@ -30,11 +30,12 @@ def slice_by_magnitude(rows: DataFrame, number: str) -> DataFrame:
 
 
 def slice_evenly(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Slices of about one shuffle partition each, whatever the distribution of keys and order.
+    """Slices of at most 65,536 rows, whatever the distribution of keys and order.
 
-    The cuts come from a sample, so the result is checkpointed: every later step must see the same ones.
+    The sort cuts its partitions by a sample, so the result is checkpointed: later steps must see the same cuts.
     """
-    return scratch.checkpoint(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+    in_order = rows.sort(*keys, *order)
+    return scratch.checkpoint(in_order.withColumn(SLICE, F.shiftright(F.monotonically_increasing_id(), 16)))
 
 
 def slice_totals(sliced: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:

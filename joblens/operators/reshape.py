@@ -36,11 +36,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 def with_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``: null where one is absent or a value does not convert."""
     present = set(rows.columns)
-    return rows.select(
+    return rows.selectExpr(
         *[
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .try_cast(field.dataType)
-            .alias(field.name)
+            f"try_cast({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in schema
         ]
     )

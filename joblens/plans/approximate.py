@@ -103,16 +103,14 @@ def heavy_skills(postings: DataFrame, least_share: float = 0.0025, tracked: int
     parts = mentions.groupBy("part").agg(
         F.call_function("approx_top_k_accumulate", "skill", F.lit(tracked)).alias("sketch"), F.count("*").alias("n")
     )
-    whole = parts.agg(
+    # Grouping by a constant gives no row for no input, where combining no sketches at all would fail.
+    whole = parts.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", F.lit(tracked)).alias("sketch"),
         F.sum("n").alias("total_mentions"),
     )
     leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / least_share)))
-    return (
-        whole.where(F.col("total_mentions") > 0)
-        .select(F.inline(leaders).alias("skill", "mentions"), "total_mentions")
-        .where(F.col("mentions") >= least_share * F.col("total_mentions"))
-    )
+    estimates = whole.select(F.inline(leaders).alias("skill", "mentions"), "total_mentions")
+    return estimates.where(F.col("mentions") >= least_share * F.col("total_mentions"))
 
 
 def approx_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblens import scratch
+from joblens.concurrency import side_by_side
 from joblens.schemas import LISTING_COLUMNS, listings_table
 from joblens.sources import board, csv_text, list_pages
 from joblens.sources.skipped import report_skipped
@@ -39,7 +41,7 @@ def ingest_sources(
         table = list_pages.first_per_link(listings.select("source", *columns)).drop("source")
         return write_table(table, out_dir, listings_table(source), keep_old_if_empty=source in _KEPT_IF_EMPTY)
 
-    return {source: ingest(source) for source in sources}
+    return dict(zip(sources, side_by_side(spark, [partial(ingest, source) for source in sources])))
 
 
 def ingest_feed_rss(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from joblens.functions.dates import written_day
 from joblens.functions.evaluation import once
 from joblens.functions.links import is_valid_url, repair_url
 from joblens.functions.skills import combine_skills
-from joblens.functions.text import clean_location, folded, match_text, or_empty, or_unknown, strip
+from joblens.functions.text import NOT_SPECIFIED, clean_location, folded, match_text, or_empty, or_unknown, strip
 from joblens.operators.keywords import OTHER, KeywordRules
 from joblens.operators.reshape import union_all
 from joblens.schemas import ARRIVAL_COLUMNS, LISTING_COLUMNS, SOURCES
@@ -53,24 +53,23 @@ def conform_source(table: DataFrame, source: str, order: Sequence[str], keep: Se
     ``position`` sorts listings by source priority and then by the ``order`` columns; it decides which of two
     duplicates stays.
     """
-    values = {_COMMON_NAMES.get(name, name): F.col(name) for name in LISTING_COLUMNS[source]}
-    values["salary_text"] = _salary_text(table, values)
-    rank = F.lit(SOURCES.index(source)).alias("source_rank")
-    return table.select(
-        F.lit(source).alias("source"),
+    own_names = {_COMMON_NAMES.get(name, name): name for name in LISTING_COLUMNS[source]}
+    values = {name: own_names.get(name, "NULL") for name in COMMON_COLUMNS} | {"salary_text": "salary_text"}
+    return table.withColumn("salary_text", _salary_text(table, own_names)).selectExpr(
+        f"'{source}' AS source",
         *keep,
-        F.struct(rank, *order).alias("position"),
-        *[values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in COMMON_COLUMNS.items()],
+        f"struct({SOURCES.index(source)} AS source_rank, {', '.join(order)}) AS position",
+        *[f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in COMMON_COLUMNS.items()],
     )
 
 
-def _salary_text(table: DataFrame, values: Mapping[str, Column]) -> Column:
+def _salary_text(table: DataFrame, own_names: Mapping[str, str]) -> Column:
     """The source's own pay text, or its bounds in words if not one of its rows has a text."""
-    absent = F.lit(None).cast("bigint")
-    from_bounds = salary.format_bounds(values.get("salary_min", absent), values.get("salary_max", absent))
-    if "salary_text" not in values:
+    has_bounds = "salary_min" in own_names
+    from_bounds = salary.format_bounds(F.col("salary_min"), F.col("salary_max")) if has_bounds else F.lit(NOT_SPECIFIED)
+    if "salary_text" not in own_names:
         return from_bounds
-    own = values["salary_text"]
+    own = F.col(own_names["salary_text"])
     if table.isStreaming:
         return own
     return F.when(table.where(own.isNotNull()).exists(), own).otherwise(from_bounds)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblens import files, scratch
+from joblens.concurrency import side_by_side
 from joblens.operators.quantiles import group_quantiles
 from joblens.plans.archive import translate_locations
 from joblens.plans.board import upsert_board
@@ -36,8 +39,8 @@ def refresh_market_from_payloads(spark: SparkSession, data_dir: str, out_dir: st
     Each step reads what the step before wrote and can be repeated, so after a stop the job is simply run again.
     """
     out_dir = out_dir or scratch.new_folder(spark)
-    ingest_sources(spark, data_dir, out_dir, list(list_pages.READERS))
-    ingest_board_incremental(spark, data_dir, out_dir)
+    ingest_lists = partial(ingest_sources, spark, data_dir, out_dir, list(list_pages.READERS))
+    side_by_side(spark, [ingest_lists, partial(ingest_board_incremental, spark, data_dir, out_dir)])
 
     listings = spread(conform(read_sources(spark, out_dir)))
     merge = Merge(eligible_listings(listings, read_rules(spark, data_dir)))
@@ -81,9 +84,11 @@ def refresh_postings_after_batches(spark: SparkSession, data_dir: str, out_dir:
         eligible = eligible_listings(spread(conform({"board": board})), rules)
         return scratch.checkpoint(Merge(other_sources.unionByName(eligible)).postings())
 
-    published = files.exists(spark, files.join(table_path(out_dir, "postings"), "_SUCCESS"))
-    old = read_table(spark, out_dir, "postings") if published else postings_with(old_board)
-    new = postings_with(upsert_board(spark, data_dir, out_dir))
+    def old_postings() -> DataFrame:
+        published = files.exists(spark, files.join(table_path(out_dir, "postings"), "_SUCCESS"))
+        return read_table(spark, out_dir, "postings") if published else postings_with(old_board)
+
+    old, new = side_by_side(spark, [old_postings, lambda: postings_with(upsert_board(spark, data_dir, out_dir))])
     changes = write_table(posting_changes(old, new), out_dir, "posting_changes", keep_old_if_empty=True)
     write_table(new, out_dir, "postings")
     return changes

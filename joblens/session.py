@@ -15,6 +15,8 @@ STARTUP_SETTINGS = {
 # Applied unless the cluster or the caller has set them.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # The JVM lower-cases these texts just as ICU does, and ICU takes seconds to load in every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Split a hot join key even when that costs the next step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Stream state has a row per link or vacancy, so it belongs on disk rather than on the heap.
