@@ -44,6 +44,7 @@ _JOBS = (
     crawl.extract_posting_ids,
     crawl.new_board_links,
     crawl.crawl_health,
+    crawl.extraction_health,
     crawl.search_term_yield,
     crawl.vacancy_spells,
     crawl.daily_open_vacancies,
@@ -63,6 +64,7 @@ _JOBS = (
     refresh.refresh_market_from_payloads,
     refresh.refresh_postings_after_batches,
     # The dashboard
+    archive.archive_postings,
     archive.load_postings,
     archive.compact_archive,
     dashboard.filter_choices,

@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from pathlib import Path
 
 from joblens.catalog import JOBS
@@ -28,6 +29,7 @@ _OPTIONS = {
         type=_read_selections, metavar="FILE", help="JSON: {name: {specialties, salary_from, salary_to}}"
     ),
     "files_per_batch": dict(type=int, metavar="N", help="most input files in one micro-batch"),
+    "collected_at": dict(type=datetime.fromisoformat, metavar="TIME", help="ISO time with offset (default: now)"),
     "top": dict(type=int, metavar="N", help="length of the top list"),
     "byte_order_mark": dict(action="store_true", default=None, help="mark the files as UTF-8 for spreadsheets"),
 }

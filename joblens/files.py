@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -22,6 +23,12 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(target).getLength()
 
 
+def input_sizes(rows: DataFrame, most_files: int) -> list[int] | None:
+    """Bytes in each file that ``rows`` reads; None, without fetching their names, if there are more files."""
+    uris = rows._jdf.inputFiles()
+    return [size(rows.sparkSession, unquote(uri)) for uri in uris] if len(uris) <= most_files else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names directly inside ``folder``; none if it is missing."""
     file_system, target = _locate(spark, folder)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 NOT_SPECIFIED = "Not specified"
 NO_LINK = "No link"
 UNKNOWN = "Unknown"
+# Every text, lower-cased, that a source uses for a missing value.
+PLACEHOLDERS = ("not specified", "no link", "nan", "none", "не указано", "не указана")
 
 # Unicode white space, as a regex class and spelled out. Spark's own `trim` and `\s` miss the no-break spaces
 # that Russian sites put inside numbers.

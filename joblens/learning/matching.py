@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from joblens import scratch
 from joblens.functions.names import employer
 from joblens.functions.skills import skill_set
-from joblens.functions.text import unless_placeholder, words
+from joblens.functions.text import PLACEHOLDERS, unless_placeholder, words
 from joblens.operators.components import connected_components
 from joblens.operators.reshape import attach, constant_rows, fan_out
 from joblens.plans.listings import SHORTEST_TITLE, read_listings, with_combined_skills, with_salary
@@ -36,17 +36,15 @@ _BESIDE_TITLE = FIELDS[:-1]
 # Pay comes in a few even sums, so it counts only together with two other fields.
 RULES = [*combinations(FIELDS, 3), *combinations(("skill_key", "employer_key", "title_key"), 2)]
 
-_PLACEHOLDERS = ("not specified", "nan", "none", "не указано", "не указана")
-
 
 def with_profile(listings: DataFrame) -> DataFrame:
     """Add ``title_words``, the other `FIELDS` as hashes or null, and ``profile``, equal for a source's repeats."""
-    title = unless_placeholder("title", *_PLACEHOLDERS)
+    title = unless_placeholder("title", *PLACEHOLDERS)
     normalised = with_salary(with_combined_skills(listings)).withColumns(
         {
             "skill_key": F.nullif(F.array_join(skill_set("skills"), ","), F.lit("")),
             "pay_key": F.col("salary_mid"),
-            "employer_key": employer(unless_placeholder("company", *_PLACEHOLDERS)),
+            "employer_key": employer(unless_placeholder("company", *PLACEHOLDERS)),
             "title_words": F.when(F.length(title) >= SHORTEST_TITLE, F.sort_array(F.array_distinct(words(title)))),
         }
     )
@@ -69,8 +67,7 @@ def with_title_key(profiles: DataFrame, fillers: DataFrame) -> DataFrame:
     """Replace ``title_words`` by a hash of those that are no fillers; null if none is left."""
     identity = [name for name in profiles.columns if name != "title_words"]
     return (
-        profiles.withColumn("word", F.explode_outer("title_words"))
-        .join(fillers, "word", "left")
+        attach(profiles.withColumn("word", F.explode_outer("title_words")), fillers, ["word"], "left")
         .groupBy(*identity)
         .agg(F.bit_xor(F.when(F.isnotnull("word") & F.isnull("unsteady"), F.xxhash64("word"))).alias("title_key"))
     )

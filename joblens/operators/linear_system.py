@@ -55,7 +55,7 @@ def _iterate(state: DataFrame, matrix: DataFrame, tolerance: float, most_steps:
     goal = None
     for step_no in range(1, most_steps + 1):
         multiplied = matrix.join(state, "unknown").groupBy(F.col("into").alias("unknown")).agg(*product)
-        state, sums = scratch.checkpoint_measuring(multiplied, **dot_products)
+        state, sums = scratch.stage_measuring(multiplied, **dot_products)
         if not sums["error"]:
             return state
         goal = goal or sums["error"] * tolerance**2

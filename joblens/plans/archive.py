@@ -1,21 +1,24 @@
-"""The stored postings as every report gets them."""
+"""The stored postings: adding to them, compacting them, and reading them as every report does."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblens import files
+from joblens import files, scratch
 from joblens.functions.evaluation import once
 from joblens.functions.names import employer
 from joblens.functions.numbers import finite
 from joblens.functions.salary import midpoint
 from joblens.functions.text import clean_location, or_unknown
 from joblens.operators.dedup import keep_last
+from joblens.operators.ordered import slice_evenly, with_running_total
 from joblens.operators.reshape import with_schema
 from joblens.schemas import TABLES
 from joblens.sources.csv_files import csv_path, scan_csv
-from joblens.sources.tables import read_table, table_path, write_table
+from joblens.sources.tables import read_location_names, read_table, read_table_or_empty, table_path, write_table
 
 ARCHIVE = "posting_archive"
 
@@ -23,7 +26,7 @@ ARCHIVE = "posting_archive"
 def repair_postings(stored: DataFrame) -> DataFrame:
     """The postings that have a salary, with a usable specialty and location.
 
-    A missing midpoint is made up from the bounds, never from the text. Absent columns count as null, except
+    A missing midpoint is taken from the bounds, never from the text. Absent columns count as null, except
     ``skills``, which counts as empty.
     """
     if "skills" not in stored.columns:
@@ -64,7 +67,7 @@ def read_postings(spark: SparkSession, data_dir: str, table: str = ARCHIVE) -> D
 
 
 def read_located_postings(spark: SparkSession, data_dir: str, table: str = ARCHIVE) -> DataFrame:
-    return translate_locations(read_postings(spark, data_dir, table), read_table(spark, data_dir, "location_names"))
+    return translate_locations(read_postings(spark, data_dir, table), read_location_names(spark, data_dir))
 
 
 def load_postings(spark: SparkSession, data_dir: str, table: str = ARCHIVE) -> DataFrame:
@@ -99,3 +102,27 @@ def compact_archive(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "posting_id", "url", "source", "title", "company", "specialty", "salary_mid", "collected_at"
     )
     return write_table(current_postings(postings), out_dir, "current_postings")
+
+
+def archive_entries(postings: DataFrame, archive: DataFrame, collected_at: datetime) -> DataFrame:
+    """The postings that the archive lacks for this time of collection, numbered on from its greatest id."""
+    same_run = archive.where(F.col("collected_at") == collected_at)
+    fresh = postings.join(same_run, "url", "left_anti").withColumn("one", F.lit(1))
+    numbered = with_running_total(slice_evenly(fresh, [], ["url"]), [], ["url"], "one")
+    last_id = archive.agg(F.max("posting_id")).first()[0] or 0
+    stamps = {"posting_id": F.col("running_total") + last_id, "collected_at": F.lit(collected_at)}
+    return with_schema(numbered.withColumns(stamps), TABLES[ARCHIVE])
+
+
+def archive_postings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, collected_at: datetime | None = None
+) -> DataFrame:
+    """Append the merged ``postings`` to the ``posting_archive`` in ``out_dir``, which the analyses read.
+
+    Returns the added rows. Repeating a run with the same ``collected_at``, by default now, adds nothing.
+    """
+    out_dir = out_dir or scratch.new_folder(spark)
+    postings, archive = read_table(spark, data_dir, "postings"), read_table_or_empty(spark, out_dir, ARCHIVE)
+    added = scratch.checkpoint(archive_entries(postings, archive, collected_at or datetime.now(timezone.utc)))
+    added.write.parquet(table_path(out_dir, ARCHIVE), mode="append")
+    return added

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from joblens import scratch
 from joblens.functions.dates import utc_day
 from joblens.functions.links import vacancy_link
+from joblens.functions.text import PLACEHOLDERS, unless_placeholder
 from joblens.operators.ordered import SLICE, with_running_total
 from joblens.operators.reshape import fan_out, union_all
+from joblens.sources import list_pages
 from joblens.sources.board import sightings, stored_vacancies
-from joblens.sources.tables import read_table, read_table_or_empty
+from joblens.sources.tables import read_table, read_table_or_empty, spread
 
 
 def _read_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,36 @@ def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return response_counts(read_table(spark, data_dir, "payloads"))
 
 
+def extraction_counts(payloads: DataFrame) -> DataFrame:
+    """Per list source and crawl batch, how its distinct pages parsed and what share of listings had each field."""
+    has_pay = (F.greatest("salary_min", "salary_max") > 0) | F.col("salary").rlike("[0-9]")
+    present = {name: F.isnotnull(unless_placeholder(name, *PLACEHOLDERS)) for name in ("link", "title", "company")}
+    present["pay"] = has_pay
+
+    fetched = payloads.where((F.col("status") == 200) & (F.col("body") != ""))
+    pages = list_pages.read_pages(fetched, list(list_pages.READERS))
+    page = ["source", "batch_id", "payload_id", "problem"]
+    items = pages.select(*page, F.posexplode_outer(F.array_compact("listings")).alias("index", "listing"))
+    flags = items.select(*page, "index", "listing.*").select(*page, "index", *[flag.alias(name) for name, flag in present.items()])
+    return (
+        flags.distinct()
+        .groupBy("source", "batch_id")
+        .agg(
+            F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("pages"),
+            F.count("problem").alias("unreadable_pages"),
+            F.count_if(F.isnull("problem") & F.isnull("index")).alias("pages_without_listings"),
+            F.count("index").alias("listings"),
+            *[F.try_divide(F.count_if(name), F.count("index")).alias(f"{name}_share") for name in present],
+        )
+    )
+
+
+def extraction_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per source and crawl batch what extraction got out of the pages, to date a change in a site's markup."""
+    listed = read_table(spark, data_dir, "payloads").where(F.col("source").isin(*list_pages.READERS))
+    return extraction_counts(spread(listed))
+
+
 def term_yields(seen: DataFrame) -> DataFrame:
     """Per search term, the vacancies it showed, those it showed first and those only it showed."""
     finds = scratch.checkpoint(

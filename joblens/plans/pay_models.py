@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from joblens import scratch
 from joblens.operators.linear_system import solve_symmetric
-from joblens.operators.reshape import fan_out
+from joblens.operators.reshape import attach, fan_out
 from joblens.plans.archive import read_located_postings, read_postings
 
 # Keeps a salary that lies exactly on a fence from being dropped by a rounding error.
@@ -60,7 +60,7 @@ def trimmed_ranges(postings: DataFrame, deviations: float = 3.0) -> DataFrame:
     fences = salaries.groupBy("specialty").agg(F.avg("log_pay").alias("centre"))
     fences = fences.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf), "rounds": F.lit(0)})
     while True:
-        fences, found = scratch.checkpoint_measuring(_trim(salaries, fences, deviations), more=F.max("drops"))
+        fences, found = scratch.stage_measuring(_trim(salaries, fences, deviations), more=F.max("drops"))
         if not found["more"]:
             return fences.select(
                 "specialty", "kept", "dropped_low", "dropped_high", "lowest_kept", "highest_kept", "rounds"
@@ -74,7 +74,7 @@ def _trim(salaries: DataFrame, fences: DataFrame, deviations: float) -> DataFram
     inside = log_pay.between(F.col("low"), F.col("high"))
     kept_copies, offset = F.when(inside, copies), log_pay - F.col("centre")
     measured = (
-        salaries.join(fences.select(*state), "specialty")
+        attach(salaries, fences.select(*state), ["specialty"])
         .groupBy(*state)
         .agg(
             F.sum(kept_copies).alias("kept"),

@@ -9,17 +9,14 @@ from pyspark.sql import functions as F
 
 from joblens.functions.evaluation import once
 from joblens.functions.salary import estimate_from_text, midpoint
-from joblens.functions.text import NOT_SPECIFIED, strip, unless_placeholder
+from joblens.functions.text import NOT_SPECIFIED, PLACEHOLDERS, strip, unless_placeholder
 from joblens.operators.dedup import keep_first
 from joblens.operators.reshape import fan_out
 from joblens.operators.spelling import join_within_edits
 from joblens.plans.archive import read_postings
 from joblens.plans.listings import COMMON_COLUMNS, conform_sources
 from joblens.schemas import SOURCES
-from joblens.sources.tables import read_table
-
-# What the sources write when they have no value.
-_PLACEHOLDERS = ("not specified", "no link", "nan", "none", "не указано", "не указана")
+from joblens.sources.tables import read_location_names, read_table
 
 
 def field_profile(listings: DataFrame) -> DataFrame:
@@ -29,7 +26,7 @@ def field_profile(listings: DataFrame) -> DataFrame:
         listings.unpivot("source", fields, "field", "value")
         .groupBy("source", "field", strip("value").alias("value"))
         .count()
-        .withColumn("is_filled", unless_placeholder("value", *_PLACEHOLDERS).isNotNull())
+        .withColumn("is_filled", unless_placeholder("value", *PLACEHOLDERS).isNotNull())
     )
     value, is_filled = F.col("value"), F.col("is_filled")
 
@@ -109,7 +106,7 @@ def missing_locations(postings: DataFrame, location_names: DataFrame, most_edits
 
 def unmapped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the location spellings that the lookup misses, with their weight and the nearest known spelling."""
-    return missing_locations(read_postings(spark, data_dir), read_table(spark, data_dir, "location_names"))
+    return missing_locations(read_postings(spark, data_dir), read_location_names(spark, data_dir))
 
 
 def pay_disagreements(board: DataFrame, tolerated_percent: float = 10) -> DataFrame:

@@ -17,7 +17,15 @@ from joblens.plans.listings import conform
 from joblens.plans.merge import Merge, eligible_listings
 from joblens.schemas import POSTING_COLUMNS
 from joblens.sources import list_pages
-from joblens.sources.tables import read_rules, read_sources, read_table, spread, table_path, write_table
+from joblens.sources.tables import (
+    read_location_names,
+    read_rules,
+    read_sources,
+    read_table,
+    spread,
+    table_path,
+    write_table,
+)
 from joblens.streaming.board import ingest_board_incremental
 
 
@@ -46,7 +54,7 @@ def refresh_market_from_payloads(spark: SparkSession, data_dir: str, out_dir: st
     merge = Merge(eligible_listings(listings, read_rules(spark, data_dir)))
     write_table(merge.postings(), out_dir, "postings", keep_old_if_empty=True)
 
-    location_names = read_table(spark, data_dir, "location_names")
+    location_names = read_location_names(spark, data_dir)
     postings = translate_locations(read_table(spark, out_dir, "postings"), location_names)
     return write_table(specialty_market(postings), out_dir, "specialty_market")
 

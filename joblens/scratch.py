@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -35,13 +36,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
-    """`checkpoint`, plus aggregates over the whole of ``rows`` taken in the same pass."""
-    observation = Observation()
-    saved = checkpoint(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
-    return saved, observation.get
-
-
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table.
 
@@ -51,3 +45,20 @@ def stage(rows: DataFrame) -> DataFrame:
     path = files.join(new_folder(rows.sparkSession), "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+    """`checkpoint`, plus aggregates over the whole of ``rows`` taken in the same pass."""
+    return _measuring(checkpoint, rows, measures)
+
+
+def stage_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+    """`stage`, plus aggregates over the whole of ``rows`` taken in the same pass."""
+    return _measuring(stage, rows, measures)
+
+
+def _measuring(save: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: dict) -> tuple[DataFrame, dict]:
+    # Observed in the last stage of a job, where Spark counts a task once however often it had to be retried.
+    observation = Observation()
+    saved = save(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
+    return saved, observation.get

@@ -50,7 +50,7 @@ def read_pages(payloads: DataFrame, sources: Sequence[str]) -> DataFrame:
     return (
         payloads.where(F.col("source").isin(*sources))
         .withColumn("listings", once(F.coalesce(*map(listings_of, sources))))
-        .select("source", "payload_id", "url", problem.alias("problem"), "listings")
+        .select("source", "batch_id", "payload_id", "url", problem.alias("problem"), "listings")
     )
 
 

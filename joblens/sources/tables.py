@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
-from urllib.parse import unquote
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joblens import files, scratch
+from joblens import files, scratch, starter_lookups
 from joblens.operators.keywords import KeywordRules
 from joblens.operators.reshape import empty_table, with_schema
 from joblens.schemas import SOURCES, TABLES, UPSERT_KEYS, listings_table
@@ -61,7 +60,19 @@ def read_sources(spark: SparkSession, folder: str, sources: Iterable[str] = SOUR
 
 
 def read_rules(spark: SparkSession, folder: str) -> KeywordRules:
-    return KeywordRules(read_table(spark, folder, "specialty_rules"))
+    return KeywordRules(_read_lookup(spark, folder, "specialty_rules", starter_lookups.specialty_rules))
+
+
+def read_location_names(spark: SparkSession, folder: str) -> DataFrame:
+    return _read_lookup(spark, folder, "location_names", starter_lookups.location_names)
+
+
+def _read_lookup(spark: SparkSession, folder: str, name: str, starter: Callable[..., DataFrame]) -> DataFrame:
+    table = find_table(spark, folder, name)
+    if table is None:
+        log.warning("Table %s is missing from %s; using the small built-in one", name, folder)
+        return starter(spark)
+    return table
 
 
 def write_table(rows: DataFrame, folder: str | None, name: str, keep_old_if_empty: bool = False) -> DataFrame:
@@ -94,11 +105,9 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
 
     The size is that of the files behind ``rows``, or behind ``like`` if ``rows`` is a stream.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    inputs = (rows if like is None else like).inputFiles()
-    if len(inputs) >= cores:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = files.input_sizes(rows if like is None else like, most_files=cores - 1)
+    if not sizes or sum(sizes) >= cores * _SELF_SPLITTING_BYTES:
         return rows
-    size = sum(files.size(spark, unquote(uri)) for uri in inputs)
-    tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > len(inputs) and size < cores * _SELF_SPLITTING_BYTES else rows
+    tasks = min(cores, sum(sizes) // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > len(sizes) else rows

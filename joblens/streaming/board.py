@@ -13,17 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblens import files, scratch
+from joblens import scratch
 from joblens.functions.evaluation import once
 from joblens.functions.links import vacancy_id_of, vacancy_link
 from joblens.operators.dedup import keep_last
 from joblens.operators.keywords import KeywordRules
-from joblens.operators.reshape import empty_table, union_all, with_schema
+from joblens.operators.reshape import union_all, with_schema
 from joblens.plans.board import BOARD_COLUMNS, keyed_scrapes
 from joblens.schemas import ARRIVAL_COLUMNS, TABLES
 from joblens.sources.board import board_pages, detail_listings, sightings, stored_vacancies
 from joblens.sources.tables import read_rules, read_table, read_table_or_empty, spread, table_path, upsert_table
-from joblens.streaming.runner import FILES_PER_BATCH, catch_up, maintain_table, read_stream
+from joblens.streaming.runner import FILES_PER_BATCH, append_table, maintain_table, read_stream
 
 log = logging.getLogger(__name__)
 
@@ -45,15 +45,18 @@ def pages_to_extract(payloads: DataFrame, board: DataFrame) -> DataFrame:
     return _vacancy_pages(payloads).join(known, (F.col("vacancy_id") == F.col("known_id")) & settled, "left_anti")
 
 
-def listed_details(payloads: DataFrame, pages: DataFrame, rules: KeywordRules) -> DataFrame:
-    """Board rows for the vacancies that have both a list sighting and an IT detail page, in either order."""
+def vacancy_events(payloads: DataFrame, pages: DataFrame, rules: KeywordRules) -> DataFrame:
+    """A row with ``listed`` for each list sighting, and one with ``detail`` for each IT job among ``pages``."""
     details = detail_listings(pages, rules).select(
         vacancy_id_of("link").alias("vacancy_id"), F.struct("payload_id", *BOARD_COLUMNS).alias("detail")
     )
-    listed = sightings(payloads).select("vacancy_id", F.lit(True).alias("listed"))
+    return union_all([details, sightings(payloads).select("vacancy_id", F.lit(True).alias("listed"))])
+
+
+def listed_details(events: DataFrame) -> DataFrame:
+    """Board rows for the vacancies that have both kinds of event, in either order. The first page to land counts."""
     complete = (
-        union_all([details, listed])
-        .groupBy("vacancy_id")
+        events.groupBy("vacancy_id")
         .agg(F.min("detail").alias("detail"), F.max("listed").alias("listed"))
         .where(F.col("listed") & F.isnotnull("detail"))
     )
@@ -66,7 +69,8 @@ def ingest_board_incremental(
 ) -> DataFrame:
     """Grow ``board_listings`` from arriving list and detail pages, without parsing pages of known links.
 
-    The table in ``out_dir`` starts as the one in ``data_dir``, or empty.
+    The table in ``out_dir`` starts as the one in ``data_dir``, or empty. One stream extracts ``board_events`` and
+    a second matches them up, because Spark splits the hot keys of a join only in a stream that has no state.
     """
     out_dir = out_dir or scratch.new_folder(spark)
     table = upsert_table(spark, out_dir, "board_listings")
@@ -77,7 +81,9 @@ def ingest_board_incremental(
 
     payloads = read_stream(spark, data_dir, "payloads", files_per_batch)
     pages = spread(pages_to_extract(payloads, before), like=read_table(spark, data_dir, "payloads"))
-    after = maintain_table(listed_details(payloads, pages, read_rules(spark, data_dir)), out_dir, "board_listings")
+    events = append_table(vacancy_events(payloads, pages, read_rules(spark, data_dir)), out_dir, "board_events")
+    new_events = spark.readStream.schema(events.schema).parquet(table_path(out_dir, "board_events"))
+    after = maintain_table(listed_details(new_events), out_dir, "board_listings")
     if log.isEnabledFor(logging.INFO):
         total = after.count()
         log.info("The board table has %d rows, %d of them new", total, total - before.count())
@@ -104,17 +110,8 @@ def stream_unseen_ids(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append each board vacancy id to ``unseen_ids`` once, as the list pages of all searches arrive."""
-    out_dir = out_dir or scratch.new_folder(spark)
-    path = table_path(out_dir, "unseen_ids")
-    unseen = first_sightings(read_stream(spark, data_dir, "payloads", files_per_batch))
-
-    def append(rows: DataFrame, batch_no: int) -> None:
-        rows.write.parquet(files.join(path, f"batch_no={batch_no}"), mode="overwrite")
-
-    catch_up(unseen, out_dir, "unseen_ids", append)
-    if not files.exists(spark, path):
-        return empty_table(spark, unseen.schema)
-    return spark.read.schema(unseen.schema).parquet(path).select(*unseen.columns)
+    payloads = read_stream(spark, data_dir, "payloads", files_per_batch)
+    return append_table(first_sightings(payloads), out_dir or scratch.new_folder(spark), "unseen_ids")
 
 
 def latest_scrapes(batches: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def stream_postings_from_payloads(
     payloads = read_stream(spark, data_dir, "payloads", files_per_batch).where(F.col("source").isin(*LIVE_SOURCES))
     pages = list_pages.read_pages(spread(payloads, like=read_table(spark, data_dir, "payloads")), LIVE_SOURCES)
     firsts = list_pages.first_per_link(list_pages.drop_other_trades(list_pages.candidates(pages), rules))
-    catch_up(firsts, out_dir, "live_postings", lambda rows, _: update_postings(rows, rules, candidates, postings))
+    catch_up(firsts, out_dir, "live_postings", lambda rows: update_postings(rows, rules, candidates, postings))
     return postings.read() if postings.exists() else empty_table(spark, TABLES["postings"])
 
 

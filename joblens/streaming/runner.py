@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from joblens import files
 from joblens.operators.reshape import empty_table
@@ -22,28 +23,34 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def catch_up(updates: DataFrame, out_dir: str, name: str, write: Callable[[DataFrame, int], None]) -> None:
+def catch_up(updates: DataFrame, out_dir: str, name: str, write: Callable[[DataFrame], None]) -> None:
     """Pass the new and changed rows of each batch to ``write`` until all landed files are done.
 
     A batch that did not finish is passed again on the next run, so ``write`` must be safe to repeat. A failure
     is raised, and what was written before it stays.
     """
-    query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", files.join(out_dir, "_checkpoints", name))
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    _run(updates.writeStream.outputMode("update").foreachBatch(lambda rows, _: write(rows)), out_dir, name)
+
+
+def append_table(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Append a stream to the table ``name``, each row exactly once, until it has caught up; return the table."""
+    path = table_path(out_dir, name)
+    _run(rows.writeStream.format("parquet").option("path", path), out_dir, name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def maintain_table(updates: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Upsert a streaming aggregate into the table ``name`` until it has caught up, and return the table."""
     spark = updates.sparkSession
     table = upsert_table(spark, out_dir, name)
-    catch_up(updates, out_dir, name, lambda rows, _: table.upsert(rows))
+    catch_up(updates, out_dir, name, table.upsert)
     return table.read() if table.exists() else empty_table(spark, updates.schema)
+
+
+def _run(writer: DataStreamWriter, out_dir: str, name: str) -> None:
+    checkpoints = files.join(out_dir, "_checkpoints", name)
+    query = writer.option("checkpointLocation", checkpoints).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

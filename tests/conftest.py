@@ -1,12 +1,21 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from joblens.catalog import JOBS
 from joblens.session import build_session
+from tests.awkward import write_awkward_tables
 from tests.support import Folder
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.01", help="the folder of TEST_DATA_DIR to check the jobs on")
+    parser.addoption("--awkward-seed", type=int, default=1, help="draws other awkward rows")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -30,12 +39,40 @@ def sample_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def sample_dir(request, sample_root) -> str:
-    """A sample of all tables: once the usual one, once one with extra nulls and repeats."""
-    if not (sample_root / request.param).is_dir():
-        pytest.skip(f"TEST_DATA_DIR has no {request.param}")
-    return str(sample_root / request.param)
+@pytest.fixture(scope="session")
+def folders(request, sample_root, tmp_path_factory) -> dict[str, str]:
+    made = tmp_path_factory.mktemp("tables")
+    return {
+        "sample": str(sample_root / request.config.getoption("--sample")),
+        "awkward": write_awkward_tables(made / "awkward", request.config.getoption("--awkward-seed")),
+        "empty": Folder(made / "empty").add("postings", []).complete().path,
+    }
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def tables_dir(request, folders) -> str:
+    """A folder with all tables: once the realistic sample, once the awkward rows."""
+    return folders[request.param]
+
+
+@pytest.fixture(scope="session")
+def run_wanted_jobs(request, spark, folders):
+    """Runs all jobs whose `result` on a folder some selected test wants, side by side to save time."""
+
+    @cache
+    def run(folder: str) -> dict[str, Future]:
+        cases = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
+        wanted = sorted({case["job"] for case in cases if folders[case["tables_dir"]] == folder})
+        with ThreadPoolExecutor(6) as threads:
+            return {job: threads.submit(lambda name: JOBS[name](spark, folder).toArrow(), job) for job in wanted}
+
+    return run
+
+
+@pytest.fixture
+def result(run_wanted_jobs, tables_dir, job):
+    """What ``job`` returns for ``tables_dir``, as an Arrow table."""
+    return run_wanted_jobs(tables_dir)[job].result()
 
 
 @pytest.fixture(scope="session")

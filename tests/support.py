@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
+from functools import cache
 from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -22,6 +24,8 @@ INPUT_SCHEMAS = {
     **{listings_table(source): struct(row_id=LONG, **LISTING_COLUMNS[source]) for source in SOURCES},
 }
 
+ID_COLUMNS = ("row_id", "payload_id", "file_id", "posting_id")
+
 RULES = [
     {"priority": 1, "label": "DevOps", "pattern": "docker"},
     {"priority": 1, "label": "DevOps", "pattern": "ci/cd"},
@@ -32,6 +36,14 @@ RULES = [
     {"priority": 4, "label": "Software", "pattern": "программист"},
 ]
 
+# For tests of statistical quality, which the awkward rows are too few and too random for.
+on_the_sample = pytest.mark.parametrize("tables_dir", ["sample"], indirect=True)
+
+
+def of_jobs(*names: str):
+    """Names the jobs whose ``result`` a test gets."""
+    return pytest.mark.parametrize("job", names)
+
 
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)
@@ -46,8 +58,8 @@ class Folder:
 
     def add(self, table: str, rows: Iterable[Mapping] | pa.Table) -> Folder:
         if not isinstance(rows, pa.Table):
-            schema = INPUT_SCHEMAS[table]
-            rows = pa.Table.from_pylist([{schema.names[0]: next(self._ids), **row} for row in rows], to_arrow_schema(schema))
+            schema = INPUT_SCHEMAS.get(table, TABLES[table])
+            rows = pa.Table.from_pylist([{**dict.fromkeys(ID_COLUMNS, next(self._ids)), **row} for row in rows], to_arrow_schema(schema))
         folder = self.root / f"{table}.parquet"
         folder.mkdir(exist_ok=True)
         pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
@@ -100,3 +112,14 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
             for a, b in zip(got, wanted)
         )
         assert same, f"{columns}: {got} instead of {wanted}"
+
+
+def jaccard(a, b) -> float:
+    return len(set(a) & set(b)) / len(set(a) | set(b))
+
+
+@cache
+def edits(a: str, b: str) -> int:
+    if not a or not b:
+        return len(a + b)
+    return min(edits(a[1:], b) + 1, edits(a, b[1:]) + 1, edits(a[1:], b[1:]) + (a[0] != b[0]))

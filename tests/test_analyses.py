@@ -7,10 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from joblens.plans import archive, dashboard, duplicates, pay_models, quality, skill_network
+from joblens.plans import archive, dashboard, duplicates, pay_models
 from tests.samples import listing, posting
-from tests.support import assert_same_rows, by_definition, records, stored, values
-from tests.test_operators import edits, jaccard
+from tests.support import assert_same_rows, by_definition, edits, jaccard, of_jobs, records, stored, values
 
 
 def test_loading_repairs_the_midpoint_from_bounds_only(spark, data):
@@ -47,23 +46,25 @@ def test_a_selection_includes_both_ends_and_ties_go_to_the_lesser_name(spark, da
     assert top == [(place, f"Town {place + 2:02d}") for place in range(1, 13)]
 
 
-def test_unmapped_locations_get_the_nearest_entry(spark, sample_dir):
-    english = dict(values(stored(sample_dir, "location_names")))
+@of_jobs("unmapped_locations")
+def test_unmapped_locations_get_the_nearest_entry(result, tables_dir):
+    english = dict(values(stored(tables_dir, "location_names")))
     expected = []
-    for location, postings in Counter(by_definition("load_postings", sample_dir)["location"].to_pylist()).items():
+    for location, postings in Counter(by_definition("load_postings", tables_dir)["location"].to_pylist()).items():
         if location not in english:
             text = location.lower().removesuffix(",")
             entries = {entry: entry.lower().removesuffix(",") for entry in english}
             near = [(edits(text, plain), entry) for entry, plain in entries.items() if len(set(text) ^ set(plain)) <= 4]
             distance, entry = min((pair for pair in near if pair[0] <= 2), default=(None, None))
             expected.append((location, postings, entry, english.get(entry), distance))
-    assert values(quality.unmapped_locations(spark, sample_dir)) == sorted(expected)
+    assert values(result) == sorted(expected)
 
 
-def test_clusters_equal_a_plain_search(spark, sample_dir):
-    conformed = {(row["source"], row["row_id"]): row for row in records(by_definition("conform_sources", sample_dir))}
+@of_jobs("duplicate_clusters")
+def test_clusters_equal_a_plain_search(result, tables_dir):
+    conformed = {(row["source"], row["row_id"]): row for row in records(by_definition("conform_sources", tables_dir))}
     neighbours, members = defaultdict(set), set()
-    for row in records(by_definition("validate_listings", sample_dir)):
+    for row in records(by_definition("validate_listings", tables_dir)):
         if row["verdict"] in ("ok", "no_salary"):
             original = conformed[row["source"], row["row_id"]]
             member, company = (original["source_rank"], row["row_id"], row["source"]), (original["company"] or "").strip()
@@ -81,7 +82,7 @@ def test_clusters_equal_a_plain_search(spark, sample_dir):
         cluster = reached & members
         unplaced -= cluster
         expected += [(source, row_id, first[2], first[1], len(cluster)) for _, row_id, source in cluster]
-    assert values(duplicates.duplicate_clusters(spark, sample_dir)) == sorted(expected)
+    assert values(result) == sorted(expected)
 
 
 def test_clusters_follow_chains_but_not_placeholders(spark, data):
@@ -92,18 +93,19 @@ def test_clusters_follow_chains_but_not_placeholders(spark, data):
     assert sizes == {("feed", 40): 40, ("card", 1): 2}
 
 
-def test_comparable_postings_are_the_true_best_five(spark, sample_dir):
+@of_jobs("comparable_postings")
+def test_comparable_postings_are_the_true_best_five(result, tables_dir):
     skills = defaultdict(set)
-    for posting_id, skill in values(by_definition("skill_mentions", sample_dir)):
+    for posting_id, skill in values(by_definition("skill_mentions", tables_dir)):
         skills[posting_id].add(skill)
-    rows = {row["posting_id"]: row for row in records(by_definition("employer_postings", sample_dir))}
+    rows = {row["posting_id"]: row for row in records(by_definition("employer_postings", tables_dir))}
     holders = defaultdict(list)
     for posting_id, row in rows.items():
         for skill in skills[posting_id] if len(skills[posting_id]) >= 3 else ():
             holders[row["specialty"], skill].append(posting_id)
 
     found = defaultdict(list)
-    for posting_id, other_id, similarity, salary in values(duplicates.comparable_postings(spark, sample_dir)):
+    for posting_id, other_id, similarity, salary in values(result):
         assert similarity == jaccard(skills[posting_id], skills[other_id]) and salary == rows[other_id]["salary_mid"]
         found[posting_id].append((similarity, other_id))
     for posting_id, row in rows.items():
@@ -115,8 +117,9 @@ def test_comparable_postings_are_the_true_best_five(spark, sample_dir):
         assert sorted(score for score, _ in found[posting_id]) == sorted(score for score, _ in rivals)[-5:]
 
 
-def test_centrality_solves_the_page_rank_equations(spark, sample_dir):
-    pairs = values(by_definition("skill_pairs", sample_dir), "skill_a", "skill_b", "together")
+@of_jobs("skill_centrality")
+def test_centrality_solves_the_page_rank_equations(result, tables_dir):
+    pairs = values(by_definition("skill_pairs", tables_dir), "skill_a", "skill_b", "together")
     skills = sorted({skill for pair in pairs for skill in pair[:2]})
     weights = np.zeros((len(skills), len(skills)))
     for a, b, together in pairs:
@@ -127,11 +130,12 @@ def test_centrality_solves_the_page_rank_equations(spark, sample_dir):
         dict(skill=skill, neighbours=np.count_nonzero(weights[at]), strength=int(strength[at]), score=float(scores[at]))
         for at, skill in enumerate(skills)
     ]
-    assert_same_rows(skill_network.skill_centrality(spark, sample_dir), expected, tolerance=1e-7)
+    assert_same_rows(result, expected, tolerance=1e-7)
 
 
-def test_pay_effects_solve_the_ridge_regression(spark, sample_dir):
-    paid = by_definition("load_postings", sample_dir).to_pandas().query("salary_mid > 0")
+@of_jobs("pay_effects")
+def test_pay_effects_solve_the_ridge_regression(result, tables_dir):
+    paid = by_definition("load_postings", tables_dir).to_pandas().query("salary_mid > 0")
     dummies = pd.concat({"specialty": pd.get_dummies(paid["specialty"]), "location": pd.get_dummies(paid["loc_en"])}, axis=1)
     design, log_pay = dummies.to_numpy(float), np.log(paid["salary_mid"].to_numpy())
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ (log_pay - log_pay.mean()))
@@ -139,18 +143,19 @@ def test_pay_effects_solve_the_ridge_regression(spark, sample_dir):
         dict(dimension=dimension, item=item, postings=int(postings), pay_factor=math.exp(effect))
         for (dimension, item), postings, effect in zip(dummies.columns, design.sum(axis=0), effects)
     ]
-    assert_same_rows(pay_models.pay_effects(spark, sample_dir), expected, tolerance=1e-7)
+    assert_same_rows(result, expected, tolerance=1e-7)
 
 
-def test_fences_equal_plain_repeated_trimming(spark, sample_dir):
+@of_jobs("specialty_salary_fences")
+def test_fences_equal_plain_repeated_trimming(result, tables_dir):
     expected = []
-    for specialty, group in by_definition("load_postings", sample_dir).to_pandas().query("salary_mid > 0").groupby("specialty"):
+    for specialty, group in by_definition("load_postings", tables_dir).to_pandas().query("salary_mid > 0").groupby("specialty"):
         pay = kept = group["salary_mid"].to_numpy()
         passes = 0
         while np.ptp(kept) and (far := abs(np.log(kept) - np.log(kept).mean()) > 3 * np.log(kept).std() + 1e-12).any():
             kept, passes = kept[~far], passes + 1
         expected.append((specialty, len(kept), sum(pay < min(kept)), sum(pay > max(kept)), min(kept), max(kept), passes))
-    assert values(pay_models.specialty_salary_fences(spark, sample_dir)) == sorted(expected)
+    assert values(result) == sorted(expected)
 
 
 def test_fences_keep_equal_salaries_and_one_exactly_on_the_fence(spark, data):

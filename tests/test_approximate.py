@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from joblens.plans import approximate
 from tests.samples import posting
-from tests.support import by_definition, records, values
+from tests.support import by_definition, of_jobs, records, values
 
 
 def within_rank_error(estimate: float, numbers: list[float], p: float, error: float) -> bool:
@@ -15,12 +15,13 @@ def within_rank_error(estimate: float, numbers: list[float], p: float, error: fl
     return ordered[lowest - 1] <= estimate <= ordered[highest - 1]
 
 
-def test_salary_boxes(spark, sample_dir):
+@of_jobs("approx_salary_box")
+def test_salary_boxes(result, tables_dir):
     groups = defaultdict(list)
-    for location, specialty, pay in values(by_definition("load_postings", sample_dir), "loc_en", "specialty", "salary_mid"):
+    for location, specialty, pay in values(by_definition("load_postings", tables_dir), "loc_en", "specialty", "salary_mid"):
         groups["location", location].append(pay)
         groups["specialty", specialty].append(pay)
-    boxes = records(approximate.approx_salary_box(spark, sample_dir))
+    boxes = records(result)
     assert values(boxes, "dimension", "item") == sorted(groups)
     for box in boxes:
         pay = groups[box["dimension"], box["item"]]
@@ -29,24 +30,26 @@ def test_salary_boxes(spark, sample_dir):
             assert within_rank_error(box[name], pay, p, 0.002)
 
 
-def test_outlier_cutoffs(spark, sample_dir):
+@of_jobs("approx_outlier_cutoff")
+def test_outlier_cutoffs(result, tables_dir):
     groups = defaultdict(list)
-    for source, pay in values(by_definition("eligible_listings", sample_dir), "source", "salary_mid"):
+    for source, pay in values(by_definition("eligible_listings", tables_dir), "source", "salary_mid"):
         groups[source].append(pay)
         groups["all"].append(pay)
-    cutoffs = values(approximate.approx_outlier_cutoff(spark, sample_dir))
+    cutoffs = values(result)
     assert [row[0] for row in cutoffs] == sorted(groups)
     for source, listings, cutoff, above in cutoffs:
         assert within_rank_error(cutoff, groups[source], 0.995, 0.0002)
         assert (listings, above) == (len(groups[source]), sum(pay > cutoff for pay in groups[source]))
 
 
-def test_active_employers(spark, sample_dir):
+@of_jobs("approx_active_employers")
+def test_active_employers(result, tables_dir):
     hires = defaultdict(list)
-    for specialty, time, employer in values(by_definition("employer_postings", sample_dir), "specialty", "collected_at", "employer"):
+    for specialty, time, employer in values(by_definition("employer_postings", tables_dir), "specialty", "collected_at", "employer"):
         if time:
             hires[specialty, time.date() - timedelta(time.weekday())].append(employer)
-    estimates = values(approximate.approx_active_employers(spark, sample_dir))
+    estimates = values(result)
     assert [row[:2] for row in estimates] == sorted(hires)
     for specialty, week, postings, employers in estimates:
         window = [name for back in range(4) for name in hires.get((specialty, week - timedelta(weeks=back)), [])]
@@ -62,9 +65,10 @@ def assert_heavy_skills(found: list[tuple], exact: dict[str, int]) -> None:
         assert abs(mentions - exact[skill]) <= 0.0005 * total
 
 
-def test_top_skills(spark, sample_dir):
-    exact = dict(values(by_definition("skill_frequencies", sample_dir), "skill", "mentions"))
-    assert_heavy_skills(values(approximate.approx_top_skills(spark, sample_dir)), exact)
+@of_jobs("approx_top_skills")
+def test_top_skills(result, tables_dir):
+    exact = dict(values(by_definition("skill_frequencies", tables_dir), "skill", "mentions"))
+    assert_heavy_skills(values(result), exact)
 
 
 def test_top_skills_among_far_more_rare_ones_than_the_sketch_holds(spark, data):

@@ -5,7 +5,7 @@ import pytest
 from joblens import cli
 from joblens.catalog import JOBS
 from joblens.sources.tables import read_table
-from tests.samples import posting
+from tests.samples import payload, posting
 from tests.support import values
 
 
@@ -42,3 +42,12 @@ def test_without_an_output_folder_the_rows_are_shown(archive_dir, capsys):
 def test_a_missing_table_gives_an_error_status(spark, data, caplog):
     assert cli.main(["market_report", "--input", data.path]) == 1
     assert "posting_archive is missing" in caplog.text
+
+
+def test_from_landed_pages_alone_to_an_analysis(spark, data, out_dir):
+    job = {"position": "Data Engineer", "location": "Город Москва", "salary_min": 9000, "url": "https://jobs.example/1"}
+    data.add("payloads", [payload("remote", ["notice", job])])
+    assert cli.main(["refresh_market_from_payloads", "--input", data.path, "--output", out_dir]) == 0
+    for name in ("archive_postings", "salary_rank_in_market"):
+        assert cli.main([name, "--input", out_dir, "--output", out_dir]) == 0
+    assert values(read_table(spark, out_dir, "salary_rank_in_market")) == [(1, "Data Engineer", "Moscow", 9000, 1, 9000, 1)]

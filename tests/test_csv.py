@@ -6,11 +6,11 @@ from pathlib import Path
 
 from joblens.plans.dashboard import Selection, export_selection_csv, market_report
 from joblens.plans.ingest import read_source_files
-from joblens.plans.merge import merge_csv_files, merge_csv_folder
+from joblens.plans.merge import merge_csv_folder
 from joblens.sources.tables import read_table
 from tests import plain_readers
 from tests.samples import posting
-from tests.support import RULES, assert_same_rows, by_definition, records, values
+from tests.support import RULES, assert_same_rows, by_definition, of_jobs, records, values
 
 
 def written_rows(folder: Path, encoding: str = "utf-8") -> list[dict]:
@@ -21,19 +21,19 @@ def written_rows(folder: Path, encoding: str = "utf-8") -> list[dict]:
     return rows
 
 
-def test_records_equal_the_plain_reader(spark, sample_dir):
-    assert_same_rows(read_source_files(spark, sample_dir), plain_readers.csv_records(sample_dir))
+@of_jobs("read_source_files")
+def test_records_equal_the_plain_reader(result, tables_dir):
+    assert_same_rows(result, plain_readers.csv_records(tables_dir))
 
 
-def test_merged_files_equal_the_merge_of_their_records(spark, sample_dir, out_dir):
+@of_jobs("merge_csv_files")
+def test_merged_files_equal_the_merge_of_their_records(result, tables_dir):
     by_source = {}
-    for record in plain_readers.csv_records(sample_dir):
+    for record in plain_readers.csv_records(tables_dir):
         by_source.setdefault(record["source"], []).append(record)
-    merged = records(by_definition("build_postings", sample_dir, **plain_readers.as_source_tables(by_source)))
+    merged = records(by_definition("build_postings", tables_dir, **plain_readers.as_source_tables(by_source)))
     expected = [{name: None if value == "" else value for name, value in row.items()} for row in merged]
-
-    assert_same_rows(merge_csv_files(spark, sample_dir, out_dir), expected)
-    assert values(written_rows(Path(out_dir, "postings.csv")), "url", "title") == values(expected, "url", "title")
+    assert_same_rows(result, expected)
 
 
 def test_headers_quotes_and_damaged_files(spark, data, out_dir):
@@ -70,8 +70,8 @@ def test_files_on_disk_are_merged_and_reported_on(spark, data, out_dir):
     )
     merged = merge_csv_folder(spark, data.path, out_dir)
     assert values(merged, "title", "company", "salary_mid", "salary_text") == [("Developer,\nfirst", "Unknown", 1000.5, "from 1000")]
+    assert values(written_rows(Path(out_dir, "postings.csv")), "title", "skills") == [("Developer,\nfirst", "")]
 
-    spark.createDataFrame([], "location string, loc_en string").write.parquet(f"{out_dir}/location_names.parquet")
     report = market_report(spark, out_dir, table="postings").where("section = 'summary'")
     assert dict(values(report, "metric", "value")) == {"rows": 1, "median": 1000.5, "specialties": 1, "locations": 1}
 

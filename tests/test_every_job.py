@@ -1,9 +1,10 @@
 """What must hold for all jobs alike."""
 
+import pyarrow as pa
 import pytest
 
 from joblens.catalog import JOBS
-from tests.support import Folder
+from tests.support import of_jobs, on_the_sample
 
 # Jobs that report on a fixed list of things, and so have rows even without input.
 ROWS_WITHOUT_INPUT = {
@@ -15,13 +16,14 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return Folder(tmp_path_factory.mktemp("empty") / "tables").complete().path
+@pytest.mark.parametrize("tables_dir", ["empty"], indirect=True)
+@of_jobs(*JOBS)
+def test_empty_tables_give_typed_results(result, job):
+    assert result.num_rows == ROWS_WITHOUT_INPUT.get(job, 0)
+    assert pa.null() not in result.schema.types
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
-    assert "void" not in result.schema.simpleString()
+@on_the_sample
+@of_jobs(*[name for name in JOBS if name not in ("merge_csv_folder", "archive_postings")])
+def test_no_comparison_on_the_sample_is_between_empty_tables(result):
+    assert result.num_rows > 0

@@ -1,14 +1,16 @@
 """Extraction from landed pages. The broken bodies here are made up for the tests."""
 
 import logging
+from collections import defaultdict
 
 import pytest
 
+from joblens.functions.text import PLACEHOLDERS
 from joblens.plans import crawl, ingest
 from joblens.sources.tables import read_table
 from tests import plain_readers
 from tests.samples import board_link, list_page, payload
-from tests.support import RULES, assert_same_rows, records, utc, values
+from tests.support import RULES, assert_same_rows, of_jobs, records, utc, values
 
 LIST_JOBS = {
     "feed": ingest.ingest_feed_rss,
@@ -20,13 +22,37 @@ LIST_JOBS = {
 ABSENT = "Not specified"
 
 
-@pytest.mark.parametrize("source", LIST_JOBS)
-def test_list_source_equals_the_plain_reader(spark, sample_dir, source):
-    assert_same_rows(LIST_JOBS[source](spark, sample_dir), plain_readers.list_source(sample_dir, source))
+@pytest.mark.parametrize("source, job", [(source, job.__name__) for source, job in LIST_JOBS.items()])
+def test_list_source_equals_the_plain_reader(result, tables_dir, source):
+    assert_same_rows(result, plain_readers.list_source(tables_dir, source))
 
 
-def test_detail_pages_equal_the_plain_reader(spark, sample_dir):
-    assert_same_rows(ingest.extract_detail_pages(spark, sample_dir), plain_readers.detail_pages(sample_dir))
+@of_jobs("extraction_health")
+def test_extraction_health_counts_what_the_plain_readers_find(result, tables_dir):
+    pages = defaultdict(list)
+    for source, read in plain_readers.LIST_READERS.items():
+        for landed in plain_readers.usable_payloads(tables_dir, source):
+            pages[source, landed["batch_id"]].append(list(filter(None, read(landed["body"]))))
+    assert values(result, "source", "batch_id") == sorted(pages)
+    for row in records(result):
+        found = pages[row["source"], row["batch_id"]]
+        titled = [(each["title"] or "").strip().lower() not in ("", *PLACEHOLDERS) for page in found for each in page]
+        assert (row["pages"], row["listings"]) == (len(found), len(titled))
+        assert row["unreadable_pages"] + row["pages_without_listings"] == found.count([])
+        assert row["title_share"] == (sum(titled) / len(titled) if titled else None)
+
+
+def test_extraction_health_dates_a_change_of_markup(spark, data):
+    card = '<div class="vacancy-card"><div class="{}">90 000</div></div>'
+    bodies = {1: card.format("basic-salary"), 2: card.format("renamed"), 3: "<p>Are you a robot?"}
+    data.add("payloads", [payload("card", body, batch_id=batch_id) for batch_id, body in bodies.items()])
+    health = values(crawl.extraction_health(spark, data.path), "batch_id", "pages_without_listings", "pay_share")
+    assert health == [(1, 0, 1), (2, 0, 0), (3, 1, None)]
+
+
+@of_jobs("extract_detail_pages")
+def test_detail_pages_equal_the_plain_reader(result, tables_dir):
+    assert_same_rows(result, plain_readers.detail_pages(tables_dir))
 
 
 def rss(*items: str) -> str:

@@ -6,12 +6,12 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from joblens.plans import board, listings, merge, refresh
+from joblens.plans import archive, board, listings, merge, refresh
 from joblens.sources.list_pages import READERS
 from joblens.sources.tables import read_table
 from tests import plain_readers
-from tests.samples import listing
-from tests.support import RULES, Folder, assert_same_rows, by_definition, records, stored, utc, values
+from tests.samples import listing, posting
+from tests.support import RULES, Folder, assert_same_rows, by_definition, of_jobs, records, stored, utc, values
 
 
 @pytest.fixture
@@ -100,13 +100,18 @@ def test_history_of_a_hot_link_across_tasks(spark, data, many_tasks):
     assert_same_rows(history, by_definition("board_change_history", data.path))
 
 
-def test_refresh_publishes_the_difference_between_two_full_builds(spark, sample_dir, out_dir):
-    arrivals = records(stored(sample_dir, "board_listings").sort_by("row_id"))
-    arrivals += sorted(records(stored(sample_dir, "board_batches")), key=lambda row: (row["batch_id"], row["row_id"]))
+def rebuilt_after_batches(tables_dir: str):
+    arrivals = records(stored(tables_dir, "board_listings").sort_by("row_id"))
+    arrivals += sorted(records(stored(tables_dir, "board_batches")), key=lambda row: (row["batch_id"], row["row_id"]))
     last_arrival = {row["link"]: number for number, row in enumerate(arrivals)}
     upserted = plain_readers.as_source_tables({"board": [arrivals[number] for number in sorted(last_arrival.values())]})
-    rebuilt = by_definition("build_postings", sample_dir, board_listings=upserted["board_listings"])
-    old, new = ({row["url"]: row for row in records(table)} for table in (by_definition("build_postings", sample_dir), rebuilt))
+    return by_definition("build_postings", tables_dir, board_listings=upserted["board_listings"])
+
+
+@of_jobs("refresh_postings_after_batches")
+def test_refresh_publishes_the_difference_between_two_full_builds(result, tables_dir):
+    builds = by_definition("build_postings", tables_dir), rebuilt_after_batches(tables_dir)
+    old, new = ({row["url"]: row for row in records(table)} for table in builds)
     expected = [
         {
             "url": url,
@@ -118,18 +123,26 @@ def test_refresh_publishes_the_difference_between_two_full_builds(spark, sample_
         for url in old.keys() | new.keys()
         if old.get(url) != new.get(url)
     ]
+    assert_same_rows(result, expected)
+
+
+def test_a_repeated_refresh_changes_nothing_further(spark, small_dir, out_dir):
+    changes = records(refresh.refresh_postings_after_batches(spark, small_dir, out_dir))
+    assert changes and refresh.refresh_postings_after_batches(spark, small_dir, out_dir).count() == 0
+    assert_same_rows(read_table(spark, out_dir, "postings"), rebuilt_after_batches(small_dir))
+    assert_same_rows(read_table(spark, out_dir, "posting_changes"), changes)
+
 
-    assert_same_rows(refresh.refresh_postings_after_batches(spark, sample_dir, out_dir), expected)
-    assert refresh.refresh_postings_after_batches(spark, sample_dir, out_dir).count() == 0
-    assert_same_rows(read_table(spark, out_dir, "postings"), rebuilt)
-    assert_same_rows(read_table(spark, out_dir, "posting_changes"), expected)
+def postings_from_payloads(tables_dir: str) -> list[dict]:
+    rows = {source: plain_readers.list_source(tables_dir, source) for source in READERS}
+    tables = plain_readers.as_source_tables({**rows, "board": plain_readers.grown_board(tables_dir)})
+    return records(by_definition("build_postings", tables_dir, **tables))
 
 
-def test_whole_flow_equals_the_merge_of_the_plain_readers(spark, sample_dir, out_dir):
-    rows = {source: plain_readers.list_source(sample_dir, source) for source in READERS}
-    tables = plain_readers.as_source_tables({**rows, "board": plain_readers.grown_board(sample_dir)})
-    postings = records(by_definition("build_postings", sample_dir, **tables))
-    english = dict(values(stored(sample_dir, "location_names")))
+@of_jobs("refresh_market_from_payloads")
+def test_whole_flow_equals_the_merge_of_the_plain_readers(result, tables_dir):
+    postings = postings_from_payloads(tables_dir)
+    english = dict(values(stored(tables_dir, "location_names")))
     expected = []
     for specialty in {row["specialty"] for row in postings}:
         group = [row for row in postings if row["specialty"] == specialty]
@@ -141,13 +154,22 @@ def test_whole_flow_equals_the_merge_of_the_plain_readers(spark, sample_dir, out
         )
         figures = dict(min_salary=min(pay), median_salary=statistics.median(pay), max_salary=max(pay))
         expected.append(dict(specialty=specialty, postings=len(group), **breadth, **figures))
-
-    assert_same_rows(refresh.refresh_market_from_payloads(spark, sample_dir, out_dir), expected)
-    assert_same_rows(read_table(spark, out_dir, "postings"), postings)
+    assert_same_rows(result, expected)
 
 
 def test_whole_flow_can_be_run_again(spark, small_dir, out_dir):
     first = records(refresh.refresh_market_from_payloads(spark, small_dir, out_dir))
     assert_same_rows(refresh.refresh_market_from_payloads(spark, small_dir, out_dir), first)
+    assert_same_rows(read_table(spark, out_dir, "postings"), postings_from_payloads(small_dir))
     ids = listings.conform_sources(spark, out_dir).agg(F.count("*"), F.count_distinct("source", "row_id")).first()
     assert ids[0] == ids[1] > 0
+
+
+def test_merged_postings_are_archived_once_per_time_of_collection(spark, data):
+    data.add("postings", [posting(url=url) for url in "cab"]).add("posting_archive", [posting(posting_id=40, url="a")])
+    for _ in range(2):
+        archive.archive_postings(spark, data.path, data.path, collected_at=utc(2025, 4, 1))
+    assert values(archive.load_postings(spark, data.path), "posting_id", "url", "collected_at") == [
+        (40, "a", utc(2025, 3, 3)),
+        *[(41 + number, url, utc(2025, 4, 1)) for number, url in enumerate("abc")],
+    ]

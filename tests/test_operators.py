@@ -2,7 +2,6 @@
 
 import random
 from collections import defaultdict
-from functools import cache
 from itertools import accumulate, combinations, groupby
 
 import numpy as np
@@ -18,7 +17,7 @@ from joblens.operators.ordered import SLICE, slice_evenly, with_previous, with_r
 from joblens.operators.quantiles import group_quantiles, quantile
 from joblens.operators.set_similarity import nearest_of_other_owners, similar_pairs
 from joblens.operators.spelling import join_within_edits
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, edits, jaccard, values
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -126,10 +125,6 @@ def test_frequent_itemsets(spark, rng):
         assert values(level.holders, "itemset", "id") == sorted((list(s), i) for s, ids in frequent.items() for i in ids)
 
 
-def jaccard(a, b) -> float:
-    return len(set(a) & set(b)) / len(set(a) | set(b))
-
-
 @pytest.fixture
 def members(rng):
     """Variations of a few sets of 1 to 30 items, so that short and long sets are similar, with one giant owner."""
@@ -171,13 +166,6 @@ def test_nearest_sets_are_the_true_best_of_other_owners(spark, members):
         assert sorted(found[member_id]) == sorted(score for score in rivals if score >= 0.5)[-3:]
 
 
-@cache
-def edits(a: str, b: str) -> int:
-    if not a or not b:
-        return len(a + b)
-    return min(edits(a[1:], b) + 1, edits(a, b[1:]) + 1, edits(a[1:], b[1:]) + (a[0] != b[0]))
-
-
 def test_join_within_edits_misses_no_pair(spark, rng):
     left, right = ({"".join(rng.choices("аб🚀", k=rng.randint(0, 9))) for _ in range(90)} for _ in range(2))
     tables = [spark.createDataFrame([(word,) for word in words], [name]) for words, name in ((left, "a"), (right, "b"))]
