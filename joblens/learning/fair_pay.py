@@ -75,7 +75,8 @@ def with_fair_pay(rows: DataFrame, coverage: float = 0.8, model_size: int = 500)
     miss = group_quantiles(misses, [], "miss", low=(1 - coverage) / 2, usual=0.5, high=(1 + coverage) / 2).first()
     # A model misses new rows by more than its own, by about its size over the number of rows.
     widening = 1 + min(len(vocabulary) / pay["n"], 1)
-    predicted = F.least(F.greatest(F.exp(F.col("prediction") + miss["usual"]), F.lit(pay["least"])), F.lit(pay["greatest"]))
+    unclamped = F.exp(F.col("prediction") + miss["usual"])
+    predicted = F.least(F.greatest(unclamped, F.lit(pay["least"])), F.lit(pay["greatest"]))
     ends = {end: predicted * math.exp(widening * (miss[end] - miss["usual"])) for end in ("low", "high")}
     return fitted.withColumns({"predicted": predicted, **ends}).drop("log_pay", "prediction")
 
@@ -106,7 +107,8 @@ def imputed_salaries(listings: DataFrame, rules: KeywordRules) -> DataFrame:
     """The merge's postings, and the IT listings it rejects for stating no pay, each with an ``estimate``."""
     checked = steps.with_verdict(listings).where(F.col("verdict").isin(steps.OK, steps.NO_SALARY))
     in_it = steps.with_specialty(checked, rules).where(F.col("specialty") != OTHER)
-    assessed = scratch.checkpoint(steps.with_clean_fields(steps.with_salary(in_it)).withColumn("traits", traits("location")))
+    cleaned = steps.with_clean_fields(steps.with_salary(in_it))
+    assessed = scratch.checkpoint(cleaned.withColumn("traits", traits("location")))
 
     columns = ["source", "row_id", "specialty", "salary_mid", "traits"]
     known = Merge(assessed.where(steps.is_eligible())).postings(columns).withColumn("role", role("row_id"))

@@ -105,7 +105,12 @@ def _forecasts_from_every_week(weekly: DataFrame, weeks_ahead: int) -> DataFrame
         }
     )
     cases = [
-        {"variant": number, "weeks_ahead": ahead, "forecast": predicted(*variant, ahead), "actual": F.col(f"actual_{ahead}")}
+        {
+            "variant": number,
+            "weeks_ahead": ahead,
+            "forecast": predicted(*variant, ahead),
+            "actual": F.col(f"actual_{ahead}"),
+        }
         for number, variant in enumerate(product(_SHARE_WEEKS, _DAMPINGS))
         for ahead in distances
     ]

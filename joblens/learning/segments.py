@@ -22,7 +22,8 @@ def with_segment(postings: DataFrame, segments: int = 20, dimensions: int = 8192
     postings = scratch.checkpoint(postings)
     if postings.isEmpty():
         return postings.withColumn("segment", F.lit(0))
-    vectors = HashingTF(inputCol="skill_set", outputCol="features", numFeatures=dimensions, binary=True).transform(postings)
+    hashing = HashingTF(inputCol="skill_set", outputCol="features", numFeatures=dimensions, binary=True)
+    vectors = hashing.transform(postings)
     k_means = KMeans(k=segments, distanceMeasure="cosine", predictionCol="segment", maxIter=12, seed=seed)
     return k_means.fit(vectors).transform(vectors).drop("features")
 

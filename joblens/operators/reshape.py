@@ -35,13 +35,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def with_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``: null where one is absent or a value does not convert."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *[
-            f"try_cast({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in schema
-        ]
-    )
+    present = {name: name for name in rows.columns}
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    return rows.selectExpr(*[f"try_cast({present.get(name, 'NULL')} AS {types[name]}) AS {name}" for name in types])
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

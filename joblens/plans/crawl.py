@@ -72,7 +72,7 @@ def extraction_counts(payloads: DataFrame) -> DataFrame:
     pages = list_pages.read_pages(fetched, list(list_pages.READERS))
     page = ["source", "batch_id", "payload_id", "problem"]
     items = pages.select(*page, F.posexplode_outer(F.array_compact("listings")).alias("index", "listing"))
-    flags = items.select(*page, "index", "listing.*").select(*page, "index", *[flag.alias(name) for name, flag in present.items()])
+    flags = items.select("*", "listing.*").withColumns(present).select(*page, "index", *present)
     return (
         flags.distinct()
         .groupBy("source", "batch_id")

@@ -114,7 +114,7 @@ def salary_rank_in_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pay_ladder(postings: DataFrame) -> DataFrame:
     """Quartiles per specialty and seniority, and the level's median relative to the whole specialty's."""
-    levels = postings.select("specialty", "salary_mid", F.explode(F.array(seniority("title"), F.lit(ANY))).alias("level"))
+    levels = postings.withColumn("level", F.explode(F.array(seniority("title"), F.lit(ANY))))
     groups = group_quantiles(levels, ["specialty", "level"], "salary_mid", q1=0.25, median_salary=0.5, q3=0.75)
     overall = F.max(F.when(F.col("level") == ANY, F.col("median_salary"))).over(Window.partitionBy("specialty"))
     return (
@@ -135,8 +135,8 @@ def currency_mix(postings: DataFrame) -> DataFrame:
         F.coalesce("source", F.lit(UNKNOWN)).alias("source"), currency("salary_text").alias("currency"), "salary_mid"
     )
     groups = group_quantiles(marked, ["source", "currency"], "salary_mid", median_salary=0.5)
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("source"))
-    return groups.select("source", "currency", F.col("n").alias("postings"), share.alias("source_share"), "median_salary")
+    share = (F.col("n") / F.sum("n").over(Window.partitionBy("source"))).alias("source_share")
+    return groups.select("source", "currency", F.col("n").alias("postings"), share, "median_salary")
 
 
 def salary_currency_mix(spark: SparkSession, data_dir: str) -> DataFrame:

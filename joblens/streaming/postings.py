@@ -71,7 +71,8 @@ def pay_alerts(batches: DataFrame, benchmarks: DataFrame, rules: KeywordRules) -
     """For each url, the first valid scrape that pays more than its specialty's benchmark."""
     listings = assess(conform_source(batches, "board", ["row_id"], keep=["row_id"]), rules).where(is_eligible())
     high = listings.join(benchmarks, "specialty").where(F.col("salary_mid") > F.col("benchmark"))
-    return keep_first(high.select("url", "row_id", "title", "specialty", "salary_mid", "benchmark"), ["url"], ["row_id"])
+    alerts = high.select("url", "row_id", "title", "specialty", "salary_mid", "benchmark")
+    return keep_first(alerts, ["url"], ["row_id"])
 
 
 def stream_pay_alerts(

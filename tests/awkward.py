@@ -35,9 +35,35 @@ TITLES = [
     "",
     None,
 ]
-COMPANIES = [*["Агентство"] * 6, "ООО «Агентство»", "Acme", " Acme\t", "ACME, Inc.", "Ａcme", "🚀 x", "LLC", "nan", "Unknown", " ", None]
+COMPANIES = [
+    *["Агентство"] * 6,
+    "ООО «Агентство»",
+    "Acme",
+    " Acme\t",
+    "ACME, Inc.",
+    "Ａcme",
+    "🚀 x",
+    "LLC",
+    "nan",
+    "Unknown",
+    " ",
+    None,
+]
 PLACES = [*["Town"] * 5, "Town,", " town ", "Twon", "Йошкар", "Йошкар", "*", "all", "NONE", "nan", "", None, "�", "🚀"]
-SPECIALTIES = [*["Backend"] * 5, " Backend\xa0", "backend", "QA", "Software", "Data Engineer", "Other", "None", "NaN", "*", "", None]
+SPECIALTIES = [
+    *["Backend"] * 5,
+    " Backend\xa0",
+    "backend",
+    "QA",
+    "Software",
+    "Data Engineer",
+    "Other",
+    "None",
+    "NaN",
+    "*",
+    "",
+    None,
+]
 SKILLS = ["SQL", "sql ", "Docker", "Power\xa0 BI", "c++", "Go", "Remote", "английский", "a–b", "x" * 40, "", "nan"]
 BOUNDS = [None, None, 0, 0, -5, 1, 25_000, 80_000, 100_000, 110_000, 300_000, 9_000_000]
 PAY_TEXTS = [

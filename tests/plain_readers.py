@@ -278,7 +278,9 @@ def as_source_tables(rows_by_source: dict[str, list[dict]]) -> dict[str, pa.Tabl
     tables = {}
     for source in LISTING_COLUMNS:
         fields = to_arrow_schema(INPUT_SCHEMAS[f"{source}_listings"])
-        schema = pa.schema([field.with_type(pa.float64()) if field.name.startswith("salary_m") else field for field in fields])
+        schema = pa.schema(
+            [field.with_type(pa.float64()) if field.name.startswith("salary_m") else field for field in fields]
+        )
         rows = [{**row, "row_id": row_id} for row_id, row in enumerate(rows_by_source.get(source, []))]
         tables[f"{source}_listings"] = pa.Table.from_pylist(rows, schema)
     return tables

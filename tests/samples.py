@@ -34,4 +34,10 @@ def listing(name: str, **fields) -> dict:
 
 def posting(**fields) -> dict:
     usual = dict(source="board", title="Developer", company="Acme", location="Town", specialty="Backend")
-    return {**usual, "salary_mid": 100_000.0, "url": "https://jobs.example/1", "collected_at": utc(2025, 3, 3), **fields}
+    return {
+        **usual,
+        "salary_mid": 100_000.0,
+        "url": "https://jobs.example/1",
+        "collected_at": utc(2025, 3, 3),
+        **fields,
+    }

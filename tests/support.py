@@ -59,7 +59,9 @@ class Folder:
     def add(self, table: str, rows: Iterable[Mapping] | pa.Table) -> Folder:
         if not isinstance(rows, pa.Table):
             schema = INPUT_SCHEMAS.get(table, TABLES[table])
-            rows = pa.Table.from_pylist([{**dict.fromkeys(ID_COLUMNS, next(self._ids)), **row} for row in rows], to_arrow_schema(schema))
+            rows = pa.Table.from_pylist(
+                [{**dict.fromkeys(ID_COLUMNS, next(self._ids)), **row} for row in rows], to_arrow_schema(schema)
+            )
         folder = self.root / f"{table}.parquet"
         folder.mkdir(exist_ok=True)
         pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")

@@ -14,7 +14,9 @@ from tests.support import assert_same_rows, by_definition, edits, jaccard, of_jo
 
 def test_loading_repairs_the_midpoint_from_bounds_only(spark, data):
     figures = [(0.0, 5.0, 7.0), (math.nan, 5.0, 7.0), (math.inf, math.inf, 7.0), (None, math.nan, -1.0)]
-    rows = [posting(salary_mid=mid, salary_min=low, salary_max=high, salary_text="90 000") for mid, low, high in figures]
+    rows = [
+        posting(salary_mid=mid, salary_min=low, salary_max=high, salary_text="90 000") for mid, low, high in figures
+    ]
     data.add("posting_archive", rows).complete()
     assert values(archive.load_postings(spark, data.path), "posting_id", "salary_mid") == [(1, 0), (2, 6), (3, 7)]
 
@@ -26,7 +28,9 @@ def test_locations_are_translated_by_exact_spelling(spark, data):
 
 
 def test_absent_columns_get_their_defaults(spark, data):
-    spark.createDataFrame([(1, "5.5")], "posting_id long, salary_mid string").write.parquet(f"{data.path}/posting_archive.parquet")
+    spark.createDataFrame(
+        [(1, "5.5")], "posting_id long, salary_mid string"
+    ).write.parquet(f"{data.path}/posting_archive.parquet")
     loaded = archive.load_postings(spark, data.complete().path)
     assert values(loaded, "specialty", "location", "skills", "salary_mid") == [("Unknown", "Unknown", "", 5.5)]
 
@@ -67,7 +71,9 @@ def test_clusters_equal_a_plain_search(result, tables_dir):
     for row in records(by_definition("validate_listings", tables_dir)):
         if row["verdict"] in ("ok", "no_salary"):
             original = conformed[row["source"], row["row_id"]]
-            member, company = (original["source_rank"], row["row_id"], row["source"]), (original["company"] or "").strip()
+            member, company = (
+                original["source_rank"], row["row_id"], row["source"]
+            ), (original["company"] or "").strip()
             named = company not in ("", "Unknown", "Not specified") and row["title"] != "Not specified"
             members.add(member)
             for tie in [row["url"], *([(row["title"], company)] if named else [])]:
@@ -112,7 +118,9 @@ def test_comparable_postings_are_the_true_best_five(result, tables_dir):
         own = skills[posting_id] if len(skills[posting_id]) >= 3 else ()
         shared = Counter(other for skill in own for other in holders[row["specialty"], skill])
         scored = {(count / (len(own) + len(skills[other]) - count), other) for other, count in shared.items()}
-        rivals = {(score, other) for score, other in scored if score >= 0.5 and rows[other]["employer"] != row["employer"]}
+        rivals = {
+            (score, other) for score, other in scored if score >= 0.5 and rows[other]["employer"] != row["employer"]
+        }
         assert set(found[posting_id]) <= rivals
         assert sorted(score for score, _ in found[posting_id]) == sorted(score for score, _ in rivals)[-5:]
 
@@ -136,7 +144,9 @@ def test_centrality_solves_the_page_rank_equations(result, tables_dir):
 @of_jobs("pay_effects")
 def test_pay_effects_solve_the_ridge_regression(result, tables_dir):
     paid = by_definition("load_postings", tables_dir).to_pandas().query("salary_mid > 0")
-    dummies = pd.concat({"specialty": pd.get_dummies(paid["specialty"]), "location": pd.get_dummies(paid["loc_en"])}, axis=1)
+    dummies = pd.concat(
+        {"specialty": pd.get_dummies(paid["specialty"]), "location": pd.get_dummies(paid["loc_en"])}, axis=1
+    )
     design, log_pay = dummies.to_numpy(float), np.log(paid["salary_mid"].to_numpy())
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ (log_pay - log_pay.mean()))
     expected = [
@@ -149,17 +159,24 @@ def test_pay_effects_solve_the_ridge_regression(result, tables_dir):
 @of_jobs("specialty_salary_fences")
 def test_fences_equal_plain_repeated_trimming(result, tables_dir):
     expected = []
-    for specialty, group in by_definition("load_postings", tables_dir).to_pandas().query("salary_mid > 0").groupby("specialty"):
+    for specialty, group in by_definition(
+        "load_postings", tables_dir
+    ).to_pandas().query("salary_mid > 0").groupby("specialty"):
         pay = kept = group["salary_mid"].to_numpy()
         passes = 0
         while np.ptp(kept) and (far := abs(np.log(kept) - np.log(kept).mean()) > 3 * np.log(kept).std() + 1e-12).any():
             kept, passes = kept[~far], passes + 1
-        expected.append((specialty, len(kept), sum(pay < min(kept)), sum(pay > max(kept)), min(kept), max(kept), passes))
+        expected.append(
+            (specialty, len(kept), sum(pay < min(kept)), sum(pay > max(kept)), min(kept), max(kept), passes)
+        )
     assert values(result) == sorted(expected)
 
 
 def test_fences_keep_equal_salaries_and_one_exactly_on_the_fence(spark, data):
     salaries = {"equal": [0.1] * 7, "on the fence": [100.0] * 9 + [7000.0], "beyond": [100.0] * 10 + [7000.0]}
-    data.add("posting_archive", [posting(specialty=name, salary_mid=pay) for name, all_pay in salaries.items() for pay in all_pay])
+    data.add(
+        "posting_archive",
+        [posting(specialty=name, salary_mid=pay) for name, all_pay in salaries.items() for pay in all_pay],
+    )
     fences = values(pay_models.specialty_salary_fences(spark, data.path), "specialty", "kept", "dropped_high", "rounds")
     assert fences == [("beyond", 10, 1, 1), ("equal", 7, 0, 0), ("on the fence", 10, 0, 0)]

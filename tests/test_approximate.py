@@ -18,7 +18,9 @@ def within_rank_error(estimate: float, numbers: list[float], p: float, error: fl
 @of_jobs("approx_salary_box")
 def test_salary_boxes(result, tables_dir):
     groups = defaultdict(list)
-    for location, specialty, pay in values(by_definition("load_postings", tables_dir), "loc_en", "specialty", "salary_mid"):
+    for location, specialty, pay in values(
+        by_definition("load_postings", tables_dir), "loc_en", "specialty", "salary_mid"
+    ):
         groups["location", location].append(pay)
         groups["specialty", specialty].append(pay)
     boxes = records(result)
@@ -46,7 +48,9 @@ def test_outlier_cutoffs(result, tables_dir):
 @of_jobs("approx_active_employers")
 def test_active_employers(result, tables_dir):
     hires = defaultdict(list)
-    for specialty, time, employer in values(by_definition("employer_postings", tables_dir), "specialty", "collected_at", "employer"):
+    for specialty, time, employer in values(
+        by_definition("employer_postings", tables_dir), "specialty", "collected_at", "employer"
+    ):
         if time:
             hires[specialty, time.date() - timedelta(time.weekday())].append(employer)
     estimates = values(result)

@@ -21,7 +21,17 @@ def test_help_lists_every_job():
 
 
 def test_a_report_is_written_under_the_name_of_its_job(spark, archive_dir, out_dir):
-    arguments = ["top_specialties", "--input", archive_dir, "--output", out_dir, "--specialty", "QA", "--salary-to", "9"]
+    arguments = [
+        "top_specialties",
+        "--input",
+        archive_dir,
+        "--output",
+        out_dir,
+        "--specialty",
+        "QA",
+        "--salary-to",
+        "9",
+    ]
     assert cli.main(arguments) == 0
     assert values(read_table(spark, out_dir, "top_specialties")) == [("QA", 1, 1)]
 
@@ -29,7 +39,9 @@ def test_a_report_is_written_under_the_name_of_its_job(spark, archive_dir, out_d
 def test_selections_come_from_a_file(spark, archive_dir, out_dir, tmp_path):
     choices = tmp_path / "selections.json"
     choices.write_text(json.dumps({"testers": {"specialties": ["QA"]}, "well_paid": {"salary_from": 60}}))
-    assert cli.main(["market_report_filtered", "--input", archive_dir, "--output", out_dir, "--selections", str(choices)]) == 0
+    assert cli.main(
+        ["market_report_filtered", "--input", archive_dir, "--output", out_dir, "--selections", str(choices)]
+    ) == 0
     totals = read_table(spark, out_dir, "market_report_filtered").where("metric = 'rows'")
     assert values(totals, "selection", "value") == [("testers", 2), ("well_paid", 1)]
 
@@ -50,4 +62,6 @@ def test_from_landed_pages_alone_to_an_analysis(spark, data, out_dir):
     assert cli.main(["refresh_market_from_payloads", "--input", data.path, "--output", out_dir]) == 0
     for name in ("archive_postings", "salary_rank_in_market"):
         assert cli.main([name, "--input", out_dir, "--output", out_dir]) == 0
-    assert values(read_table(spark, out_dir, "salary_rank_in_market")) == [(1, "Data Engineer", "Moscow", 9000, 1, 9000, 1)]
+    assert values(
+        read_table(spark, out_dir, "salary_rank_in_market")
+    ) == [(1, "Data Engineer", "Moscow", 9000, 1, 9000, 1)]

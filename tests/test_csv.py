@@ -69,7 +69,9 @@ def test_files_on_disk_are_merged_and_reported_on(spark, data, out_dir):
         encoding="utf-8-sig",
     )
     merged = merge_csv_folder(spark, data.path, out_dir)
-    assert values(merged, "title", "company", "salary_mid", "salary_text") == [("Developer,\nfirst", "Unknown", 1000.5, "from 1000")]
+    assert values(
+        merged, "title", "company", "salary_mid", "salary_text"
+    ) == [("Developer,\nfirst", "Unknown", 1000.5, "from 1000")]
     assert values(written_rows(Path(out_dir, "postings.csv")), "title", "skills") == [("Developer,\nfirst", "")]
 
     report = market_report(spark, out_dir, table="postings").where("section = 'summary'")
@@ -77,7 +79,21 @@ def test_files_on_disk_are_merged_and_reported_on(spark, data, out_dir):
 
 
 def test_export_keeps_awkward_values(spark, data, out_dir):
-    kept = ['a,"b"', " padded\t", "back\\slash\\", '\\"', '"', '""', "#hash", "nan", "NULL", "Ёж 🚀", "a\n\nb\n", " ", "a\x00b"]
+    kept = [
+        'a,"b"',
+        " padded\t",
+        "back\\slash\\",
+        '\\"',
+        '"',
+        '""',
+        "#hash",
+        "nan",
+        "NULL",
+        "Ёж 🚀",
+        "a\n\nb\n",
+        " ",
+        "a\x00b",
+    ]
     changed = {"": None, None: None, "a\r\nb\rc": "a\nb\nc"}
     titles = {**dict(zip(kept, kept)), **changed}
     rows = [

@@ -116,7 +116,10 @@ def test_link_key_loses_one_slash(check):
 
 
 def test_vacancy_ids_need_both_slashes_and_keep_their_order(check):
-    cases = [("/vacancy/7/ /vacancy/03/ /vacancy/7/ /vacancy/9 /Vacancy/1/", ["7", "03"]), ("/vacancy/1/vacancy/2/", ["1"])]
+    cases = [
+        ("/vacancy/7/ /vacancy/03/ /vacancy/7/ /vacancy/9 /Vacancy/1/", ["7", "03"]),
+        ("/vacancy/1/vacancy/2/", ["1"]),
+    ]
     check(links.vacancy_ids_in, "string", cases)
 
 
@@ -135,7 +138,13 @@ def test_skill_tokens(check):
 
 
 def test_employer_ignores_case_quotes_and_legal_form(check):
-    cases = [("ООО «Ромашка-2»", "ромашка 2"), ("Acme, Inc.", "acme"), ("LLC", None), ("Not specified", None), (None, None)]
+    cases = [
+        ("ООО «Ромашка-2»", "ромашка 2"),
+        ("Acme, Inc.", "acme"),
+        ("LLC", None),
+        ("Not specified", None),
+        (None, None),
+    ]
     check(names.employer, "string", cases)
 
 
@@ -146,7 +155,11 @@ def test_highest_named_seniority_wins(check):
 
 def test_written_day_is_not_shifted_by_its_offset(check):
     invalid = ["2025-02-30", "2025-3-1", " 2025-03-01", "0000-01-01", "Not specified", None]
-    check(dates.written_day, "string", [("2026-03-01T01:30:00+03:00", date(2026, 3, 1))] + [(day, None) for day in invalid])
+    check(
+        dates.written_day,
+        "string",
+        [("2026-03-01T01:30:00+03:00", date(2026, 3, 1))] + [(day, None) for day in invalid],
+    )
 
 
 def test_weeks_start_on_monday_utc(check):

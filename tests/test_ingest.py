@@ -69,7 +69,10 @@ def test_feed_items_and_skipped_payloads(spark, data, out_dir, caplog):
     lost = rss("<link>lost</link>")
     bodies = [good, good, lost[:-3], lost + "<junk", None]
     rows = [payload("feed", body, payload_id=number) for number, body in zip([1, 1, 2, 3, 4], bodies)]
-    data.add("payloads", [*rows, payload("feed", lost, payload_id=5, status=503), payload("feed", lost, payload_id=6, status=None)])
+    data.add(
+        "payloads",
+        [*rows, payload("feed", lost, payload_id=5, status=503), payload("feed", lost, payload_id=6, status=None)],
+    )
 
     with caplog.at_level(logging.WARNING):
         ingest.ingest_feed_rss(spark, data.path, out_dir)
@@ -112,7 +115,9 @@ def test_registry_drops_other_trades_before_choosing_a_row_per_link(spark, data)
     ]
     bodies = [{"results": {"vacancies": vacancies}}, {"results": {}}, vacancies]
     data.add("specialty_rules", RULES).add("payloads", [payload("registry", body) for body in bodies])
-    assert values(ingest.ingest_registry_json(spark, data.path), "item_no", "link", "title", "company", "region", "salary_min") == [
+    assert values(
+        ingest.ingest_registry_json(spark, data.path), "item_no", "link", "title", "company", "region", "salary_min"
+    ) == [
         (3, "shared", "Программист", ABSENT, None, 0),
         (4, "No link", None, ABSENT, ABSENT, None),
     ]
@@ -155,7 +160,9 @@ def test_detail_page_fallbacks_and_description(spark, data):
         return payload("board", body, kind="detail")
 
     untitled = payload("board", '<p itemprop="description">docker</p>', kind="detail")
-    data.add("specialty_rules", RULES).add("payloads", [page("я" * 794 + "docker"), page("я" * 795 + "docker"), untitled])
+    data.add("specialty_rules", RULES).add(
+        "payloads", [page("я" * 794 + "docker"), page("я" * 795 + "docker"), untitled]
+    )
     (row,) = records(ingest.extract_detail_pages(spark, data.path).drop("payload_id", "link"))
     assert row == dict(
         title="Teammember",
@@ -177,7 +184,14 @@ def test_an_empty_crawl_spares_the_old_table_of_some_sources(spark, small_dir, d
 
 
 def test_a_stored_link_is_known_with_no_one_or_two_slashes(spark, data):
-    stored = [board_link(1)[:-1], f" {board_link(2)}\xa0", board_link(3) + "/", board_link(4) + "//", board_link(5).upper(), None]
+    stored = [
+        board_link(1)[:-1],
+        f" {board_link(2)}\xa0",
+        board_link(3) + "/",
+        board_link(4) + "//",
+        board_link(5).upper(),
+        None,
+    ]
     data.add("board_listings", [{"link": link} for link in stored]).add("payloads", [list_page(1, 2, 3, 4, 5, "01")])
     assert values(crawl.new_board_links(spark, data.path), "vacancy_id") == [("01",), ("4",), ("5",)]
 
@@ -185,6 +199,8 @@ def test_a_stored_link_is_known_with_no_one_or_two_slashes(spark, data):
 def test_a_gap_of_more_than_fourteen_days_ends_a_spell(spark, data):
     times = [utc(2024, 12, 18, 23), utc(2025, 1, 1), utc(2025, 1, 16), None]
     data.add("payloads", [list_page(7, fetched_at=time) for time in times])
-    assert values(crawl.vacancy_spells(spark, data.path), "spell_no", "days_listed", "days_seen") == [(1, 15, 2), (2, 1, 1)]
+    assert values(
+        crawl.vacancy_spells(spark, data.path), "spell_no", "days_listed", "days_seen"
+    ) == [(1, 15, 2), (2, 1, 1)]
     stock = values(crawl.daily_open_vacancies(spark, data.path), "day", "open_vacancies")
     assert [open_vacancies for _, open_vacancies in stock] == [1] * 15 + [0] * 14 + [1]

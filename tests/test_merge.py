@@ -91,7 +91,12 @@ def test_upsert_in_place_replaces_whole_rows_and_is_what_the_merge_reads(spark,
 
 def test_history_of_a_hot_link_across_tasks(spark, data, many_tasks):
     scrapes = [
-        listing("hot", batch_id=1, scraped_at=utc(2025, 1, 1, minute // 60, minute % 60), salary_max=[None, 5][minute // 70 % 2])
+        listing(
+            "hot",
+            batch_id=1,
+            scraped_at=utc(2025, 1, 1, minute // 60, minute % 60),
+            salary_max=[None, 5][minute // 70 % 2],
+        )
         for minute in reversed(range(400))
     ]
     data.add("board_batches", scrapes + scrapes[:50]).complete()

@@ -28,7 +28,9 @@ def rng():
 
 
 def test_first_and_last_treat_null_as_a_key_and_as_least(spark):
-    rows = spark.createDataFrame([(None, 2, "a"), (None, None, "b"), ("k", 1, None), ("k", 5, "d")], "k string, at int, v string")
+    rows = spark.createDataFrame(
+        [(None, 2, "a"), (None, None, "b"), ("k", 1, None), ("k", 5, "d")], "k string, at int, v string"
+    )
     assert values(keep_first(rows, ["k"], ["at"])) == [(None, None, "b"), ("k", 1, None)]
     assert values(keep_last(rows, ["k"], ["at"], n=F.count("*"))) == [(None, 2, "a", 2), ("k", 5, "d", 2)]
 
@@ -121,8 +123,12 @@ def test_frequent_itemsets(spark, rng):
             for itemset in combinations(basket, size):
                 holders[itemset].append(basket_id)
         frequent = {itemset: ids for itemset, ids in holders.items() if len(ids) >= 4}
-        assert values(level.supports, "itemset", "support") == sorted((list(s), len(ids)) for s, ids in frequent.items())
-        assert values(level.holders, "itemset", "id") == sorted((list(s), i) for s, ids in frequent.items() for i in ids)
+        assert values(level.supports, "itemset", "support") == sorted(
+            (list(s), len(ids)) for s, ids in frequent.items()
+        )
+        assert values(level.holders, "itemset", "id") == sorted(
+            (list(s), i) for s, ids in frequent.items() for i in ids
+        )
 
 
 @pytest.fixture

@@ -15,7 +15,9 @@ from joblens.sources.tables import read_rules, read_sources, read_table, spread
 
 def final_plan(rows: DataFrame) -> str:
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().rpartition("\n+- == Initial Plan ==")[0] or planned(rows)
+    return rows._jdf.queryExecution().executedPlan().toString().rpartition(
+        "\n+- == Initial Plan =="
+    )[0] or planned(rows)
 
 
 def planned(rows: DataFrame) -> str:
@@ -38,7 +40,9 @@ def test_json_is_read_without_python_and_all_list_sources_in_one_scan(spark, sma
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    assert "EqualTo(source,board), EqualTo(kind,list), EqualTo(status,200)" in planned(crawl.vacancy_spells(spark, small_dir))
+    assert "EqualTo(source,board), EqualTo(kind,list), EqualTo(status,200)" in planned(
+        crawl.vacancy_spells(spark, small_dir)
+    )
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", planned(skills.skill_frequencies(spark, small_dir)))
     assert read == "salary_min:double,salary_max:double,salary_mid:double,skills:string"
 
