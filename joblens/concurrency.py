@@ -14,8 +14,6 @@ Result = TypeVar("Result")
 
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
     """The results of all ``steps`` in order. If one fails, its error is raised once the others have ended."""
-    if len(steps) == 1:
-        return [steps[0]()]
     with ThreadPoolExecutor(len(steps)) as threads:
         started = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in started]

@@ -27,21 +27,22 @@ def ingest_sources(
     Failed, empty and unreadable payloads are listed in ``SOURCE_skipped``.
     """
     landed = read_table(spark, data_dir, "payloads").where(F.col("source").isin(*sources))
-    all_pages = scratch.checkpoint(list_pages.read_pages(spread(landed), sources))
+    all_pages = scratch.stage(list_pages.read_pages(spread(landed), sources), partition_by="source")
 
-    def ingest(source: str) -> DataFrame:
-        pages = all_pages.where(F.col("source") == source)
-        skipped = pages.where(F.isnotnull("problem")).select("payload_id", "problem", "url")
-        report_skipped(skipped, out_dir, f"{source}_skipped")
-
-        listings = list_pages.candidates(pages)
+    def write_listings(source: str) -> DataFrame:
+        listings = list_pages.candidates(all_pages.where(F.col("source") == source))
         if source == list_pages.ALL_TRADES_SOURCE:
             listings = list_pages.drop_other_trades(listings, read_rules(spark, data_dir))
         columns = dict.fromkeys(["link", *LISTING_COLUMNS[source], "payload_id", "item_no"])
         table = list_pages.first_per_link(listings.select("source", *columns)).drop("source")
         return write_table(table, out_dir, listings_table(source), keep_old_if_empty=source in _KEPT_IF_EMPTY)
 
-    return dict(zip(sources, side_by_side(spark, [partial(ingest, source) for source in sources])))
+    def write_skipped(source: str) -> None:
+        skipped = all_pages.where((F.col("source") == source) & F.isnotnull("problem"))
+        report_skipped(skipped.select("payload_id", "problem", "url"), out_dir, f"{source}_skipped")
+
+    writes = [partial(write, source) for write in (write_listings, write_skipped) for source in sources]
+    return dict(zip(sources, side_by_side(spark, writes)))
 
 
 def ingest_feed_rss(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -67,7 +67,7 @@ class Merge:
 def eligible_listings(listings: DataFrame, rules: KeywordRules) -> DataFrame:
     """The valid listings that have a specialty and a salary figure. Logs what each filter kept.
 
-    They are checkpointed, because the cut-off has to see them all before the first can be dropped.
+    They are written out, because the cut-off has to see them all before the first can be dropped.
     """
     valid, classified = F.col("verdict") == steps.OK, F.col("specialty") != OTHER
     passed = {
@@ -81,9 +81,9 @@ def eligible_listings(listings: DataFrame, rules: KeywordRules) -> DataFrame:
     assessed = steps.assess(listings, rules).observe(
         counts, *[F.count_if(condition).alias(name) for name, condition in passed.items()]
     )
-    eligible = scratch.checkpoint(assessed.where(steps.is_eligible()).drop("verdict", "basis", "published_text"))
-    for before, after in pairwise(passed):
-        log.info("Filter on %s: %d rows in, %d out", after, counts.get[before], counts.get[after])
+    eligible = scratch.stage(assessed.where(steps.is_eligible()).drop("verdict", "basis", "published_text"))
+    for (_, rows_in), (name, rows_out) in pairwise(counts.get.items()):
+        log.info("Filter on %s: %d rows in, %d out", name, rows_in, rows_out)
     return eligible
 
 

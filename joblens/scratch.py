@@ -36,14 +36,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table.
 
-    Unlike a checkpoint, a table has a known size. Spark broadcasts it in a join if it is small enough, without
-    first shuffling the other side, and uses a shuffle join if not.
+    That costs more than a checkpoint, but later uses read only the columns they need, and the table has a known
+    size: a join broadcasts it if it is small enough, without first shuffling the other side.
     """
     path = files.join(new_folder(rows.sparkSession), "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

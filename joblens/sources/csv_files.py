@@ -63,7 +63,9 @@ def write_csv(rows: DataFrame, folder: str | None, name: str, byte_order_mark: b
     spark = rows.sparkSession
     path = csv_path(folder or scratch.new_folder(spark), name)
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    plain = rows.withColumns({name: F.nullif(F.regexp_replace(name, r"\r\n?", "\n"), F.lit("")) for name in texts})
+    plain = rows.withColumns(
+        {text: F.when(F.col(text) != "", F.regexp_replace(text, r"\r\n?", "\n")) for text in texts}
+    )
     ready = ready_to_replace(plain, path, keep_old_if_empty=True)
     if ready is None:
         return rows.limit(0)
