@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from joblens import scratch
 from joblens.operators.ranking import one_group
-from joblens.operators.reshape import attach
 
 SLICE = "_slice"
+# A group's slice as a join key: a hash, which sorts fast, and a struct, in which null keys equal each other.
+_PART = ["_part_hash", "_part"]
 
 _SLICES_PER_LOG_UNIT = 64
 # The natural logarithm of every positive double lies within this distance of zero.
@@ -61,11 +62,11 @@ def with_running_total(
     Pass part of `slice_totals` as ``totals`` to get only the rows of those slices.
     """
     totals = slice_totals(sliced, keys, amount) if totals is None else totals
-    so_far = _rows_in_order(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _rows_in_order(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        attach(sliced, totals, [*keys, SLICE])
+        _with_summary(sliced, totals, keys, "inner")
         .withColumn("running_total", F.col("before") + F.sum(amount).over(so_far))
-        .drop("before", "through")
+        .drop("before", "through", *_PART)
     )
 
 
@@ -75,14 +76,20 @@ def with_previous(sliced: DataFrame, keys: Sequence[str], order: Sequence[str],
     last_of_slice = sliced.groupBy(*keys, SLICE).agg(F.max_by(current, F.struct(*order)).alias("_last"))
     carried = last_of_slice.select(*keys, SLICE, F.lag("_last").over(_slices_in_order(keys)).alias("_carried"))
     return (
-        attach(sliced, carried.where(F.col("_carried").isNotNull()), [*keys, SLICE], "left")
-        .withColumn("previous", F.coalesce(F.lag(current).over(_rows_in_order(keys, order)), "_carried"))
-        .drop("_carried")
+        _with_summary(sliced, carried.where(F.col("_carried").isNotNull()), keys, "left")
+        .withColumn("previous", F.coalesce(F.lag(current).over(_rows_in_order(order)), "_carried"))
+        .drop("_carried", *_PART)
     )
 
 
-def _rows_in_order(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, SLICE).orderBy(*order)
+def _with_summary(sliced: DataFrame, summaries: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join each row to its slice's summary, in the one shuffle that the window over the slice needs anyway."""
+    part = dict(zip(_PART, (F.xxhash64(*keys, SLICE), F.struct(*keys, SLICE))))
+    return sliced.withColumns(part).join(summaries.withColumns(part).drop(*keys, SLICE).hint("merge"), _PART, how)
+
+
+def _rows_in_order(order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*_PART).orderBy(*order)
 
 
 def _slices_in_order(keys: Sequence[str]) -> WindowSpec:

@@ -18,7 +18,7 @@ from joblens.operators.ordered import slice_by_magnitude, slice_totals, with_run
 
 
 def group_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **quantiles: float) -> DataFrame:
-    """One row per group with ``n``, its number of values, and each named quantile. Nulls are ignored.
+    """One row per group with ``n``, its number of values, and each named quantile. Null and NaN are ignored.
 
     The p quantile is interpolated linearly at position p × (n − 1) of the sorted values, so 0 gives the least
     and 1 the greatest.
@@ -65,7 +65,7 @@ def quantiles_of_ranked(
 
 
 def _value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    counts = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("copies"))
     return slice_by_magnitude(counts, value)
 
 

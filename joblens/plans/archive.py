@@ -54,9 +54,9 @@ def with_employer(postings: DataFrame) -> DataFrame:
 
 
 def read_stored_postings(spark: SparkSession, data_dir: str, table: str = ARCHIVE) -> DataFrame:
-    """A postings table, from Parquet or else from CSV."""
+    """A postings table from Parquet or else CSV, with the columns it has. `repair_postings` applies the schema."""
     if files.exists(spark, table_path(data_dir, table)):
-        return spark.read.schema(TABLES[ARCHIVE]).parquet(table_path(data_dir, table))
+        return spark.read.parquet(table_path(data_dir, table))
     if files.exists(spark, csv_path(data_dir, table)):
         return scan_csv(spark, csv_path(data_dir, table))
     raise FileNotFoundError(f"Table {table} is missing from {data_dir}; run the merge first")
@@ -72,11 +72,7 @@ def read_located_postings(spark: SparkSession, data_dir: str, table: str = ARCHI
 
 def load_postings(spark: SparkSession, data_dir: str, table: str = ARCHIVE) -> DataFrame:
     """Load the stored postings for reporting: repaired, and with locations translated to English."""
-    stored, path = read_stored_postings(spark, data_dir, table), table_path(data_dir, table)
-    # Read with a schema, an absent column looks like one full of nulls. Only here does the difference show.
-    if files.exists(spark, path) and "skills" not in spark.read.parquet(path).columns:
-        stored = stored.drop("skills")
-    return translate_locations(repair_postings(stored), read_location_names(spark, data_dir)).select(
+    return read_located_postings(spark, data_dir, table).select(
         "posting_id",
         "source",
         "title",

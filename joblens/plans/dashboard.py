@@ -189,7 +189,10 @@ def export_selection_csv(
     table: str = ARCHIVE,
     byte_order_mark: bool = False,
 ) -> DataFrame:
-    """Export the postings behind a selection to the folder ``selection.csv``, unless there are none."""
+    """Export the postings behind a selection to the folder ``selection.csv``, unless there are none.
+
+    The default selection is web developers paid 100,000 to 300,000.
+    """
     chosen = read_located_postings(spark, data_dir, table).where(selection.keeps())
     export = chosen.select(
         "posting_id",

@@ -23,7 +23,7 @@ from joblens.plans.board import BOARD_COLUMNS, keyed_scrapes
 from joblens.schemas import ARRIVAL_COLUMNS, TABLES
 from joblens.sources.board import board_pages, detail_listings, sightings, stored_vacancies
 from joblens.sources.tables import read_rules, read_table, read_table_or_empty, spread, table_path, upsert_table
-from joblens.streaming.runner import FILES_PER_BATCH, append_table, maintain_table, read_stream
+from joblens.streaming.runner import FILES_PER_BATCH, append_table, catch_up, maintain_table, read_stream
 
 log = logging.getLogger(__name__)
 
@@ -33,16 +33,20 @@ def _vacancy_pages(payloads: DataFrame) -> DataFrame:
     return pages.withColumn("vacancy_id", once(vacancy_id_of("url"))).where(F.isnotnull("vacancy_id"))
 
 
-def pages_to_extract(payloads: DataFrame, board: DataFrame) -> DataFrame:
-    """The detail pages that can still add to the board table.
+def known_vacancies(board: DataFrame) -> DataFrame:
+    """The vacancies in the board table. Those that came from a page alone name it in ``from_payload``."""
+    from_payload = F.when(F.count("*") == F.count("payload_id"), F.min("payload_id")).alias("from_payload")
+    return stored_vacancies(board).groupBy(F.col("vacancy_id").alias("known_id")).agg(from_payload)
+
+
+def still_wanted(details: DataFrame, known: DataFrame) -> DataFrame:
+    """The detail pages, or rows taken from them, that can still add to the board table.
 
     A stored link is never refreshed. Only a row that itself came from a page gives way, and only to a page that
     landed before it, so that the order in which pages are processed does not matter.
     """
-    open_before = F.when(F.count("*") == F.count("payload_id"), F.min("payload_id")).alias("open_before")
-    known = scratch.stage(stored_vacancies(board).groupBy(F.col("vacancy_id").alias("known_id")).agg(open_before))
-    settled = F.coalesce(F.col("payload_id") >= F.col("open_before"), F.lit(True))
-    return _vacancy_pages(payloads).join(known, (F.col("vacancy_id") == F.col("known_id")) & settled, "left_anti")
+    settled = F.coalesce(F.col("payload_id") >= F.col("from_payload"), F.lit(True))
+    return details.join(known, (F.col("vacancy_id") == F.col("known_id")) & settled, "left_anti")
 
 
 def vacancy_events(payloads: DataFrame, pages: DataFrame, rules: KeywordRules) -> DataFrame:
@@ -60,8 +64,7 @@ def listed_details(events: DataFrame) -> DataFrame:
         .agg(F.min("detail").alias("detail"), F.max("listed").alias("listed"))
         .where(F.col("listed") & F.isnotnull("detail"))
     )
-    rows = complete.select("vacancy_id", "detail.*").withColumn("link", vacancy_link("vacancy_id"))
-    return with_schema(rows, TABLES["board_listings"])
+    return complete.select("vacancy_id", "detail.*").withColumn("link", vacancy_link("vacancy_id"))
 
 
 def ingest_board_incremental(
@@ -78,12 +81,19 @@ def ingest_board_incremental(
         stored = read_table_or_empty(spark, data_dir, "board_listings")
         table.replace(keep_last(stored, ["link"], list(ARRIVAL_COLUMNS)))
     before = table.read()
+    known = scratch.stage(known_vacancies(before))
+
+    def add(rows: DataFrame) -> None:
+        # Every new sighting gives the vacancy's row again, which must not undo a later upsert of that link.
+        table.upsert(with_schema(still_wanted(rows, known), TABLES["board_listings"]))
 
     payloads = read_stream(spark, data_dir, "payloads", files_per_batch)
-    pages = spread(pages_to_extract(payloads, before), like=read_table(spark, data_dir, "payloads"))
+    pages = spread(still_wanted(_vacancy_pages(payloads), known), like=read_table(spark, data_dir, "payloads"))
     events = append_table(vacancy_events(payloads, pages, read_rules(spark, data_dir)), out_dir, "board_events")
     new_events = spark.readStream.schema(events.schema).parquet(table_path(out_dir, "board_events"))
-    after = maintain_table(listed_details(new_events), out_dir, "board_listings")
+    catch_up(listed_details(new_events), out_dir, "board_listings", add)
+
+    after = table.read()
     if log.isEnabledFor(logging.INFO):
         total = after.count()
         log.info("The board table has %d rows, %d of them new", total, total - before.count())

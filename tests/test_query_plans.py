@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joblens.operators.ordered import SLICE, with_running_total
 from joblens.operators.quantiles import group_quantiles
 from joblens.operators.ranking import top_per_group
 from joblens.operators.reshape import attach
@@ -53,6 +54,12 @@ def test_quantiles_scan_once_and_hold_no_group_in_memory(spark, small_dir):
     assert "ObjectHashAggregate" not in plan and "SinglePartition" not in plan
 
 
+def test_a_running_total_shuffles_its_rows_once(spark):
+    rows = spark.range(1000, numPartitions=4).selectExpr("id % 2 AS key", f"id div 100 AS {SLICE}", "id")
+    above_the_join = planned(with_running_total(rows, ["key"], ["id"], "id")).partition("SortMergeJoin")[0]
+    assert "Window" in above_the_join and "Exchange" not in above_the_join
+
+
 def test_duplicates_and_top_lists_are_reduced_before_the_shuffle(spark):
     rows = spark.range(1000, numPartitions=4).select((F.col("id") % 2).alias("url"), F.col("id").alias("position"))
     assert "partial_min_by" in planned(merge.first_per_url(rows)).partition("Exchange")[2]
