@@ -39,12 +39,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="joblens", description="Job-posting analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        about, parameters = inspect.getdoc(job), inspect.signature(job).parameters
+        about, parameters = inspect.getdoc(job).replace("`", ""), inspect.signature(job).parameters
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--input", required=True, metavar="DIR", help="folder that holds the input tables")
         command.add_argument("--output", metavar="DIR", help="folder to write to; without it, show the first rows")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        for parameter in parameters.keys() & _OPTIONS.keys():
+        for parameter in sorted(parameters.keys() & _OPTIONS.keys()):
             command.add_argument("--" + parameter.replace("_", "-"), **_OPTIONS[parameter])
         if "selection" in parameters:
             command.add_argument("--specialty", action="append", default=[], help="keep it; may be repeated")

@@ -25,7 +25,7 @@ _LOG_RANGE = 750
 
 
 def slice_by_magnitude(rows: DataFrame, number: str) -> DataFrame:
-    """Slices about 1.5% wide in ``number``. They suit distinct values and need no pass over the data."""
+    """Slices 1.5% wide in ``number``, under 200,000 in all. They suit distinct values and need no extra pass."""
     size = F.least(F.log(F.abs(number)), F.lit(_LOG_RANGE)) + _LOG_RANGE
     return rows.withColumn(SLICE, (F.signum(number) * size * _SLICES_PER_LOG_UNIT).cast("int"))
 

@@ -7,14 +7,17 @@ slices are sorted.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joblens.operators.ordered import slice_by_magnitude, slice_totals, with_running_total
+from joblens.operators.ordered import SLICE, slice_by_magnitude, slice_totals, with_running_total
+
+_FINER_RANGES = 4096
 
 
 def group_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **quantiles: float) -> DataFrame:
@@ -34,9 +37,36 @@ def group_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **quantile
 
 
 def quantile(rows: DataFrame, value: str, p: float) -> float | None:
-    """The p quantile of a whole column; None if it has no values."""
-    found = group_quantiles(rows, [], value, quantile=p).collect()
-    return found[0]["quantile"] if found else None
+    """The p quantile of a whole column, as `group_quantiles` defines it; None if it has no values.
+
+    With one group there is no need to shuffle values at all: count them in ranges, and recount the range that
+    holds the wanted rank in finer ones. That reads the column a few times, so ``rows`` should be a stored table.
+    """
+    values = slice_by_magnitude(rows.select(value).dropna(), value)
+
+    @cache
+    def ranges(within: tuple[float, float] | None) -> list[tuple[float, float, int]]:
+        if within is None:
+            grouped = values.groupBy(SLICE)
+        else:
+            finer = F.width_bucket(value, F.lit(within[0]), F.lit(within[1]), _FINER_RANGES)
+            grouped = values.where(F.col(value).between(*within)).groupBy(finer)
+        return sorted(row[1:] for row in grouped.agg(F.min(value), F.max(value), F.count("*")).collect())
+
+    def value_at(rank: int, within: tuple[float, float] | None = None) -> float:
+        for least, greatest, count in ranges(within):
+            if rank < count:
+                break
+            rank -= count
+        if rank == 0 or least == greatest:
+            return least
+        return greatest if rank == count - 1 else value_at(rank, (least, greatest))
+
+    if not ranges(None):
+        return None
+    position = p * (sum(count for *_, count in ranges(None)) - 1)
+    below, above = value_at(math.floor(position)), value_at(math.ceil(position))
+    return below if below == above else below + (above - below) * (position % 1)
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -39,6 +39,7 @@ STAGES = (
     "title_company_duplicate",
 )
 ALL_SOURCES = "all"
+_DUPLICATE_KEYS = ("position", "url", "title", "company")
 
 
 class Merge:
@@ -60,7 +61,7 @@ class Merge:
 
     def postings(self, columns: Iterable[str] = POSTING_COLUMNS) -> DataFrame:
         """The listings that survive both duplicate passes. Only ``columns`` and the keys are shuffled."""
-        needed = dict.fromkeys([*columns, "position", "url", "title", "company"])
+        needed = dict.fromkeys([*columns, *_DUPLICATE_KEYS])
         return first_per_name(first_per_url(self.plausible().select(*needed))).select(*columns)
 
 
@@ -105,19 +106,20 @@ def _log_result(merge: Merge, postings: DataFrame) -> None:
         log.info("Filter on duplicates: %d rows in, %d out", merge.plausible().count(), postings.count())
 
 
+def publish_postings(merge: Merge, out_dir: str | None) -> DataFrame:
+    """Overwrite the table ``postings``. An empty result leaves an earlier table in place."""
+    postings = write_table(merge.postings(), out_dir, "postings", keep_old_if_empty=True)
+    _log_result(merge, postings)
+    return postings
+
+
 def merge_stored_sources(spark: SparkSession, data_dir: str) -> Merge:
     return Merge(eligible_listings(steps.read_listings(spark, data_dir), read_rules(spark, data_dir)))
 
 
 def build_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the source tables into ``postings``: valid, classified, without outliers and duplicates.
-
-    An empty result leaves an earlier table in place.
-    """
-    merge = merge_stored_sources(spark, data_dir)
-    postings = write_table(merge.postings(), out_dir, "postings", keep_old_if_empty=True)
-    _log_result(merge, postings)
-    return postings
+    """Merge the source tables into ``postings``: valid, classified, without outliers and duplicates."""
+    return publish_postings(merge_stored_sources(spark, data_dir), out_dir)
 
 
 def merge_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -163,7 +165,7 @@ def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_duplicates(plausible: DataFrame) -> DataFrame:
     """One row per listing that a duplicate pass drops, with the pass and the listing that finally stands for it."""
-    listings = plausible.select("source", "row_id", "position", "url", "title", "company")
+    listings = plausible.select("source", "row_id", *_DUPLICATE_KEYS)
     url_winners = first_per_url(listings)
     kept = first_per_name(url_winners).select(
         "title", "company", *[F.col(name).alias(f"kept_{name}") for name in ("source", "row_id", "url", "position")]
@@ -184,32 +186,33 @@ def duplicate_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_duplicates(merge_stored_sources(spark, data_dir).plausible())
 
 
-def count_stages(listings: DataFrame, rules: KeywordRules) -> DataFrame:
-    """Rows before and after each of `STAGES`, for every source and for all together."""
-    stages_passed = (
-        F.when(F.col("verdict") == steps.BAD_URL, STAGES.index("url"))
-        .when(F.col("verdict") == steps.SHORT_TITLE, STAGES.index("title"))
-        .when(F.col("verdict") == steps.NO_SALARY, STAGES.index("salary"))
-        .when(F.col("specialty") == OTHER, STAGES.index("specialty"))
-    )
-    columns = ["source", "position", "url", "title", "company", "verdict", "specialty", "salary_mid"]
-    assessed = scratch.checkpoint(steps.assess(listings, rules).select(*columns))
+def _passages(assessed: DataFrame) -> DataFrame:
+    """One row ``(source, stage_no)`` for each stage that a listing passes. Stage 0 stands for the input."""
     is_outlier = _is_outlier(quantile(assessed.where(steps.is_eligible()), "salary_mid", OUTLIER_QUANTILE))
-    stages_passed = (
-        stages_passed.when(is_outlier, STAGES.index("outlier"))
-        .when(F.isnull("salary_mid"), STAGES.index("midpoint"))
-        .otherwise(STAGES.index("url_duplicate"))
-    )
-    url_winners = first_per_url(assessed.where(steps.is_eligible() & ~is_outlier).select(*columns[:5]))
-
-    # Stage 0 stands for the input. The rows of weight 0 make every source and stage appear.
-    passages = union_all(
+    fails = {
+        "url": F.col("verdict") == steps.BAD_URL,
+        "title": F.col("verdict") == steps.SHORT_TITLE,
+        "salary": F.col("verdict") == steps.NO_SALARY,
+        "specialty": F.col("specialty") == OTHER,
+        "outlier": is_outlier,
+        "midpoint": F.isnull("salary_mid"),
+    }
+    passed = F.coalesce(*[F.when(fails[stage], STAGES.index(stage)) for stage in fails], F.lit(len(fails)))
+    url_winners = first_per_url(assessed.where(passed == len(fails)).select("source", *_DUPLICATE_KEYS))
+    return union_all(
         [
-            assessed.select("source", F.explode(F.sequence(F.lit(0), stages_passed)).alias("stage_no")),
-            url_winners.select("source", F.lit(len(STAGES) - 1).alias("stage_no")),
-            first_per_name(url_winners).select("source", F.lit(len(STAGES)).alias("stage_no")),
+            assessed.select("source", F.explode(F.sequence(F.lit(0), passed)).alias("stage_no")),
+            url_winners.select("source", F.lit(len(fails) + 1).alias("stage_no")),
+            first_per_name(url_winners).select("source", F.lit(len(fails) + 2).alias("stage_no")),
         ]
-    ).withColumn("weight", F.lit(1))
+    )
+
+
+def count_stages(listings: DataFrame, rules: KeywordRules) -> DataFrame:
+    """Rows before and after each of `STAGES`, for every source and for all together."""
+    assessed = steps.assess(listings, rules).select("source", *_DUPLICATE_KEYS, "verdict", "specialty", "salary_mid")
+    passages = _passages(scratch.stage(assessed)).withColumn("weight", F.lit(1))
+    # These rows weigh nothing, and make every source and stage appear.
     grid = constant_rows(listings.sparkSession, *[{"source": source, "weight": 0} for source in SOURCES])
     grid = grid.withColumn("stage_no", F.explode(F.sequence(F.lit(0), F.lit(len(STAGES)))))
     rows_out = (

@@ -14,7 +14,7 @@ from joblens.plans.archive import translate_locations
 from joblens.plans.board import upsert_board
 from joblens.plans.ingest import ingest_sources
 from joblens.plans.listings import conform
-from joblens.plans.merge import Merge, eligible_listings
+from joblens.plans.merge import Merge, eligible_listings, publish_postings
 from joblens.schemas import POSTING_COLUMNS
 from joblens.sources import list_pages
 from joblens.sources.tables import (
@@ -51,8 +51,7 @@ def refresh_market_from_payloads(spark: SparkSession, data_dir: str, out_dir: st
     side_by_side(spark, [ingest_lists, partial(ingest_board_incremental, spark, data_dir, out_dir)])
 
     listings = spread(conform(read_sources(spark, out_dir)))
-    merge = Merge(eligible_listings(listings, read_rules(spark, data_dir)))
-    write_table(merge.postings(), out_dir, "postings", keep_old_if_empty=True)
+    publish_postings(Merge(eligible_listings(listings, read_rules(spark, data_dir))), out_dir)
 
     location_names = read_location_names(spark, data_dir)
     postings = translate_locations(read_table(spark, out_dir, "postings"), location_names)

@@ -11,13 +11,12 @@ from joblens.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
-_MOST_LOGGED = 5
 
-
-def report_skipped(skipped: DataFrame, out_dir: str | None, name: str) -> None:
-    """List every skipped input in the table ``name``, and warn with their number and the first few."""
+def report_skipped(skipped: DataFrame, out_dir: str | None, name: str, most_warnings: int = 5) -> None:
+    """List every skipped input in the table ``name``, and warn about each up to ``most_warnings``."""
     observation = Observation()
     written = write_table(skipped.distinct().observe(observation, F.count("*").alias("rows")), out_dir, name)
     if total := observation.get["rows"]:
-        examples = "; ".join(" ".join(map(str, row)) for row in written.head(_MOST_LOGGED))
-        log.warning("Skipped %d inputs, all listed in table %s. Among them: %s", total, name, examples)
+        for row in written.head(most_warnings):
+            log.warning("Skipped %s", ", ".join(f"{column} {value}" for column, value in row.asDict().items()))
+        log.warning("Skipped %d inputs in all; table %s lists them", total, name)

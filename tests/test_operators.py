@@ -1,5 +1,6 @@
 """Table operators against brute force, on inputs with hot keys that are spread over many tasks."""
 
+import math
 import random
 from collections import defaultdict
 from itertools import accumulate, combinations, groupby
@@ -59,6 +60,13 @@ def test_quantile_of_a_whole_column(spark):
     assert quantile(rows.where("v > 99"), "v", 0.5) is None
 
 
+@pytest.mark.parametrize("p", [0, 0.1, 0.5, 0.77, 0.995])
+def test_quantile_of_values_that_crowd_ever_closer(spark, rng, p):
+    numbers = [1e5 + rng.random() * width for width in (1e3, 1e-2, 1e-7) for _ in range(300)] + [1e5] * 100 + [-1.0]
+    rows = spark.createDataFrame([(number,) for number in [*numbers, math.inf, math.nan]], "v double")
+    assert quantile(rows, "v", p) == pytest.approx(np.quantile([*numbers, 1e300], p), rel=1e-15)
+
+
 def test_a_hot_group_is_split_and_still_scanned_in_order(spark, rng):
     rows = sorted((rng.choice(["hot"] * 8 + ["a", "z"]), at, rng.choice([None, 1, 2]), at % 3) for at in range(600))
     sliced = slice_evenly(spark.createDataFrame(rows, "k string, at int, v int, amount int"), ["k"], ["at"])

@@ -1,4 +1,4 @@
-"""Stored tables, upserts and the shared scratch folder."""
+"""Stored tables, upserts, the shared scratch folder and the session."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from joblens import scratch
+from joblens.session import SQL_DEFAULTS
 from joblens.sources.tables import read_table, write_table
 from joblens.sources.upsert_table import UpsertTable
 from tests.support import values
@@ -62,3 +63,8 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.SETTING):
         scratch.shared_folder(cluster)
+
+
+def test_session_defaults_apply_only_where_nothing_was_set(spark):
+    in_force = {name: spark.conf.get(name) for name in SQL_DEFAULTS}
+    assert in_force == {**SQL_DEFAULTS, "spark.sql.session.timeZone": "Asia/Vladivostok"}
