@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 # Spark's defaults escape quotes with a backslash, trim values on writing and end a record at every line break.
 _WRITE_OPTIONS = dict(
-    header=True, escape='"', lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    header=True, escape='"', lineSep="\n", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
 )
 _READ_OPTIONS = dict(header=True, escape='"', multiLine=True)
 
@@ -63,9 +63,7 @@ def write_csv(rows: DataFrame, folder: str | None, name: str, byte_order_mark: b
     spark = rows.sparkSession
     path = csv_path(folder or scratch.new_folder(spark), name)
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    plain = rows.withColumns(
-        {text: F.when(F.col(text) != "", F.regexp_replace(text, r"\r\n?", "\n")) for text in texts}
-    )
+    plain = rows.withColumns({text: _with_line_feeds(text) for text in texts})
     ready = ready_to_replace(plain, path, keep_old_if_empty=True)
     if ready is None:
         return rows.limit(0)
@@ -73,3 +71,7 @@ def write_csv(rows: DataFrame, folder: str | None, name: str, byte_order_mark: b
         ready = ready.withColumnRenamed(rows.columns[0], "﻿" + rows.columns[0])
     ready.write.csv(path, mode="overwrite", **_WRITE_OPTIONS)
     return scan_csv(spark, path, rows.schema)
+
+
+def _with_line_feeds(text: str) -> Column:
+    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
