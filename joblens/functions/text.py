@@ -16,14 +16,14 @@ PLACEHOLDERS = ("not specified", "no link", "nan", "none", "не указано"
 # that Russian sites put inside numbers.
 SPACE = r"\p{IsWhite_Space}"
 SPACE_CHARACTERS = (
-    " \t\n\x0b\x0c\r\x85\xa0            "
-    "    　"
+    " \t\n\x0b\x0c\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # Characters that separate the tags of a skills text, besides the line feed.
 TAG_SEPARATORS = ",;/|"
 # The non-breaking hyphen, en dash and em dash.
-_DASHES = "‑–—"
+_DASHES = "\u2011–—"
 
 
 def strip(text: Column | str) -> Column:

@@ -68,7 +68,7 @@ def write_csv(rows: DataFrame, folder: str | None, name: str, byte_order_mark: b
     if ready is None:
         return rows.limit(0)
     if byte_order_mark:
-        ready = ready.withColumnRenamed(rows.columns[0], "﻿" + rows.columns[0])
+        ready = ready.withColumnRenamed(rows.columns[0], "\ufeff" + rows.columns[0])
     ready.write.csv(path, mode="overwrite", **_WRITE_OPTIONS)
     return scan_csv(spark, path, rows.schema)
 

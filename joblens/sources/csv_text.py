@@ -43,7 +43,7 @@ _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 
 def split_files(source_files: DataFrame) -> DataFrame:
     """One row per file of a known source, with its ``header`` and ``records`` and any ``problem``."""
-    text = F.replace(F.regexp_replace(or_empty("content"), r"\A﻿", ""), F.lit("\r\n"), F.lit("\n"))
+    text = F.replace(F.regexp_replace(or_empty("content"), r"\A\ufeff", ""), F.lit("\r\n"), F.lit("\n"))
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
     header = F.get("lines", 0)
     problem = (

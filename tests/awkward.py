@@ -49,7 +49,22 @@ COMPANIES = [
     " ",
     None,
 ]
-PLACES = [*["Town"] * 5, "Town,", " town ", "Twon", "Йошкар", "Йошкар", "*", "all", "NONE", "nan", "", None, "�", "🚀"]
+PLACES = [
+    *["Town"] * 5,
+    "Town,",
+    " town ",
+    "Twon",
+    "Йошкар",
+    "Йошкар",
+    "*",
+    "all",
+    "NONE",
+    "nan",
+    "",
+    None,
+    "\ufffd",
+    "🚀",
+]
 SPECIALTIES = [
     *["Backend"] * 5,
     " Backend\xa0",
@@ -151,7 +166,7 @@ class _Draws(random.Random):
         writer = csv.DictWriter(text, columns, extrasaction="ignore")
         writer.writerow({name: "Date" if name == "pub_date" else name.title() for name in columns})
         writer.writerows(self.listing() for _ in range(self.randint(0, 8)))
-        whole = self.choice(["﻿", ""]) + text.getvalue()
+        whole = self.choice(["\ufeff", ""]) + text.getvalue()
         return {"source": source, "content": self.choice([*[whole] * 6, whole[:-25], whole + "," * 9, None])}
 
 

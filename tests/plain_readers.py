@@ -22,7 +22,7 @@ ABSENT = "Not specified"
 
 
 def label_of(rules: list[dict], *parts: str | None) -> str:
-    text = " ".join(part or "" for part in parts).lower().translate(str.maketrans("‑–—,;/|", "---    "))
+    text = " ".join(part or "" for part in parts).lower().translate(str.maketrans("\u2011–—,;/|", "---    "))
     padded = f" {' '.join(text.split())} "
     matching = [(rule["priority"], rule["label"]) for rule in rules if rule["pattern"] in padded]
     return min(matching)[1] if matching and len(padded) > 3 else "Other"
@@ -256,7 +256,7 @@ def grown_board(data_dir: str) -> list[dict]:
 def csv_records(data_dir: str) -> list[dict]:
     found = []
     for file in records(stored(data_dir, "source_files").sort_by("file_id")):
-        content = (file["content"] or "").removeprefix("﻿").replace("\r\n", "\n")
+        content = (file["content"] or "").removeprefix("\ufeff").replace("\r\n", "\n")
         if file["source"] not in LISTING_COLUMNS or content.count('"') % 2:
             continue
         header, *lines = [line for line in csv.reader(io.StringIO(content)) if line] or [[]]

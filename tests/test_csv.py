@@ -39,7 +39,7 @@ def test_merged_files_equal_the_merge_of_their_records(result, tables_dir):
 def test_headers_quotes_and_damaged_files(spark, data, out_dir):
     long_title = 'x"",' * 50_000
     files = {
-        1: ("card", '﻿LINK,Extra,"Title",Date,Region\r\n\r\na,1," Dev, ""Ops""\r\n",N/A,Town\r\nb\r\n,,,\n'),
+        1: ("card", '\ufeffLINK,Extra,"Title",Date,Region\r\n\r\na,1," Dev, ""Ops""\r\n",N/A,Town\r\nb\r\n,,,\n'),
         2: ("remote", f'Salary_Min,Salary_Max,Title\n 1.2e5 ,inf,"{long_title}"'),
         3: ("card", 'Title\n"cut off'),
         4: ("card", "Title\nfine\ntoo,long"),
@@ -107,7 +107,7 @@ def test_export_keeps_awkward_values(spark, data, out_dir):
     assert values(exported, "posting_id", "title", "url", "salary_mid", "published_at") == expected
 
     folder = Path(out_dir, "selection.csv")
-    assert all(part.read_bytes().startswith("﻿posting_id,".encode()) for part in folder.glob("part-*"))
+    assert all(part.read_bytes().startswith("\ufeffposting_id,".encode()) for part in folder.glob("part-*"))
     on_disk = {int(row["posting_id"]): row["title"] or None for row in written_rows(folder, "utf-8-sig")}
     assert on_disk == dict(enumerate(titles.values()))
 

@@ -23,7 +23,7 @@ def check(spark):
 
 
 def test_strip_removes_every_kind_of_unicode_space(check):
-    check(text.strip, "string", [("\xa0\t a b  \n　", "a b"), (" ", ""), (None, None), ("​a", "​a")])
+    check(text.strip, "string", [("\xa0\t a b  \n\u3000", "a b"), (" ", ""), (None, None), ("\u200ba", "\u200ba")])
 
 
 def test_the_two_spellings_of_white_space_agree(spark):
