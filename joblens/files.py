@@ -37,13 +37,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in ``parent`` that lasts until the application ends."""
-    path = join(parent, f"joblens-{uuid.uuid4().hex}")
-    file_system, target = _locate(spark, path)
-    file_system.mkdirs(target)
-    file_system.deleteOnExit(target)
-    return path
+class OwnFolder:
+    """A new, uniquely named folder in ``parent``. It lasts until it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "joblens"):
+        self.path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._file_system, self._target = _locate(spark, self.path)
+        self._file_system.mkdirs(self._target)
+        self._file_system.deleteOnExit(self._target)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._target, True)
+        self._file_system.cancelDeleteOnExit(self._target)
 
 
 def _locate(spark: SparkSession, path: str):

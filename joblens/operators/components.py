@@ -23,6 +23,7 @@ from joblens import scratch
 _BATCHES_AT_ONCE = 50
 
 
+@scratch.tidy
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node joined to another by the edges ``(a, b)``.
 

@@ -2,32 +2,60 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from joblens import files
 
 SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``, or else one inside the session's warehouse."""
     context = spark.sparkContext
-    folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="joblens-")
+    folder = (
+        spark.conf.get(SETTING, None)
+        or context.getCheckpointDir()
+        or files.join(spark.conf.get("spark.sql.warehouse.dir"), "joblens-scratch")
+    )
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
 def new_folder(spark: SparkSession) -> str:
-    """A fresh shared folder that lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark))
+    """A fresh shared folder that lasts until the enclosing `scope` ends, or else the application."""
+    folder = files.OwnFolder(spark, shared_folder(spark))
+    if cleanup := _scope.get():
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scope() -> Iterator[None]:
+    """Remove, at the end of the block, everything that this thread staged inside it."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
+def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a table stage its result and remove whatever else it staged on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        folder = new_folder(rows.sparkSession)
+        with scope():
+            return _stage_in(folder, operator(rows, *arguments, **options))
+
+    return run
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -42,9 +70,7 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     That costs more than a checkpoint, but later uses read only the columns they need, and the table has a known
     size: a join broadcasts it if it is small enough, without first shuffling the other side.
     """
-    path = files.join(new_folder(rows.sparkSession), "rows")
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stage_in(new_folder(rows.sparkSession), rows, partition_by)
 
 
 def checkpoint_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
@@ -62,3 +88,14 @@ def _measuring(save: Callable[[DataFrame], DataFrame], rows: DataFrame, measures
     observation = Observation()
     saved = save(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
     return saved, observation.get
+
+
+def _stage_in(folder: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    spark, path = rows.sparkSession, files.join(folder, "rows")
+    with ExitStack() as restore:
+        # The written table stands in for the shuffles behind it, which otherwise stay until a garbage collection.
+        if spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+            restore.callback(spark.conf.unset, _SHUFFLE_CLEANUP)
+        rows.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path)
