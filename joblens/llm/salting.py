@@ -1,0 +1,31 @@
+"""Joining per-key figures back to rows when one key may hold a large share of them.
+
+Every row takes one of 64 lanes. The aggregate of a key notes which lanes its rows took, and is copied to just
+those. A hot key thus spreads over 64 tasks, which adaptive execution can split further, while a rare key is
+hardly copied at all.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from joblens.operators.reshape import attach
+
+_LANE_COUNT = 64
+
+
+def lanes(spread_by: str) -> Column:
+    """The aggregate ``lanes``: a bit for each lane taken by the rows, which ``spread_by`` tells apart."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _lane(spread_by))).alias("lanes")
+
+
+def attach_salted(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table with one row per key and its `lanes`. Null keys match each other."""
+    taken = F.filter(F.sequence(F.lit(0), F.lit(_LANE_COUNT - 1)), lambda lane: F.bit_get("lanes", lane) == 1)
+    copies = per_key.withColumn("lane", F.explode(taken)).drop("lanes")
+    return attach(rows.withColumn("lane", _lane(spread_by)), copies, [key, "lane"], how).drop("lane")
+
+
+def _lane(spread_by: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit("lane"), spread_by), F.lit(_LANE_COUNT)).cast("int")
