@@ -19,7 +19,7 @@ from joblens.operators.quantiles import group_quantiles
 from joblens.plans import listings as steps
 from joblens.plans.archive import read_located_postings
 from joblens.plans.merge import Merge
-from joblens.sources.tables import read_rules, spread
+from joblens.sources.tables import read_rules
 
 # Salaries further than this many interquartile ranges outside the quartiles of log pay are mostly other
 # currencies or typing errors. They do not shape the fit, but they do count towards the range.
@@ -87,7 +87,7 @@ def _median_log_error(estimate: str) -> Column:
 
 def salary_ranges(postings: DataFrame) -> DataFrame:
     """Every posting with positive pay, with its fair pay and 80% range."""
-    paid = spread(postings.where(F.col("salary_mid") > 0))
+    paid = postings.where(F.col("salary_mid") > 0)
     return with_fair_pay(
         paid.select("posting_id", role("posting_id").alias("role"), "salary_mid", traits("loc_en").alias("traits"))
     )

@@ -17,7 +17,6 @@ from joblens.functions.text import UNKNOWN, or_empty, words
 from joblens.learning.holdout import on_test_rows, report_scores, role, train_rows
 from joblens.operators.ranking import commonest
 from joblens.plans.archive import read_postings
-from joblens.sources.tables import spread
 
 # Votes are whole numbers, so that their sum does not depend on the order in which tasks add them.
 _VOTE_SCALE = 1_000_000
@@ -61,7 +60,7 @@ def predict(rows: DataFrame, votes: DataFrame) -> DataFrame:
 def learned_specialties(postings: DataFrame) -> DataFrame:
     """Every posting with a predicted specialty; the commonest one where its text gives no hint."""
     examples = scratch.checkpoint(
-        spread(postings.select("posting_id", "specialty", "title", "skills")).select(
+        postings.select("posting_id", "specialty", "title", "skills").select(
             "posting_id",
             F.when(F.col("specialty") == UNKNOWN, "unlabelled").otherwise(role("posting_id")).alias("role"),
             "specialty",

@@ -14,7 +14,7 @@ from joblens.operators.reshape import fan_out
 from joblens.plans.archive import read_located_postings, read_postings, with_employer
 from joblens.plans.listings import assess, is_eligible, read_listings
 from joblens.plans.merge import ALL_SOURCES, OUTLIER_QUANTILE
-from joblens.sources.tables import read_rules, spread
+from joblens.sources.tables import read_rules
 
 # Sketches of all tasks are merged in this many groups first, so that no task has to take them all.
 _MERGE_GROUPS = 256
@@ -74,7 +74,7 @@ def rolling_employers(postings: DataFrame, weeks: int = 4, precision_bits: int =
     """
     dated = postings.where(F.isnotnull("collected_at")).select("specialty", "company", "collected_at")
     weekly = (
-        with_employer(spread(dated))
+        with_employer(dated)
         .groupBy("specialty", utc_week("collected_at").alias("week_start"))
         .agg(F.count("*").alias("postings"), F.hll_sketch_agg("employer", precision_bits).alias("sketch"))
     )
@@ -97,7 +97,7 @@ def heavy_skills(postings: DataFrame, least_share: float = 0.0025, tracked: int
 
     With 5,000 items tracked, a count is off by less than 0.05% of all mentions.
     """
-    mentions = spread(postings.select("skills")).select(
+    mentions = postings.select("skills").select(
         F.explode(skill_tokens("skills")).alias("skill"), (F.spark_partition_id() % _MERGE_GROUPS).alias("part")
     )
     parts = mentions.groupBy("part").agg(

@@ -13,7 +13,6 @@ from joblens.operators.quantiles import group_quantiles
 from joblens.operators.ranking import top_overall
 from joblens.plans.archive import ARCHIVE, read_located_postings, read_postings
 from joblens.plans.dashboard import BOX, EVERYTHING, TOP_GROUPS, TOP_SKILLS, Selection
-from joblens.sources.tables import spread
 
 
 def summary(postings: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def top_skills(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, table: str = ARCHIVE
 ) -> DataFrame:
     """List the skills with most mentions."""
-    texts = spread(read_postings(spark, data_dir, table).where(selection.keeps()).select("skills"))
+    texts = read_postings(spark, data_dir, table).where(selection.keeps()).select("skills")
     mentions = texts.select(F.explode(skill_tokens("skills")).alias("skill"))
     return most_frequent(mentions, "skill", "mentions", TOP_SKILLS)
 

@@ -13,7 +13,7 @@ from joblens.operators.ordered import SLICE, with_running_total
 from joblens.operators.reshape import fan_out, union_all
 from joblens.sources import list_pages
 from joblens.sources.board import sightings, stored_vacancies
-from joblens.sources.tables import read_table, read_table_or_empty, spread
+from joblens.sources.tables import read_table, read_table_or_empty
 
 
 def _read_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def extraction_counts(payloads: DataFrame) -> DataFrame:
 def extraction_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per source and crawl batch what extraction got out of the pages, to date a change in a site's markup."""
     listed = read_table(spark, data_dir, "payloads").where(F.col("source").isin(*list_pages.READERS))
-    return extraction_counts(spread(listed))
+    return extraction_counts(listed)
 
 
 def term_yields(seen: DataFrame) -> DataFrame:

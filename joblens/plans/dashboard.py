@@ -17,7 +17,7 @@ from joblens.operators.ranking import top_per_group
 from joblens.operators.reshape import constant_rows, fan_out, union_all
 from joblens.plans.archive import ARCHIVE, read_located_postings, read_postings
 from joblens.sources.csv_files import write_csv
-from joblens.sources.tables import spread, write_table
+from joblens.sources.tables import write_table
 
 TOP_GROUPS, TOP_SKILLS = 12, 15
 BOX = {"min": 0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max": 1}
@@ -95,7 +95,7 @@ def _salary_groups(selected: DataFrame) -> DataFrame:
 
 
 def _skill_groups(selected: DataFrame) -> DataFrame:
-    texts = spread(selected.select("selection", "skills"))
+    texts = selected.select("selection", "skills")
     mentions = texts.select("selection", F.explode(skill_tokens("skills")).alias("item"))
     return mentions.groupBy("selection", "item").count().withColumn("dimension", F.lit("skill"))
 

@@ -14,7 +14,6 @@ from joblens.operators.reshape import attach
 from joblens.operators.set_similarity import nearest_of_other_owners, similar_pairs
 from joblens.plans.archive import read_postings, with_employer
 from joblens.plans.listings import NO_SALARY, OK, read_listings, with_verdict
-from joblens.sources.tables import spread
 
 
 def identifiable(listings: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_titles(postings: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Every pair of one employer's titles whose sets of words have at least this Jaccard similarity."""
-    titles = with_employer(spread(postings.select("company", "title"))).select("employer", "title").distinct()
+    titles = with_employer(postings.select("company", "title")).select("employer", "title").distinct()
     word_set = once(F.sort_array(F.array_distinct(words("title"))))
     sets = titles.select("employer", "title", word_set).toDF("group", "id", "items").where(F.size("items") > 0)
     return similar_pairs(sets, threshold).toDF("employer", "title_a", "title_b", "similarity")
@@ -69,7 +68,7 @@ def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparables(postings: DataFrame, top: int = 5, threshold: float = 0.5, least_skills: int = 3) -> DataFrame:
     """Each posting's most similar postings by skills, from its specialty and from other employers."""
-    needed = spread(postings.select("specialty", "posting_id", "company", "skills"))
+    needed = postings.select("specialty", "posting_id", "company", "skills")
     members = with_employer(needed).select("specialty", "posting_id", "employer", once(skill_set("skills")))
     members = members.toDF("group", "id", "owner", "items").where(F.size("items") >= least_skills)
     salaries = postings.select(F.col("posting_id").alias("other_id"), F.col("salary_mid").alias("other_salary"))

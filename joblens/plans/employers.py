@@ -13,7 +13,6 @@ from joblens.operators.quantiles import group_quantiles
 from joblens.operators.ranking import commonest
 from joblens.operators.reshape import attach
 from joblens.plans.archive import read_located_postings, read_postings, with_employer
-from joblens.sources.tables import spread
 
 
 def spellings(postings: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def employer_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 def profiles(postings: DataFrame) -> DataFrame:
     """One row per employer. Every figure comes from a partial aggregate, so a giant agency is no burden."""
     needed = postings.select("company", "url", "loc_en", "specialty", "salary_mid", "collected_at")
-    hired, counted = scratch.checkpoint_measuring(with_employer(spread(needed)).drop("company"), rows=F.count("*"))
+    hired, counted = scratch.checkpoint_measuring(with_employer(needed).drop("company"), rows=F.count("*"))
     reach = hired.groupBy("employer").agg(
         F.count_distinct("url").alias("vacancies"), F.count_distinct("loc_en").alias("locations")
     )
@@ -75,7 +74,7 @@ def reposts(postings: DataFrame) -> DataFrame:
     """One row per employer and title that appeared under several urls, with the course of its pay."""
     job, order = ["employer", "title_key"], ["collected_at", "posting_id"]
     dated = postings.dropna(subset=["url", "collected_at"]).select("company", "title", "url", "salary_mid", *order)
-    keyed = with_employer(spread(dated)).withColumn("title_key", once(folded("title"))).drop("company", "title")
+    keyed = with_employer(dated).withColumn("title_key", once(folded("title"))).drop("company", "title")
     jobs = scratch.checkpoint(keyed.where(F.col("title_key") != ""))
     return (
         with_previous(slice_evenly(jobs, job, order), job, order, ["salary_mid"])

@@ -13,7 +13,7 @@ from joblens.concurrency import side_by_side
 from joblens.schemas import LISTING_COLUMNS, listings_table
 from joblens.sources import board, csv_text, list_pages
 from joblens.sources.skipped import report_skipped
-from joblens.sources.tables import read_rules, read_table, read_table_or_empty, spread, write_table
+from joblens.sources.tables import read_rules, read_table, read_table_or_empty, write_table
 
 # These sites answer a blocked crawl with pages that hold nothing, which must not wipe the stored table.
 _KEPT_IF_EMPTY = ("remote", "anchor")
@@ -27,7 +27,7 @@ def ingest_sources(
     Failed, empty and unreadable payloads are listed in ``SOURCE_skipped``.
     """
     landed = read_table(spark, data_dir, "payloads").where(F.col("source").isin(*sources))
-    all_pages = scratch.stage(list_pages.read_pages(spread(landed), sources), partition_by="source")
+    all_pages = scratch.stage(list_pages.read_pages(landed, sources), partition_by="source")
 
     def write_listings(source: str) -> DataFrame:
         listings = list_pages.candidates(all_pages.where(F.col("source") == source))
@@ -72,14 +72,14 @@ def ingest_anchor_pages(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def extract_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the IT listing on each board detail page, once per payload."""
-    pages = spread(board.board_pages(read_table(spark, data_dir, "payloads"), "detail"))
+    pages = board.board_pages(read_table(spark, data_dir, "payloads"), "detail")
     # Copies are dropped after parsing, because a listing is far cheaper to shuffle than its page.
     return board.detail_listings(pages, read_rules(spark, data_dir)).distinct()
 
 
 def read_source_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the scrapers' CSV texts into the table ``source_records``; list damaged files in ``skipped_files``."""
-    split = scratch.checkpoint(csv_text.split_files(spread(read_table_or_empty(spark, data_dir, "source_files"))))
+    split = scratch.checkpoint(csv_text.split_files(read_table_or_empty(spark, data_dir, "source_files")))
     skipped = split.where(F.isnotnull("problem")).select("file_id", "source", "problem")
     report_skipped(skipped, out_dir, "skipped_files", most_warnings=1000)
     return write_table(csv_text.typed_records(split), out_dir, "source_records")

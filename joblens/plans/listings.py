@@ -19,7 +19,7 @@ from joblens.functions.text import NOT_SPECIFIED, clean_location, folded, match_
 from joblens.operators.keywords import OTHER, KeywordRules
 from joblens.operators.reshape import union_all
 from joblens.schemas import ARRIVAL_COLUMNS, LISTING_COLUMNS, SOURCES
-from joblens.sources.tables import read_rules, read_sources, spread
+from joblens.sources.tables import read_rules, read_sources
 
 OK, BAD_URL, SHORT_TITLE, NO_SALARY = "ok", "bad_url", "short_title", "no_salary"
 SHORTEST_TITLE = 5
@@ -88,7 +88,7 @@ def conform(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(conform(read_sources(spark, data_dir)))
+    return conform(read_sources(spark, data_dir))
 
 
 def with_verdict(listings: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from joblens.plans import listings as steps
 from joblens.plans.ingest import read_source_files
 from joblens.schemas import POSTING_COLUMNS, SOURCES, TABLES, listings_table
 from joblens.sources.csv_files import csv_path, scan_source_csv, write_csv
-from joblens.sources.tables import read_rules, spread, write_table
+from joblens.sources.tables import read_rules, write_table
 
 log = logging.getLogger(__name__)
 
@@ -142,7 +142,7 @@ def _merge_to_csv(
     tables: Mapping[str, DataFrame], order: Sequence[str], rules: KeywordRules, out_dir: str | None
 ) -> DataFrame:
     listings = union_all(steps.conform_source(table, source, order) for source, table in tables.items())
-    merge = Merge(eligible_listings(spread(listings), rules))
+    merge = Merge(eligible_listings(listings, rules))
     postings = write_csv(merge.postings(), out_dir, "postings")
     _log_result(merge, postings)
     return postings

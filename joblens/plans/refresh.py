@@ -17,15 +17,7 @@ from joblens.plans.listings import conform
 from joblens.plans.merge import Merge, eligible_listings, publish_postings
 from joblens.schemas import POSTING_COLUMNS
 from joblens.sources import list_pages
-from joblens.sources.tables import (
-    read_location_names,
-    read_rules,
-    read_sources,
-    read_table,
-    spread,
-    table_path,
-    write_table,
-)
+from joblens.sources.tables import read_location_names, read_rules, read_sources, read_table, table_path, write_table
 from joblens.streaming.board import ingest_board_incremental
 
 
@@ -50,7 +42,7 @@ def refresh_market_from_payloads(spark: SparkSession, data_dir: str, out_dir: st
     ingest_lists = partial(ingest_sources, spark, data_dir, out_dir, list(list_pages.READERS))
     side_by_side(spark, [ingest_lists, partial(ingest_board_incremental, spark, data_dir, out_dir)])
 
-    listings = spread(conform(read_sources(spark, out_dir)))
+    listings = conform(read_sources(spark, out_dir))
     publish_postings(Merge(eligible_listings(listings, read_rules(spark, data_dir))), out_dir)
 
     location_names = read_location_names(spark, data_dir)
@@ -85,10 +77,10 @@ def refresh_postings_after_batches(spark: SparkSession, data_dir: str, out_dir:
     out_dir = out_dir or scratch.new_folder(spark)
     rules, tables = read_rules(spark, data_dir), read_sources(spark, data_dir)
     old_board = tables.pop("board")
-    other_sources = eligible_listings(spread(conform(tables)), rules)
+    other_sources = eligible_listings(conform(tables), rules)
 
     def postings_with(board: DataFrame) -> DataFrame:
-        eligible = eligible_listings(spread(conform({"board": board})), rules)
+        eligible = eligible_listings(conform({"board": board}), rules)
         return scratch.checkpoint(Merge(other_sources.unionByName(eligible)).postings())
 
     def old_postings() -> DataFrame:

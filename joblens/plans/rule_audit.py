@@ -12,7 +12,7 @@ from joblens.operators.ranking import commonest
 from joblens.plans.archive import read_postings
 from joblens.plans.listings import read_listings, with_combined_skills, with_specialty
 from joblens.plans.skills import posting_skills
-from joblens.sources.tables import read_rules, spread, write_table
+from joblens.sources.tables import read_rules, write_table
 
 
 def _matches(listings: DataFrame, rules: KeywordRules) -> DataFrame:
@@ -120,6 +120,6 @@ def reclassify_archive(spark: SparkSession, data_dir: str, out_dir: str | None =
     Those that still match a rule are written to ``relabelled_postings``.
     """
     postings = read_postings(spark, data_dir)
-    relabelled = scratch.checkpoint(relabel(spread(postings), read_rules(spark, data_dir)))
+    relabelled = scratch.checkpoint(relabel(postings, read_rules(spark, data_dir)))
     write_table(relabelled.where(F.col("specialty") != OTHER).select(*postings.columns), out_dir, "relabelled_postings")
     return label_moves(relabelled)

@@ -14,12 +14,11 @@ from joblens.operators.ranking import top_per_group
 from joblens.operators.reshape import fan_out
 from joblens.plans.archive import read_postings
 from joblens.plans.dashboard import TOP_SKILLS
-from joblens.sources.tables import spread
 
 
 def posting_skills(postings: DataFrame, *columns: str) -> DataFrame:
     """One row per posting and distinct ``skill``, with the posting's ``columns``."""
-    texts = spread(postings.select(*columns, "skills"))
+    texts = postings.select(*columns, "skills")
     return texts.select(*columns, F.explode(F.array_distinct(skill_tokens("skills"))).alias("skill"))
 
 
@@ -28,7 +27,7 @@ def count_skills(postings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     A posting's tokens are followed by its distinct tokens, so both are plain counts and no posting id is shuffled.
     """
-    tokenised = spread(postings.select(*keys, "skills")).select(*keys, skill_tokens("skills").alias("tokens"))
+    tokenised = postings.select(*keys, "skills").select(*keys, skill_tokens("skills").alias("tokens"))
     listed_twice = F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("index", "skill")
     is_mention = F.col("index") < F.col("length")
     return (

@@ -15,11 +15,6 @@ from joblens.sources.upsert_table import UpsertTable
 
 log = logging.getLogger(__name__)
 
-# Compressed input bytes per task: below the first, a task is not worth starting; above the second, the scan
-# splits the input by itself.
-_LEAST_TASK_BYTES = 256 * 1024
-_SELF_SPLITTING_BYTES = 32 * 1024 * 1024
-
 
 def table_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.parquet")
@@ -98,16 +93,3 @@ def ready_to_replace(rows: DataFrame, path: str, keep_old_if_empty: bool) -> Dat
         log.warning("No rows for %s; the old output stays", path)
         return None
     return computed
-
-
-def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Deal a small scan out to the idle cores before costly per-row work. Large inputs are not shuffled.
-
-    The size is that of the files behind ``rows``, or behind ``like`` if ``rows`` is a stream.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = files.input_sizes(rows if like is None else like, most_files=cores - 1)
-    if not sizes or sum(sizes) >= cores * _SELF_SPLITTING_BYTES:
-        return rows
-    tasks = min(cores, sum(sizes) // _LEAST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > len(sizes) else rows

@@ -22,7 +22,7 @@ from joblens.operators.reshape import union_all, with_schema
 from joblens.plans.board import BOARD_COLUMNS, keyed_scrapes
 from joblens.schemas import ARRIVAL_COLUMNS, TABLES
 from joblens.sources.board import board_pages, detail_listings, sightings, stored_vacancies
-from joblens.sources.tables import read_rules, read_table, read_table_or_empty, spread, table_path, upsert_table
+from joblens.sources.tables import read_rules, read_table_or_empty, table_path, upsert_table
 from joblens.streaming.runner import FILES_PER_BATCH, append_table, catch_up, maintain_table, read_stream
 
 log = logging.getLogger(__name__)
@@ -88,7 +88,7 @@ def ingest_board_incremental(
         table.upsert(with_schema(still_wanted(rows, known), TABLES["board_listings"]))
 
     payloads = read_stream(spark, data_dir, "payloads", files_per_batch)
-    pages = spread(still_wanted(_vacancy_pages(payloads), known), like=read_table(spark, data_dir, "payloads"))
+    pages = still_wanted(_vacancy_pages(payloads), known)
     events = append_table(vacancy_events(payloads, pages, read_rules(spark, data_dir)), out_dir, "board_events")
     new_events = spark.readStream.schema(events.schema).parquet(table_path(out_dir, "board_events"))
     catch_up(listed_details(new_events), out_dir, "board_listings", add)

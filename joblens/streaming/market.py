@@ -12,7 +12,7 @@ from joblens.operators.ranking import top_per_group
 from joblens.operators.reshape import empty_table, fan_out
 from joblens.plans.archive import ARCHIVE, repair_postings, translate_locations
 from joblens.plans.dashboard import TOP_GROUPS, TOP_SKILLS
-from joblens.sources.tables import read_location_names, read_table, spread, upsert_table
+from joblens.sources.tables import read_location_names, upsert_table
 from joblens.streaming.runner import FILES_PER_BATCH, catch_up, maintain_table, read_stream
 
 
@@ -45,7 +45,7 @@ def stream_live_dashboard(
     """
     out_dir = out_dir or scratch.new_folder(spark)
     table = upsert_table(spark, out_dir, "dashboard_tops")
-    arriving = spread(read_stream(spark, data_dir, ARCHIVE, files_per_batch), read_table(spark, data_dir, ARCHIVE))
+    arriving = read_stream(spark, data_dir, ARCHIVE, files_per_batch)
     location_names = read_location_names(spark, data_dir)
     totals = chart_totals(translate_locations(repair_postings(arriving), location_names))
 

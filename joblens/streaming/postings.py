@@ -14,7 +14,7 @@ from joblens.plans.archive import read_postings
 from joblens.plans.listings import assess, conform_source, is_eligible
 from joblens.schemas import POSTING_COLUMNS, TABLES
 from joblens.sources import list_pages
-from joblens.sources.tables import read_rules, read_table, spread, upsert_table
+from joblens.sources.tables import read_rules, upsert_table
 from joblens.sources.upsert_table import UpsertTable
 from joblens.streaming.runner import FILES_PER_BATCH, catch_up, maintain_table, read_stream
 
@@ -57,7 +57,7 @@ def stream_postings_from_payloads(
     candidates, postings = (upsert_table(spark, out_dir, name) for name in ("live_candidates", "live_postings"))
 
     payloads = read_stream(spark, data_dir, "payloads", files_per_batch).where(F.col("source").isin(*LIVE_SOURCES))
-    pages = list_pages.read_pages(spread(payloads, like=read_table(spark, data_dir, "payloads")), LIVE_SOURCES)
+    pages = list_pages.read_pages(payloads, LIVE_SOURCES)
     firsts = list_pages.first_per_link(list_pages.drop_other_trades(list_pages.candidates(pages), rules))
     catch_up(firsts, out_dir, "live_postings", lambda rows: update_postings(rows, rules, candidates, postings))
     return postings.read() if postings.exists() else empty_table(spark, TABLES["postings"])

@@ -11,7 +11,7 @@ from joblens.operators.ranking import top_per_group
 from joblens.operators.reshape import attach
 from joblens.plans import archive, crawl, listings, merge, skills
 from joblens.sources import list_pages
-from joblens.sources.tables import read_rules, read_sources, read_table, spread
+from joblens.sources.tables import read_rules, read_sources, read_table
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -79,9 +79,6 @@ def test_attaching_an_aggregate_splits_the_hot_key(spark, configure):
     assert "skew=true" in final_plan(attach(rows, rows.groupBy("key").count(), ["key"]))
 
 
-def test_only_small_scans_are_spread(spark, sample_root, out_dir):
-    one_file = read_table(spark, str(sample_root / "sf0.1"), "posting_archive")
-    cores = spark.sparkContext.defaultParallelism
-    assert ("Exchange" in planned(spread(one_file))) == (cores > 1)
-    one_file.repartition(cores).write.parquet(out_dir)
-    assert "Exchange" not in planned(spread(spark.read.parquet(out_dir)))
+def test_row_by_row_jobs_shuffle_nothing_however_small_the_input(spark, sample_root):
+    plan = planned(skills.posting_skills(archive.read_postings(spark, str(sample_root / "sf0.1")), "posting_id"))
+    assert "Exchange" not in plan
