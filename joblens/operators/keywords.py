@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens.functions.evaluation import once
-from joblens.operators.reshape import attach
 
 OTHER = "Other"
 RULE_COLUMNS = ("priority", "label", "pattern")
-MOST_SHIPPED_RULES = 100_000
+MOST_RULE_BYTES = 64 << 20
 
 # Two characters, and the space added on each side so that a pattern's outer spaces act as word boundaries.
 _SHORTEST_PADDED = 4
+_BYTES_PER_RULE = 32
 _RULE_TYPE = "struct<priority:int,label:string,pattern:string>"
 
 Rule = tuple[int, str, str]
@@ -27,55 +27,32 @@ Rule = tuple[int, str, str]
 class KeywordRules:
     """A table of ``(priority, label, pattern)``, where a pattern is a literal substring.
 
-    Up to ``most_shipped`` rules are sent to every task as one Aho-Corasick automaton, which finds them all in a
-    single pass over the text; Spark has no built-in for that, and one ``contains`` per pattern is several times
-    slower. A larger table is joined to the texts instead, which works on batches only.
+    The rules are sent to every task as one Aho-Corasick automaton, which finds them all in a single pass over the
+    text, in batches and streams alike; Spark has no built-in for that. Their size is checked against
+    ``most_bytes`` before they are fetched; the default allows for about a million rules.
     """
 
-    def __init__(self, table: DataFrame, most_shipped: int = MOST_SHIPPED_RULES):
+    def __init__(self, table: DataFrame, most_bytes: int = MOST_RULE_BYTES):
         table = table.select(*RULE_COLUMNS)
-        head = table.limit(most_shipped + 1).collect()
+        size = table.agg(F.sum(F.octet_length("label") + F.octet_length("pattern") + _BYTES_PER_RULE)).first()[0]
+        if (size or 0) > most_bytes:
+            raise ValueError(f"The keyword rules take {size} bytes, but only {most_bytes} may be sent to each task")
         self.distinct = table.distinct()
-        self._shipped = sorted(set(map(tuple, head))) if len(head) <= most_shipped else None
+        self._rules = sorted(set(map(tuple, table.collect())))
+        self.labels = sorted({label for _, label, _ in self._rules})
 
     def with_label(self, rows: DataFrame, text: Column, name: str = "specialty") -> DataFrame:
         """Add the label of the first rule that matches ``text``, or ``Other``. Ties go to the lesser label."""
-        if self._shipped is None:
-            first = F.try_element_at("_matches", F.lit(1))["label"]
-            matched = self._join_matches(rows, _padded(text), "_matches")
-            return matched.withColumn(name, F.coalesce(first, F.lit(OTHER))).drop("_matches")
-        return rows.withColumn(name, once(_first_label(self._shipped, _padded(text))))
+        return rows.withColumn(name, once(_first_label(self._rules, _padded(text))))
 
     def with_matches(self, rows: DataFrame, text: Column, name: str = "matches") -> DataFrame:
         """Add the array of all distinct rules that match ``text``, the deciding one first."""
-        if self._shipped is None:
-            return self._join_matches(rows, _padded(text), name)
-        return rows.withColumn(name, once(_all_matches(self._shipped, _padded(text))))
+        return rows.withColumn(name, once(_all_matches(self._rules, _padded(text))))
 
     def keep_matching(self, rows: DataFrame, text: Column) -> DataFrame:
         """The rows whose ``text`` matches any rule."""
         return self.with_label(rows, text, "_label").where(F.col("_label") != OTHER).drop("_label")
 
-    def _join_matches(self, rows: DataFrame, padded: Column, name: str) -> DataFrame:
-        """Look up every stretch of every distinct text among the openings of the patterns."""
-        if rows.isStreaming:
-            raise ValueError("The rule table is too large to apply to a stream")
-        width = max(self.distinct.agg(F.min(F.length("pattern"))).first()[0], 1)
-        openings = self.distinct.withColumn("_stretch", F.rpad("pattern", width, " "))
-        rows = rows.withColumn("_text", padded)
-        stretches = F.transform(F.sequence(F.lit(1), F.length("_text")), lambda at: F.substring("_text", at, width))
-        found = (
-            rows.select("_text")
-            .where(F.length("_text") >= _SHORTEST_PADDED)
-            .distinct()
-            .withColumn("_stretch", F.explode(F.array_distinct(stretches)))
-            .join(openings, "_stretch")
-            .where(F.contains("_text", "pattern"))
-            .groupBy("_text")
-            .agg(F.sort_array(F.collect_list(F.struct(*RULE_COLUMNS))).alias(name))
-        )
-        return attach(rows, found, ["_text"], "left").withColumn(name, F.coalesce(name, F.array())).drop("_text")
-
 
 def _padded(text: Column) -> Column:
     return F.concat(F.lit(" "), text, F.lit(" "))

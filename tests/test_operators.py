@@ -81,8 +81,8 @@ def test_a_hot_group_is_split_and_still_scanned_in_order(spark, rng):
     assert values(scanned, "at", "previous", "running_total") == sorted(expected)
 
 
-@pytest.mark.parametrize("most_shipped", [100, 2], ids=["automaton", "join"])
-def test_keyword_rules(spark, most_shipped):
+@pytest.mark.parametrize("idle_rules", [0, 120_000])
+def test_keyword_rules(spark, idle_rules):
     rules = [
         (2, "QA", " qa "),
         (2, "QA", " qa "),
@@ -104,7 +104,11 @@ def test_keyword_rules(spark, most_shipped):
         "": "Other",
         None: "Other",
     }
-    matcher = KeywordRules(spark.createDataFrame(rules, "priority int, label string, pattern string"), most_shipped)
+    idle = spark.range(idle_rules).selectExpr("0", "'Idle'", "concat('#', id)")
+    table = spark.createDataFrame(rules, "priority int, label string, pattern string").union(idle)
+    with pytest.raises(ValueError, match="only 100 may be sent"):
+        KeywordRules(table, most_bytes=100)
+    matcher = KeywordRules(table)
     texts = spark.createDataFrame([(text,) for text in labels], "text string")
     assert dict(values(matcher.with_label(texts, F.col("text")))) == labels
     matches = dict(values(matcher.with_matches(texts, F.col("text")).select("text", "matches.label")))
