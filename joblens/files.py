@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -17,10 +16,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """Bytes in a file, or in all files below a folder."""
+def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, target = _locate(spark, path)
-    return file_system.getContentSummary(target).getLength()
+    return file_system.getFileStatus(target).isDirectory()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -31,6 +29,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder. Nothing is ever replaced."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, destination)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {destination}")
+
+
 class OwnFolder:
     """A new, uniquely named folder in ``parent``. It lasts until it is removed or the application ends."""
 
@@ -40,6 +46,16 @@ class OwnFolder:
         self._file_system.mkdirs(self._target)
         self._file_system.deleteOnExit(self._target)
 
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.remove()
+
+    def keep(self) -> None:
+        """Let the folder outlast the application."""
+        self._file_system.cancelDeleteOnExit(self._target)
+
     def remove(self) -> None:
         self._file_system.delete(self._target, True)
         self._file_system.cancelDeleteOnExit(self._target)

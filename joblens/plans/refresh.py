@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblens import files, scratch
+from joblens import scratch
 from joblens.concurrency import side_by_side
 from joblens.operators.quantiles import group_quantiles
 from joblens.plans.archive import translate_locations
@@ -17,7 +17,7 @@ from joblens.plans.listings import conform
 from joblens.plans.merge import Merge, eligible_listings, publish_postings
 from joblens.schemas import POSTING_COLUMNS
 from joblens.sources import list_pages
-from joblens.sources.tables import read_location_names, read_rules, read_sources, read_table, table_path, write_table
+from joblens.sources.tables import find_table, read_location_names, read_rules, read_sources, read_table, write_table
 from joblens.streaming.board import ingest_board_incremental
 
 
@@ -84,8 +84,8 @@ def refresh_postings_after_batches(spark: SparkSession, data_dir: str, out_dir:
         return scratch.checkpoint(Merge(other_sources.unionByName(eligible)).postings())
 
     def old_postings() -> DataFrame:
-        published = files.exists(spark, files.join(table_path(out_dir, "postings"), "_SUCCESS"))
-        return read_table(spark, out_dir, "postings") if published else postings_with(old_board)
+        published = find_table(spark, out_dir, "postings")
+        return postings_with(old_board) if published is None else published
 
     old, new = side_by_side(spark, [old_postings, lambda: postings_with(upsert_board(spark, data_dir, out_dir))])
     changes = write_table(posting_changes(old, new), out_dir, "posting_changes", keep_old_if_empty=True)

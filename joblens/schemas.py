@@ -46,8 +46,7 @@ LISTING_COLUMNS = {
 # Sorted by these, nulls first, loaded rows come first, then rows taken from pages, then rows of later batches.
 ARRIVAL_COLUMNS = dict(batch_id=LONG, payload_id=LONG, item_no=INT, row_id=LONG)
 
-POSTING_COLUMNS = dict(
-    url=TEXT,
+_POSTING_DETAILS = dict(
     source=TEXT,
     title=TEXT,
     company=TEXT,
@@ -60,6 +59,7 @@ POSTING_COLUMNS = dict(
     specialty=TEXT,
     published_at=DATE,
 )
+POSTING_COLUMNS = dict(url=TEXT, **_POSTING_DETAILS)
 
 TABLES = {
     "payloads": struct(
@@ -77,7 +77,8 @@ TABLES = {
     "board_batches": struct(row_id=LONG, batch_id=LONG, scraped_at=TIME, **LISTING_COLUMNS["board"]),
     "source_files": struct(file_id=LONG, source=TEXT, content=TEXT),
     "postings": struct(**POSTING_COLUMNS),
-    "posting_archive": struct(posting_id=LONG, **POSTING_COLUMNS, collected_at=TIME),
+    "posting_archive": struct(posting_id=LONG, **_POSTING_DETAILS, url=TEXT, collected_at=TIME),
+    "stack_postings": struct(stack_id=LONG, title=TEXT, skills=TEXT),
     "specialty_rules": struct(priority=INT, label=TEXT, pattern=TEXT),
     "location_names": struct(location=TEXT, loc_en=TEXT),
 }
@@ -86,6 +87,7 @@ TABLES["board_listings"].add("action", TEXT)
 UPSERT_KEYS = {
     "board_listings": ("link",),
     "board_latest": ("link_key",),
+    "board_pending": ("vacancy_id",),
     "dashboard_tops": ("section", "item"),
     "detail_fetch_lag": ("vacancy_id",),
     "live_candidates": ("source", "link"),
@@ -93,3 +95,5 @@ UPSERT_KEYS = {
     "pay_alerts": ("url",),
     "weekly_demand": ("week_start", "specialty"),
 }
+# Of these tables, each batch of a stream needs only the rows that it names in this column.
+LOOKUP_COLUMNS = {"board_pending": "vacancy_id", "live_candidates": "url"}

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from joblens import files, scratch, starter_lookups
 from joblens.operators.keywords import KeywordRules
 from joblens.operators.reshape import empty_table, with_schema
-from joblens.schemas import SOURCES, TABLES, UPSERT_KEYS, listings_table
+from joblens.schemas import LOOKUP_COLUMNS, SOURCES, TABLES, UPSERT_KEYS, listings_table
+from joblens.sources import publishing
 from joblens.sources.upsert_table import UpsertTable
 
 log = logging.getLogger(__name__)
@@ -21,7 +22,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def upsert_table(spark: SparkSession, folder: str, name: str) -> UpsertTable:
-    return UpsertTable(spark, files.join(folder, f"{name}.commits"), UPSERT_KEYS[name])
+    return UpsertTable(spark, files.join(folder, f"{name}.commits"), UPSERT_KEYS[name], LOOKUP_COLUMNS.get(name))
 
 
 def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
@@ -29,10 +30,10 @@ def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     schema = TABLES.get(name)
     if name in UPSERT_KEYS and (upserted := upsert_table(spark, folder, name)).exists():
         return with_schema(upserted.read(), schema) if schema else upserted.read()
-    path = table_path(folder, name)
-    if not files.exists(spark, path):
+    paths = publishing.current_paths(spark, table_path(folder, name))
+    if not paths:
         return None
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(*paths)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,31 +66,15 @@ def read_location_names(spark: SparkSession, folder: str) -> DataFrame:
 def _read_lookup(spark: SparkSession, folder: str, name: str, starter: Callable[..., DataFrame]) -> DataFrame:
     table = find_table(spark, folder, name)
     if table is None:
-        log.warning("Table %s is missing from %s; using the small built-in one", name, folder)
+        log.warning("Table %s is missing from %s; using the built-in one", name, folder)
         return starter(spark)
     return table
 
 
 def write_table(rows: DataFrame, folder: str | None, name: str, keep_old_if_empty: bool = False) -> DataFrame:
-    """Overwrite a table and return its new rows. Without a folder, it lasts until the application ends."""
+    """Replace a table and return its new rows. Without a folder, it lasts until the application ends."""
     spark = rows.sparkSession
     path = table_path(folder or scratch.new_folder(spark), name)
-    ready = ready_to_replace(rows, path, keep_old_if_empty)
-    if ready is None:
-        return rows.limit(0)
-    ready.write.parquet(path, mode="overwrite")
+    if not publishing.replace(rows, path, DataFrameWriter.parquet, keep_old_if_empty):
+        return empty_table(spark, rows.schema)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def ready_to_replace(rows: DataFrame, path: str, keep_old_if_empty: bool) -> DataFrame | None:
-    """``rows`` in a form that is safe to write over ``path``; None if the old output is to stay.
-
-    Overwriting clears the old output first, so whatever can fail on bad data is finished before that.
-    """
-    if not files.exists(rows.sparkSession, path):
-        return rows
-    computed = scratch.checkpoint(rows)
-    if keep_old_if_empty and computed.isEmpty():
-        log.warning("No rows for %s; the old output stays", path)
-        return None
-    return computed

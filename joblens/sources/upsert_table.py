@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblens import files
@@ -13,39 +13,49 @@ from joblens.operators.dedup import keep_last
 from joblens.operators.reshape import attach, union_all
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_BUCKET = "_bucket"
+_BUCKET_COUNT = 1 << 16
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A folder of numbered Parquet commits, each a whole snapshot or the rows changed since the last commit.
 
-    A commit counts once Spark has marked it complete, and none is ever rewritten or removed. So a failed write
-    leaves the table as it was, and an upsert writes only what changed. Every ``most_changes`` upserts are folded
-    into a new snapshot; older commits are not read again.
+    A commit counts once Spark has marked it complete, and none is ever rewritten. So a failed write leaves the
+    table as it was, and an upsert writes only what changed. Every ``most_changes`` upserts are folded into a new
+    snapshot. The commits that this object wrote are removed once two newer snapshots exist, which leaves readers
+    time to finish; those of earlier runs stay.
+
+    With a ``lookup`` column, whose value must follow from the key, rows are stored in the order of its hash.
+    `read_matching` then skips the files and pages that cannot hold a wanted value.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    lookup: str | None = None
     most_changes: int = 16
+    _written: list[files.OwnFolder] = field(default_factory=list, init=False, repr=False)
 
     def exists(self) -> bool:
         return bool(self._current_commits())
 
     def read(self) -> DataFrame:
-        commits = self._current_commits()
-        if not commits:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        snapshot = self.spark.read.parquet(commits[0])
-        if len(commits) == 1:
-            return snapshot
-        changes = self.spark.read.parquet(*commits[1:]).withColumn("_commit", F.col("_metadata.file_path"))
-        latest = keep_last(changes, self.keys, ["_commit"]).where(~F.col("_removed")).drop("_commit", "_removed")
-        return union_all([attach(snapshot, changes.select(*self.keys), self.keys, "left_anti"), latest])
+        return self._read(F.lit(True))
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose ``lookup`` value is in that column of ``wanted``."""
+        wanted = wanted.select(self.lookup)
+        buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
+        rows = self._read(F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets))})") if buckets else F.lit(False))
+        return rows.join(wanted, self.lookup, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
+        in_use = self._current_commits()
         self._commit(rows, _SNAPSHOT)
+        while len(self._written) > 1 and self._written[0].path not in in_use:
+            self._written.pop(0).remove()
 
     def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, one per key, and delete ``removed_keys``. Repeating it changes nothing."""
@@ -60,13 +70,32 @@ class UpsertTable:
         if len(commits) >= self.most_changes:
             self.replace(self.read())
 
+    def _read(self, condition: Column) -> DataFrame:
+        commits = self._current_commits()
+        if not commits:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        snapshot = self.spark.read.parquet(commits[0]).where(condition).drop(_BUCKET)
+        if len(commits) == 1:
+            return snapshot
+        changes = self.spark.read.parquet(*commits[1:]).withColumn("_commit", F.col("_metadata.file_path"))
+        changes = changes.where(condition).drop(_BUCKET)
+        latest = keep_last(changes, self.keys, ["_commit"]).where(~F.col("_removed")).drop("_commit", "_removed")
+        return union_all([attach(snapshot, changes.select(*self.keys), self.keys, "left_anti"), latest])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.lookup), F.lit(_BUCKET_COUNT))
+
     def _commit(self, rows: DataFrame, kind: str) -> None:
+        if self.lookup:
+            rows = rows.withColumn(_BUCKET, self._bucket()).sort(_BUCKET)
         number = 1 + max((int(name.partition("-")[0]) for name in self._commit_names()), default=0)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(files.join(self.path, f"{number:010d}-{kind}"))
+        folder = files.OwnFolder(self.spark, self.path, prefix=f"{number:010d}-{kind}")
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder.path, "append")
+        folder.keep()
+        self._written.append(folder)
 
     def _commit_names(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.path) if name.endswith((_SNAPSHOT, _CHANGES))]
+        return [name for name in files.list_names(self.spark, self.path) if name.partition("-")[0].isdigit()]
 
     def _current_commits(self) -> list[str]:
         """Paths of the latest complete snapshot and of the complete changes after it."""
@@ -74,6 +103,6 @@ class UpsertTable:
         for name in reversed(self._commit_names()):
             if files.exists(self.spark, files.join(self.path, name, "_SUCCESS")):
                 commits.insert(0, files.join(self.path, name))
-                if name.endswith(_SNAPSHOT):
+                if _SNAPSHOT in name:
                     break
         return commits

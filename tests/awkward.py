@@ -41,7 +41,7 @@ COMPANIES = [
     "Acme",
     " Acme\t",
     "ACME, Inc.",
-    "Ａcme",
+    "\uff21cme",
     "🚀 x",
     "LLC",
     "nan",
@@ -196,6 +196,7 @@ def write_awkward_tables(root: Path, seed: int = 1) -> str:
         .add("payloads", payloads + payloads[:30] * 3)
         .add("source_files", [draws.source_file() for _ in range(80)])
         .add("posting_archive", [{**draws.posting(), "posting_id": number} for number in range(-50, 550)])
+        .add("stack_postings", [draws.listing() for _ in range(80)])
         .add("specialty_rules", [*RULES, *RULES[:2], {"priority": 3, "label": "API", "pattern": "payments"}])
         .add("location_names", [{"location": raw, "loc_en": english} for raw, english in names.items()])
         .path

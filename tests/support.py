@@ -24,7 +24,7 @@ INPUT_SCHEMAS = {
     **{listings_table(source): struct(row_id=LONG, **LISTING_COLUMNS[source]) for source in SOURCES},
 }
 
-ID_COLUMNS = ("row_id", "payload_id", "file_id", "posting_id")
+ID_COLUMNS = ("row_id", "payload_id", "file_id", "posting_id", "stack_id")
 
 RULES = [
     {"priority": 1, "label": "DevOps", "pattern": "docker"},

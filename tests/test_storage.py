@@ -1,5 +1,6 @@
 """Stored tables, upserts, the shared scratch folder and the session."""
 
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,9 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from joblens import scratch
+from joblens import files, scratch
 from joblens.session import SQL_DEFAULTS
-from joblens.sources.tables import read_table, write_table
+from joblens.sources import publishing
+from joblens.sources.tables import read_table, table_path, write_table
 from joblens.sources.upsert_table import UpsertTable
 from tests.support import values
 
@@ -32,7 +34,7 @@ def test_upserts_replace_insert_and_delete_across_snapshots(spark, rows, out_dir
     table.upsert(rows(("a", None)))
     table.upsert(rows(("b", 4)))
     assert values(table.read()) == [(None, 2), ("a", None), ("b", 4)]
-    kinds = [path.name.partition("-")[2] for path in sorted(Path(out_dir).iterdir())]
+    kinds = [path.name.split("-")[1] for path in sorted(Path(out_dir).iterdir())]
     assert kinds == ["snapshot", "changes", "changes", "snapshot", "changes"]
 
 
@@ -54,15 +56,81 @@ def test_a_failed_computation_leaves_an_overwritten_table_as_it_was(spark, rows,
     assert values(read_table(spark, out_dir, "numbers")) == [("a", 1)]
 
 
+def stop_at_move(monkeypatch, number: int) -> None:
+    """From that rename on, all of them fail, as if the process had died."""
+    move, calls = files.move, count(1)
+
+    def move_or_stop(*arguments):
+        if next(calls) >= number:
+            raise OSError("made-up stop")
+        move(*arguments)
+
+    monkeypatch.setattr(files, "move", move_or_stop)
+
+
+@pytest.mark.parametrize("move, value", [(1, 1), (2, 1), (3, 2)])
+def test_a_stop_while_switching_leaves_the_old_table_or_the_new(spark, rows, out_dir, monkeypatch, move, value):
+    write_table(rows(("a", 1)), out_dir, "numbers")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        stop_at_move(patch, move)
+        write_table(rows(("a", 2)), out_dir, "numbers")
+    current = read_table(spark, out_dir, "numbers")
+    assert values(current) == [("a", value)]
+    assert values(write_table(current.withColumn("value", F.lit(3)), out_dir, "numbers")) == [("a", 3)]
+    assert sorted(path.name for path in Path(out_dir).iterdir()) == ["_previous", "numbers.parquet"]
+
+
+@pytest.mark.parametrize("move, added", [(1, 0), (2, 2), (3, 2)])
+def test_an_append_adds_all_rows_or_none(spark, rows, out_dir, monkeypatch, move, added):
+    write_table(rows(("a", 1)), out_dir, "numbers")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        stop_at_move(patch, move)
+        publishing.append(rows(("b", 2), ("c", 2)).repartitionByRange(2, "key"), table_path(out_dir, "numbers"))
+    assert read_table(spark, out_dir, "numbers").count() == 1 + added
+    publishing.append(rows(("d", 3)), table_path(out_dir, "numbers"))
+    assert spark.read.parquet(table_path(out_dir, "numbers")).count() == 2 + added
+
+
+def test_a_long_run_removes_its_own_old_commits_and_no_others(spark, rows, out_dir):
+    UpsertTable(spark, out_dir, ["key"]).replace(rows(("a", 0)))
+    table = UpsertTable(spark, out_dir, ["key"])
+    for value in range(1, 5):
+        table.replace(rows(("a", value)))
+    assert sorted(int(path.name.split("-")[0]) for path in Path(out_dir).iterdir()) == [1, 4, 5]
+    assert values(table.read()) == [("a", 4)]
+
+
+def test_a_lookup_reaches_the_scan(spark, rows, out_dir):
+    table = UpsertTable(spark, out_dir, ["key"], lookup="key")
+    table.upsert(rows(("a", 1), ("b", 1), ("c", 1)))
+    table.upsert(rows(("a", 2)), removed_keys=rows(("b", 0)).select("key"))
+    found = table.read_matching(rows(("a", 0), ("a", 0), ("b", 0)))
+    assert values(found) == [("a", 2)]
+    assert "PushedFilters: [In(_bucket" in found._jdf.queryExecution().executedPlan().toString()
+    assert values(table.read_matching(rows())) == []
+
+
 def test_scratch_tables_go_to_the_configured_folder(spark, rows):
     staged = scratch.stage(rows(("a", 1)))
     assert all(spark.conf.get(scratch.SETTING) in path for path in staged.inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match=scratch.SETTING):
-        scratch.shared_folder(cluster)
+def test_without_a_shared_folder_the_warehouse_serves():
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"}, sparkContext=context)
+    assert scratch.shared_folder(session).startswith("hdfs:///warehouse/")
+
+
+def test_an_operator_leaves_only_its_result_behind(spark, rows):
+    passing = []
+
+    @scratch.tidy
+    def doubled(table):
+        passing.extend((staged := scratch.stage(table)).inputFiles())
+        return staged.union(staged)
+
+    assert values(doubled(rows(("a", 1)))) == [("a", 1)] * 2
+    assert passing and not any(files.exists(spark, path) for path in passing)
 
 
 def test_session_defaults_apply_only_where_nothing_was_set(spark):
