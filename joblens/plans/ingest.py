@@ -81,5 +81,5 @@ def read_source_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Read the scrapers' CSV texts into the table ``source_records``; list damaged files in ``skipped_files``."""
     split = scratch.checkpoint(csv_text.split_files(read_table_or_empty(spark, data_dir, "source_files")))
     skipped = split.where(F.isnotnull("problem")).select("file_id", "source", "problem")
-    report_skipped(skipped, out_dir, "skipped_files", most_warnings=1000)
+    report_skipped(skipped, out_dir, "skipped_files", warn_about_each=True)
     return write_table(csv_text.typed_records(split), out_dir, "source_records")

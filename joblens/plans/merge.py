@@ -7,7 +7,7 @@ still counts duplicates, and duplicates go last, so that an invalid first copy n
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -18,11 +18,13 @@ from joblens.operators.dedup import keep_first
 from joblens.operators.keywords import OTHER, KeywordRules
 from joblens.operators.quantiles import group_quantiles, quantile
 from joblens.operators.ranking import top_overall
-from joblens.operators.reshape import attach, constant_rows, empty_table, fan_out, union_all
+from joblens.operators.reshape import attach, constant_rows, fan_out, union_all
 from joblens.plans import listings as steps
 from joblens.plans.ingest import read_source_files
-from joblens.schemas import POSTING_COLUMNS, SOURCES, TABLES, listings_table
-from joblens.sources.csv_files import csv_path, scan_source_csv, write_csv
+from joblens.schemas import POSTING_COLUMNS, SOURCES
+from joblens.sources import csv_text
+from joblens.sources.csv_files import scan_source_files, write_csv
+from joblens.sources.skipped import report_skipped
 from joblens.sources.tables import read_rules, write_table
 
 log = logging.getLogger(__name__)
@@ -39,6 +41,7 @@ STAGES = (
     "title_company_duplicate",
 )
 ALL_SOURCES = "all"
+_READ = "read"
 _DUPLICATE_KEYS = ("position", "url", "title", "company")
 
 
@@ -60,9 +63,7 @@ class Merge:
         return self.eligible.where(~_is_outlier(self.cutoff))
 
     def postings(self, columns: Iterable[str] = POSTING_COLUMNS) -> DataFrame:
-        """The listings that survive both duplicate passes. Only ``columns`` and the keys are shuffled."""
-        needed = dict.fromkeys([*columns, *_DUPLICATE_KEYS])
-        return first_per_name(first_per_url(self.plausible().select(*needed))).select(*columns)
+        return without_duplicates(self.plausible(), columns)
 
 
 def eligible_listings(listings: DataFrame, rules: KeywordRules) -> DataFrame:
@@ -88,6 +89,12 @@ def eligible_listings(listings: DataFrame, rules: KeywordRules) -> DataFrame:
     return eligible
 
 
+def without_duplicates(listings: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The listings that survive both duplicate passes. Only ``columns`` and the keys are shuffled."""
+    needed = dict.fromkeys([*columns, *_DUPLICATE_KEYS])
+    return first_per_name(first_per_url(listings.select(*needed))).select(*columns)
+
+
 def first_per_url(listings: DataFrame) -> DataFrame:
     return keep_first(listings, ["url"], ["position"])
 
@@ -100,17 +107,21 @@ def _is_outlier(cutoff: float | None) -> Column:
     return F.lit(False) if cutoff is None else F.coalesce(F.col("salary_mid") > cutoff, F.lit(False))
 
 
-def _log_result(merge: Merge, postings: DataFrame) -> None:
-    if log.isEnabledFor(logging.INFO):
-        log.info("Pay above %s counts as an outlier", merge.cutoff)
-        log.info("Filter on duplicates: %d rows in, %d out", merge.plausible().count(), postings.count())
+def _write_and_log(merge: Merge, write: Callable[[DataFrame], DataFrame], *further_columns: str) -> DataFrame:
+    """``write(postings)``, counting the rows before and after the duplicate passes on the way."""
+    rows_in, rows_out, rows = Observation(), Observation(), F.count("*").alias("rows")
+    postings = without_duplicates(merge.plausible().observe(rows_in, rows), [*POSTING_COLUMNS, *further_columns])
+    written = write(postings.observe(rows_out, rows))
+    log.info("Pay above %s counts as an outlier", merge.cutoff)
+    # A plan that turns out empty is cut short, and the earlier observation is lost with it.
+    kept = rows_out.get["rows"]
+    log.info("Filter on duplicates: %d rows in, %d out", rows_in.get["rows"] if kept else 0, kept)
+    return written
 
 
 def publish_postings(merge: Merge, out_dir: str | None) -> DataFrame:
-    """Overwrite the table ``postings``. An empty result leaves an earlier table in place."""
-    postings = write_table(merge.postings(), out_dir, "postings", keep_old_if_empty=True)
-    _log_result(merge, postings)
-    return postings
+    """Replace the table ``postings``. An empty result leaves an earlier table in place."""
+    return _write_and_log(merge, lambda rows: write_table(rows, out_dir, "postings", keep_old_if_empty=True))
 
 
 def merge_stored_sources(spark: SparkSession, data_dir: str) -> Merge:
@@ -122,30 +133,55 @@ def build_postings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return publish_postings(merge_stored_sources(spark, data_dir), out_dir)
 
 
-def merge_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_csv_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, byte_order_mark: bool = False
+) -> DataFrame:
     """Merge the scrapers' CSV texts in ``source_files`` and write the postings to the folder ``postings.csv``."""
-    records = read_source_files(spark, data_dir, out_dir)
-    tables = {source: records.where(F.col("source") == source) for source in SOURCES}
-    return _merge_to_csv(tables, ["file_id", "record_no"], read_rules(spark, data_dir), out_dir)
+    merge = _merge_records(read_source_files(spark, data_dir, out_dir), read_rules(spark, data_dir))
+    return _write_and_log(merge, lambda rows: write_csv(rows, out_dir, "postings", byte_order_mark))
 
 
-def merge_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the files ``SOURCE_listings.csv`` that are present and write the folder ``postings.csv``."""
-    found = {name: scan_source_csv(spark, csv_path(data_dir, listings_table(name)), name) for name in SOURCES}
-    tables = {source: table for source, table in found.items() if table is not None}
-    if not tables:
-        return empty_table(spark, TABLES["postings"])
-    return _merge_to_csv(tables, ["file_name", "record_no"], read_rules(spark, data_dir), out_dir)
+def merge_csv_folder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Merge the scrapers' CSV files on disk into ``postings.csv`` for spreadsheets, and account for every file.
 
+    The files are ``SOURCE/*.csv`` and ``SOURCE_listings.csv`` in ``csv_dir``, by default the data folder. They
+    count in the order of the numbers that name them, other names first. A damaged file is skipped whole. The
+    account, which is returned and written as ``merged_files``, tells what each file contributed.
+    """
+    listed, texts = scan_source_files(spark, csv_dir or data_dir)
+    number = F.regexp_extract("file_name", r"\A(-?[0-9]+)\.csv\z", 1).try_cast("bigint")
+    file_id = F.struct(number.alias("number"), "file_name")
+    split = scratch.stage(csv_text.split_files(texts.withColumn("file_id", file_id)))
+    merge = _merge_records(scratch.stage(csv_text.typed_records(split)), read_rules(spark, data_dir))
+    postings = _write_and_log(merge, scratch.stage, "position")
+    write_csv(postings.drop("position"), out_dir, "postings", byte_order_mark=True)
+
+    account = write_table(_account(listed.withColumn("file_id", file_id), split, postings), out_dir, "merged_files")
+    skipped = account.where(F.col("status") != _READ).select("source", "file_name", F.col("status").alias("problem"))
+    report_skipped(skipped, out_dir, "skipped_files", warn_about_each=True)
+    return account.drop("file_name")
+
+
+def _merge_records(records: DataFrame, rules: KeywordRules) -> Merge:
+    listings = union_all(
+        steps.conform_source(records.where(F.col("source") == source), source, ["file_id", "record_no"])
+        for source in SOURCES
+    )
+    return Merge(eligible_listings(listings, rules))
 
-def _merge_to_csv(
-    tables: Mapping[str, DataFrame], order: Sequence[str], rules: KeywordRules, out_dir: str | None
-) -> DataFrame:
-    listings = union_all(steps.conform_source(table, source, order) for source, table in tables.items())
-    merge = Merge(eligible_listings(listings, rules))
-    postings = write_csv(merge.postings(), out_dir, "postings")
-    _log_result(merge, postings)
-    return postings
+
+def _account(listed: DataFrame, split: DataFrame, postings: DataFrame) -> DataFrame:
+    file = ["source", "file_id"]
+    status = F.coalesce("problem", F.lit(_READ)).alias("status")
+    judged = split.select(*file, status, F.when(F.isnull("problem"), F.size("records")).cast("bigint").alias("records"))
+    written = postings.groupBy("source", F.col("position.file_id").alias("file_id")).agg(
+        F.count("*").alias("postings"), F.sum("salary_mid").alias("salary_sum")
+    )
+    figures = {"status": csv_text.EMPTY, "records": 0, "postings": 0, "salary_sum": 0.0}
+    account = listed.join(judged, file, "left").join(written, file, "left").fillna(figures)
+    return account.select(F.col("file_id.number").alias("file_id"), "source", *figures, "file_name")
 
 
 def best_paid_specialties(spark: SparkSession, data_dir: str, top: int = 12) -> DataFrame:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from joblens import files, scratch
-from joblens.schemas import LISTING_COLUMNS
-from joblens.sources.csv_text import HEADER_ALIASES, field_value
-from joblens.sources.tables import ready_to_replace
+from joblens.operators.reshape import empty_table, union_all
+from joblens.schemas import SOURCES, TEXT, listings_table, struct
+from joblens.sources import publishing
 
 log = logging.getLogger(__name__)
 
@@ -26,36 +27,36 @@ def csv_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.csv")
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
     """A CSV file, or a folder of files with the same header. Without a schema every column is text."""
     return spark.read.csv(path, schema=schema, enforceSchema=False, **_READ_OPTIONS)
 
 
-def scan_source_csv(spark: SparkSession, path: str, source: str) -> DataFrame | None:
-    """One scraper's output by header name, in the order ``file_name, record_no``; None if there is none.
+def scan_source_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The scrapers' files ``SOURCE/*.csv`` and ``SOURCE_listings.csv``, as two tables of ``source`` and ``file_name``.
 
-    Unlike `csv_text`, this streams through files of any size.
+    The first lists them all. The second adds the ``content`` of those that have any, as one text each, because a
+    file is judged as a whole.
     """
-    if not files.exists(spark, path) or not files.size(spark, path):
-        log.warning("Skipped source %s: %s is missing or empty", source, path)
-        return None
-    records = scan_csv(spark, path)
-    texts = {
-        HEADER_ALIASES.get(header.lower(), header.lower()): F.col(f"`{header}`")
-        for header in reversed(records.columns)
-    }
-    absent = F.lit(None).cast("string")
-    numbered = records.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        # A file with multi-line records is read by one task, so these ids rise with its records.
-        F.monotonically_increasing_id().alias("record_no"),
-        *[field_value(name, texts.get(name, absent)).alias(name) for name in LISTING_COLUMNS[source]],
-    )
-    return scratch.stage(numbered)
+    listed = [empty_table(spark, struct(source=TEXT, file_name=TEXT))]
+    texts = [empty_table(spark, struct(source=TEXT, file_name=TEXT, content=TEXT))]
+    for source in SOURCES:
+        places = (files.join(folder, source), csv_path(folder, listings_table(source)))
+        present = [path for path in places if files.exists(spark, path)]
+        if not present:
+            log.warning("Skipped source %s: it has no files in %s", source, folder)
+            continue
+        scanned = spark.read.text(present, wholetext=True, pathGlobFilter="*.csv")
+        named = F.lit(source).alias("source"), F.substring_index("path", "/", -1).alias("file_name")
+        # A scan passes over empty files, but Spark's listing of the folder has them.
+        paths = pa.table({"path": pa.array(scanned.inputFiles(), pa.string())})
+        listed.append(spark.createDataFrame(paths).select(*named))
+        texts.append(scanned.selectExpr("_metadata.file_path AS path", "value AS content").select(*named, "content"))
+    return union_all(listed), union_all(texts)
 
 
 def write_csv(rows: DataFrame, folder: str | None, name: str, byte_order_mark: bool = False) -> DataFrame:
-    """Overwrite the folder ``NAME.csv`` unless there are no rows, and return what the new files hold.
+    """Replace the folder ``NAME.csv`` unless there are no rows, and return what the new files hold.
 
     CSV cannot tell empty text from null, and line breaks inside values are written as line feeds. Spreadsheets
     need the ``byte_order_mark`` to recognise UTF-8.
@@ -64,12 +65,10 @@ def write_csv(rows: DataFrame, folder: str | None, name: str, byte_order_mark: b
     path = csv_path(folder or scratch.new_folder(spark), name)
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     plain = rows.withColumns({text: _with_line_feeds(text) for text in texts})
-    ready = ready_to_replace(plain, path, keep_old_if_empty=True)
-    if ready is None:
-        return rows.limit(0)
     if byte_order_mark:
-        ready = ready.withColumnRenamed(rows.columns[0], "\ufeff" + rows.columns[0])
-    ready.write.csv(path, mode="overwrite", **_WRITE_OPTIONS)
+        plain = plain.withColumnRenamed(rows.columns[0], "\ufeff" + rows.columns[0])
+    if not publishing.replace(plain, path, lambda writer, to: writer.csv(to, **_WRITE_OPTIONS), keep_old_if_empty=True):
+        return empty_table(spark, rows.schema)
     return scan_csv(spark, path, rows.schema)
 
 

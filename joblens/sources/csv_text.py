@@ -14,6 +14,7 @@ from joblens.functions.numbers import to_number
 from joblens.functions.text import or_empty
 from joblens.schemas import LISTING_COLUMNS, SOURCES
 
+EMPTY = "empty"
 RECORD_COLUMNS = (
     "title",
     "company",
@@ -31,7 +32,7 @@ RECORD_COLUMNS = (
 )
 _BOUNDS = ("salary_min", "salary_max")
 # Lower-cased headers that differ from their column's name.
-HEADER_ALIASES = {"date": "pub_date"}
+_HEADER_ALIASES = {"date": "pub_date"}
 # Field texts that mean "no value".
 _NULL_TEXTS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan")
 
@@ -47,9 +48,9 @@ def split_files(source_files: DataFrame) -> DataFrame:
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
     header = F.get("lines", 0)
     problem = (
-        F.when(header.isNull(), "empty")
-        .when(F.regexp_count("content", F.lit('"')) % 2 == 1, "unclosed quote")
-        .when(F.exists("lines", lambda fields: F.size(fields) > F.size(header)), "record longer than header")
+        F.when(header.isNull(), EMPTY)
+        .when(F.regexp_count("content", F.lit('"')) % 2 == 1, "open_quote")
+        .when(F.exists("lines", lambda fields: F.size(fields) > F.size(header)), "long_record")
     )
     return (
         source_files.where(F.col("source").isin(*SOURCES))
@@ -77,11 +78,11 @@ def typed_records(split: DataFrame) -> DataFrame:
         "file_id",
         (F.col("index") + 1).alias("record_no"),
         "source",
-        *[field_value(name, F.get("fields", F.col(name))).alias(name) for name in RECORD_COLUMNS],
+        *[_field_value(name, F.get("fields", F.col(name))).alias(name) for name in RECORD_COLUMNS],
     )
 
 
-def field_value(name: str, text: Column) -> Column:
+def _field_value(name: str, text: Column) -> Column:
     """The value of a source column from its CSV text: a double for a bound, else the text or null."""
     return to_number(text) if name in _BOUNDS else F.when(~text.isin(*_NULL_TEXTS), text)
 
@@ -95,5 +96,5 @@ def _fields(line: Column) -> Column:
 
 
 def _column_name(header: Column) -> Column:
-    aliases = [F.when(F.lower(header) == alias, name) for alias, name in HEADER_ALIASES.items()]
+    aliases = [F.when(F.lower(header) == alias, name) for alias, name in _HEADER_ALIASES.items()]
     return F.coalesce(*aliases, F.lower(header))

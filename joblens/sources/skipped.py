@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -12,11 +14,21 @@ from joblens.sources.tables import write_table
 log = logging.getLogger(__name__)
 
 
-def report_skipped(skipped: DataFrame, out_dir: str | None, name: str, most_warnings: int = 5) -> None:
-    """List every skipped input in the table ``name``, and warn about each up to ``most_warnings``."""
-    observation = Observation()
-    written = write_table(skipped.distinct().observe(observation, F.count("*").alias("rows")), out_dir, name)
+def report_skipped(skipped: DataFrame, out_dir: str | None, name: str, warn_about_each: bool = False) -> None:
+    """List every skipped input in the table ``name``, and warn with their number.
+
+    With ``warn_about_each``, the tasks also warn about every single one, in the executors' logs.
+    """
+    skipped, observation = skipped.distinct(), Observation()
+    if warn_about_each:
+        skipped = skipped.mapInArrow(warn_in_task, skipped.schema)
+    write_table(skipped.observe(observation, F.count("*").alias("rows")), out_dir, name)
     if total := observation.get["rows"]:
-        for row in written.head(most_warnings):
-            log.warning("Skipped %s", ", ".join(f"{column} {value}" for column, value in row.asDict().items()))
         log.warning("Skipped %d inputs in all; table %s lists them", total, name)
+
+
+def warn_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            log.warning("Skipped %s", ", ".join(f"{column} {value}" for column, value in row.items()))
+        yield batch

@@ -4,9 +4,12 @@ import csv
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+
 from joblens.plans.dashboard import Selection, export_selection_csv, market_report
 from joblens.plans.ingest import read_source_files
 from joblens.plans.merge import merge_csv_folder
+from joblens.sources.skipped import warn_in_task
 from joblens.sources.tables import read_table
 from tests import plain_readers
 from tests.samples import posting
@@ -56,7 +59,7 @@ def test_headers_quotes_and_damaged_files(spark, data, out_dir):
         (2, 1, None, 'x",' * 50_000, None, None, 120000.0, None),
     ]
     skipped = values(read_table(spark, out_dir, "skipped_files"), "file_id", "problem")
-    assert skipped == [(3, "unclosed quote"), (4, "record longer than header"), (5, "empty")]
+    assert skipped == [(3, "open_quote"), (4, "long_record"), (5, "empty")]
 
 
 def test_files_on_disk_are_merged_and_reported_on(spark, data, out_dir):
@@ -68,16 +71,52 @@ def test_files_on_disk_are_merged_and_reported_on(spark, data, out_dir):
         "https://jobs.example/1,Developer second,Acme,1000.5,y\r\n",
         encoding="utf-8-sig",
     )
-    merged = merge_csv_folder(spark, data.path, out_dir)
-    assert values(
-        merged, "title", "company", "salary_mid", "salary_text"
-    ) == [("Developer,\nfirst", "Unknown", 1000.5, "from 1000")]
-    assert values(written_rows(Path(out_dir, "postings.csv")), "title", "skills") == [("Developer,\nfirst", "")]
+    account = merge_csv_folder(spark, data.path, out_dir)
+    assert values(account) == [(None, "feed", "empty", 0, 0, 0), (None, "remote", "read", 2, 1, 1000.5)]
+    merged = written_rows(Path(out_dir, "postings.csv"), "utf-8-sig")
+    assert values(merged, "title", "company", "salary_mid", "salary_text", "skills") == [
+        ("Developer,\nfirst", "Unknown", "1000.5", "from 1000", "")
+    ]
 
     report = market_report(spark, out_dir, table="postings").where("section = 'summary'")
     assert dict(values(report, "metric", "value")) == {"rows": 1, "median": 1000.5, "specialties": 1, "locations": 1}
 
 
+def test_damaged_files_on_disk_are_skipped_whole_and_all_are_accounted_for(spark, data, out_dir):
+    def record(name: str) -> str:
+        return f"Developer {name},5000,https://jobs.example/{name}\n"
+
+    header = "Title,Salary,Link\n"
+    contents = {
+        1: header + record("a") + 'Developer,5000,"https://jobs.example/cut',
+        2: header + record("a") + "too,long,by,one\n",
+        3: "\ufeff\r\n\n",
+        4: header,
+        9: "\ufeff" + header + record("a"),
+        10: header + record("a") + record("b") + record("c"),
+    }
+    (data.add("specialty_rules", RULES).root / "card").mkdir()
+    for file_id, content in contents.items():
+        (data.root / "card" / f"{file_id}.csv").write_bytes(content.encode())
+    assert values(merge_csv_folder(spark, data.path, out_dir).drop("source")) == [
+        (1, "open_quote", 0, 0, 0),
+        (2, "long_record", 0, 0, 0),
+        (3, "empty", 0, 0, 0),
+        (4, "read", 0, 0, 0),
+        (9, "read", 1, 1, 5000),
+        (10, "read", 3, 2, 10_000),
+    ]
+    assert values(read_table(spark, out_dir, "skipped_files"), "file_name") == [("1.csv",), ("2.csv",), ("3.csv",)]
+    parts = list(Path(out_dir, "postings.csv").glob("part-*"))
+    assert parts and all(part.read_bytes().startswith("\ufeffurl,".encode()) for part in parts)
+
+
+def test_every_skipped_file_gets_a_warning(caplog):
+    batch = pa.record_batch({"file_id": range(1500)})
+    assert list(warn_in_task(iter([batch]))) == [batch]
+    assert [record.getMessage() for record in caplog.records] == [f"Skipped file_id {number}" for number in range(1500)]
+
+
 def test_export_keeps_awkward_values(spark, data, out_dir):
     kept = [
         'a,"b"',
