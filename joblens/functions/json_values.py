@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from joblens.functions.evaluation import using
 from joblens.functions.numbers import to_whole_number
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let an object repeat a key, the last value counting. Spark offers this only for a whole session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_array(body: Column, path: str = "$") -> Column:
     """The elements of the array at ``path``; null if the body is not valid JSON or has no array there."""
-    # Spark's parser stops after the first value. Nesting the body makes it reject text that follows the value.
-    nested = F.try_parse_json(F.concat(F.lit('[{"body":'), body, F.lit("}]")))
-    return F.try_variant_get(nested, path.replace("$", "$[0].body", 1), "array<variant>")
+    # Spark's parser ignores whatever follows the first value. So the body is put in an array before its own hash,
+    # which it cannot contain: if the hash comes out second, the body was exactly one value.
+    seal = F.xxhash64(body).cast("string")
+
+    def unsealed(pair: Column) -> Column:
+        elements = F.try_variant_get(pair, path.replace("$", "$[0]", 1), "array<variant>")
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, elements)
+
+    return using(F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]'))), unsealed)
 
 
 def is_object(value: Column, path: str = "$") -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens.functions.evaluation import once
+from joblens.functions.json_values import allow_repeated_keys
 from joblens.functions.text import match_text, or_empty
 from joblens.operators.dedup import keep_first
 from joblens.operators.keywords import OTHER, KeywordRules
@@ -30,6 +31,7 @@ ALL_TRADES_SOURCE = "registry"
 
 def read_pages(payloads: DataFrame, sources: Sequence[str]) -> DataFrame:
     """One row per payload of ``sources``, with its ``listings`` or else the ``problem`` that it has."""
+    allow_repeated_keys(payloads.sparkSession)
     columns = {name: kind for source in sources for name, kind in LISTING_COLUMNS[source].items()}
     fetched = F.col("status").eqNullSafe(200)
 

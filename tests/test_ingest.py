@@ -123,6 +123,20 @@ def test_registry_drops_other_trades_before_choosing_a_row_per_link(spark, data)
     ]
 
 
+@pytest.mark.parametrize(
+    "source, page",
+    [
+        ("remote", '[{"a": 1, "a": 2}, {"url": "first", "position": "Developer", "url": "LINK"}]'),
+        ("registry", '{"results": {"vacancies": [{"vacancy": {"vac_url": 1, "job-name": "QA", "vac_url": "LINK"}}]}}'),
+    ],
+)
+def test_json_may_repeat_a_key_but_nothing_may_follow_it(spark, data, source, page):
+    endings = [" \n", "}] junk", "]", ', "1"] junk', ", 1", " []"]
+    pages = [payload(source, page.replace("LINK", str(number)) + ending) for number, ending in enumerate(endings)]
+    data.add("specialty_rules", RULES).add("payloads", pages)
+    assert values(LIST_JOBS[source](spark, data.path), "link") == [("0",)]
+
+
 def test_cards_survive_decoys_and_broken_markup(spark, data):
     page = """<script>'<div class="vacancy-card">'</script><!-- <div class="vacancy-card"> --><![odd]>
         <div class="vacancy-cards"><div class="top vacancy-card">
