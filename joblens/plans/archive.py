@@ -1,24 +1,23 @@
-"""The stored postings: adding to them, compacting them, and reading them as every report does."""
+"""The stored postings: reading them as every report does, and compacting them."""
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from joblens import files, scratch
 from joblens.functions.evaluation import once
 from joblens.functions.names import employer
 from joblens.functions.numbers import finite
 from joblens.functions.salary import midpoint
 from joblens.functions.text import clean_location, or_unknown
 from joblens.operators.dedup import keep_last
-from joblens.operators.ordered import slice_evenly, with_running_total
 from joblens.operators.reshape import with_schema
+from joblens.operators.salting import attach_salted, with_all_lanes
 from joblens.schemas import TABLES
 from joblens.sources.csv_files import csv_path, scan_csv
-from joblens.sources.tables import read_location_names, read_table, read_table_or_empty, table_path, write_table
+from joblens.sources.publishing import current_paths
+from joblens.sources.tables import read_location_names, table_path, write_table
 
 ARCHIVE = "posting_archive"
 
@@ -43,9 +42,14 @@ def repair_postings(stored: DataFrame) -> DataFrame:
 def translate_locations(postings: DataFrame, location_names: DataFrame) -> DataFrame:
     """Add ``loc_en``: the English name of the location, or the location itself if the lookup lacks it.
 
-    There is no broadcast hint: Spark broadcasts the lookup as long as its files are small.
+    There is no broadcast hint: Spark broadcasts the lookup as long as its files are small. Beyond that it splits a
+    hot location in a batch by itself, but not in a stream with state, where the join is salted instead.
     """
-    return postings.join(location_names, "location", "left").withColumn("loc_en", F.coalesce("loc_en", "location"))
+    if postings.isStreaming:
+        located = attach_salted(postings, with_all_lanes(location_names), "location", "posting_id", "left")
+    else:
+        located = postings.join(location_names, "location", "left")
+    return located.withColumn("loc_en", F.coalesce("loc_en", "location"))
 
 
 def with_employer(postings: DataFrame) -> DataFrame:
@@ -54,11 +58,20 @@ def with_employer(postings: DataFrame) -> DataFrame:
 
 
 def read_stored_postings(spark: SparkSession, data_dir: str, table: str = ARCHIVE) -> DataFrame:
-    """A postings table from Parquet or else CSV, with the columns it has. `repair_postings` applies the schema."""
-    if files.exists(spark, table_path(data_dir, table)):
-        return spark.read.parquet(table_path(data_dir, table))
-    if files.exists(spark, csv_path(data_dir, table)):
-        return scan_csv(spark, csv_path(data_dir, table))
+    """A postings table from Parquet or else CSV.
+
+    Parquet files may differ in their columns, and are read with the declared ones. ``skills`` is left out only if
+    no file has it, which takes a look at every file only if the first one lacks it.
+    """
+    if paths := current_paths(spark, table_path(data_dir, table)):
+        found = spark.read.parquet(*paths).schema
+        if "skills" not in found.names:
+            found = spark.read.parquet(*paths, mergeSchema=True).schema
+        stored = StructType([found[field.name] if field.name in found.names else field for field in TABLES[ARCHIVE]])
+        rows = spark.read.schema(stored).parquet(*paths)
+        return rows if "skills" in found.names else rows.drop("skills")
+    if paths := current_paths(spark, csv_path(data_dir, table)):
+        return scan_csv(spark, paths)
     raise FileNotFoundError(f"Table {table} is missing from {data_dir}; run the merge first")
 
 
@@ -102,27 +115,3 @@ def compact_archive(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "posting_id", "url", "source", "title", "company", "specialty", "salary_mid", "collected_at"
     )
     return write_table(current_postings(postings), out_dir, "current_postings")
-
-
-def archive_entries(postings: DataFrame, archive: DataFrame, collected_at: datetime) -> DataFrame:
-    """The postings that the archive lacks for this time of collection, numbered on from its greatest id."""
-    same_run = archive.where(F.col("collected_at") == collected_at)
-    fresh = postings.join(same_run, "url", "left_anti").withColumn("one", F.lit(1))
-    numbered = with_running_total(slice_evenly(fresh, [], ["url"]), [], ["url"], "one")
-    last_id = archive.agg(F.max("posting_id")).first()[0] or 0
-    stamps = {"posting_id": F.col("running_total") + last_id, "collected_at": F.lit(collected_at)}
-    return with_schema(numbered.withColumns(stamps), TABLES[ARCHIVE])
-
-
-def archive_postings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, collected_at: datetime | None = None
-) -> DataFrame:
-    """Append the merged ``postings`` to the ``posting_archive`` in ``out_dir``, which the analyses read.
-
-    Returns the added rows. Repeating a run with the same ``collected_at``, by default now, adds nothing.
-    """
-    out_dir = out_dir or scratch.new_folder(spark)
-    postings, archive = read_table(spark, data_dir, "postings"), read_table_or_empty(spark, out_dir, ARCHIVE)
-    added = scratch.checkpoint(archive_entries(postings, archive, collected_at or datetime.now(timezone.utc)))
-    added.write.parquet(table_path(out_dir, ARCHIVE), mode="append")
-    return added

@@ -24,6 +24,6 @@ def test_empty_tables_give_typed_results(result, job):
 
 
 @on_the_sample
-@of_jobs(*[name for name in JOBS if name not in ("merge_csv_folder", "archive_postings")])
+@of_jobs(*[name for name in JOBS if name != "merge_csv_folder"])
 def test_no_comparison_on_the_sample_is_between_empty_tables(result):
     assert result.num_rows > 0

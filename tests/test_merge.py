@@ -3,10 +3,11 @@
 import logging
 import statistics
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from joblens.plans import archive, board, listings, merge, refresh
+from joblens.plans import archiving, board, listings, merge, refresh, rule_audit
 from joblens.sources.list_pages import READERS
 from joblens.sources.tables import read_table
 from tests import plain_readers
@@ -170,11 +171,25 @@ def test_whole_flow_can_be_run_again(spark, small_dir, out_dir):
     assert ids[0] == ids[1] > 0
 
 
-def test_merged_postings_are_archived_once_per_time_of_collection(spark, data):
-    data.add("postings", [posting(url=url) for url in "cab"]).add("posting_archive", [posting(posting_id=40, url="a")])
-    for _ in range(2):
-        archive.archive_postings(spark, data.path, data.path, collected_at=utc(2025, 4, 1))
-    assert values(archive.load_postings(spark, data.path), "posting_id", "url", "collected_at") == [
-        (40, "a", utc(2025, 3, 3)),
-        *[(41 + number, url, utc(2025, 4, 1)) for number, url in enumerate("abc")],
-    ]
+def test_huge_payload_ids_still_give_distinct_row_ids(spark, data):
+    places = {"payload_id": [5, 2**62, 2**63 - 1] * 2, "item_no": pa.array([1, 1, 1, 2, 2, 2], pa.int32())}
+    data.add("card_listings", pa.table(places))
+    assert len(set(values(listings.conform_sources(spark, data.path), "row_id")) - {(None,)}) == 6
+
+
+def test_merged_postings_are_archived_once_per_time_of_collection(spark, data, out_dir, caplog):
+    data.add("card_listings", map(listing, "cab")).add("posting_archive", [posting(posting_id=40, title=None)])
+    with caplog.at_level(logging.INFO, "joblens"):
+        archived = archiving.archive_collections(spark, data.path, out_dir)
+    runs = [(f"Developer {name}", "", utc(2026, 1, day)) for day in (12, 19) for name in "abc"]
+    expected = [(40, None, None, utc(2025, 3, 3)), *((41 + number, *row) for number, row in enumerate(runs))]
+    for table in (archived, spark.read.parquet(f"{out_dir}/posting_archive.parquet")):
+        assert values(table, "posting_id", "title", "skills", "collected_at") == expected
+    assert "3 rows added, 7 in all" in caplog.text and "0 rows added, 7 in all" in caplog.text
+    assert stored(data.path, "posting_archive").num_rows == 1
+
+
+def test_relabelled_postings_are_written_without_those_that_match_no_rule(spark, data, out_dir):
+    data.add("posting_archive", [posting(posting_id=1, skills="Docker"), posting(posting_id=2, title="Baker")])
+    rule_audit.reclassify_archive(spark, data.path, out_dir)
+    assert values(read_table(spark, out_dir, "relabelled_postings"), "posting_id", "specialty") == [(1, "DevOps")]
