@@ -10,7 +10,7 @@ import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblens import scratch
@@ -22,7 +22,8 @@ from joblens.operators.reshape import union_all, with_schema
 from joblens.plans.board import BOARD_COLUMNS, keyed_scrapes
 from joblens.schemas import ARRIVAL_COLUMNS, TABLES
 from joblens.sources.board import board_pages, detail_listings, sightings, stored_vacancies
-from joblens.sources.tables import read_rules, read_table_or_empty, table_path, upsert_table
+from joblens.sources.tables import read_rules, read_table_or_empty, upsert_table
+from joblens.sources.upsert_table import UpsertTable
 from joblens.streaming.runner import FILES_PER_BATCH, append_table, catch_up, maintain_table, read_stream
 
 log = logging.getLogger(__name__)
@@ -33,38 +34,58 @@ def _vacancy_pages(payloads: DataFrame) -> DataFrame:
     return pages.withColumn("vacancy_id", once(vacancy_id_of("url"))).where(F.isnotnull("vacancy_id"))
 
 
-def known_vacancies(board: DataFrame) -> DataFrame:
-    """The vacancies in the board table. Those that came from a page alone name it in ``from_payload``."""
+def known_vacancies(board: DataFrame, named: DataFrame) -> DataFrame:
+    """The ``named`` vacancies that the board table has. One taken from a page alone names it in ``from_payload``."""
     from_payload = F.when(F.count("*") == F.count("payload_id"), F.min("payload_id")).alias("from_payload")
-    return stored_vacancies(board).groupBy(F.col("vacancy_id").alias("known_id")).agg(from_payload)
+    stored = stored_vacancies(board).join(named, "vacancy_id", "left_semi")
+    return stored.groupBy("vacancy_id").agg(F.lit(True).alias("known"), from_payload)
 
 
-def still_wanted(details: DataFrame, known: DataFrame) -> DataFrame:
-    """The detail pages, or rows taken from them, that can still add to the board table.
+def _can_add(payload_id: Column) -> Column:
+    """Whether a detail page can still add to the board table.
 
     A stored link is never refreshed. Only a row that itself came from a page gives way, and only to a page that
     landed before it, so that the order in which pages are processed does not matter.
     """
-    settled = F.coalesce(F.col("payload_id") >= F.col("from_payload"), F.lit(True))
-    return details.join(known, (F.col("vacancy_id") == F.col("known_id")) & settled, "left_anti")
+    return F.isnull("known") | (payload_id < F.col("from_payload"))
 
 
-def vacancy_events(payloads: DataFrame, pages: DataFrame, rules: KeywordRules) -> DataFrame:
-    """A row with ``listed`` for each list sighting, and one with ``detail`` for each IT job among ``pages``."""
+def _named_vacancies(payloads: DataFrame) -> DataFrame:
+    """Each vacancy that some page is about, and whether a list page is among them."""
+    listed = sightings(payloads).select("vacancy_id", F.lit(True).alias("listed"))
+    fetched = _vacancy_pages(payloads).select("vacancy_id", F.lit(False).alias("listed"))
+    return listed.union(fetched).groupBy("vacancy_id").agg(F.max("listed").alias("listed"))
+
+
+def ingest_batch(payloads: DataFrame, rules: KeywordRules, board: UpsertTable, pending: UpsertTable) -> int:
+    """Merge one batch of pages into ``board``, and give the number of new rows.
+
+    A vacancy needs both a list page and a detail page. With only one of them it waits in ``pending``. The board is
+    written first, so that repeating the batch after a stop at any point gives the same tables.
+    """
+    named = scratch.stage(_named_vacancies(payloads))
+    known = scratch.stage(known_vacancies(board.read(), named))
+    pages = _vacancy_pages(payloads).join(known, "vacancy_id", "left").where(_can_add(F.col("payload_id")))
     details = detail_listings(pages, rules).select(
         vacancy_id_of("link").alias("vacancy_id"), F.struct("payload_id", *BOARD_COLUMNS).alias("detail")
     )
-    return union_all([details, sightings(payloads).select("vacancy_id", F.lit(True).alias("listed"))])
-
-
-def listed_details(events: DataFrame) -> DataFrame:
-    """Board rows for the vacancies that have both kinds of event, in either order. The first page to land counts."""
-    complete = (
-        events.groupBy("vacancy_id")
-        .agg(F.min("detail").alias("detail"), F.max("listed").alias("listed"))
-        .where(F.col("listed") & F.isnotnull("detail"))
+    waiting = pending.read_matching(named) if pending.exists() else named.limit(0)
+    vacancies = (
+        union_all([named, details, waiting.withColumn("waited", F.lit(True))])
+        .groupBy("vacancy_id")
+        .agg(F.min("detail").alias("detail"), F.max("listed").alias("listed"), F.max("waited").alias("waited"))
+        .join(known, "vacancy_id", "left")
     )
-    return complete.select("vacancy_id", "detail.*").withColumn("link", vacancy_link("vacancy_id"))
+    is_new, has_detail = F.isnull("known"), F.isnotnull("detail")
+    complete = has_detail & (F.col("listed") | ~is_new) & _can_add(F.col("detail.payload_id"))
+    vacancies, counted = scratch.stage_measuring(vacancies, new=F.count_if(is_new & complete))
+
+    rows = vacancies.where(complete).select("vacancy_id", "detail.*").withColumn("link", vacancy_link("vacancy_id"))
+    board.upsert(with_schema(rows, TABLES["board_listings"]))
+    waits = is_new & ~complete
+    settled = vacancies.where(F.col("waited") & ~waits).select("vacancy_id")
+    pending.upsert(vacancies.where(waits).select("vacancy_id", "listed", "detail"), removed_keys=settled)
+    return counted["new"]
 
 
 def ingest_board_incremental(
@@ -72,32 +93,20 @@ def ingest_board_incremental(
 ) -> DataFrame:
     """Grow ``board_listings`` from arriving list and detail pages, without parsing pages of known links.
 
-    The table in ``out_dir`` starts as the one in ``data_dir``, or empty. One stream extracts ``board_events`` and
-    a second matches them up, because Spark splits the hot keys of a join only in a stream that has no state.
+    The table in ``out_dir`` starts as the one in ``data_dir``, or empty, and takes each batch as one commit.
     """
     out_dir = out_dir or scratch.new_folder(spark)
-    table = upsert_table(spark, out_dir, "board_listings")
-    if not table.exists():
+    board, pending = (upsert_table(spark, out_dir, name) for name in ("board_listings", "board_pending"))
+    if not board.exists():
         stored = read_table_or_empty(spark, data_dir, "board_listings")
-        table.replace(keep_last(stored, ["link"], list(ARRIVAL_COLUMNS)))
-    before = table.read()
-    known = scratch.stage(known_vacancies(before))
-
-    def add(rows: DataFrame) -> None:
-        # Every new sighting gives the vacancy's row again, which must not undo a later upsert of that link.
-        table.upsert(with_schema(still_wanted(rows, known), TABLES["board_listings"]))
-
-    payloads = read_stream(spark, data_dir, "payloads", files_per_batch)
-    pages = still_wanted(_vacancy_pages(payloads), known)
-    events = append_table(vacancy_events(payloads, pages, read_rules(spark, data_dir)), out_dir, "board_events")
-    new_events = spark.readStream.schema(events.schema).parquet(table_path(out_dir, "board_events"))
-    catch_up(listed_details(new_events), out_dir, "board_listings", add)
-
-    after = table.read()
-    if log.isEnabledFor(logging.INFO):
-        total = after.count()
-        log.info("The board table has %d rows, %d of them new", total, total - before.count())
-    return after.select(*BOARD_COLUMNS, "payload_id")
+        board.replace(keep_last(stored, ["link"], list(ARRIVAL_COLUMNS)))
+
+    rules, added = read_rules(spark, data_dir), []
+    payloads = read_stream(spark, data_dir, "payloads", files_per_batch).where("source = 'board' AND status = 200")
+    catch_up(payloads, out_dir, "board_pages", lambda pages: added.append(ingest_batch(pages, rules, board, pending)))
+    grown = board.read()
+    log.info("The board table has %d rows, %d of them new", grown.count(), sum(added))
+    return grown.select(*BOARD_COLUMNS, "payload_id")
 
 
 def first_sightings(payloads: DataFrame) -> DataFrame:

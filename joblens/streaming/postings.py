@@ -28,17 +28,16 @@ def update_postings(changed: DataFrame, rules: KeywordRules, candidates: UpsertT
     A late page can put a rejected listing in front of one that was already published. Its url then passes to the
     next source in line or leaves the table, which is why the listings that lost are kept in ``candidates``.
     """
-    changed = scratch.checkpoint(changed)
+    changed = scratch.stage(changed)
     listings = union_all(
         conform_source(changed.where(F.col("source") == source), source, ["payload_id", "item_no"], keep=["link"])
         for source in LIVE_SOURCES
     )
     assessed = assess(listings, rules).select("link", "position", (~is_eligible()).alias("rejected"), *POSTING_COLUMNS)
-    assessed = scratch.checkpoint(assessed)
+    assessed = scratch.stage(assessed)
     candidates.upsert(assessed)
 
-    rivals = candidates.read().join(assessed.select("url").distinct(), "url", "left_semi")
-    chosen = scratch.checkpoint(keep_first(rivals, ["url"], ["rejected", "position"]))
+    chosen = scratch.stage(keep_first(candidates.read_matching(assessed), ["url"], ["rejected", "position"]))
     postings.upsert(
         chosen.where(~F.col("rejected")).select(*POSTING_COLUMNS),
         removed_keys=chosen.where(F.col("rejected")).select("url"),
@@ -70,6 +69,8 @@ def pay_benchmarks(postings: DataFrame, p: float = 0.9) -> DataFrame:
 def pay_alerts(batches: DataFrame, benchmarks: DataFrame, rules: KeywordRules) -> DataFrame:
     """For each url, the first valid scrape that pays more than its specialty's benchmark."""
     listings = assess(conform_source(batches, "board", ["row_id"], keep=["row_id"]), rules).where(is_eligible())
+    # One row per label of the rules at most, whose size has been checked.
+    benchmarks = F.broadcast(benchmarks.where(F.col("specialty").isin(rules.labels)))
     high = listings.join(benchmarks, "specialty").where(F.col("salary_mid") > F.col("benchmark"))
     alerts = high.select("url", "row_id", "title", "specialty", "salary_mid", "benchmark")
     return keep_first(alerts, ["url"], ["row_id"])

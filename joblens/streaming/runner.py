@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from joblens import files
+from joblens import files, scratch
 from joblens.operators.reshape import empty_table
 from joblens.schemas import TABLES
 from joblens.sources.tables import table_path, upsert_table
@@ -16,20 +16,28 @@ FILES_PER_BATCH = 1000
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    if not files.exists(spark, table_path(data_dir, name)):
-        raise FileNotFoundError(f"Table {name} is missing: nothing at {table_path(data_dir, name)}")
-    # The file source insists on a folder unless the path is a pattern, and a table may be a single file.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    """A table as a stream, whether it is one file, a folder of files or a partitioned folder."""
+    path = table_path(data_dir, name)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"Table {name} is missing: nothing at {path}")
+    if not files.is_folder(spark, path):
+        # The file source insists on a folder unless the path is a pattern.
+        path = table_path(data_dir, f"{{{name}}}")
+    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def catch_up(updates: DataFrame, out_dir: str, name: str, write: Callable[[DataFrame], None]) -> None:
     """Pass the new and changed rows of each batch to ``write`` until all landed files are done.
 
     A batch that did not finish is passed again on the next run, so ``write`` must be safe to repeat. A failure
-    is raised, and what was written before it stays.
+    is raised, and what was written before it stays. What a batch stages is removed when it ends.
     """
-    _run(updates.writeStream.outputMode("update").foreachBatch(lambda rows, _: write(rows)), out_dir, name)
+
+    def write_batch(rows: DataFrame, _: int) -> None:
+        with scratch.scope():
+            write(rows)
+
+    _run(updates.writeStream.outputMode("update").foreachBatch(write_batch), out_dir, name)
 
 
 def append_table(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
