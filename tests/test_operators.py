@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, combinations, groupby
 
 import numpy as np
@@ -16,7 +16,8 @@ from joblens.operators.keywords import KeywordRules
 from joblens.operators.linear_system import solve_symmetric
 from joblens.operators.ordered import SLICE, slice_evenly, with_previous, with_running_total
 from joblens.operators.quantiles import group_quantiles, quantile
-from joblens.operators.set_similarity import nearest_of_other_owners, similar_pairs
+from joblens.operators.salting import attach_salted, join_in_tiles, lanes
+from joblens.operators.set_similarity import nearest_of_other_owners, neighbouring_sets, similar_pairs
 from joblens.operators.spelling import join_within_edits
 from tests.support import assert_same_rows, edits, jaccard, values
 
@@ -184,6 +185,27 @@ def test_nearest_sets_are_the_true_best_of_other_owners(spark, members):
         assert sorted(found[member_id]) == sorted(score for score in rivals if score >= 0.5)[-3:]
 
 
+def test_compared_sets_grow_in_proportion_to_the_input(spark, rng):
+    sets = [("g", number, "", sorted(map(str, rng.sample(range(60), 12)))) for number in range(2000)]
+    table = spark.createDataFrame(sets, MEMBER_SCHEMA)
+    assert neighbouring_sets(table).count() <= 2.2 * neighbouring_sets(table.where("id < 1000")).count()
+
+
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
+    rows = spark.range(4000).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id") % 50))
+    joined = attach_salted(rows, rows.groupBy("key").agg(F.count("*").alias("size"), lanes("id")), "key", "id")
+    placed = values(joined.select("id", "size", F.spark_partition_id()))
+    assert [row[:2] for row in placed] == [(number, 3600 if number % 10 else 80) for number in range(4000)]
+    assert max(Counter(row[2] for row in placed).values()) < 1200
+
+
+def test_a_join_in_tiles_gives_each_pair_once(spark):
+    left = spark.range(40).selectExpr("least(id, 3) AS key", "id AS a")
+    right = spark.range(25).selectExpr("least(id, 3) AS key", "id AS b")
+    expected = [(a, b) for a in range(40) for b in range(25) if min(a, 3) == min(b, 3)]
+    assert values(join_in_tiles(left, right, "key", "a", "b", block_size=8), "a", "b") == expected
+
+
 def test_join_within_edits_misses_no_pair(spark, rng):
     left, right = ({"".join(rng.choices("аб🚀", k=rng.randint(0, 9))) for _ in range(90)} for _ in range(2))
     tables = [spark.createDataFrame([(word,) for word in words], [name]) for words, name in ((left, "a"), (right, "b"))]
