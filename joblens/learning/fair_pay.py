@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from joblens import scratch
 from joblens.functions.names import employer
 from joblens.functions.skills import skill_tokens
 from joblens.functions.text import or_empty, words
+from joblens.learning.features import with_features
 from joblens.learning.holdout import on_test_rows, report_scores, role, train_rows
 from joblens.operators.keywords import OTHER, KeywordRules
 from joblens.operators.quantiles import group_quantiles
@@ -26,6 +26,8 @@ from joblens.sources.tables import read_rules
 _FENCE = 2.0
 # The ridge penalty, as a number of imaginary listings on which each trait made no difference.
 _PRIOR_LISTINGS = 3.0
+_MOST_DIMENSIONS = 1 << 23
+_UNTIL_SETTLED = {"solver": "l-bfgs", "tol": 1e-4, "maxIter": 2**31 - 1}
 
 
 def traits(location: str) -> Column:
@@ -46,11 +48,11 @@ def traits(location: str) -> Column:
     )
 
 
-def with_fair_pay(rows: DataFrame, coverage: float = 0.8, model_size: int = 500) -> DataFrame:
+def with_fair_pay(rows: DataFrame, coverage: float = 0.8) -> DataFrame:
     """Replace ``traits`` by ``predicted`` pay and the range from ``low`` to ``high`` that should hold ``coverage``.
 
-    The model is a ridge regression of log pay on the ``model_size`` commonest traits of the train rows, solved
-    from one pass over them. Predictions stay within the train salaries, and are null if there are none.
+    The model is a ridge regression of log pay on every trait of the train rows, however rare, fitted by L-BFGS
+    without a shuffle. Predictions stay within the train salaries, and are null if there are none.
     """
     rows = scratch.checkpoint(rows.withColumn("log_pay", F.log("salary_mid")))
     pay = group_quantiles(train_rows(rows), [], "salary_mid", least=0, q1=0.25, q3=0.75, greatest=1).first()
@@ -59,13 +61,14 @@ def with_fair_pay(rows: DataFrame, coverage: float = 0.8, model_size: int = 500)
         return rows.withColumns({"predicted": unknown, "low": unknown, "high": unknown}).drop("traits", "log_pay")
 
     counts = train_rows(rows).select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    vocabulary = [row["trait"] for row in counts.orderBy(F.desc("count"), "trait").head(model_size)]
-    encoded = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features").transform(rows)
+    freedom = F.sum(F.col("count") / (F.col("count") + _PRIOR_LISTINGS))
+    vocabulary_size, model_size = counts.agg(F.count("*"), F.round(freedom, 3)).first()
+    encoded = with_features(rows, "traits", vocabulary_size, _MOST_DIMENSIONS)
 
     q1, q3 = math.log(pay["q1"]), math.log(pay["q3"])
     margin = _FENCE * (q3 - q1) + 1e-9
     regression = LinearRegression(
-        labelCol="log_pay", solver="normal", regParam=_PRIOR_LISTINGS / pay["n"], standardization=False
+        labelCol="log_pay", regParam=_PRIOR_LISTINGS / pay["n"], standardization=False, **_UNTIL_SETTLED
     ).fit(train_rows(encoded).where(F.col("log_pay").between(q1 - margin, q3 + margin)))
     # Rounding removes the trace that the order of parallel sums leaves in the coefficients.
     fitted = regression.transform(encoded).withColumn("prediction", F.round("prediction", 5))
@@ -74,7 +77,7 @@ def with_fair_pay(rows: DataFrame, coverage: float = 0.8, model_size: int = 500)
     misses = train_rows(fitted).select(F.round(F.col("log_pay") - F.col("prediction"), 3).alias("miss"))
     miss = group_quantiles(misses, [], "miss", low=(1 - coverage) / 2, usual=0.5, high=(1 + coverage) / 2).first()
     # A model misses new rows by more than its own, by about its size over the number of rows.
-    widening = 1 + min(len(vocabulary) / pay["n"], 1)
+    widening = 1 + min(model_size / pay["n"], 1)
     unclamped = F.exp(F.col("prediction") + miss["usual"])
     predicted = F.least(F.greatest(unclamped, F.lit(pay["least"])), F.lit(pay["greatest"]))
     ends = {end: predicted * math.exp(widening * (miss[end] - miss["usual"])) for end in ("low", "high")}

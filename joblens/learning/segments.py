@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblens import scratch
+from joblens.learning.features import with_features
 from joblens.operators.ranking import top_per_group
 from joblens.plans.archive import read_postings
 from joblens.plans.skill_network import skill_sets
 from joblens.sources.tables import write_table
 
+_MOST_DIMENSIONS = 1 << 20
+_ROWS_PER_PARTITION = 250_000
+_UNTIL_SETTLED = {"tol": 1e-4, "maxIter": 2**31 - 1}
+
 
-def with_segment(postings: DataFrame, segments: int = 20, dimensions: int = 8192, seed: int = 1) -> DataFrame:
-    """Add ``segment`` by spherical k-means over ``skill_set``.
+def with_segment(postings: DataFrame, segments: int = 20, seed: int = 1) -> DataFrame:
+    """Add ``segment`` by spherical k-means over ``skill_set``, run until no centre moves any more.
 
-    Skills are hashed into a fixed number of dimensions, so the centres do not grow with the vocabulary.
+    The first centres are drawn by position. So the rows are laid out by their ids and their number alone, and the
+    segments do not depend on how the input was partitioned.
     """
-    postings = scratch.checkpoint(postings)
-    if postings.isEmpty():
+    postings, found = scratch.stage_measuring(postings, rows=F.count("*"))
+    if not found["rows"]:
         return postings.withColumn("segment", F.lit(0))
-    hashing = HashingTF(inputCol="skill_set", outputCol="features", numFeatures=dimensions, binary=True)
-    vectors = hashing.transform(postings)
-    k_means = KMeans(k=segments, distanceMeasure="cosine", predictionCol="segment", maxIter=12, seed=seed)
+    vocabulary_size = postings.select(F.explode("skill_set")).distinct().count()
+    laid_out = postings.repartition(math.ceil(found["rows"] / _ROWS_PER_PARTITION), "posting_id")
+    k_means = KMeans(k=segments, distanceMeasure="cosine", predictionCol="segment", seed=seed, **_UNTIL_SETTLED)
+    vectors = with_features(laid_out.sortWithinPartitions("posting_id"), "skill_set", vocabulary_size, _MOST_DIMENSIONS)
     return k_means.fit(vectors).transform(vectors).drop("features")
 
 
