@@ -26,7 +26,12 @@ def group_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **quantile
     The p quantile is interpolated linearly at position p × (n − 1) of the sorted values, so 0 gives the least
     and 1 the greatest.
     """
-    counts = _value_counts(rows, keys, value)
+    return counted_quantiles(rows.withColumn("copies", F.lit(1)), keys, value, **quantiles)
+
+
+def counted_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **quantiles: float) -> DataFrame:
+    """`group_quantiles` where each row stands for ``copies`` equal ones."""
+    counts = _value_counts(rows, keys, value, F.sum("copies"))
     holds_a_rank = [
         (F.col("before") <= F.ceil(_position(p))) & (F.floor(_position(p)) < F.col("through"))
         for p in quantiles.values()
@@ -74,7 +79,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
     The two are ``running_total`` and ``group_total``.
     """
-    return with_running_total(_value_counts(rows, keys, value), keys, [value], "copies")
+    return with_running_total(_value_counts(rows, keys, value, F.count("*")), keys, [value], "copies")
 
 
 def quantiles_of_ranked(
@@ -94,8 +99,8 @@ def quantiles_of_ranked(
     return ranked.groupBy(*keys, "group_total").agg(*measures).withColumnRenamed("group_total", "n")
 
 
-def _value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    counts = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("copies"))
+def _value_counts(rows: DataFrame, keys: Sequence[str], value: str, copies: Column) -> DataFrame:
+    counts = rows.dropna(subset=value).groupBy(*keys, value).agg(copies.alias("copies"))
     return slice_by_magnitude(counts, value)
 
 

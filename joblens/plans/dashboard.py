@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from joblens import scratch
 from joblens.functions.skills import skill_tokens
 from joblens.operators.ordered import slice_evenly, with_running_total
-from joblens.operators.quantiles import group_quantiles
+from joblens.operators.quantiles import counted_quantiles
 from joblens.operators.ranking import top_per_group
 from joblens.operators.reshape import constant_rows, fan_out, union_all
 from joblens.plans.archive import ARCHIVE, read_located_postings, read_postings
@@ -89,8 +89,9 @@ def _salary_groups(selected: DataFrame) -> DataFrame:
         {"dimension": "location", "item": F.col("loc_en")},
         {"dimension": "specialty", "item": F.col("specialty")},
     )
-    salaries = selected.select("selection", "salary_mid", dimensions)
-    groups = group_quantiles(salaries, ["selection", "dimension", "item"], "salary_mid", **BOX)
+    counts = selected.groupBy("selection", "loc_en", "specialty", "salary_mid").agg(F.count("*").alias("copies"))
+    salaries = counts.select("selection", "salary_mid", "copies", dimensions)
+    groups = counted_quantiles(salaries, ["selection", "dimension", "item"], "salary_mid", **BOX)
     return groups.withColumnRenamed("n", "count")
 
 

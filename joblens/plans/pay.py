@@ -9,7 +9,7 @@ from joblens import scratch
 from joblens.functions.names import seniority
 from joblens.functions.salary import currency
 from joblens.functions.text import UNKNOWN
-from joblens.operators.quantiles import group_quantiles, quantiles_of_ranked, ranked_values
+from joblens.operators.quantiles import counted_quantiles, group_quantiles, quantiles_of_ranked, ranked_values
 from joblens.operators.reshape import attach, fan_out
 from joblens.plans.archive import read_located_postings, read_postings
 
@@ -26,7 +26,8 @@ def pay_at_all_levels(postings: DataFrame) -> DataFrame:
         {"grouped_by": "none", "specialty": ANY, "loc_en": ANY},
     )
     keys = ["grouped_by", "specialty", "loc_en"]
-    groups = group_quantiles(postings.select("salary_mid", levels), keys, "salary_mid", median_salary=0.5)
+    counts = postings.groupBy(specialty, location, "salary_mid").agg(F.count("*").alias("copies"))
+    groups = counted_quantiles(counts.select("salary_mid", "copies", levels), keys, "salary_mid", median_salary=0.5)
     return groups.withColumnRenamed("n", "postings")
 
 
