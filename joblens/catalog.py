@@ -6,6 +6,7 @@ from joblens.learning import fair_pay, forecast, matching, segments, specialty,
 from joblens.plans import (
     approximate,
     archive,
+    archiving,
     board,
     charts,
     crawl,
@@ -52,8 +53,10 @@ _JOBS = (
     listings.conform_sources,
     listings.validate_listings,
     listings.estimate_salaries,
+    listings.monthly_rouble_pay,
     listings.classify_specialty,
     listings.classify_title,
+    listings.label_with_default_lookups,
     merge.build_postings,
     merge.merge_csv_files,
     merge.merge_csv_folder,
@@ -64,7 +67,7 @@ _JOBS = (
     refresh.refresh_market_from_payloads,
     refresh.refresh_postings_after_batches,
     # The dashboard
-    archive.archive_postings,
+    archiving.archive_postings,
     archive.load_postings,
     archive.compact_archive,
     dashboard.filter_choices,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from joblens.functions.evaluation import using
 from joblens.functions.text import words
+from joblens.places import LATIN
 
 _LEGAL_FORMS = ("ооо", "ао", "llc", "inc", "ltd")
 _NO_EMPLOYER = ("", "unknown", "not specified")
@@ -22,6 +23,9 @@ _SENIORITY_WORDS = {
     "trainee": ["trainee", "стажёр", "стажер"],
 }
 
+# The words around a Russian place name, and what becomes of them in English.
+_PLACE_WORDS = {r"^город |^г\. ?|,$": "", "ая область$": " oblast", "ий край$": " krai", "ий округ$": " okrug"}
+
 
 def employer(company: Column | str) -> Column:
     """A company name without case, punctuation and legal form; null if that leaves no name."""
@@ -39,3 +43,15 @@ def seniority(title: Column | str) -> Column:
         return F.coalesce(*named, F.lit("unmarked"))
 
     return using(words(title), level)
+
+
+def romanised_place(location: Column | str) -> Column:
+    """A Russian place name in Latin letters, without the word for "city" or a final comma. Others stay as they are."""
+    name = F.lower(location)
+    for pattern, replacement in _PLACE_WORDS.items():
+        name = F.regexp_replace(name, pattern, replacement)
+    single = {letter: latin for letter, latin in LATIN.items() if len(latin) == 1}
+    for letter in sorted(LATIN.keys() - single.keys()):
+        name = F.replace(name, F.lit(letter), F.lit(LATIN[letter]))
+    name = F.initcap(F.translate(name, "".join(single), "".join(single.values())))
+    return F.coalesce(F.when(F.regexp_like(location, F.lit(r"\p{IsCyrillic}")), name), location)

@@ -1,4 +1,4 @@
-"""Pay figures from numeric bounds and from free text. Currencies and pay periods are never converted."""
+"""Pay figures from numeric bounds and from free text. They are taken as stated, in any currency and period."""
 
 from __future__ import annotations
 
@@ -56,13 +56,30 @@ def format_bounds(low: Column, high: Column) -> Column:
     )
 
 
-def currency(text: Column | str) -> Column:
-    """``RUB``, ``USD`` or ``EUR`` by the marks in a pay text, else ``unmarked``."""
+def currency(text: Column | str, otherwise: Column | str = "unmarked") -> Column:
+    """``RUB``, ``USD`` or ``EUR`` by the marks in a pay text."""
     marked = [
         F.when(F.lower(text).rlike("|".join(map(re.escape, marks))), code)
         for code, marks in _CURRENCY_MARKS.items()
     ]
-    return F.coalesce(*marked, F.lit("unmarked"))
+    return F.coalesce(*marked, F.lit(otherwise))
+
+
+def paying_currency(text: Column | str) -> Column:
+    """Like `currency`, but it knows tenge too, and takes unmarked pay for roubles."""
+    return currency(text, F.when(F.lower(text).rlike("₸|kzt"), "KZT").otherwise("RUB"))
+
+
+def is_hourly(text: Column | str) -> Column:
+    return _has_word(text, "час|hour")
+
+
+def is_in_thousands(text: Column | str) -> Column:
+    return _has_word(text, "тыс")
+
+
+def _has_word(text: Column | str, words: str) -> Column:
+    return F.lower(or_empty(text)).rlike(rf"(?:\A|\P{{L}})(?:{words})(?!\p{{L}})")
 
 
 def _without_spaces(text: Column | str) -> Column:

@@ -10,10 +10,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joblens import starter_lookups
 from joblens.functions import salary
 from joblens.functions.dates import written_day
 from joblens.functions.evaluation import once
 from joblens.functions.links import is_valid_url, repair_url
+from joblens.functions.names import romanised_place
 from joblens.functions.skills import combine_skills
 from joblens.functions.text import NOT_SPECIFIED, clean_location, folded, match_text, or_empty, or_unknown, strip
 from joblens.operators.keywords import OTHER, KeywordRules
@@ -23,6 +25,8 @@ from joblens.sources.tables import read_rules, read_sources
 
 OK, BAD_URL, SHORT_TITLE, NO_SALARY = "ok", "bad_url", "short_title", "no_salary"
 SHORTEST_TITLE = 5
+ROUBLES_PER_UNIT = {"RUB": 1.0, "USD": 90.0, "EUR": 100.0, "KZT": 0.2}
+HOURS_PER_MONTH = 170.0
 
 COMMON_COLUMNS = {
     "title": "string",
@@ -44,7 +48,7 @@ _COMMON_NAMES = {
     "pub_date": "published_text",
     "link": "url",
 }
-_ITEMS_PER_PAYLOAD_ID = 1_000_000
+_ITEM_BITS = 20
 
 
 def conform_source(table: DataFrame, source: str, order: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -77,10 +81,9 @@ def _salary_text(table: DataFrame, own_names: Mapping[str, str]) -> Column:
 
 def conform(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Stored source tables as one. A listing taken from a page gets its ``row_id`` from its place there."""
-    place_on_page = F.try_add(
-        F.try_multiply("payload_id", F.lit(_ITEMS_PER_PAYLOAD_ID)), F.coalesce("item_no", F.lit(0))
-    )
-    row_id = F.coalesce("row_id", place_on_page)
+    # The payload id is rotated rather than shifted to make room for the item, so that none of its bits is lost.
+    page = F.shiftleft("payload_id", _ITEM_BITS).bitwiseOR(F.shiftrightunsigned("payload_id", 64 - _ITEM_BITS))
+    row_id = F.coalesce("row_id", page.bitwiseXOR(F.coalesce("item_no", F.lit(0))))
     return union_all(
         conform_source(table.withColumn("row_id", row_id), source, list(ARRIVAL_COLUMNS), keep=["row_id"])
         for source, table in tables.items()
@@ -112,6 +115,24 @@ def with_salary(listings: DataFrame) -> DataFrame:
     return listings.withColumn("salary_mid", once(figure)).withColumn("basis", basis)
 
 
+def with_monthly_roubles(
+    estimated: DataFrame, rates: Mapping[str, float] = ROUBLES_PER_UNIT, hours_per_month: float = HOURS_PER_MONTH
+) -> DataFrame:
+    """Add ``currency``, ``period`` and ``monthly_rub`` to the result of `with_salary`.
+
+    Bounds are monthly roubles; a figure from a text is what that text says. ``rates`` may name just the currencies
+    that differ from `ROUBLES_PER_UNIT`.
+    """
+    text = F.when(F.col("basis") == "text", F.col("salary_text"))
+    period = F.when(salary.is_hourly(text), "hour").otherwise("month")
+    rates = {**ROUBLES_PER_UNIT, **rates}
+    rate = F.coalesce(*[F.when(F.col("currency") == code, float(roubles)) for code, roubles in rates.items()])
+    hours = F.when(F.col("period") == "hour", hours_per_month).otherwise(1)
+    monthly = F.col("salary_mid") * rate * hours * F.when(salary.is_in_thousands(text), 1000).otherwise(1)
+    marked = estimated.withColumns({"currency": salary.paying_currency(text), "period": period})
+    return marked.withColumn("monthly_rub", monthly)
+
+
 def with_combined_skills(listings: DataFrame) -> DataFrame:
     return listings.withColumn("skills", combine_skills("skills", "requirements_text")).drop("requirements_text")
 
@@ -159,6 +180,18 @@ def estimate_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_salary(read_listings(spark, data_dir)).select("source", "row_id", "salary_mid", "basis")
 
 
+def monthly_rouble_pay(
+    spark: SparkSession,
+    data_dir: str,
+    rates: Mapping[str, float] = ROUBLES_PER_UNIT,
+    hours_per_month: float = HOURS_PER_MONTH,
+) -> DataFrame:
+    """Restate every listing's pay in roubles per month, so that foreign, hourly and abbreviated pay compares."""
+    paid = with_salary(read_listings(spark, data_dir)).where(F.isnotnull("salary_mid"))
+    restated = with_monthly_roubles(paid, rates, hours_per_month).withColumnRenamed("salary_mid", "stated")
+    return restated.select("source", "row_id", "stated", "currency", "period", "monthly_rub")
+
+
 def classify_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each listing with a specialty by the keyword rules over its title and skills."""
     classified = with_specialty(read_listings(spark, data_dir), read_rules(spark, data_dir))
@@ -169,3 +202,15 @@ def classify_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each listing by its title alone, punctuation intact, for users who distrust skill tags."""
     classified = read_rules(spark, data_dir).with_label(read_listings(spark, data_dir), folded("title"))
     return classified.select("source", "row_id", "specialty")
+
+
+def label_with_default_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify listings and give their places English names by the built-in lookups alone.
+
+    A place that the lookup does not know is transliterated.
+    """
+    rules = KeywordRules(starter_lookups.specialty_rules(spark))
+    labelled = with_clean_fields(with_specialty(read_listings(spark, data_dir), rules))
+    located = labelled.join(starter_lookups.location_names(spark), "location", "left")
+    loc_en = F.coalesce("loc_en", romanised_place("location")).alias("loc_en")
+    return located.select("source", "row_id", "title", "specialty", "location", loc_en)

@@ -1,76 +1,85 @@
-"""Small keyword and place lookups, used until a data folder has its own ``specialty_rules`` and ``location_names``."""
+"""Keyword and place lookups, used until a data folder has its own ``specialty_rules`` and ``location_names``."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from joblens.places import english_names
 from joblens.schemas import TABLES
 
-# The specialties from the narrowest to the most general, each with lower-case English and Russian keywords.
-# A space at either end of a keyword is a word boundary.
+# The specialties from the narrowest to the most general, each with the lower-case English and Russian words that
+# name the job. A space at either end of a keyword is a word boundary.
 SPECIALTY_KEYWORDS = {
-    "Full Stack": ("full stack", "full-stack", "fullstack", "фулстек"),
-    "Data Science / ML": ("data scien", "machine learning", "computer vision", " ml ", " nlp ", "машинн"),
-    "Data Engineer": ("data engineer", " etl", " dwh", "airflow", "инженер данных", "дата-инженер"),
-    "Data Analyst / BI": ("data analy", "product analyst", " bi ", "tableau", "аналитик данных"),
-    "Database / DBA": (" dba ", "database admin", "database engineer", "баз данных"),
-    "Security": ("security", "pentest", "appsec", "информационной безопасности", "защите информации"),
-    "DevOps / SRE": ("devops", " sre ", "site reliability", "kubernetes", "docker", "terraform"),
-    "Network": ("network engineer", "network admin", "cisco", "сетевой"),
+    "Full Stack": ("full stack", "full-stack", "fullstack", "фулстек", "фуллстек"),
+    "Data Science / ML": ("data scien", "machine learning", "computer vision", " ml ", " ml-", " nlp ", "машинн"),
+    "Data Engineer": ("data engineer", " etl", " dwh", "airflow", "инженер данных", "дата-инженер", "хранилищ"),
+    "Data Analyst / BI": ("data analy", "product analyst", " bi ", " bi-", "tableau", "аналитик данных", "веб-аналит"),
+    "Database / DBA": (" dba ", "database admin", "database engineer", "баз данных", " бд ", "субд"),
+    "Security": ("security", "pentest", "appsec", "информационной безопасности", "защите информации", "пентест"),
+    "DevOps / SRE": ("devops", " sre ", "site reliability", "kubernetes", "docker", "terraform", "девопс"),
+    "Network": ("network engineer", "network admin", "cisco", "сетевой", "инженер связи"),
     "SysAdmin": ("sysadmin", "system administrator", "системный администратор", "сисадмин"),
     "IT Support": ("helpdesk", "service desk", "support engineer", "техподдерж", "технической поддержки"),
-    "QA / Testing": (" qa ", " qa-", "tester", "test automation", "тестиров"),
+    "QA / Testing": (" qa ", " qa-", "tester", "test automation", "quality assurance", "тестиров"),
     "Embedded / IoT": ("embedded", "firmware", " iot ", "микроконтроллер", "встраиваем"),
-    "Game Development": ("gamedev", "game develop", " unity", "unreal", "разработчик игр"),
-    "Blockchain / Web3": ("blockchain", "web3", "solidity", "блокчейн"),
+    "Game Development": ("gamedev", " game ", " unity", "unreal", "разработчик игр", "геймдизайн"),
+    "Blockchain / Web3": ("blockchain", "web3", "solidity", "smart contract", "блокчейн", "смарт-контракт"),
     "ERP / 1C / SAP": (" erp", " 1c", " 1с", " sap ", "abap"),
-    "Mobile": ("mobile", "android", " ios", "flutter", "мобильн"),
-    "Backend": ("backend", "back-end", "django", "golang", "бэкенд"),
-    "UX / UI": (" ux", " ui ", "design system", "product design", "figma", "дизайнер интерфейс"),
-    "Frontend": ("frontend", "front-end", " react", "angular", " vue", "фронтенд"),
-    "Technical Writer": ("technical writer", "технический писатель"),
-    "Product": ("product manager", "product owner", "продакт", "владелец продукта"),
-    "Project Manager": ("project manager", "scrum master", "руководитель проект", "менеджер проект"),
+    "Mobile": ("mobile", "android", " ios", "flutter", " мобильн"),
+    "Backend": ("backend", "back-end", "server-side", "django", "golang", "бэкенд", "бекенд"),
+    "UX / UI": (" ux", " ui ", "design system", "product design", "figma", "дизайнер интерфейс", "веб-дизайн"),
+    "Frontend": ("frontend", "front-end", " react", "angular", " vue", "фронтенд", "верстальщик"),
+    "Technical Writer": ("technical writer", "documentation engineer", "технический писатель", "техписател"),
+    "Product": ("product manager", "product owner", "продакт", "владелец продукта", "менеджер продукта"),
+    "Project Manager": ("project manager", "delivery manager", "scrum master", "руководитель проект", "менеджер проек"),
     "Business Analyst": ("business analyst", "system analyst", "бизнес-аналитик", "системный аналитик"),
-    "Architect / Tech Lead": ("architect", "tech lead", "team lead", "архитектор", "тимлид"),
-    "IT Management": (" cto ", " cio ", "engineering manager", "ит-директор", "технический директор"),
-    "Marketing / Growth (tech)": (" seo", "growth", "digital marketing", "интернет-маркетолог"),
-    "IT / Digital (general)": (" it ", " it-", " ит ", " ит-", "информационных технологий"),
+    "Architect / Tech Lead": ("architect", "tech lead", "team lead", "архитектор", "тимлид", "техлид"),
+    "IT Management": (" cto ", " cio ", "engineering manager", "head of it", "ит-директор", "технический директор"),
+    "Marketing / Growth (tech)": (" seo", "growth", "digital marketing", "интернет-маркетолог", "таргетолог"),
+    "IT / Digital (general)": (" it ", " it-", " ит ", " ит-", "информационных технологий", "информационных систем"),
     "Software Engineer": ("software", "developer", "programmer", "разработчик", "программист"),
 }
+_GENERAL = ("IT / Digital (general)", "Software Engineer")
 
-# English names of the largest Russian job markets.
-CITY_NAMES = {
-    "Москва": "Moscow",
-    "Санкт-Петербург": "Saint Petersburg",
-    "Новосибирск": "Novosibirsk",
-    "Екатеринбург": "Yekaterinburg",
-    "Казань": "Kazan",
-    "Нижний Новгород": "Nizhny Novgorod",
-    "Красноярск": "Krasnoyarsk",
-    "Челябинск": "Chelyabinsk",
-    "Самара": "Samara",
-    "Уфа": "Ufa",
-    "Ростов-на-Дону": "Rostov-on-Don",
-    "Краснодар": "Krasnodar",
-    "Омск": "Omsk",
-    "Воронеж": "Voronezh",
-    "Пермь": "Perm",
-    "Волгоград": "Volgograd",
+# Tools and languages that point to a specialty. They match as whole words, and only if no narrow job is named.
+TOOLS = {
+    "Data Science / ML": "pytorch tensorflow keras scikit-learn catboost xgboost opencv",
+    "Data Engineer": "spark pyspark hadoop hive flink dbt nifi greenplum",
+    "Data Analyst / BI": "powerbi looker qlik superset metabase datalens",
+    "Security": "siem owasp metasploit dlp",
+    "DevOps / SRE": "ansible helm jenkins k8s openshift argocd",
+    "Network": "bgp ospf mpls juniper mikrotik",
+    "SysAdmin": "vmware zabbix proxmox hyper-v",
+    "QA / Testing": "selenium cypress playwright appium jmeter testrail",
+    "Embedded / IoT": "stm32 fpga verilog rtos freertos",
+    "Game Development": "godot cocos2d",
+    "Mobile": "swift swiftui objective-c dart xamarin",
+    "Backend": "spring laravel symfony rails flask fastapi node.js nestjs asp.net php",
+    "Frontend": "javascript typescript svelte webpack css html",
+    "Database / DBA": "postgresql mysql oracle mongodb clickhouse",
+    "Software Engineer": "python java kotlin scala c++ c# .net rust ruby perl delphi erlang elixir haskell",
 }
-# How the sources write a city.
-CITY_SPELLINGS = ("{}", "{},", "г. {}", "Город {}")
+# A tool stands alone, or opens a compound such as "python-разработчик".
+_TOOL_FORMS = (" {} ", " {}-")
 
 
-def specialty_rules(spark: SparkSession) -> DataFrame:
-    rules = [
-        (priority, label, keyword)
-        for priority, (label, keywords) in enumerate(SPECIALTY_KEYWORDS.items(), 1)
-        for keyword in keywords
+def keyword_rules() -> list[dict]:
+    """Narrow jobs by name, then tools, then the general jobs."""
+    narrow = [(label, words) for label, words in SPECIALTY_KEYWORDS.items() if label not in _GENERAL]
+    tools = [(label, [form.format(tool) for tool in TOOLS[label].split() for form in _TOOL_FORMS]) for label in TOOLS]
+    general = [(label, SPECIALTY_KEYWORDS[label]) for label in _GENERAL]
+    return [
+        {"priority": priority, "label": label, "pattern": pattern}
+        for priority, (label, patterns) in enumerate([*narrow, *tools, *general], 1)
+        for pattern in patterns
     ]
-    return spark.createDataFrame(rules, TABLES["specialty_rules"])
+
+
+def specialty_rules(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(keyword_rules()), TABLES["specialty_rules"])
 
 
 def location_names(spark: SparkSession) -> DataFrame:
-    names = [(spelling.format(city), english) for city, english in CITY_NAMES.items() for spelling in CITY_SPELLINGS]
-    return spark.createDataFrame(names, TABLES["location_names"]).hint("broadcast")
+    names = english_names()
+    return spark.createDataFrame(pa.table({"location": list(names), "loc_en": list(names.values())})).hint("broadcast")

@@ -1,7 +1,7 @@
 """The lookups that apply to a data folder without its own."""
 
-from joblens.plans.listings import classify_specialty
-from joblens.starter_lookups import SPECIALTY_KEYWORDS
+from joblens.plans.listings import classify_specialty, label_with_default_lookups
+from joblens.starter_lookups import keyword_rules
 from tests.plain_readers import label_of
 from tests.support import values
 
@@ -12,6 +12,10 @@ CASES = [
     ("QA", None, "QA / Testing"),
     ("Программист 1С", None, "ERP / 1C / SAP"),
     ("Front–end Developer", None, "Frontend"),
+    ("Senior Python", None, "Software Engineer"),
+    ("Java-инженер", None, "Software Engineer"),
+    ("Developer", "Spring, Java", "Backend"),
+    ("Автомобильный механик", None, "Other"),
     ("Community Manager", None, "Other"),
     (None, None, "Other"),
 ]
@@ -24,9 +28,26 @@ def test_typical_titles(spark, data):
 
 
 def test_no_keyword_is_dead_or_shadowed_by_an_earlier_specialty():
-    rules = [
-        {"priority": priority, "label": label, "pattern": keyword}
-        for priority, (label, keywords) in enumerate(SPECIALTY_KEYWORDS.items())
-        for keyword in keywords
-    ]
+    rules = keyword_rules()
     assert [label_of(rules, rule["pattern"]) for rule in rules] == [rule["label"] for rule in rules]
+
+
+def test_places_are_translated_without_the_stored_lookups(spark, data):
+    places = {
+        "г. Москва": "Moscow",
+        "Екатеринбург,": "Yekaterinburg",
+        "Нижегородская область": "Nizhny Novgorod Oblast",
+        "Липецкая область": "Lipetsk Oblast",
+        "Тверская область": "Tver Oblast",
+        "Пермский край": "Perm Krai",
+        "Приморский край": "Primorsky Krai",
+        "Республика Карелия": "Karelia",
+        # Made-up places, which only transliteration can reach.
+        "Город Щучьевск": "Shchuchevsk",
+        "Жёлтинская область": "Zhyoltinsk Oblast",
+        "USA, CA": "USA, CA",
+        "Unknown": "Unknown",
+    }
+    data.add("remote_listings", [{"title": "Docker", "location": place} for place in places]).complete()
+    labelled = label_with_default_lookups(spark, data.path).where("specialty = 'DevOps / SRE'")
+    assert dict(values(labelled, "location", "loc_en")) == places
