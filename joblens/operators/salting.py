@@ -7,12 +7,16 @@ hardly copied at all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens import scratch
 from joblens.operators.reshape import attach
 
+TILE = ("left_block", "right_block")
+
 _LANE_COUNT = 64
 
 
@@ -28,36 +32,47 @@ def with_all_lanes(per_key: DataFrame) -> DataFrame:
 
 def attach_salted(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per key and its `lanes`. Null keys match each other."""
-    taken = F.filter(F.sequence(F.lit(0), F.lit(_LANE_COUNT - 1)), lambda lane: F.bit_get("lanes", lane) == 1)
-    copies = per_key.withColumn("lane", F.explode(taken)).drop("lanes")
+    # Unlike an explosion, unpivoting shows in Spark's size estimate, so the copies are not broadcast by mistake.
+    flags = per_key.selectExpr("*", *[f"bit_get(lanes, {lane}) AS `{lane}`" for lane in range(_LANE_COUNT)])
+    copies = flags.drop("lanes").unpivot([name for name in per_key.columns if name != "lanes"], None, "lane", "used")
+    copies = copies.where("used = 1").withColumn("lane", F.col("lane").cast("int")).drop("used")
     return attach(rows.withColumn("lane", _lane(spread_by)), copies, [key, "lane"], how).drop("lane")
 
 
-def join_in_tiles(
+def in_tiles(
     left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, block_size: int = 1024
-) -> DataFrame:
-    """An inner join on a key that may be hot on both sides, each of which is read twice.
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the columns `TILE`, so that any two rows of a key meet in exactly one tile of bounded size.
 
     Adaptive execution judges skew by input, and so misses a key with few rows but many pairs. Here each side of a
-    key is cut into blocks by its ids, and every pair of blocks meets in a task of its own.
+    key is cut into blocks by its ids, and a block is repeated for every block of the other side. Each side is read
+    twice, and keys that the other lacks are left out.
     """
 
     def blocks(side: DataFrame, own: str) -> DataFrame:
         count = F.ceil(F.count("*") / block_size).alias(f"{own}_blocks")
         return side.groupBy(key).agg(count, lanes(own).alias(f"{own}_lanes"))
 
-    layout = scratch.stage(blocks(left, left_id).join(blocks(right, right_id), key))
-    tile = [key, f"{left_id}_block", f"{right_id}_block"]
-    # A stated number of partitions keeps adaptive execution from merging tiles that look small by their input.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    layout = scratch.stage(blocks(left, left_id).join(blocks(right, right_id).hint("merge"), key))
+
+    def tiled(side: DataFrame, own: str, other: str, names: Sequence[str]) -> DataFrame:
+        placed = attach_salted(side, layout.withColumnRenamed(f"{own}_lanes", "lanes"), key, own, "left")
+        own_block = F.pmod(F.xxhash64(own), f"{own}_blocks")
+        met = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
+        return placed.select(*side.columns, own_block.alias(names[0]), met.alias(names[1]))
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = attach_salted(side, layout.withColumnRenamed(f"{own}_lanes", "lanes"), key, own)
-        own_block = F.pmod(F.xxhash64(own), f"{own}_blocks").alias(f"{own}_block")
-        met = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
-        return placed.select(*side.columns, own_block, met).repartition(partitions, *tile).hint("merge")
+    return tiled(left, left_id, right_id, TILE), tiled(right, right_id, left_id, TILE[::-1])
 
-    return tiled(left, left_id, right_id).join(tiled(right, right_id, left_id), tile).drop(*tile[1:])
+
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, block_size: int = 1024
+) -> DataFrame:
+    """An inner join on a key that may be hot on both sides; see `in_tiles`."""
+    # A stated number of partitions keeps adaptive execution from merging tiles that look small by their input.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = in_tiles(left, right, key, left_id, right_id, block_size)
+    left, right = (side.repartition(partitions, key, *TILE) for side in sides)
+    return left.join(right.hint("merge"), [key, *TILE]).drop(*TILE)
 
 
 def _lane(spread_by: str) -> Column:
