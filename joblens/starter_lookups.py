@@ -14,26 +14,26 @@ SPECIALTY_KEYWORDS = {
     "Full Stack": ("full stack", "full-stack", "fullstack", "фулстек", "фуллстек"),
     "Data Science / ML": ("data scien", "machine learning", "computer vision", " ml ", " ml-", " nlp ", "машинн"),
     "Data Engineer": ("data engineer", " etl", " dwh", "airflow", "инженер данных", "дата-инженер", "хранилищ"),
-    "Data Analyst / BI": ("data analy", "product analyst", " bi ", " bi-", "tableau", "аналитик данных", "веб-аналит"),
-    "Database / DBA": (" dba ", "database admin", "database engineer", "баз данных", " бд ", "субд"),
-    "Security": ("security", "pentest", "appsec", "информационной безопасности", "защите информации", "пентест"),
-    "DevOps / SRE": ("devops", " sre ", "site reliability", "kubernetes", "docker", "terraform", "девопс"),
-    "Network": ("network engineer", "network admin", "cisco", "сетевой", "инженер связи"),
-    "SysAdmin": ("sysadmin", "system administrator", "системный администратор", "сисадмин"),
-    "IT Support": ("helpdesk", "service desk", "support engineer", "техподдерж", "технической поддержки"),
+    "Data Analyst / BI": ("data analy", "product analyst", " bi ", " bi-", "tableau", "аналитик данных", "reporting"),
+    "Database / DBA": (" dba ", "database", "баз данных", "базам данных", " бд ", "субд"),
+    "Security": ("security", "pentest", "appsec", "threat", "информационной безопасности", "защите информ", "пентест"),
+    "DevOps / SRE": ("devops", " sre ", "site reliability", "kubernetes", "docker", "terraform", "ci cd", "девопс"),
+    "Network": (" network ", "routing", "cisco", "сетевой", "инженер связи", "передачи данных", " лвс"),
+    "SysAdmin": ("sysadmin", "system admin", "server admin", "системный администратор", "сисадмин", "рабочих станц"),
+    "IT Support": ("helpdesk", "service desk", "support engineer", "user support", "техподдерж", " поддержки"),
     "QA / Testing": (" qa ", " qa-", "tester", "test automation", "quality assurance", "тестиров"),
     "Embedded / IoT": ("embedded", "firmware", " iot ", "микроконтроллер", "встраиваем"),
-    "Game Development": ("gamedev", " game ", " unity", "unreal", "разработчик игр", "геймдизайн"),
+    "Game Development": ("gamedev", " game ", " unity", "unreal", "level design", "разработчик игр", "геймдизайн"),
     "Blockchain / Web3": ("blockchain", "web3", "solidity", "smart contract", "блокчейн", "смарт-контракт"),
     "ERP / 1C / SAP": (" erp", " 1c", " 1с", " sap ", "abap"),
     "Mobile": ("mobile", "android", " ios", "flutter", " мобильн"),
     "Backend": ("backend", "back-end", "server-side", "django", "golang", "бэкенд", "бекенд"),
-    "UX / UI": (" ux", " ui ", "design system", "product design", "figma", "дизайнер интерфейс", "веб-дизайн"),
+    "UX / UI": (" ux", " ui ", "design system", "product design", "usability", "figma", "интерфейсов", "веб-дизайн"),
     "Frontend": ("frontend", "front-end", " react", "angular", " vue", "фронтенд", "верстальщик"),
     "Technical Writer": ("technical writer", "documentation engineer", "технический писатель", "техписател"),
     "Product": ("product manager", "product owner", "продакт", "владелец продукта", "менеджер продукта"),
     "Project Manager": ("project manager", "delivery manager", "scrum master", "руководитель проект", "менеджер проек"),
-    "Business Analyst": ("business analyst", "system analyst", "бизнес-аналитик", "системный аналитик"),
+    "Business Analyst": ("business analyst", "system analyst", "бизнес-аналитик", "системный аналитик", "bpmn"),
     "Architect / Tech Lead": ("architect", "tech lead", "team lead", "архитектор", "тимлид", "техлид"),
     "IT Management": (" cto ", " cio ", "engineering manager", "head of it", "ит-директор", "технический директор"),
     "Marketing / Growth (tech)": (" seo", "growth", "digital marketing", "интернет-маркетолог", "таргетолог"),
