@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -38,10 +38,10 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="joblens", description="Job-posting analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about, parameters = inspect.getdoc(job).replace("`", ""), inspect.signature(job).parameters
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--input", required=True, metavar="DIR", help="folder that holds the input tables")
@@ -56,9 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(arguments: argparse.Namespace) -> None:
+def run(job: Callable, arguments: argparse.Namespace) -> None:
     """Run the chosen job. One that writes no tables of its own has its result written under its name."""
-    job = JOBS[arguments.job]
     parameters = inspect.signature(job).parameters
     options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS and value is not None}
     if "selection" in parameters:
@@ -75,12 +74,12 @@ def run(arguments: argparse.Namespace) -> None:
         write_table(result, arguments.output, arguments.job)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("joblens").setLevel(logging.INFO)
     try:
-        run(arguments)
+        run(jobs[arguments.job], arguments)
     except FileNotFoundError as missing:
         log.error("%s", missing)
         return 1
