@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblens.llm import tables
+from joblens.llm.chat import format_conversations, text_messages
 from joblens.llm.language import fit_language_identifier
 from joblens.llm.licenses import MENTION, labels_of, scan_licenses
 from joblens.llm.minhash import MinHash
@@ -68,10 +69,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the `packing_manifest` of all documents."""
+    """Tell where each piece of each document lies in sequences of 2048 tokens."""
     return packing_manifest(tables.read(spark, data_dir, "documents"))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation as one training text, with the spans that the loss applies to."""
+    return format_conversations(text_messages(tables.read(spark, data_dir, "conversations")))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the `SITE_RULES`, or else by the built-in patterns of unwanted pages."""
     return UrlFilter(SITE_RULES).transform(tables.read(spark, data_dir, "pages").select("page_id", "url")).drop("url")
@@ -99,5 +105,20 @@ def standard_mixture(documents: DataFrame) -> Mixture:
 
 
 def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum in place of its ids."""
+    """The packed pieces, with a checksum in place of their token ids."""
     return pack_pieces(tokenize_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+_JOBS = (
+    quality_scores,
+    duplicate_components,
+    quality_verdicts,
+    document_languages,
+    source_mix,
+    nearest_embeddings,
+    packed_documents,
+    formatted_conversations,
+    url_verdicts,
+    license_findings,
+)
+JOBS = {job.__name__: job for job in _JOBS}

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from joblens import scratch
 from joblens.llm.batches import byte_lengths, chunk_bounds, ranges, run_starts
-from joblens.llm.salting import attach_salted, lanes
+from joblens.operators.salting import attach_salted, lanes
 
 # Given rows, a function that takes pairs of row numbers, grouped by their left side, and returns the linked ones.
 PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]]

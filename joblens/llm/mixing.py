@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens import scratch
-from joblens.llm.salting import attach_salted, lanes
 from joblens.llm.tables import whole_row
 from joblens.llm.words import WORD_PATTERN
 from joblens.operators.ordered import SLICE, slice_evenly, slice_totals, with_running_total
 from joblens.operators.reshape import attach
+from joblens.operators.salting import attach_salted, lanes
 
 # A source's documents fall into 2^10 slices by their draw, and only the slice that reaches the target is sorted.
 _SLICE_BITS = 10

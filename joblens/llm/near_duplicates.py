@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from joblens import scratch
 from joblens.llm.linking import spanning_links
 from joblens.llm.minhash import BayesianTest, ExactTest, MinHash
-from joblens.llm.salting import attach_salted, lanes
 from joblens.llm.tables import whole_row, with_fields
 from joblens.operators.components import connected_components
+from joblens.operators.salting import attach_salted, lanes
 
 _BLOCK_TEXT_BYTES = 4 << 20
 _LEAST_BLOCK_SIZE = 16
@@ -74,7 +74,9 @@ def _shared_buckets(originals: DataFrame, method: MinHash) -> DataFrame:
     """The members of all buckets that hold more than one, with their signatures."""
     entries = originals.select("node", F.explode(method.buckets("signature")).alias("group"))
     shared = entries.groupBy("group").agg(F.count("*").alias("size"), lanes("node")).where("size > 1")
-    return attach_salted(entries, shared, "group", "node").join(originals.select("node", "signature"), "node")
+    # Spark's size estimate does not grow with the bands, so the hint keeps it from broadcasting them.
+    members = attach_salted(entries.hint("merge"), shared, "group", "node")
+    return members.join(originals.select("node", "signature"), "node")
 
 
 def _with_texts(suspects: DataFrame, originals: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:

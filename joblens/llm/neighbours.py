@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from joblens import scratch
 from joblens.llm.batches import lists_of, ranges
 from joblens.llm.cross_polytope import CrossPolytopeHash
-from joblens.llm.salting import attach_salted, lanes
 from joblens.operators.ranking import top_per_group
+from joblens.operators.salting import TILE, in_tiles
 
 log = logging.getLogger(__name__)
 
@@ -65,22 +65,11 @@ class NeighbourIndex:
         visits = queries.select("query_id", "vector", F.explode("buckets").alias("bucket"))
         residents = self.entries.select("vec_id", "vector", F.explode("buckets").alias("bucket"))
 
-        def blocks(side: DataFrame, key: str) -> DataFrame:
-            count = F.ceil(F.count("*") / block_size).alias(f"{key}_blocks")
-            return side.groupBy("bucket").agg(count, lanes(key).alias(f"{key}_lanes"))
-
-        layout = scratch.stage(blocks(visits, "query_id").join(blocks(residents, "vec_id"), "bucket"))
-
-        def in_cells(side: DataFrame, key: str, other: str):
-            placed = attach_salted(side, layout.withColumnRenamed(f"{key}_lanes", "lanes"), "bucket", key)
-            own = F.pmod(F.xxhash64(key), f"{key}_blocks").alias(f"{key}_block")
-            met = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
-            return placed.select("bucket", own, met, key, "vector").groupBy("bucket", "query_id_block", "vec_id_block")
-
         def nearest_in_cell(asking: pa.Table, rows: pa.Table) -> pa.Table:
             return _nearest(asking, rows, neighbours).drop_columns("row")
 
-        cells = in_cells(visits, "query_id", "vec_id").cogroup(in_cells(residents, "vec_id", "query_id"))
+        visits, residents = in_tiles(visits, residents, "bucket", "query_id", "vec_id", block_size)
+        cells = visits.groupBy("bucket", *TILE).cogroup(residents.groupBy("bucket", *TILE))
         found = cells.applyInArrow(nearest_in_cell, _FOUND).groupBy("query_id", "vec_id")
         ranked = top_per_group(found.agg(F.min("score").alias("score")), ["query_id"], ["score", "vec_id"], neighbours)
         return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
