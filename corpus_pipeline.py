@@ -6,14 +6,19 @@ cases of each are those of the operator that it calls.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from joblens import scratch
+from joblens import cli, scratch
 from joblens.llm import tables
-from joblens.llm.jobs import packing_manifest, standard_mixture
+from joblens.llm.jobs import standard_mixture
 from joblens.llm.language import fit_language_identifier
 from joblens.llm.near_duplicates import drop_near_duplicates
+from joblens.llm.packing import pack_pieces
 from joblens.llm.quality_classifier import fit_quality_classifier
+from joblens.llm.tokens import tokenize_pieces
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +55,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row, repeats included, giving one row per piece. A null text is just the end token."""
-    return packing_manifest(docs)
+    """Tokenize and pack every row, repeats included: one row per piece, with its token ids, sequence and offset.
+
+    A null text is just the end token.
+    """
+    return pack_pieces(tokenize_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -74,3 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return last(spark, docs, sf_dir)
 
     return apply_stages(tables.read(spark, sf_dir, "documents"))
+
+
+if __name__ == "__main__":
+    sys.exit(cli.main(["packed_corpus", *sys.argv[1:]], jobs={"packed_corpus": run}))
