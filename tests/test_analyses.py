@@ -41,8 +41,8 @@ def test_files_that_lack_columns_take_nothing_from_the_others(spark, data, narro
     narrow, wide = pa.table({"posting_id": [50], "salary_mid": [5.0]}), [posting(skills="sql")]
     for rows in (narrow, wide) if narrow_first else (wide, narrow):
         data.add("posting_archive", rows)
-    loaded = archive.load_postings(spark, data.complete().path)
-    assert values(loaded, "specialty", "location", "skills") == [("Backend", "Town", "sql"), ("Unknown", "Unknown", None)]
+    loaded = values(archive.load_postings(spark, data.complete().path), "specialty", "location", "skills")
+    assert loaded == [("Backend", "Town", "sql"), ("Unknown", "Unknown", None)]
 
 
 def test_a_report_without_postings_fails_clearly(spark, data):

@@ -98,7 +98,7 @@ example(
 )
 
 SHARED = {
-    "feed_listings": [{"title": title, "company": "Acme"} for title in ("Ab", " Ab ", "ab", " ", "Not specified", None)],
+    "feed_listings": [dict(title=text, company="Acme") for text in ("Ab", " Ab ", "ab", " ", "Not specified", None)],
     "card_listings": [{"title": "Ab", "company": "Acme "}],
 }
 example(
@@ -115,8 +115,8 @@ example(
     *((field, 6, 0, 0, 0, 0, None) for field in ("location", "skills", "requirements_text", "published_text", "url")),
 )
 
-TITLES = ["Backend developer", "Back-end backend", "Docker developer", "Developer chef", "Chef chef IT", *["Chef IT"] * 2]
-AUDITED = {"feed_listings": [{"title": title} for title in [*TITLES, "Cook", "Cook"]]}
+TITLES = ["Backend developer", "Back-end backend", "Docker developer", "Developer chef", "Chef chef IT"]
+AUDITED = {"feed_listings": [{"title": title} for title in [*TITLES, "Chef IT", "Chef IT", "Cook", "Cook"]]}
 example(
     "rule_hit_audit",
     AUDITED,
@@ -163,7 +163,10 @@ CRAWL = {
     ]
 }
 example(
-    "extract_posting_ids", CRAWL, "payload_id vacancy_id id_no", (100, "7", 1), (100, "3", 2), (50, "3", 1), (50, "9", 2)
+    "extract_posting_ids",
+    CRAWL,
+    "payload_id vacancy_id id_no",
+    (100, "7", 1), (100, "3", 2), (50, "3", 1), (50, "9", 2),
 )
 example(
     "search_term_yield",
@@ -216,7 +219,10 @@ example(
 )
 example("salary_box_by_specialty", MARKET, "specialty q1 q3", ("Backend", 20.0, 55.0), ("QA", 12.5, 37.5))
 example(
-    "filter_choices", MARKET, "specialty choice_no salary_lo salary_hi", ("Backend", 1, 0.0, 100.0), ("QA", 2, 0.0, 100.0)
+    "filter_choices",
+    MARKET,
+    "specialty choice_no salary_lo salary_hi",
+    ("Backend", 1, 0.0, 100.0), ("QA", 2, 0.0, 100.0),
 )
 example(
     "salary_by_group",
