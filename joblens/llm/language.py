@@ -1,13 +1,14 @@
 """Language identification by compression.
 
 Sample text of each language serves, as it is, as a zstandard dictionary. A text is in the language whose
-dictionary compresses it best. Where the runner-up does almost as well, the text is too short, mixed or in some
-other language, and is rejected.
+dictionary compresses it best. A close call is decided again, on the text's distinct words and with every small
+part of the dictionaries in turn, so that neither repetition nor one lucky match can sway it. If the runner-up
+still does almost as well, the text is too short, mixed or in some other language, and is rejected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,8 @@ from joblens.llm.tables import with_fields
 
 UNDETERMINED = "und"
 
+_CLEAR_MARGIN = 0.2
+_PART_BYTES = 1 << 13
 _WINDOW_BYTES = 512
 # A positive target length makes the fast strategy store unmatched bytes as they are, so only matches save space.
 _ZSTD = {"strategy": zstandard.STRATEGY_FAST, "min_match": 5, "target_length": 1, "hash_log": 17}
@@ -33,7 +36,7 @@ _BLANK_ASCII_NON_LETTERS = bytes(code if code > 127 or chr(code).isalpha() else
 @dataclass(frozen=True)
 class LanguageIdentifier:
     dictionaries: Mapping[str, bytes]
-    least_margin: float = 0.01
+    least_margin: float = 0.02
 
     def assess(self, text: Column | str = "text") -> Column:
         """A struct of ``lang_pred``, ``score`` and ``rejected``, from the whole text however long.
@@ -58,17 +61,18 @@ class LanguageIdentifier:
         languages = sorted(self.dictionaries)
         names = pa.array([*languages, UNDETERMINED])
         contents = [self.dictionaries[language] for language in languages]
-        compressors = Compressors(contents, zstandard.DICT_TYPE_RAWCONTENT, _WINDOW_BYTES, **_ZSTD)
+        whole = _compressors(contents)
+        parts = [_compressors(part) for part in _equal_parts(contents)]
 
         def identify(texts: pa.Array) -> pa.Array:
-            # Two imaginary rivals of infinite size make sure that there is a winner and a runner-up.
-            sizes = np.pad(compressors.sizes(_plain_words(texts)), ((0, 0), (0, 2)), constant_values=np.inf)
-            best, second = np.sort(sizes, axis=1)[:, :2].T
-            known = _has_letter(texts) & np.isfinite(best)
-            margin = 1 - np.divide(best, second, out=np.ones(len(texts)), where=known)
+            known, words = _has_letter(texts) & bool(languages), _plain_words(texts)
+            winner, margin = _contest(whole.sizes(words))
+            close = np.flatnonzero(known & (margin < _CLEAR_MARGIN))
+            distinct = [_spaced(dict.fromkeys(words[at].split())) for at in close]
+            winner[close], margin[close] = _contest(sum(part.sizes(distinct) for part in parts))
             return struct_of(
-                lang_pred=names.take(np.where(known, sizes.argmin(axis=1), len(languages))),
-                score=margin,
+                lang_pred=names.take(np.where(known, winner, len(languages))),
+                score=np.where(known, margin, 0),
                 rejected=~known | (margin < self.least_margin),
             )
 
@@ -80,7 +84,7 @@ def fit_language_identifier(
     rows_per_language: int = 1024,
     excerpt_chars: int = 1024,
     dictionary_bytes: int = 1 << 17,
-    least_margin: float = 0.01,
+    least_margin: float = 0.02,
 ) -> LanguageIdentifier:
     """Learn the languages of ``documents (doc_id, text, lang)``.
 
@@ -96,10 +100,31 @@ def fit_language_identifier(
     return LanguageIdentifier(dictionaries, least_margin)
 
 
+def _compressors(dictionaries: Sequence[bytes]) -> Compressors:
+    return Compressors(dictionaries, zstandard.DICT_TYPE_RAWCONTENT, _WINDOW_BYTES, **_ZSTD)
+
+
+def _equal_parts(dictionaries: Sequence[bytes]) -> list[list[bytes]]:
+    """Consecutive stretches of the dictionaries, as many for each language as the shortest allows."""
+    count = max(min(map(len, dictionaries), default=0) // _PART_BYTES, 1)
+    return [[content[at * _PART_BYTES : (at + 1) * _PART_BYTES] for content in dictionaries] for at in range(count)]
+
+
+def _contest(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's winner and its margin. Two imaginary rivals of infinite size make sure there is a runner-up."""
+    sizes = np.pad(sizes, ((0, 0), (0, 2)), constant_values=np.inf)
+    best, second = np.sort(sizes, axis=1)[:, :2].T
+    return sizes.argmin(axis=1), 1 - np.divide(best, second, out=np.ones(len(sizes)), where=np.isfinite(best))
+
+
 def _plain_words(texts: pa.Array) -> list[bytes]:
     """Lower-case words between single spaces: layout, digits and punctuation say little about a language."""
     letters = translate(pc.utf8_lower(texts), _BLANK_ASCII_NON_LETTERS)
-    return [b" ".join([b"", *text.split(), b""]) for text in as_bytes(letters)]
+    return [_spaced(text.split()) for text in as_bytes(letters)]
+
+
+def _spaced(words: Iterable[bytes]) -> bytes:
+    return b" ".join([b"", *words, b""])
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
