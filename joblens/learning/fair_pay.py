@@ -27,7 +27,7 @@ _FENCE = 2.0
 # The ridge penalty, as a number of imaginary listings on which each trait made no difference.
 _PRIOR_LISTINGS = 3.0
 _MOST_DIMENSIONS = 1 << 23
-_UNTIL_SETTLED = {"solver": "l-bfgs", "tol": 1e-4, "maxIter": 2**31 - 1}
+_UNTIL_SETTLED = {"solver": "l-bfgs", "tol": 1e-2, "maxIter": 2**31 - 1}
 
 
 def traits(location: str) -> Column:
