@@ -22,7 +22,7 @@ from joblens.operators.ordered import SLICE, with_running_total
 
 log = logging.getLogger(__name__)
 
-_LEAST_SLICES = 4096
+_LEAST_SLICES = 1024
 _MOST_PER_SLICE = 1 << 16
 _PLACE_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
 
