@@ -46,19 +46,20 @@ def in_tiles(
 
     Adaptive execution judges skew by input, and so misses a key with few rows but many pairs. Here each side of a
     key is cut into blocks by its ids, and a block is repeated for every block of the other side. Each side is read
-    twice, and keys that the other lacks are left out.
+    twice.
     """
 
     def blocks(side: DataFrame, own: str) -> DataFrame:
         count = F.ceil(F.count("*") / block_size).alias(f"{own}_blocks")
         return side.groupBy(key).agg(count, lanes(own).alias(f"{own}_lanes"))
 
-    layout = scratch.stage(blocks(left, left_id).join(blocks(right, right_id).hint("merge"), key))
+    layout = blocks(left, left_id).join(blocks(right, right_id).hint("merge"), key)
+    crowded = scratch.stage(layout.where(f"{left_id}_blocks > 1 OR {right_id}_blocks > 1"))
 
     def tiled(side: DataFrame, own: str, other: str, names: Sequence[str]) -> DataFrame:
-        placed = attach_salted(side, layout.withColumnRenamed(f"{own}_lanes", "lanes"), key, own, "left")
-        own_block = F.pmod(F.xxhash64(own), f"{own}_blocks")
-        met = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
+        placed = attach_salted(side, crowded.withColumnRenamed(f"{own}_lanes", "lanes"), key, own, "left")
+        own_blocks, other_blocks = (F.coalesce(f"{name}_blocks", F.lit(1)) for name in (own, other))
+        own_block, met = F.pmod(F.xxhash64(own), own_blocks), F.explode(F.sequence(F.lit(0), other_blocks - 1))
         return placed.select(*side.columns, own_block.alias(names[0]), met.alias(names[1]))
 
     return tiled(left, left_id, right_id, TILE), tiled(right, right_id, left_id, TILE[::-1])
