@@ -64,6 +64,7 @@ class NeighbourIndex:
         queries = scratch.stage(queries.withColumn("buckets", _buckets(hashing, probes)))
         visits = queries.select("query_id", "vector", F.explode("buckets").alias("bucket"))
         residents = self.entries.select("vec_id", "vector", F.explode("buckets").alias("bucket"))
+        residents = residents.join(scratch.stage(visits.select("bucket").distinct()), "bucket", "left_semi")
 
         def nearest_in_cell(asking: pa.Table, rows: pa.Table) -> pa.Table:
             return _nearest(asking, rows, neighbours).drop_columns("row")
@@ -79,7 +80,7 @@ def build_index(
     embeddings: DataFrame,
     neighbours: int = 10,
     target_recall: float = 0.98,
-    tables: int = 8,
+    tables: int = 4,
     rows_per_bucket: int = 256,
     sample_size: int = 256,
     seed: int = 0,
@@ -105,7 +106,9 @@ def build_index(
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    # Single precision is widened only inside the tasks, which halves what is stored and shuffled.
+    kind = "array<float>" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "array<double>"
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
 
@@ -130,7 +133,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 def _nearest(queries: pa.Table, rows: pa.Table, count: int) -> pa.Table:
     """Each query's ``count`` nearest ids among ``rows``, with the exact ``score`` and the ``row`` number."""
     query_ids, row_ids = queries["query_id"].to_numpy(), rows["vec_id"].to_numpy()
-    width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, rows))
+    width = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 1 for side in (queries, rows))
     asking, offered = _matrix(queries["vector"], width), _matrix(rows["vector"], width)
     repeats = len(row_ids) - len(np.unique(row_ids))
     query, row = _shortlist(asking, offered, query_ids[:, None] != row_ids, count + repeats)
@@ -147,10 +150,11 @@ def _nearest(queries: pa.Table, rows: pa.Table, count: int) -> pa.Table:
 
 def _shortlist(queries: np.ndarray, rows: np.ndarray, allowed: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
     """The pairs that one matrix product cannot rule out of a query's nearest ``count``, given its rounding."""
+    if len(rows) <= count:
+        return np.nonzero(allowed)
     norms = np.square(queries).sum(axis=1)[:, None] + np.square(rows).sum(axis=1)
     rough, error = norms - 2 * queries @ rows.T, norms * (4 * (rows.shape[1] + 2) * np.finfo(float).eps)
-    last = min(count, len(rows)) - 1
-    bar = np.partition(np.where(allowed, rough + error, np.inf), last, axis=1)[:, [last]]
+    bar = np.partition(np.where(allowed, rough + error, np.inf), count - 1, axis=1)[:, [count - 1]]
     return np.nonzero(allowed & ~(rough - error > bar))
 
 
