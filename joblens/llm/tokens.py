@@ -21,9 +21,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _ID = np.dtype("<u4")
 _PIECES = "array<struct<piece:int,start:long,length:long,ids:binary>>"
-_CHUNK_BYTES = 4 << 20
-_CACHE_BYTES = 96 << 20
-_BYTES_PER_CACHE_ENTRY = 150
+_CHUNK_BYTES = 2 << 20
+_CACHE_BYTES = 16 << 20
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ȟЀ-џ]+$"
 # Byte-level vocabularies spell a printable byte as itself, and the others as the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -67,8 +66,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._divisible = Tokenizer.from_str(definition), divisible
         self._model = self._tokenizer.model
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._known = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that part them."""
@@ -77,23 +75,24 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         fragments = from_raw_bytes(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(fragments.dictionary), pa.binary())
-        ids, ends = raw_bytes(encoded.take(fragments.indices))
+        ids, ends = raw_bytes(self._look_up(fragments.dictionary).take(fragments.indices))
         return ids.view(np.uint32), ends[np.searchsorted(cuts, offsets)] // _ID.itemsize
 
-    def _look_up(self, fragments: pa.Array) -> list[bytes]:
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        wanted = as_bytes(fragments)
-        found = list(map(self._cache.get, wanted))
-        missing = np.array([at for at, ids in enumerate(found) if ids is None], np.int64)
-        is_word = pc.match_substring_regex(fragments.take(missing).view(pa.string()), _PLAIN_WORD)
-        for at, plain in zip(missing.tolist(), (is_word.to_numpy(zero_copy_only=False) & self._divisible).tolist()):
-            fragment = wanted[at]
-            ids = array("I", self._word_ids(fragment) if plain else self._ids(fragment)).tobytes()
-            found[at] = self._cache[fragment] = ids
-            self._cached_bytes += _BYTES_PER_CACHE_ENTRY + len(fragment) + len(ids)
-        return found
+    def _look_up(self, fragments: pa.Array) -> pa.Array:
+        """The ids of each of some distinct fragments, as bytes."""
+        if self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            self._known = self._known_ids = pa.array([], pa.binary())
+        places = pc.index_in(fragments, self._known).fill_null(-1).to_numpy().copy()
+        new = fragments.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        is_word = pc.match_substring_regex(new.view(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        new_ids = [
+            array("I", self._word_ids(fragment) if plain else self._ids(fragment)).tobytes()
+            for fragment, plain in zip(as_bytes(new), (is_word & self._divisible).tolist())
+        ]
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, pa.array(new_ids, pa.binary())])
+        return self._known_ids.take(places)
 
     def _ids(self, fragment: bytes) -> list[int]:
         return self._tokenizer.encode_batch_fast([fragment.decode(errors="replace")], add_special_tokens=False)[0].ids
