@@ -8,11 +8,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
 Kernel = Callable[[pa.Array], pa.Array]
 
 
@@ -23,16 +26,24 @@ def over_texts(
 
     ``make_kernel`` runs once in each task, and its result maps an array of texts to an array of results.
     """
+    prefer_small_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
         for batch in batches:
             yield from map(kernel, chunks(batch, chunk_bytes))
+            pa.default_memory_pool().release_unused()
 
     return apply_kernel((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size unless it was set: every task holds several copies of a batch."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of ``texts`` with nulls made empty. No text is ever split."""
     for start, stop in pairwise(chunk_bounds(byte_lengths(texts), chunk_bytes)):

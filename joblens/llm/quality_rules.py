@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joblens.llm.batches import chunks, over_texts, raw_bytes, struct_of
+from joblens.llm.batches import chunks, over_texts, prefer_small_batches, raw_bytes, struct_of
 from joblens.llm.sampling import sample_ids
 from joblens.llm.tables import with_fields
 from joblens.llm.words import Words, renumber
@@ -107,6 +107,7 @@ def trusted_sample(documents: DataFrame, labels: DataFrame, most_rows: int = 250
 
 def count_ngrams(documents: DataFrame, buckets: int) -> np.ndarray:
     """How many n-grams of all texts fall into each bucket. A task sends on at most one row per bucket."""
+    prefer_small_batches(documents.sparkSession)
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
