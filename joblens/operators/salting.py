@@ -32,10 +32,7 @@ def with_all_lanes(per_key: DataFrame) -> DataFrame:
 
 def attach_salted(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per key and its `lanes`. Null keys match each other."""
-    # Unlike an explosion, unpivoting shows in Spark's size estimate, so the copies are not broadcast by mistake.
-    flags = per_key.selectExpr("*", *[f"bit_get(lanes, {lane}) AS `{lane}`" for lane in range(_LANE_COUNT)])
-    copies = flags.drop("lanes").unpivot([name for name in per_key.columns if name != "lanes"], None, "lane", "used")
-    copies = copies.where("used = 1").withColumn("lane", F.col("lane").cast("int")).drop("used")
+    copies = _split_lanes(_split_lanes(per_key.withColumn("lane", F.lit(0)), bits=8), bits=1).drop("lanes")
     return attach(rows.withColumn("lane", _lane(spread_by)), copies, [key, "lane"], how).drop("lane")
 
 
@@ -76,5 +73,16 @@ def join_in_tiles(
     return left.join(right.hint("merge"), [key, *TILE]).drop(*TILE)
 
 
+def _split_lanes(per_key: DataFrame, bits: int) -> DataFrame:
+    """A row for each of eight stretches of ``bits`` in ``lanes`` that has any set, with ``lane`` moved to its start.
+
+    Unlike an explosion, unpivoting shows in Spark's size estimate, so the copies are not broadcast by mistake.
+    """
+    kept = [name for name in per_key.columns if name != "lanes"]
+    stretches = [f"shiftright(lanes, {at}) & {(1 << bits) - 1} AS `{at}`" for at in range(0, 8 * bits, bits)]
+    split = per_key.selectExpr("*", *stretches).drop("lanes").unpivot(kept, None, "_at", "lanes").where("lanes != 0")
+    return split.withColumn("lane", F.col("lane") + F.col("_at").cast("int")).drop("_at")
+
+
 def _lane(spread_by: str) -> Column:
     return F.pmod(F.xxhash64(F.lit("lane"), spread_by), F.lit(_LANE_COUNT)).cast("int")
