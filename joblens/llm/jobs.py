@@ -21,11 +21,11 @@ from joblens.llm.url_filter import ALLOW, BLOCK, UrlFilter, UrlRule
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 SITE_RULES = (
-    UrlRule(ALLOW, "org", "/"),
-    UrlRule(BLOCK, "example.org", "/es/"),
-    UrlRule(BLOCK, "example.org", "/en/1"),
-    UrlRule(ALLOW, "com", "/fr/"),
-    UrlRule(BLOCK, "com", "/de/"),
+    UrlRule(ALLOW, "org", "/", as_written=True),
+    UrlRule(BLOCK, "example.org", "/es/", as_written=True),
+    UrlRule(BLOCK, "example.org", "/en/1", as_written=True),
+    UrlRule(ALLOW, "com", "/fr/", as_written=True),
+    UrlRule(BLOCK, "com", "/de/", as_written=True),
 )
 
 

@@ -10,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from joblens.functions.evaluation import using
 from joblens.llm.batches import over_texts, struct_of
 from joblens.llm.tables import whole_row, with_fields
 from joblens.llm.wildcards import WildcardAutomaton
 
 ALLOW, BLOCK = "allow", "block"
 
-# Neither a host nor a path can hold this, so no star reaches from one into the other.
+# The automaton reads a URL's host and path as written, then in canonical form. None of the four can hold this, so
+# no star reaches from one into the next.
 _DIVIDER = "#"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -25,12 +27,14 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 class UrlRule:
     """Fits a URL if ``host`` matches its host or a domain above, and ``path`` matches the start of its path.
 
-    Both are globs. A path that ends in ``$`` must match the whole path. Hosts ignore case, and paths do not.
+    Both are globs. A path that ends in ``$`` must match the whole path. Hosts ignore case, and paths do not. A rule
+    sees the `canonical` URL, so that no other spelling gets round it, unless it asks for the URL ``as_written``.
     """
 
     verdict: str
     host: str
     path: str = ""
+    as_written: bool = False
 
     def __post_init__(self) -> None:
         if self.verdict not in (ALLOW, BLOCK) or _DIVIDER in self.name:
@@ -43,7 +47,8 @@ class UrlRule:
     @property
     def pattern(self) -> str:
         host = self.host.encode().lower().decode()
-        return f"*.{host}{_DIVIDER}" + (self.path[:-1] if self.path.endswith("$") else self.path + "*")
+        own, other = [f"*.{host}", self.path[:-1] if self.path.endswith("$") else self.path + "*"], ["*", "*"]
+        return _DIVIDER.join(own + other if self.as_written else other + own)
 
 
 # Hosts that give away gambling, adult content, pill shops, link farms and advertising.
@@ -87,11 +92,12 @@ class UrlFilter:
 
         The host follows the first ``://``, with A-Z lower-cased, and the path runs up to any query or fragment.
         Both are read in full, and are empty for a null or empty URL or one without ``://``. Repeated rows are
-        judged alike, and columns named like the new ones are replaced.
+        judged alike, no rows give no rows, and columns named like the new ones are replaced.
         """
         parsed = with_fields(pages, host_and_path(F.col("url")))
-        canonical = F.concat(F.lit("."), "host", F.lit(_DIVIDER), "path")
-        outcome = over_texts(canonical, "rule string, verdict string, fallback string", lambda: self._decide)
+        written = F.col("host"), F.col("path")
+        spellings = F.format_string(_DIVIDER.join([".%s", "%s"] * 2), *written, *canonical(*written))
+        outcome = over_texts(spellings, "rule string, verdict string, fallback string", lambda: self._decide)
         return with_fields(parsed, outcome)
 
     def keep_allowed(self, pages: DataFrame) -> DataFrame:
@@ -105,3 +111,21 @@ class UrlFilter:
 def host_and_path(url: Column) -> Column:
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     return F.struct(F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"), path.alias("path"))
+
+
+def canonical(host: Column, path: Column) -> tuple[Column, Column]:
+    """The host without user, port and final dots, and the path unescaped and without empty and dot segments."""
+    server = F.regexp_replace(F.substring_index(host, "@", -1), r":[0-9]*+\z", "")
+    # The decoder is one for forms, which would turn a plus into a space.
+    unescaped = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+    plain = F.regexp_replace(F.concat(F.lit("/"), unescaped), r"/(?:/|\./|\.\z)*+", "/")
+    return F.rtrim(server, F.lit(".")), F.replace(using(plain, _without_parents), F.lit(_DIVIDER), F.lit("%23"))
+
+
+def _without_parents(path: Column) -> Column:
+    def step(so_far: Column, segment: Column) -> Column:
+        parent = F.regexp_replace(so_far, r"/[^/]*+\z", "")
+        return F.when(segment == "..", parent).otherwise(F.concat(so_far, F.lit("/"), segment))
+
+    segments = F.split(F.substr(F.regexp_replace(path, r"/\.\.\z", "/../"), F.lit(2)), "/")
+    return F.when(path.contains("/.."), F.aggregate(segments, F.lit(""), step)).otherwise(path)

@@ -17,6 +17,7 @@ CASES = [
     ("https://example.org/EN/1", "org/", ALLOW),
     ("https://notexample.org/es/", "org/", ALLOW),
     ("https://example.org", None, ALLOW),
+    ("https://example.org:80/es/", None, ALLOW),
     ("https://example.org?/es/", None, ALLOW),
     ("https://a.net/.org/", None, ALLOW),
     ("https://a.net#.org#/", None, ALLOW),
@@ -65,6 +66,21 @@ def test_odd_rows(spark):
     assert url_filter.transform(pages.where("page_id = 1")).collect() == []
 
 
+def test_no_spelling_gets_round_a_rule(spark):
+    disguised = [
+        "http://user:secret@A.net.:8080/private/x",
+        "http://a.net//private/./x",
+        "http://a.net/%70rivate%2Fx%23+",
+        "http://a.net/../open/deep/../../private/x",
+        "http://a.net/private/x/..",
+        "http://a.net/private/100%",
+    ]
+    others = ["http://a.net@b.net/private/x", "http://a.net/private/../open", "http://a.net"]
+    pages = spark.createDataFrame([(url,) for url in disguised + others], "url string")
+    allowed = UrlFilter([UrlRule(BLOCK, "a.net", "/private/")]).keep_allowed(pages)
+    assert [url for (url,) in values(allowed)] == sorted(others)
+
+
 def test_block_wins_a_tie_and_the_default_decides_without_rules(spark):
     pages = spark.createDataFrame([("http://ab.net/",)], "url string")
     tied = UrlFilter([UrlRule(ALLOW, "?b.net"), UrlRule(BLOCK, "A?.net")])
