@@ -20,8 +20,9 @@ class Compressors:
         self._compressors = []
         bare = {"format": zstandard.FORMAT_ZSTD1_MAGICLESS, "write_content_size": 0, "write_dict_id": 0}
         for content in dictionaries:
-            reach = (len(content) + window_bytes).bit_length()
-            parameters = zstandard.ZstdCompressionParameters(window_log=max(reach, 10), **bare, **settings)
+            reach = max((len(content) + window_bytes).bit_length(), 10)
+            tables = {"window_log": reach, "chain_log": reach, "hash_log": min(reach + 1, 17)}
+            parameters = zstandard.ZstdCompressionParameters(**tables, **bare, **settings)
             dictionary = zstandard.ZstdCompressionDict(content, dict_type=dictionary_type)
             dictionary.precompute_compress(compression_params=parameters)
             self._compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters))

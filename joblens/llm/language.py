@@ -29,7 +29,7 @@ _CLEAR_MARGIN = 0.2
 _PART_BYTES = 1 << 13
 _WINDOW_BYTES = 512
 # A positive target length makes the fast strategy store unmatched bytes as they are, so only matches save space.
-_ZSTD = {"strategy": zstandard.STRATEGY_FAST, "min_match": 5, "target_length": 1, "hash_log": 17}
+_ZSTD = {"strategy": zstandard.STRATEGY_FAST, "min_match": 5, "target_length": 1}
 _BLANK_ASCII_NON_LETTERS = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
 
 
@@ -50,7 +50,10 @@ class LanguageIdentifier:
         return over_texts(valid, "lang_pred string, score double, rejected boolean", self._kernel)
 
     def transform(self, documents: DataFrame) -> DataFrame:
-        """Every row with the fields of `assess`, which replace any columns of their names."""
+        """Every row, repeats included, with the fields of `assess`, which replace any columns of their names.
+
+        Only ``text`` is read, so other nulls do not matter. No rows give no rows.
+        """
         return with_fields(documents, self.assess())
 
     def keep_identified(self, documents: DataFrame) -> DataFrame:
@@ -105,9 +108,12 @@ def _compressors(dictionaries: Sequence[bytes]) -> Compressors:
 
 
 def _equal_parts(dictionaries: Sequence[bytes]) -> list[list[bytes]]:
-    """Consecutive stretches of the dictionaries, as many for each language as the shortest allows."""
-    count = max(min(map(len, dictionaries), default=0) // _PART_BYTES, 1)
-    return [[content[at * _PART_BYTES : (at + 1) * _PART_BYTES] for content in dictionaries] for at in range(count)]
+    """Consecutive stretches of the dictionaries, as many for each language. A short dictionary's are repeated."""
+    starts = [range(0, max(len(content) - _PART_BYTES, 0) + 1, _PART_BYTES) for content in dictionaries]
+    return [
+        [content[own[turn % len(own)] :][:_PART_BYTES] for content, own in zip(dictionaries, starts)]
+        for turn in range(max(map(len, starts), default=1))
+    ]
 
 
 def _contest(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

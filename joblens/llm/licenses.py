@@ -110,7 +110,7 @@ def scan_licenses(documents: DataFrame, templates: Sequence[LicenseTemplate] = M
     - ``score``: from 0 without a match towards 1, by the most fixed words in any one match.
 
     A null or empty text has no words and no matches, and repeated rows get the same. Columns named like the new
-    ones are replaced.
+    ones are replaced, others may hold anything, and no rows give no rows.
     """
     automaton = TemplateAutomaton([template.wording for template in templates])
     labels = pa.array([template.label for template in templates], pa.string())

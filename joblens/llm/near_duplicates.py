@@ -33,7 +33,7 @@ def find_near_duplicates(documents: DataFrame, method: MinHash = MinHash(), bloc
 
     The component is named by the least id that a chain of links reaches, and that document is kept. A task
     compares about ``block_size`` documents of a group at a time, or fewer if they are long; the result does not
-    depend on it. Other columns are ignored.
+    depend on it. Other columns are ignored, and no rows give no rows.
 
     Texts count in full. A null, empty or blank text links with nothing and is kept. So is a row without an id,
     whose component is null. Rows that repeat an id are each reported, and count as one document that is linked

@@ -25,7 +25,7 @@ from joblens.llm.tables import with_fields
 BAD, GOOD = 0, 1
 
 _WINDOW_BYTES = 1024
-_ZSTD = {"strategy": zstandard.STRATEGY_DFAST, "min_match": 5, "hash_log": 16, "chain_log": 15}
+_ZSTD = {"strategy": zstandard.STRATEGY_DFAST, "min_match": 5}
 _CALIBRATION_FOLDS = 4
 _RIDGE = 0.1
 # The curve before any example is seen: saving a tenth of a text's bytes is strong evidence.
@@ -48,7 +48,10 @@ class QualityClassifier:
         return over_texts(text, "score double, predicted int", self._kernel)
 
     def transform(self, documents: DataFrame) -> DataFrame:
-        """Every row with the fields of `assess`, which replace any columns of their names."""
+        """Every row, repeats included, with the fields of `assess`, which replace any columns of their names.
+
+        Only ``text`` is read, so other nulls do not matter. No rows give no rows.
+        """
         return with_fields(documents, self.assess())
 
     def keep_good(self, documents: DataFrame) -> DataFrame:
