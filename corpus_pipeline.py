@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes what the one before it kept. All but the last return rows of ``documents``, unchanged; the odd
-cases of each are those of the operator that it calls.
+Each stage takes what the one before it kept, and reads every text in full. All but the last return rows of
+``documents`` unchanged, with any further columns whatever their names. No rows give no rows, and the two filters
+judge repeated rows alike.
 """
 
 from __future__ import annotations
