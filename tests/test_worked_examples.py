@@ -369,9 +369,10 @@ example(
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, tmp_path_factory):
-    """All examples run side by side, to save time."""
+def outcomes(request, spark, tmp_path_factory):
+    """The selected examples run side by side, to save time."""
     root = tmp_path_factory.mktemp("examples")
+    selected = [item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames]
 
     def run(job: str) -> list[dict]:
         folder = Folder(root / job)
@@ -380,7 +381,7 @@ def outcomes(spark, tmp_path_factory):
         return records(JOBS[job](spark, folder.complete().path))
 
     with ThreadPoolExecutor(6) as threads:
-        return {job: threads.submit(run, job) for job in EXAMPLES}
+        return {job: threads.submit(run, job) for job in selected}
 
 
 @pytest.mark.parametrize("name", EXAMPLES)
