@@ -4,7 +4,7 @@ In each step every node merges into the node with the least hash that it can see
 already removes a fixed share of the nodes, whatever the shape of the graph, so even one long chain takes a
 logarithmic number of steps, each smaller than the last. Here a node sees as far as the edges within one task
 reach, which cuts off the long tail of tiny steps. A hub costs no more than its edges, because its choice is a
-partial aggregate.
+partial aggregate and is joined back to them with a salt.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblens import scratch
+from joblens.operators.salting import attach_salted, lane_bit, look_up_salted
 
 # A task looks at this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 50
@@ -32,15 +33,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = scratch.stage(_distinct_edges(edges))
     merges: list[DataFrame] = []
     while not edges.isEmpty():
+        edges = edges.withColumn("edge", F.hash("a", "b"))
         merged = scratch.stage(_merge_targets(edges, seed=len(merges)))
-        merges.append(merged)
+        merges.append(merged.drop("lanes"))
         for end in ("a", "b"):
-            edges = edges.join(merged.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("target", end)
+            moved = attach_salted(edges, merged.withColumnRenamed("node", end), end, "edge")
+            edges = moved.drop(end).withColumnRenamed("target", end)
         edges = scratch.stage(_distinct_edges(edges))
 
     labels = (merges.pop() if merges else edges).toDF("node", "component")
     for merged in reversed(merges):
-        followed = merged.join(labels.withColumnRenamed("node", "target"), "target", "left")
+        followed = look_up_salted(merged, labels.withColumnRenamed("node", "target"), "target", "node", "left")
         labels = followed.select("node", F.coalesce("component", "target").alias("component"))
     return labels
 
@@ -53,12 +56,13 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
     drawn = edges.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-    seen = drawn.mapInArrow(_least_in_sight, f"node {node_type}, target {node_type}, draw bigint")
-    return seen.groupBy("node").agg(F.min_by("target", "draw").alias("target"))
+    drawn = drawn.withColumn("lanes", lane_bit("edge"))
+    seen = drawn.mapInArrow(_least_in_sight, f"node {node_type}, target {node_type}, draw bigint, lanes bigint")
+    return seen.groupBy("node").agg(F.min_by("target", "draw").alias("target"), F.bit_or("lanes").alias("lanes"))
 
 
 def _least_in_sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of some edges, the node with the least draw that those edges connect it to."""
+    """For each node of some edges, the node with the least draw that they connect it to, and their lanes at it."""
     while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
         edges = pa.Table.from_batches(chunk)
         ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks).combine_chunks().dictionary_encode()
@@ -67,7 +71,9 @@ def _least_in_sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         by_draw = np.argsort(draws)
         roots = by_draw[_least_connected(*np.split(np.argsort(by_draw)[ends.indices], 2), len(draws))]
         nodes, targets = ends.dictionary.take(by_draw), ends.dictionary.take(roots)
-        yield pa.record_batch([nodes, targets, pa.array(draws[roots])], names=["node", "target", "draw"])
+        lanes = np.zeros_like(draws)
+        np.bitwise_or.at(lanes, ends.indices.to_numpy(), np.tile(edges["lanes"].to_numpy(), 2))
+        yield pa.record_batch({"node": nodes, "target": targets, "draw": draws[roots], "lanes": lanes[by_draw]})
 
 
 def _least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:

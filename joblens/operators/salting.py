@@ -15,25 +15,39 @@ from pyspark.sql import functions as F
 from joblens import scratch
 from joblens.operators.reshape import attach
 
+# One column or several.
+Names = str | Sequence[str]
+
 TILE = ("left_block", "right_block")
 
 _LANE_COUNT = 64
 
 
-def lanes(spread_by: str) -> Column:
+def lanes(spread_by: Names) -> Column:
     """The aggregate ``lanes``: a bit for each lane taken by the rows, which ``spread_by`` tells apart."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _lane(spread_by))).alias("lanes")
+    return F.bit_or(lane_bit(spread_by)).alias("lanes")
+
+
+def lane_bit(spread_by: Names) -> Column:
+    """One row's part of `lanes`."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), _lane(spread_by))
 
 
 def with_all_lanes(per_key: DataFrame) -> DataFrame:
-    """For a table that was not aggregated from the rows, and so cannot know their lanes."""
+    """For a table that meets a stream, whose lanes cannot be known beforehand."""
     return per_key.withColumn("lanes", F.lit(-1).cast("long"))
 
 
-def attach_salted(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def attach_salted(rows: DataFrame, per_key: DataFrame, key: Names, spread_by: Names, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per key and its `lanes`. Null keys match each other."""
     copies = _split_lanes(_split_lanes(per_key.withColumn("lane", F.lit(0)), bits=8), bits=1).drop("lanes")
-    return attach(rows.withColumn("lane", _lane(spread_by)), copies, [key, "lane"], how).drop("lane")
+    return attach(rows.withColumn("lane", _lane(spread_by)), copies, [*_listed(key), "lane"], how).drop("lane")
+
+
+def look_up_salted(rows: DataFrame, per_key: DataFrame, key: Names, spread_by: Names, how: str = "inner") -> DataFrame:
+    """`attach_salted` for a table that was not aggregated from ``rows``. They are read once more, for their lanes."""
+    taken = rows.groupBy(*_listed(key)).agg(lanes(spread_by))
+    return attach_salted(rows, attach(per_key, taken, _listed(key)), key, spread_by, how)
 
 
 def in_tiles(
@@ -84,5 +98,9 @@ def _split_lanes(per_key: DataFrame, bits: int) -> DataFrame:
     return split.withColumn("lane", F.col("lane") + F.col("_at").cast("int")).drop("_at")
 
 
-def _lane(spread_by: str) -> Column:
-    return F.pmod(F.xxhash64(F.lit("lane"), spread_by), F.lit(_LANE_COUNT)).cast("int")
+def _lane(spread_by: Names) -> Column:
+    return F.pmod(F.xxhash64(F.lit("lane"), *_listed(spread_by)), F.lit(_LANE_COUNT)).cast("int")
+
+
+def _listed(names: Names) -> list[str]:
+    return [names] if isinstance(names, str) else list(names)
