@@ -26,7 +26,8 @@ from joblens.functions.names import employer
 from joblens.functions.skills import skill_set
 from joblens.functions.text import PLACEHOLDERS, unless_placeholder, words
 from joblens.operators.components import connected_components
-from joblens.operators.reshape import attach, constant_rows, fan_out
+from joblens.operators.reshape import constant_rows, fan_out
+from joblens.operators.salting import attach_salted, lanes, look_up_salted
 from joblens.plans.listings import SHORTEST_TITLE, read_listings, with_combined_skills, with_salary
 from joblens.schemas import SOURCES
 
@@ -66,8 +67,9 @@ def filler_words(profiles: DataFrame, least_unsteady: float = 0.5) -> DataFrame:
 def with_title_key(profiles: DataFrame, fillers: DataFrame) -> DataFrame:
     """Replace ``title_words`` by a hash of those that are no fillers; null if none is left."""
     identity = [name for name in profiles.columns if name != "title_words"]
+    uses = profiles.select(*identity, F.explode_outer("title_words").alias("word"))
     return (
-        attach(profiles.withColumn("word", F.explode_outer("title_words")), fillers, ["word"], "left")
+        look_up_salted(uses, fillers, "word", "profile", "left")
         .groupBy(*identity)
         .agg(F.bit_xor(F.when(F.isnotnull("word") & F.isnull("unsteady"), F.xxhash64("word"))).alias("title_key"))
     )
@@ -79,7 +81,8 @@ def rule_blocks(profiles: DataFrame) -> DataFrame:
     ``band`` is the order of magnitude of the product of the values' frequencies.
     """
     values = profiles.unpivot(["profile", "source"], list(FIELDS), "field", "value").where(F.isnotnull("value"))
-    counted = attach(values, values.groupBy("field", "value").count(), ["field", "value"])
+    frequencies = values.groupBy("field", "value").agg(F.count("*").alias("count"), lanes("profile"))
+    counted = attach_salted(values, frequencies, ["field", "value"], "profile")
     described = counted.groupBy("profile", "source").agg(
         *[F.max(F.when(F.col("field") == name, F.col("value"))).alias(name) for name in FIELDS],
         *[F.max(F.when(F.col("field") == name, F.log10("count"))).alias(f"{name}_frequency") for name in FIELDS],
@@ -105,11 +108,12 @@ def shared_blocks(blocks: DataFrame) -> DataFrame:
     witnessed = [F.count(F.when(F.col("source") == source, F.col("witness"))).alias(source) for source in SOURCES]
     return (
         blocks.groupBy("rule", "band", "block", "witness")
-        .agg(F.count("*").alias("profiles"), F.min("profile").alias("first_profile"), *witnessed)
+        .agg(F.count("*").alias("profiles"), F.min("profile").alias("first_profile"), lanes("profile"), *witnessed)
         .groupBy("rule", "band", "block")
         .agg(
             F.sum("profiles").alias("profiles"),
             F.min("first_profile").alias("first_profile"),
+            F.bit_or("lanes").alias("lanes"),
             cross_source_pairs([F.sum(source) for source in SOURCES]).alias("pairs"),
             F.sum(cross_source_pairs([F.col(source) for source in SOURCES])).alias("agreeing_pairs"),
         )
@@ -148,18 +152,22 @@ def cross_source_matches(listings: DataFrame, least_trust: float = 0.7) -> DataF
 
     blocks = scratch.checkpoint(rule_blocks(keyed))
     shared = scratch.checkpoint(shared_blocks(blocks))
-    trusted = attach(shared, rule_trust(shared).where(F.col("trust") >= least_trust), ["rule", "band"])
-    edges = blocks.join(trusted, ["rule", "block"]).select("profile", "first_profile").toDF("a", "b")
+    # A band is the order of magnitude of a product of three counts, so a rule has fewer than 60.
+    trusted_bands = F.broadcast(scratch.stage(rule_trust(shared).where(F.col("trust") >= least_trust)))
+    trusted = shared.join(trusted_bands, ["rule", "band"]).select("rule", "block", "first_profile", "lanes")
+    edges = attach_salted(blocks, trusted, ["rule", "block"], "profile").select("profile", "first_profile")
 
-    members = attach(described, connected_components(edges).withColumnRenamed("node", "profile"), ["profile"])
+    components = connected_components(edges.toDF("a", "b")).withColumnRenamed("node", "profile")
+    members = look_up_salted(described, components, "profile", "row_id")
     members = scratch.checkpoint(members.select(*shown, "position", "component"))
     vacancies = members.groupBy("component").agg(
         F.min_by("source", "position").alias("match_source"),
         F.min_by("row_id", "position").alias("match_row_id"),
         F.count("*").alias("listings"),
         F.size(F.collect_set("source")).alias("sources"),
+        lanes("row_id"),
     )
-    return attach(members, vacancies.where(F.col("sources") > 1), ["component"]).drop("position", "component")
+    return attach_salted(members, vacancies.where("sources > 1"), "component", "row_id").drop("position", "component")
 
 
 def match_reworded_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """A specialty classifier learned from stored labels, without the keyword rules.
 
 Every title word, pair of neighbouring title words and skill votes for the label it most often came with, the
-more strongly the less often that was wrong. The model is a table and is applied by a join, so neither the
-vocabulary nor the number of labels has to fit in one machine.
+more strongly the less often that was wrong. The model is a table and is applied by a salted join, so neither
+the vocabulary nor the postings with a common word have to fit in one machine.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from joblens.functions.skills import skill_tokens
 from joblens.functions.text import UNKNOWN, or_empty, words
 from joblens.learning.holdout import on_test_rows, report_scores, role, train_rows
 from joblens.operators.ranking import commonest
+from joblens.operators.salting import look_up_salted
 from joblens.plans.archive import read_postings
 
 # Votes are whole numbers, so that their sum does not depend on the order in which tasks add them.
@@ -47,9 +48,9 @@ def fit_votes(labelled: DataFrame) -> DataFrame:
 def predict(rows: DataFrame, votes: DataFrame) -> DataFrame:
     """Replace ``cues`` by ``predicted``, null if no cue is known. The other columns must identify a row."""
     identity = [name for name in rows.columns if name != "cues"]
+    shown = rows.select(*identity, F.explode_outer("cues").alias("cue"))
     return (
-        rows.select(*identity, F.explode_outer("cues").alias("cue"))
-        .join(votes, "cue", "left")
+        look_up_salted(shown, votes, "cue", identity, "left")
         .groupBy(*identity, "label")
         .agg(F.coalesce(F.sum("vote"), F.lit(-1)).alias("votes"))
         .groupBy(*identity)

@@ -10,7 +10,7 @@ from joblens.functions.evaluation import once
 from joblens.functions.skills import skill_set
 from joblens.functions.text import NOT_SPECIFIED, UNKNOWN, strip, words
 from joblens.operators.components import connected_components
-from joblens.operators.reshape import attach
+from joblens.operators.salting import attach_salted, lanes, look_up_salted
 from joblens.operators.set_similarity import nearest_of_other_owners, similar_pairs
 from joblens.plans.archive import read_postings, with_employer
 from joblens.plans.listings import NO_SALARY, OK, read_listings, with_verdict
@@ -29,10 +29,10 @@ def with_vacancy(listings: DataFrame) -> DataFrame:
     """
     name = ["title", "company"]
     is_named = ~F.col("company").isin("", UNKNOWN, NOT_SPECIFIED) & (F.col("title") != NOT_SPECIFIED)
-    named = listings.where(is_named).select(*name, F.col("url").alias("a"))
-    edges = attach(named, named.groupBy(*name).agg(F.min("a").alias("b")), name)
+    named = listings.where(is_named).select(*name, "row_id", F.col("url").alias("a"))
+    edges = attach_salted(named, named.groupBy(*name).agg(F.min("a").alias("b"), lanes("row_id")), name, "row_id")
     components = connected_components(edges).withColumnRenamed("node", "url")
-    labelled = attach(listings, components, ["url"], "left")
+    labelled = look_up_salted(listings, components, "url", "row_id", "left")
     return labelled.withColumn("vacancy", F.coalesce("component", "url")).drop("component")
 
 
@@ -44,8 +44,9 @@ def clusters(listings: DataFrame) -> DataFrame:
         F.min_by("source", "position").alias("cluster_source"),
         F.min_by("row_id", "position").alias("cluster_row_id"),
         F.count("*").alias("cluster_size"),
+        lanes("row_id"),
     )
-    return attach(members, per_cluster, ["vacancy"]).drop("position", "vacancy")
+    return attach_salted(members, per_cluster, "vacancy", "row_id").drop("position", "vacancy")
 
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
