@@ -36,7 +36,7 @@ SPECIALTY_KEYWORDS = {
     "Business Analyst": ("business analyst", "system analyst", "бизнес-аналитик", "системный аналитик", "bpmn"),
     "Architect / Tech Lead": ("architect", "tech lead", "team lead", "архитектор", "тимлид", "техлид"),
     "IT Management": (" cto ", " cio ", "engineering manager", "head of it", "ит-директор", "технический директор"),
-    "Marketing / Growth (tech)": (" seo", "growth", "digital marketing", "интернет-маркетолог", "таргетолог"),
+    "Marketing / Growth (tech)": (" seo", "growth hack", "digital marketing", "интернет-маркетолог", "таргетолог"),
     "IT / Digital (general)": (" it ", " it-", " ит ", " ит-", "информационных технологий", "информационных систем"),
     "Software Engineer": ("software", "developer", "programmer", "разработчик", "программист"),
 }
@@ -63,19 +63,59 @@ TOOLS = {
 # A tool stands alone, or opens a compound such as "python-разработчик".
 _TOOL_FORMS = (" {} ", " {}-")
 
+# What a specialty works on. An English subject counts when one of the `_ROLES` follows it, as in "release engineer".
+# A Russian one is a stem, which starts a word in any case, as in "инженер по развёртыванию".
+SUBJECTS = {
+    "Data Science / ML": "ai, llm, deep learning, model, speech, applied, нейросет, обучению модел, компьютерного зрен",
+    "Data Engineer": "big data, data platform, data warehouse, data pipeline, ingestion, больших данных, витрин данных",
+    "Data Analyst / BI": "analytics, insights, dashboard, business intelligence, продуктовый аналитик, по отчёт",
+    "Security": "soc, incident, vulnerability, malware, identity, кибербезопасн, уязвимост, угроз, криптограф",
+    "DevOps / SRE": "platform, infrastructure, cloud, release, build, deploy, deployment, развёртыван, релиз-инженер",
+    "Network": "noc, wireless, voip, сетевого оборудован, маршрутизац, телекоммуникац",
+    "SysAdmin": "linux, windows, workstation, virtualization, администратор сервер, виртуализац",
+    "IT Support": "help desk, ticket desk, desktop support, technical support, заявкам пользовател, эникей",
+    "QA / Testing": "test, testing, автотест, тест-кейс",
+    "Embedded / IoT": "hardware, robotics, device driver, плис, схемотехн, асу тп",
+    "Game Development": "gameplay, graphics, rendering, левел-дизайн, игровых механик, игрового движк",
+    "Mobile": "tablet app, phone app, wearables",
+    "Backend": "api, microservices, integration, серверной части, микросервис",
+    "UX / UI": "interface, interaction, user experience, юзабилити, продуктовый дизайнер",
+    "Frontend": "browser app, web app, markup, вёрстк, клиентской части",
+    "Database / DBA": "replication, sql, репликац",
+    "Technical Writer": "documentation, docs, manuals, технической документац",
+    "Product": "product, продуктовый менеджер, руководитель продукт",
+    "Project Manager": "project, program, delivery, agile, sprint, координатор проект, менеджер внедрен, скрам",
+    "Business Analyst": "requirements, workflow, business process, бизнес-процесс, постановщик задач",
+    "Architect / Tech Lead": "chapter, руководитель группы разработк, руководитель команды разработк",
+    "IT Management": "руководитель ит, начальник отдела автоматизац, директор по цифров",
+    "Marketing / Growth (tech)": "growth, search traffic, ppc, crm, технический маркетолог, контекстной реклам",
+    "IT / Digital (general)": "digital, digital services, computer, информатизац, цифровизац, эвм",
+}
+_ROLES = """administrator analyst author coach coordinator designer developer engineer facilitator lead manager officer
+    operator responder scientist specialist strategist technician""".split()
+
 
 def keyword_rules() -> list[dict]:
-    """Narrow jobs by name, then tools, then the general jobs."""
+    """Narrow jobs by name, then by their subject, then tools, then the general jobs."""
     narrow = [(label, words) for label, words in SPECIALTY_KEYWORDS.items() if label not in _GENERAL]
+    subjects = [(label, _job_names(SUBJECTS[label].split(", "))) for label in SUBJECTS]
     tools = [(label, [form.format(tool) for tool in TOOLS[label].split() for form in _TOOL_FORMS]) for label in TOOLS]
     general = [(label, SPECIALTY_KEYWORDS[label]) for label in _GENERAL]
     return [
         {"priority": priority, "label": label, "pattern": pattern}
-        for priority, (label, patterns) in enumerate([*narrow, *tools, *general], 1)
+        for priority, (label, patterns) in enumerate([*narrow, *subjects, *tools, *general], 1)
         for pattern in patterns
     ]
 
 
+def _job_names(subjects: list[str]) -> list[str]:
+    """All names that the subjects give, except those that a narrow keyword decides already."""
+    english = [f" {subject} {role}" for subject in subjects if subject.isascii() for role in _ROLES]
+    russian = [f" {stem}".replace("ё", letter) for stem in subjects if not stem.isascii() for letter in "ёе"]
+    taken = [word for label, words in SPECIALTY_KEYWORDS.items() if label not in _GENERAL for word in words]
+    return [name for name in dict.fromkeys(english + russian) if not any(word in name for word in taken)]
+
+
 def specialty_rules(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(keyword_rules()), TABLES["specialty_rules"])
 

@@ -15,6 +15,12 @@ CASES = [
     ("Senior Python", None, "Software Engineer"),
     ("Java-инженер", None, "Software Engineer"),
     ("Developer", "Spring, Java", "Backend"),
+    ("Release Engineer", "Python", "DevOps / SRE"),
+    ("Senior Analytics Manager", None, "Data Analyst / BI"),
+    ("Специалист по вёрстке", None, "Frontend"),
+    ("Специалист по верстке", None, "Frontend"),
+    ("Cook", "career growth, cloud kitchen", "Other"),
+    ("Front Desk Manager", None, "Other"),
     ("Автомобильный механик", None, "Other"),
     ("Community Manager", None, "Other"),
     (None, None, "Other"),
