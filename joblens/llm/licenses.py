@@ -14,7 +14,7 @@ from joblens.llm.batches import lists_of, over_texts, struct_of
 from joblens.llm.tables import with_fields
 from joblens.llm.templates import TemplateAutomaton, plain_words
 
-MENTION, NOTICE = "mention", "notice"
+MENTION, NOTICE, TAG = "mention", "notice", "tag"
 
 _MATCH = "struct<label:string,kind:string,first_word:long,last_word:long,fixed_words:long>"
 _WORDS_FOR_EVEN_ODDS = 3
@@ -93,14 +93,41 @@ NOTICES = (
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies""",
     ),
     LicenseTemplate("mpl-2.0", "is subject to the terms of the Mozilla Public License, <<v.|version>> 2.0"),
+    LicenseTemplate("epl", f"[[made]] {_UNDER} Eclipse Public License [[Version|v.]] <<1.0|2.0|v1.0|v2.0>>"),
+    LicenseTemplate("bsl-1.0", f"{_UNDER} Boost Software License, [[Version]] 1.0"),
+    LicenseTemplate("odbl-1.0", f"[[made]] {_UNDER} [[Open Data Commons]] Open Database License [[(ODbL)]]"),
+    LicenseTemplate(
+        "gfdl",
+        """Permission is granted to copy, distribute and/or modify this <<1-3>> under the terms of the GNU Free
+        Documentation License""",
+    ),
+    LicenseTemplate(
+        "zlib",
+        """Permission is granted to anyone to use this <<1-2>> for any purpose, including commercial applications, and
+        to alter it and redistribute it freely, subject to the following restrictions""",
+    ),
     LicenseTemplate("unlicense", "This is free and unencumbered <<1-2>> released into the public domain"),
     LicenseTemplate("cc0", f"<<{_UNDER} CC0 [[1.0]]|CC0 1.0 Universal>>"),
     *(_creative_commons(*terms.split()) for terms in ("", "SA", "NC", "ND", "NC SA", "NC ND")),
     LicenseTemplate("all-rights-reserved", "[[Copyright <<1-10>>]] All rights reserved"),
 )
 
+# The SPDX identifiers by which source files state their license, where the label is not just the identifier.
+_SPDX_SPELLINGS = {
+    "lgpl": "LGPL-<<2.0|2.1|3.0>>",
+    "epl": "EPL-<<1.0|2.0>>",
+    "gfdl": "GFDL-<<1.1|1.2|1.3>>",
+    "cc0": "CC0-1.0",
+    **{notice.label: f"{notice.label}-<<2.0|2.5|3.0|4.0>>" for notice in NOTICES if notice.label.startswith("cc-by")},
+}
+TAGS = tuple(
+    LicenseTemplate(label, f"SPDX-License-Identifier: {_SPDX_SPELLINGS.get(label, label)} [[only|or-later]]", TAG)
+    for label in sorted({notice.label for notice in NOTICES} - {"all-rights-reserved"})
+)
+TEMPLATES = MENTIONS + NOTICES + TAGS
+
 
-def scan_licenses(documents: DataFrame, templates: Sequence[LicenseTemplate] = MENTIONS + NOTICES) -> DataFrame:
+def scan_licenses(documents: DataFrame, templates: Sequence[LicenseTemplate] = TEMPLATES) -> DataFrame:
     """Every row with what the ``templates`` find in its whole ``text``, however long.
 
     - ``n_words``: runs of ASCII letters and digits and of anything beyond ASCII.

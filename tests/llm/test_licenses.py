@@ -60,6 +60,13 @@ def test_notices_need_their_mandatory_wording(spark):
         "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International": ["cc-by-nc-sa"],
         "Licensed under the Apache License, Version 2.0.": ["apache", "apache-2.0"],
         "licensed under the GNU General Public License, version 3": ["gpl", "gpl-3.0"],
+        "made available under the terms of the Eclipse Public License v. 2.0": ["epl"],
+        "Distributed under the Boost Software License, Version 1.0.": ["bsl-1.0"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later": ["gpl-2.0"],
+        "# SPDX-License-Identifier: LGPL-2.1-only": ["lgpl"],
+        "/* SPDX-License-Identifier: BSD-3-Clause */": ["bsd-3-clause"],
+        "SPDX-License-Identifier: CC-BY-SA-4.0": ["cc-by", "cc-by-sa"],
+        "Every file needs an SPDX-License-Identifier, such as MIT.": [],
         "Copyright 2031 Nobody. All rights reserved.": ["all-rights-reserved"],
     }
     scanned = {row["text"]: row for row in records(scan_licenses(documents_of(spark, list(cases))))}
