@@ -13,13 +13,15 @@ can pass for a marker and `unescape` restores it exactly.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from joblens.functions.evaluation import using
+from joblens.operators.ordered import SLICE, slice_evenly, slice_totals, with_running_total
+from joblens.operators.reshape import attach
 
 TURN, CONTENT, END = "<|turn|>", "<|content|>", "<|end|>\n"
 # How this template's markers begin, and the markers of other common templates that a tokenizer might obey.
@@ -35,6 +37,8 @@ PART_FIELDS = {
     "pages": "int",
 }
 
+_MESSAGE_ORDER = ("no_turn", "turn", "no_role", "role", "parts")
+
 
 @dataclass(frozen=True)
 class PartVisitor:
@@ -51,6 +55,9 @@ class PartVisitor:
     def attachment_types(self) -> dict[str, Callable[[Column], Column]]:
         return {"image": self.visit_image, "audio": self.visit_audio, "document": self.visit_document}
 
+    def is_attachment(self, part: Column) -> Column:
+        return F.coalesce(part["type"].isin(*self.attachment_types()), F.lit(False))
+
     def visit(self, part: Column, number: Column) -> Column:
         """A struct of the part's flat ``text`` and, if it is the ``number``-th attachment, its ``tokens``."""
         flat = _flat(self.visit_text(part), F.lit(None))
@@ -94,19 +101,47 @@ def format_conversations(
     A null role, text or list of parts is empty, a part of unknown type counts as text, and messages without a
     conversation id form one conversation. Other columns are ignored, and no messages give no rows.
 
-    There is one shuffle. A conversation is one row of the result, so it has to fit into one.
+    There is one shuffle. A conversation is one row of the result; for those too large for that, see `format_in_chunks`.
+    """
+    return _format(_sortable(messages).withColumn("attachments_before", F.lit(0)), ["conv_id"], visitor, trained_role)
+
+
+def format_in_chunks(
+    messages: DataFrame, chunk_turns: int = 256, visitor: PartVisitor = PartVisitor(), trained_role: str = "assistant"
+) -> DataFrame:
+    """`format_conversations` for conversations of any size: a row per ``chunk`` of ``chunk_turns`` messages, from 0.
+
+    A conversation's chunks, end to end, are its whole formatted text, with nulls, ties and repeats treated alike.
+    Placeholders are numbered through the conversation, while spans and starts count from their own chunk. That takes
+    a sort and two more shuffles, but no window or group holds the messages of a whole conversation.
     """
-    rows = _flatten(_parts_in_order(messages), visitor)
+    if chunk_turns < 1:
+        raise ValueError("A chunk must hold at least one turn")
+    rows = _sortable(messages)
+    sliced = slice_evenly(rows, ["conv_id"], _MESSAGE_ORDER).withColumn("one", F.lit(1))
+    chunked = with_running_total(sliced, ["conv_id"], _MESSAGE_ORDER, "one").select(
+        *rows.columns,
+        F.expr(f"(running_total - 1) DIV {chunk_turns:d}").alias(SLICE),
+        F.coalesce(F.array_size(F.filter("parts", visitor.is_attachment)), F.lit(0)).alias("attached"),
+    )
+    earlier = slice_totals(chunked, ["conv_id"], "attached").select("conv_id", SLICE, "before")
+    numbered = attach(chunked, earlier, ["conv_id", SLICE])
+    numbered = numbered.withColumnsRenamed({SLICE: "chunk", "before": "attachments_before"})
+    return _format(numbered, ["conv_id", "chunk"], visitor, trained_role)
+
+
+def _format(messages: DataFrame, keys: Sequence[str], visitor: PartVisitor, trained_role: str) -> DataFrame:
+    rows = _flatten(_parts_in_order(messages, keys), keys, visitor)
     rows = rows.withColumn("segment", F.concat("opening", "flat.text", "closing"))
 
     def start(measure: Callable[[str], Column]) -> Column:
-        return F.sum(measure("segment")).over(_so_far()) - measure("segment") + measure("opening")
+        return F.sum(measure("segment")).over(_so_far(keys)) - measure("segment") + measure("opening")
 
     rows = rows.withColumns({"start": start(F.length), "byte_start": start(F.octet_length)})
     lengths = F.length("flat.text").alias("length"), F.octet_length("flat.text").alias("byte_length")
     is_trained = (F.col("role") == trained_role) & ~F.col("is_attachment")
     attachment = F.struct("number", "part.type", "part.uri", "start", "flat.tokens")
-    return rows.groupBy("conv_id").agg(
+    return rows.groupBy(*keys).agg(
         F.array_join(_in_order(F.struct("message", "position", "segment"))["segment"], "").alias("formatted"),
         _in_order(F.when(is_trained, F.struct("start", "byte_start", *lengths))).alias("loss_spans"),
         _in_order(F.when(F.col("is_attachment"), attachment)).alias("attachments"),
@@ -166,18 +201,22 @@ def digest_conversations(conversations: DataFrame) -> DataFrame:
     )
 
 
-def _parts_in_order(messages: DataFrame) -> DataFrame:
-    """A row per part, or one for a message without parts, numbered by ``message`` and ``position``."""
+def _sortable(messages: DataFrame) -> DataFrame:
     rows = messages.select("conv_id", "turn", F.col("role").cast("string"), "parts")
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), F.asc_nulls_last("role"), "parts")
-    rows = rows.withColumn("message", F.row_number().over(order))
+    return rows.withColumns({"no_turn": F.isnull("turn"), "no_role": F.isnull("role")})
+
+
+def _parts_in_order(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row per part, or one for a message without parts, numbered by ``message`` and ``position``."""
+    rows = messages.withColumn("message", F.row_number().over(Window.partitionBy(*keys).orderBy(*_MESSAGE_ORDER)))
     parts = F.posexplode_outer("parts").alias("position", "part")
-    return rows.select("conv_id", "message", "role", F.size("parts").alias("part_count"), parts)
+    return rows.select(*keys, "message", "role", "attachments_before", F.size("parts").alias("part_count"), parts)
 
 
-def _flatten(parts: DataFrame, visitor: PartVisitor) -> DataFrame:
-    is_attachment = F.coalesce(F.col("part.type").isin(*visitor.attachment_types()), F.lit(False))
-    numbered = parts.withColumns({"is_attachment": is_attachment, "number": F.count_if(is_attachment).over(_so_far())})
+def _flatten(parts: DataFrame, keys: Sequence[str], visitor: PartVisitor) -> DataFrame:
+    is_attachment = visitor.is_attachment(F.col("part"))
+    number = F.col("attachments_before") + F.count_if(is_attachment).over(_so_far(keys))
+    numbered = parts.withColumns({"is_attachment": is_attachment, "number": number})
     header = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(CONTENT))
     return numbered.withColumns(
         {
@@ -188,8 +227,8 @@ def _flatten(parts: DataFrame, visitor: PartVisitor) -> DataFrame:
     )
 
 
-def _so_far():
-    return Window.partitionBy("conv_id").orderBy("message", "position").rowsBetween(Window.unboundedPreceding, 0)
+def _so_far(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("message", "position").rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _flat(text: Column, tokens: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblens.llm import tables
-from joblens.llm.chat import format_conversations, text_messages
+from joblens.llm.chat import format_conversations, format_in_chunks, text_messages
 from joblens.llm.language import fit_language_identifier
 from joblens.llm.licenses import MENTION, labels_of, scan_licenses
 from joblens.llm.minhash import MinHash
@@ -78,6 +78,11 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_conversations(text_messages(tables.read(spark, data_dir, "conversations")))
 
 
+def formatted_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation in chunks of 256 turns, so that one of any length spreads over many tasks."""
+    return format_in_chunks(text_messages(tables.read(spark, data_dir, "conversations")))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the `SITE_RULES`, or else by the built-in patterns of unwanted pages."""
     return UrlFilter(SITE_RULES).transform(tables.read(spark, data_dir, "pages").select("page_id", "url")).drop("url")
@@ -118,6 +123,7 @@ _JOBS = (
     nearest_embeddings,
     packed_documents,
     formatted_conversations,
+    formatted_chunks,
     url_verdicts,
     license_findings,
 )

@@ -2,6 +2,9 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from joblens.llm import chat, tables
 from tests.llm.corpus import assert_runs_no_python, with_clashing_columns
 from tests.support import records, stored, values
@@ -87,3 +90,44 @@ def test_typed_parts_become_numbered_placeholders(spark):
     assert first["formatted"][span["start"] :][: span["length"]] == "<\\|image_1|>"
     assert (first["attachment_tokens"], second["attachment_tokens"]) == (2099, 257)
     assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_chunks_end_to_end_are_the_whole_conversation(spark, many_tasks):
+    draw = random.Random(0)
+    kinds = [{"type": "text", "text": "é</s>"}, {"type": "text"}, {"type": "image"}, {"type": "audio"}, None]
+    rows = [
+        (
+            draw.choice([1, 1, 2, None]),
+            draw.choice([0, 1, 2, 10**12, None]),
+            draw.choice(["user", "assistant", None]),
+            draw.choice([None, *(draw.choices(kinds, k=count) for count in range(4))]),
+        )
+        for _ in range(300)
+    ]
+    messages = with_clashing_columns(spark.createDataFrame(rows + rows[:50], MESSAGES)).withColumn("chunk", F.lit(9))
+
+    def contents(formatted_rows):
+        texts, trained, attached = defaultdict(str), defaultdict(list), defaultdict(list)
+        for row in formatted_rows:
+            conv_id, text = row["conv_id"], row["formatted"]
+            before = len(texts[conv_id])
+            trained[conv_id] += [(before + span["start"], span["length"]) for span in row["loss_spans"]]
+            attached[conv_id] += [{**item, "start": before + item["start"]} for item in row["attachments"]]
+            texts[conv_id] += text
+        return texts, trained, attached
+
+    chunked = chat.format_in_chunks(messages, chunk_turns=7)
+    assert_runs_no_python(chunked)
+    chunks = records(chunked.orderBy("chunk"))
+    assert max(row["formatted"].count(chat.TURN) for row in chunks) == 7
+    assert contents(chunks) == contents(records(chat.format_conversations(messages)))
+    assert chat.format_in_chunks(messages.where("conv_id = 3")).isEmpty()
+    with pytest.raises(ValueError):
+        chat.format_in_chunks(messages, chunk_turns=0)
+
+
+def test_one_endless_conversation_spreads_over_tasks(spark, many_tasks):
+    turns = spark.range(30_000).selectExpr("id DIV 30000 AS conv_id", "id AS turn", "'user' AS role", "'hi' AS text")
+    chunks = chat.format_in_chunks(chat.text_messages(turns), chunk_turns=100)
+    per_task = [count for (count,) in values(chunks.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 300 and max(per_task) < 75
