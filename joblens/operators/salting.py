@@ -34,7 +34,7 @@ def lane_bit(spread_by: Names) -> Column:
 
 
 def with_all_lanes(per_key: DataFrame) -> DataFrame:
-    """For a table that meets a stream, whose lanes cannot be known beforehand."""
+    """For a table of few keys, or one that meets a stream, whose lanes cannot be known beforehand."""
     return per_key.withColumn("lanes", F.lit(-1).cast("long"))
 
 

@@ -48,7 +48,8 @@ def sketched_cutoffs(eligible: DataFrame, rank_error: float = 0.0002) -> DataFra
     salaries = scratch.checkpoint(eligible.select("source", "salary_mid"))
     salaries = salaries.withColumn("source", F.explode(F.array("source", F.lit(ALL_SOURCES))))
     estimate = F.percentile_approx("salary_mid", OUTLIER_QUANTILE, math.ceil(1 / rank_error))
-    cutoffs = scratch.stage(salaries.groupBy("source").agg(estimate.alias("cutoff")))
+    # One row for each of the six sources, and one for all.
+    cutoffs = F.broadcast(scratch.stage(salaries.groupBy("source").agg(estimate.alias("cutoff"))))
     return (
         salaries.join(cutoffs, "source")
         .groupBy("source")

@@ -73,8 +73,10 @@ def comparables(postings: DataFrame, top: int = 5, threshold: float = 0.5, least
     members = with_employer(needed).select("specialty", "posting_id", "employer", once(skill_set("skills")))
     members = members.toDF("group", "id", "owner", "items").where(F.size("items") >= least_skills)
     salaries = postings.select(F.col("posting_id").alias("other_id"), F.col("salary_mid").alias("other_salary"))
-    nearest = nearest_of_other_owners(members, threshold, top).join(salaries, "other_id")
-    return nearest.select(F.col("id").alias("posting_id"), "other_id", "similarity", "other_salary")
+    nearest = scratch.stage(nearest_of_other_owners(members, threshold, top))
+    # All postings with a common set of skills point at the same few others.
+    paid = look_up_salted(nearest, salaries, "other_id", "id")
+    return paid.select(F.col("id").alias("posting_id"), "other_id", "similarity", "other_salary")
 
 
 def comparable_postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from joblens.functions.text import folded
 from joblens.operators.ordered import slice_evenly, with_previous
 from joblens.operators.quantiles import group_quantiles
 from joblens.operators.ranking import commonest
-from joblens.operators.reshape import attach
+from joblens.operators.salting import attach_salted, lanes
 from joblens.plans.archive import read_located_postings, read_postings, with_employer
 
 
@@ -19,9 +19,9 @@ def spellings(postings: DataFrame) -> DataFrame:
     """One row per company name, with its employer's number of spellings and the most used one."""
     companies = with_employer(postings.groupBy("company").agg(F.count("*").alias("postings")))
     per_employer = companies.groupBy("employer").agg(
-        F.count("*").alias("spellings"), commonest("company", "postings").alias("main_spelling")
+        F.count("*").alias("spellings"), commonest("company", "postings").alias("main_spelling"), lanes("company")
     )
-    named = attach(companies, per_employer, ["employer"])
+    named = attach_salted(companies, per_employer, "employer", "company")
     return named.select("company", "employer", "postings", "spellings", "main_spelling")
 
 

@@ -18,7 +18,8 @@ from joblens.operators.dedup import keep_first
 from joblens.operators.keywords import OTHER, KeywordRules
 from joblens.operators.quantiles import group_quantiles, quantile
 from joblens.operators.ranking import top_overall
-from joblens.operators.reshape import attach, constant_rows, fan_out, union_all
+from joblens.operators.reshape import constant_rows, fan_out, union_all
+from joblens.operators.salting import attach_salted, lanes
 from joblens.plans import listings as steps
 from joblens.plans.ingest import read_source_files
 from joblens.schemas import POSTING_COLUMNS, SOURCES
@@ -95,12 +96,12 @@ def without_duplicates(listings: DataFrame, columns: Iterable[str]) -> DataFrame
     return first_per_name(first_per_url(listings.select(*needed))).select(*columns)
 
 
-def first_per_url(listings: DataFrame) -> DataFrame:
-    return keep_first(listings, ["url"], ["position"])
+def first_per_url(listings: DataFrame, **totals: Column) -> DataFrame:
+    return keep_first(listings, ["url"], ["position"], **totals)
 
 
-def first_per_name(listings: DataFrame) -> DataFrame:
-    return keep_first(listings, ["title", "company"], ["position"])
+def first_per_name(listings: DataFrame, **totals: Column) -> DataFrame:
+    return keep_first(listings, ["title", "company"], ["position"], **totals)
 
 
 def _is_outlier(cutoff: float | None) -> Column:
@@ -202,16 +203,14 @@ def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_duplicates(plausible: DataFrame) -> DataFrame:
     """One row per listing that a duplicate pass drops, with the pass and the listing that finally stands for it."""
     listings = plausible.select("source", "row_id", *_DUPLICATE_KEYS)
-    url_winners = first_per_url(listings)
-    kept = first_per_name(url_winners).select(
-        "title", "company", *[F.col(name).alias(f"kept_{name}") for name in ("source", "row_id", "url", "position")]
-    )
-    fate_of_url = attach(url_winners, kept, ["title", "company"]).select(
-        "url", F.col("position").alias("first_position"), "kept_source", "kept_row_id", "kept_url", "kept_position"
-    )
+    url_winners = scratch.stage(first_per_url(listings, lanes=lanes("position")))
+    keeper = {f"kept_{name}": F.col(name) for name in ("source", "row_id", "url", "position")}
+    kept = first_per_name(url_winners.drop("lanes"), lanes=lanes("url")).withColumns(keeper)
+    fates = attach_salted(url_winners, kept.select("title", "company", "lanes", *keeper), ["title", "company"], "url")
+    fate_of_url = fates.select("url", "lanes", F.col("position").alias("first_position"), *keeper)
     reason = F.when(F.col("position") == F.col("first_position"), "title_company").otherwise("url")
     return (
-        attach(listings, fate_of_url, ["url"])
+        attach_salted(listings, fate_of_url, "url", "position")
         .where(F.col("position") != F.col("kept_position"))
         .select("source", "row_id", "url", reason.alias("reason"), "kept_source", "kept_row_id", "kept_url")
     )

@@ -10,7 +10,8 @@ from joblens.functions.names import seniority
 from joblens.functions.salary import currency
 from joblens.functions.text import UNKNOWN
 from joblens.operators.quantiles import counted_quantiles, group_quantiles, quantiles_of_ranked, ranked_values
-from joblens.operators.reshape import attach, fan_out
+from joblens.operators.reshape import fan_out
+from joblens.operators.salting import look_up_salted
 from joblens.plans.archive import read_located_postings, read_postings
 
 ANY = "*"
@@ -100,7 +101,8 @@ def rank_among_peers(postings: DataFrame) -> DataFrame:
     postings = postings.select("posting_id", *market, "salary_mid")
     ranked = scratch.stage(ranked_values(postings, market, "salary_mid"))
     medians = quantiles_of_ranked(ranked, market, "salary_mid", {"peer_median": 0.5})
-    return attach(postings, attach(ranked, medians, market), [*market, "salary_mid"]).select(
+    per_salary = look_up_salted(ranked, medians, market, "salary_mid")
+    return look_up_salted(postings, per_salary, [*market, "salary_mid"], "posting_id").select(
         *postings.columns,
         F.col("n").alias("peers"),
         "peer_median",

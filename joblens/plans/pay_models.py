@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from joblens import scratch
 from joblens.operators.linear_system import solve_symmetric
-from joblens.operators.reshape import attach, fan_out
+from joblens.operators.reshape import fan_out
+from joblens.operators.salting import attach_salted, lanes
 from joblens.plans.archive import read_located_postings, read_postings
 
 # Keeps a salary that lies exactly on a fence from being dropped by a rounding error.
@@ -57,7 +58,7 @@ def trimmed_ranges(postings: DataFrame, deviations: float = 3.0) -> DataFrame:
     salaries = scratch.checkpoint(
         positive.groupBy("specialty", "salary_mid").count().withColumn("log_pay", F.log("salary_mid"))
     )
-    fences = salaries.groupBy("specialty").agg(F.avg("log_pay").alias("centre"))
+    fences = salaries.groupBy("specialty").agg(F.avg("log_pay").alias("centre"), lanes("salary_mid"))
     fences = fences.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf), "rounds": F.lit(0)})
     while True:
         fences, found = scratch.stage_measuring(_trim(salaries, fences, deviations), more=F.max("drops"))
@@ -74,7 +75,7 @@ def _trim(salaries: DataFrame, fences: DataFrame, deviations: float) -> DataFram
     inside = log_pay.between(F.col("low"), F.col("high"))
     kept_copies, offset = F.when(inside, copies), log_pay - F.col("centre")
     measured = (
-        attach(salaries, fences.select(*state), ["specialty"])
+        attach_salted(salaries, fences.select(*state, "lanes"), "specialty", "salary_mid")
         .groupBy(*state)
         .agg(
             F.sum(kept_copies).alias("kept"),
@@ -84,6 +85,7 @@ def _trim(salaries: DataFrame, fences: DataFrame, deviations: float) -> DataFram
             F.max(F.when(inside, F.col("salary_mid"))).alias("highest_kept"),
             (F.sum(kept_copies * offset) / F.sum(kept_copies)).alias("shift"),
             (F.sum(kept_copies * offset**2) / F.sum(kept_copies)).alias("square"),
+            lanes("salary_mid"),
         )
     )
     mean = F.col("centre") + F.col("shift")

@@ -12,6 +12,7 @@ from joblens.functions.skills import skill_tokens
 from joblens.operators.quantiles import group_quantiles
 from joblens.operators.ranking import top_per_group
 from joblens.operators.reshape import fan_out
+from joblens.operators.salting import attach_salted, with_all_lanes
 from joblens.plans.archive import read_postings
 from joblens.plans.dashboard import TOP_SKILLS
 
@@ -60,7 +61,8 @@ def pay_premiums(postings: DataFrame, least_postings: int = 10) -> DataFrame:
     """Per skill, the median pay and the median of pay relative to each posting's own specialty."""
     paid = postings.where(F.col("salary_mid") > 0)
     usual = scratch.stage(group_quantiles(paid, ["specialty"], "salary_mid", usual_pay=0.5).drop("n"))
-    related = paid.join(usual, "specialty").withColumn("relative_pay", F.col("salary_mid") / F.col("usual_pay"))
+    related = attach_salted(paid, with_all_lanes(usual), "specialty", ["posting_id", "salary_mid"])
+    related = related.withColumn("relative_pay", F.col("salary_mid") / F.col("usual_pay"))
     figures = posting_skills(related, "salary_mid", "relative_pay").select(
         "skill",
         fan_out({"relative": False, "pay": F.col("salary_mid")}, {"relative": True, "pay": F.col("relative_pay")}),

@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from joblens.operators.ordered import SLICE, with_running_total
 from joblens.operators.quantiles import group_quantiles
 from joblens.operators.ranking import top_per_group
 from joblens.operators.reshape import attach
-from joblens.plans import archive, crawl, listings, merge, skills
+from joblens.plans import archive, crawl, duplicates, listings, merge, pay, skills
 from joblens.sources import list_pages
 from joblens.sources.tables import read_rules, read_sources, read_table
 
@@ -82,3 +83,14 @@ def test_attaching_an_aggregate_splits_the_hot_key(spark, configure):
 def test_row_by_row_jobs_shuffle_nothing_however_small_the_input(spark, sample_root):
     plan = planned(skills.posting_skills(archive.read_postings(spark, str(sample_root / "sf0.1")), "posting_id"))
     assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize("operator", [merge.trace_duplicates, pay.rank_among_peers, duplicates.comparables])
+def test_copies_of_one_posting_spread_over_tasks_without_adaptive_help(spark, operator, many_tasks, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    alike = dict.fromkeys(["source", "url", "title", "specialty", "loc_en"], "same")
+    alike |= {"skills": "python, docker, linux", "salary_mid": 1.0}
+    own = ["id AS posting_id", "id AS row_id", "id AS position", "concat('Firm ', id % 7) AS company"]
+    copies = spark.range(4000).selectExpr(*own).withColumns({name: F.lit(value) for name, value in alike.items()})
+    per_task = [row["count"] for row in operator(copies).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) >= 3999 and max(per_task) < sum(per_task) / 3
