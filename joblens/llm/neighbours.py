@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance: cross-polytope buckets propose, exact distances decide.
 
-Rows and queries meet in *cells*. A cell is a bucket, or, if the bucket is crowded, one block of its rows against
-one block of its queries. It gives back only each query's nearest few, so candidate pairs are never listed.
+Consecutive buckets form a *district*, which a query visits once however many of them it probes. Rows and queries
+meet in *cells*. A cell is a district, or, if the district is crowded, one block of its rows against one block of its
+queries. It gives back only each query's nearest few, so candidate pairs are never listed.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens import scratch
-from joblens.llm.batches import lists_of, ranges
+from joblens.llm.batches import lists_of, ranges, struct_of
 from joblens.llm.cross_polytope import CrossPolytopeHash
 from joblens.operators.ranking import top_per_group
 from joblens.operators.salting import TILE, in_tiles
@@ -26,6 +28,8 @@ log = logging.getLogger(__name__)
 
 _FOUND = "query_id long, vec_id long, score double"
 _VALUES_AT_ONCE = 1 << 21
+_MOST_BUCKETS_PER_DISTRICT = 32
+_DISTRICTS_PER_TASK = 2
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,8 @@ class NeighbourIndex:
 
         The score is the exact distance between the original vectors, and ties go to the lesser id. A query never
         finds the row of its own id. Unusable queries, as `build_index` defines them, get no rows; rows and
-        queries that repeat an id count once, at their least distance.
+        queries that repeat an id count once, at their least distance. A task compares ``block_size`` queries with
+        as many rows at a time; the result does not depend on it.
         """
         asked = _usable(queries).withColumnRenamed("vec_id", "query_id")
         found = scratch.stage(self._search(asked, self.probes, block_size))
@@ -60,21 +65,29 @@ class NeighbourIndex:
         return found
 
     def _search(self, queries: DataFrame, probes: int, block_size: int) -> DataFrame:
-        hashing, neighbours = self.hashing, self.neighbours
-        queries = scratch.stage(queries.withColumn("buckets", _buckets(hashing, probes)))
-        visits = queries.select("query_id", "vector", F.explode("buckets").alias("bucket"))
+        neighbours, span = self.neighbours, self._buckets_per_district()
+        queries = scratch.stage(queries.withColumn("route", _route(self.hashing, probes, span)))
+        visits = queries.select("query_id", "vector", F.inline("route"))
         residents = self.entries.select("vec_id", "vector", F.explode("buckets").alias("bucket"))
-        residents = residents.join(scratch.stage(visits.select("bucket").distinct()), "bucket", "left_semi")
+        residents = residents.selectExpr("vec_id", "vector", f"bucket DIV {span} district", f"bucket % {span} slot")
+        residents = residents.join(scratch.stage(visits.select("district").distinct()), "district", "left_semi")
 
         def nearest_in_cell(asking: pa.Table, rows: pa.Table) -> pa.Table:
-            return _nearest(asking, rows, neighbours).drop_columns("row")
+            return _nearest_probed(asking, rows, neighbours, block_size)
 
-        visits, residents = in_tiles(visits, residents, "bucket", "query_id", "vec_id", block_size)
-        cells = visits.groupBy("bucket", *TILE).cogroup(residents.groupBy("bucket", *TILE))
+        cell_size = block_size * max(span // 2, 1)
+        visits, residents = in_tiles(visits, residents, "district", "query_id", "vec_id", cell_size)
+        cells = visits.groupBy("district", *TILE).cogroup(residents.groupBy("district", *TILE))
         found = cells.applyInArrow(nearest_in_cell, _FOUND).groupBy("query_id", "vec_id")
         ranked = top_per_group(found.agg(F.min("score").alias("score")), ["query_id"], ["score", "vec_id"], neighbours)
         return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
+    def _buckets_per_district(self) -> int:
+        """As many as still leave work for every task. The result does not depend on it."""
+        tasks = int(self.entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = len(self.hashing.signs) * self.hashing.buckets_per_table
+        return min(max(buckets // (_DISTRICTS_PER_TASK * tasks), 1), _MOST_BUCKETS_PER_DISTRICT)
+
 
 def build_index(
     embeddings: DataFrame,
@@ -122,6 +135,20 @@ def _buckets(hashing: CrossPolytopeHash, probes: int) -> Column:
     return probed_buckets("vector")
 
 
+def _route(hashing: CrossPolytopeHash, probes: int, span: int) -> Column:
+    """The districts of ``span`` buckets that a query visits, each with a bit for every slot ``probed`` there."""
+
+    @F.arrow_udf("array<struct<district:long,probed:long>>")
+    def visited_districts(vectors: pa.Array) -> pa.Array:
+        buckets = hashing.probes(_matrix(vectors, len(hashing.centre)), probes).reshape(len(vectors), -1)
+        districts, slots = np.divmod(np.sort(buckets), span)
+        is_first = np.diff(districts, prepend=-1) != 0
+        probed = np.bitwise_or.reduceat(1 << slots.ravel(), np.flatnonzero(is_first))
+        return lists_of(struct_of(district=districts[is_first], probed=probed), is_first.sum(axis=1))
+
+    return visited_districts("vector")
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """One row per vector, padded with zeros or cut to ``width``."""
     lengths = pc.list_value_length(vectors).to_numpy()
@@ -130,6 +157,24 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
+def _nearest_probed(queries: pa.Table, rows: pa.Table, count: int, block_size: int) -> pa.Table:
+    """Each query's ``count`` nearest ids among those ``rows`` of a district whose ``slot`` it has ``probed``."""
+
+    def blocks(side: pa.Table) -> list[pa.Table]:
+        return [side.slice(at, block_size) for at in range(0, len(side), block_size)]
+
+    probed, slots = queries["probed"].to_numpy(), rows["slot"].to_numpy()
+    parts = [_nearest(queries[:0], rows[:0], count)]
+    for slot in np.unique(slots):
+        meetings = product(blocks(queries.filter((probed >> slot) & 1 == 1)), blocks(rows.filter(slots == slot)))
+        parts += [_nearest(asking, offered, count) for asking, offered in meetings]
+    found = pa.concat_tables(parts).group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "min")])
+    found = found.rename_columns({"score_min": "score"})
+    found = found.sort_by([(name, "ascending") for name in ("query_id", "score", "vec_id")])
+    _, starts, listed = np.unique(found["query_id"].to_numpy(), return_index=True, return_counts=True)
+    return found.take(ranges(starts, np.minimum(listed, count)))
+
+
 def _nearest(queries: pa.Table, rows: pa.Table, count: int) -> pa.Table:
     """Each query's ``count`` nearest ids among ``rows``, with the exact ``score`` and the ``row`` number."""
     query_ids, row_ids = queries["query_id"].to_numpy(), rows["vec_id"].to_numpy()

@@ -43,6 +43,21 @@ def test_clustered_vectors_far_from_the_origin_with_a_mass_of_copies(spark, many
     assert recall_of(index.search(table.where("vec_id % 20 = 0"), block_size=32), vectors, range(0, 3000, 20)) >= 0.95
 
 
+def test_exactly_the_probed_buckets_are_searched_however_they_are_dealt_out(spark, configure):
+    points = np.random.RandomState(2).normal(size=(1500, 8))
+    table = spark.createDataFrame(enumerate(points.tolist()), EMBEDDINGS)
+    index = build_index(table, rows_per_bucket=32, target_recall=0.7)
+    homes, expected = index.hashing.probes(points, 1), []
+    for query in range(0, 1500, 20):
+        met = np.isin(homes, index.hashing.probes(points[[query]], index.probes)).any(axis=(1, 2))
+        nearest = sorted(set(np.flatnonzero(met)) - {query}, key=lambda key: math.dist(points[query], points[key]))
+        expected += [(query, rank, key) for rank, key in enumerate(nearest[:10], 1)]
+    for tasks, block_size in (("2", 1024), ("13", 16), ("100", 1024)):
+        configure({"spark.sql.shuffle.partitions": tasks})
+        found = index.search(table.where("vec_id % 20 = 0"), block_size)
+        assert values(found, "query_id", "rank", "vec_id") == expected
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [1.0, -1.0]), (2, [1.0, -1.0]), (3, [1.0]), (4, [5.0, 3.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
