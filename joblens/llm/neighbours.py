@@ -2,7 +2,8 @@
 
 Consecutive buckets form a *district*, which a query visits once however many of them it probes. Rows and queries
 meet in *cells*. A cell is a district, or, if the district is crowded, one block of its rows against one block of its
-queries. It gives back only each query's nearest few, so candidate pairs are never listed.
+queries. It gives back only each query's nearest few, so candidate pairs are never listed. A mass of equal vectors is
+represented by its least ids, which win every tie against the others.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from joblens import scratch
 from joblens.llm.batches import lists_of, ranges, struct_of
 from joblens.llm.cross_polytope import CrossPolytopeHash
 from joblens.operators.ranking import top_per_group
-from joblens.operators.salting import TILE, in_tiles
+from joblens.operators.salting import TILE, attach_salted, in_tiles, lanes
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +52,8 @@ class NeighbourIndex:
         as many rows at a time; the result does not depend on it.
         """
         asked = _usable(queries).withColumnRenamed("vec_id", "query_id")
-        found = scratch.stage(self._search(asked, self.probes, block_size))
+        rows = _contenders(self.entries, self.neighbours)
+        found = scratch.stage(self._search(asked, rows, self.probes, block_size))
         probes = self.probes
         # A query in a deserted region finds too few rows, and looks further until it has seen all buckets.
         while probes < self.hashing.buckets_per_table:
@@ -60,20 +62,20 @@ class NeighbourIndex:
             if asked.isEmpty():
                 break
             probes = min(4 * probes, self.hashing.buckets_per_table)
-            retried = self._search(asked, probes, block_size)
+            retried = self._search(asked, rows, probes, block_size)
             found = scratch.stage(found.join(served, "query_id", "left_semi").unionByName(retried))
         return found
 
-    def _search(self, queries: DataFrame, probes: int, block_size: int) -> DataFrame:
+    def _search(self, queries: DataFrame, rows: DataFrame, probes: int, block_size: int) -> DataFrame:
         neighbours, span = self.neighbours, self._buckets_per_district()
         queries = scratch.stage(queries.withColumn("route", _route(self.hashing, probes, span)))
         visits = queries.select("query_id", "vector", F.inline("route"))
-        residents = self.entries.select("vec_id", "vector", F.explode("buckets").alias("bucket"))
+        residents = rows.select("vec_id", "vector", F.explode("buckets").alias("bucket"))
         residents = residents.selectExpr("vec_id", "vector", f"bucket DIV {span} district", f"bucket % {span} slot")
         residents = residents.join(scratch.stage(visits.select("district").distinct()), "district", "left_semi")
 
-        def nearest_in_cell(asking: pa.Table, rows: pa.Table) -> pa.Table:
-            return _nearest_probed(asking, rows, neighbours, block_size)
+        def nearest_in_cell(asking: pa.Table, offered: pa.Table) -> pa.Table:
+            return _nearest_probed(asking, offered, neighbours, block_size)
 
         cell_size = block_size * max(span // 2, 1)
         visits, residents = in_tiles(visits, residents, "district", "query_id", "vec_id", cell_size)
@@ -112,7 +114,8 @@ def build_index(
     sample = rows.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vector").limit(sample_size).toArrow()
     centre = np.median(_matrix(sample["vector"], width), axis=0) if count else np.zeros(1)
     hashing = CrossPolytopeHash.draw(centre, tables, count / rows_per_bucket, seed)
-    entries = scratch.stage(rows.withColumn("buckets", _buckets(hashing, 1)))
+    digest = F.array(*[F.xxhash64(F.lit(half), "vector") for half in range(2)])
+    entries = scratch.stage(rows.withColumns({"buckets": _buckets(hashing, 1), "digest": digest}))
     probes, recall = _tune(hashing, sample, _true_neighbours(entries, sample, neighbours), target_recall)
     log.info("Probing %d of %d buckets per table gives a recall of %.3f", probes, hashing.buckets_per_table, recall)
     return NeighbourIndex(entries, hashing, neighbours, probes, recall)
@@ -126,6 +129,15 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
 
 
+def _contenders(entries: DataFrame, neighbours: int) -> DataFrame:
+    """The entries that can be among a query's nearest: of equal vectors the least ids, and one more for its own."""
+    ids = entries.select("digest", "vec_id")
+    placed = ids.withColumn("place", F.dense_rank().over(Window.partitionBy("digest").orderBy("vec_id")))
+    last = placed.where(F.col("place") == neighbours + 1).groupBy("digest").agg(F.min("vec_id").alias("last_id"))
+    masses = scratch.stage(last.join(ids.groupBy("digest").agg(lanes("vec_id")), "digest"))
+    return attach_salted(entries, masses, "digest", "vec_id", "left").where("last_id IS NULL OR vec_id <= last_id")
+
+
 def _buckets(hashing: CrossPolytopeHash, probes: int) -> Column:
     @F.arrow_udf("array<long>")
     def probed_buckets(vectors: pa.Array) -> pa.Array:

@@ -58,6 +58,14 @@ def test_exactly_the_probed_buckets_are_searched_however_they_are_dealt_out(spar
         assert values(found, "query_id", "rank", "vec_id") == expected
 
 
+def test_ties_within_a_mass_of_copies_go_to_the_least_ids(spark):
+    copies = [(key, [1.0, 2.0]) for key in [*range(40), 0, 0, 3]]
+    table = spark.createDataFrame([*copies, (40, [1.0, 2.5])], EMBEDDINGS)
+    nearest = {query: [key for key in range(11) if key != query][:10] for query in range(41)}
+    expected = [(query, rank, key) for query, keys in nearest.items() for rank, key in enumerate(keys, 1)]
+    assert values(build_index(table).search(table), "query_id", "rank", "vec_id") == expected
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [1.0, -1.0]), (2, [1.0, -1.0]), (3, [1.0]), (4, [5.0, 3.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
