@@ -171,7 +171,7 @@ def test_similar_pairs_are_complete(spark, members, threshold):
     assert values(similar_pairs(spark.createDataFrame(members, MEMBER_SCHEMA), threshold)) == sorted(expected)
 
 
-def test_nearest_sets_are_the_true_best_of_other_owners(spark, members):
+def assert_true_best_of_other_owners(spark, members):
     found = defaultdict(list)
     nearest = nearest_of_other_owners(spark.createDataFrame(members, MEMBER_SCHEMA), threshold=0.5, k=3)
     pairs = values(nearest, "id", "other_id", "similarity")
@@ -185,6 +185,20 @@ def test_nearest_sets_are_the_true_best_of_other_owners(spark, members):
         assert sorted(found[member_id]) == sorted(score for score in rivals if score >= 0.5)[-3:]
 
 
+def test_nearest_sets_are_the_true_best_of_other_owners(spark, members):
+    assert_true_best_of_other_owners(spark, members)
+
+
+def test_one_owners_variants_of_a_set_do_not_crowd_out_the_other_owners(spark, rng):
+    owned = [
+        (owner, [*core, f"extra {number}"])
+        for core in ("abcd", "ABCDEFGHIJKLMN")
+        for number, owner in enumerate(["agency"] * 300 + list("vwxyz"))
+    ]
+    owned += [(f"firm {number % 50}", map(str, rng.sample(range(25), rng.randint(3, 6)))) for number in range(1190)]
+    assert_true_best_of_other_owners(spark, [("g", at, owner, sorted(own)) for at, (owner, own) in enumerate(owned)])
+
+
 def test_compared_sets_grow_in_proportion_to_the_input(spark, rng):
     sets = [("g", number, "", sorted(map(str, rng.sample(range(60), 12)))) for number in range(2000)]
     table = spark.createDataFrame(sets, MEMBER_SCHEMA)
