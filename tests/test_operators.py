@@ -171,6 +171,12 @@ def test_similar_pairs_are_complete(spark, members, threshold):
     assert values(similar_pairs(spark.createDataFrame(members, MEMBER_SCHEMA), threshold)) == sorted(expected)
 
 
+def test_pairs_right_at_the_threshold_are_found_however_their_items_hash(spark):
+    items = F.array(*[F.expr(f"concat('{word}', id DIV 2)") for word in "abcdefgh"], F.expr("concat('z', id)"))
+    twins = spark.range(20_000).select(F.lit("g").alias("group"), "id", items.alias("items"))
+    assert values(similar_pairs(twins, 0.8)) == [("g", first, first + 1, 0.8) for first in range(0, 20_000, 2)]
+
+
 def assert_true_best_of_other_owners(spark, members):
     found = defaultdict(list)
     nearest = nearest_of_other_owners(spark.createDataFrame(members, MEMBER_SCHEMA), threshold=0.5, k=3)
