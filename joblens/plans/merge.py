@@ -23,7 +23,7 @@ from joblens.operators.salting import attach_salted, lanes
 from joblens.plans import listings as steps
 from joblens.plans.ingest import read_source_files
 from joblens.schemas import POSTING_COLUMNS, SOURCES
-from joblens.sources import csv_text
+from joblens.sources import csv_lines, csv_text
 from joblens.sources.csv_files import scan_source_files, write_csv
 from joblens.sources.skipped import report_skipped
 from joblens.sources.tables import read_rules, write_table
@@ -151,32 +151,38 @@ def merge_csv_folder(
     count in the order of the numbers that name them, other names first. A damaged file is skipped whole. The
     account, which is returned and written as ``merged_files``, tells what each file contributed.
     """
-    listed, texts = scan_source_files(spark, csv_dir or data_dir)
-    number = F.regexp_extract("file_name", r"\A(-?[0-9]+)\.csv\z", 1).try_cast("bigint")
-    file_id = F.struct(number.alias("number"), "file_name")
-    split = scratch.stage(csv_text.split_files(texts.withColumn("file_id", file_id)))
-    merge = _merge_records(scratch.stage(csv_text.typed_records(split)), read_rules(spark, data_dir))
+    listed, lines = scan_source_files(spark, csv_dir or data_dir)
+    records = csv_lines.split_records(lines)
+    judged = scratch.stage(csv_lines.judge_files(records))
+    typed = _with_file_id(csv_lines.typed_records(records, judged))
+    merge = _merge_records(scratch.stage(typed), read_rules(spark, data_dir), order_in_file="place")
     postings = _write_and_log(merge, scratch.stage, "position")
     write_csv(postings.drop("position"), out_dir, "postings", byte_order_mark=True)
 
-    account = write_table(_account(listed.withColumn("file_id", file_id), split, postings), out_dir, "merged_files")
+    account = write_table(_account(_with_file_id(listed), _with_file_id(judged), postings), out_dir, "merged_files")
     skipped = account.where(F.col("status") != _READ).select("source", "file_name", F.col("status").alias("problem"))
     report_skipped(skipped, out_dir, "skipped_files", warn_about_each=True)
     return account.drop("file_name")
 
 
-def _merge_records(records: DataFrame, rules: KeywordRules) -> Merge:
+def _with_file_id(rows: DataFrame) -> DataFrame:
+    named = rows.withColumn("file_name", F.substring_index("path", "/", -1)).drop("path")
+    number = F.regexp_extract("file_name", r"\A(-?[0-9]+)\.csv\z", 1).try_cast("bigint")
+    return named.withColumn("file_id", F.struct(number.alias("number"), "file_name"))
+
+
+def _merge_records(records: DataFrame, rules: KeywordRules, order_in_file: str = "record_no") -> Merge:
     listings = union_all(
-        steps.conform_source(records.where(F.col("source") == source), source, ["file_id", "record_no"])
+        steps.conform_source(records.where(F.col("source") == source), source, ["file_id", order_in_file])
         for source in SOURCES
     )
     return Merge(eligible_listings(listings, rules))
 
 
-def _account(listed: DataFrame, split: DataFrame, postings: DataFrame) -> DataFrame:
+def _account(listed: DataFrame, judged: DataFrame, postings: DataFrame) -> DataFrame:
     file = ["source", "file_id"]
     status = F.coalesce("problem", F.lit(_READ)).alias("status")
-    judged = split.select(*file, status, F.when(F.isnull("problem"), F.size("records")).cast("bigint").alias("records"))
+    judged = judged.select(*file, status, F.when(F.isnull("problem"), F.col("records")).alias("records"))
     written = postings.groupBy("source", F.col("position.file_id").alias("file_id")).agg(
         F.count("*").alias("postings"), F.sum("salary_mid").alias("salary_sum")
     )

@@ -21,6 +21,7 @@ _WRITE_OPTIONS = dict(
     header=True, escape='"', lineSep="\n", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
 )
 _READ_OPTIONS = dict(header=True, escape='"', multiLine=True)
+_LINE_SCHEMA = "source string, path string, file_size bigint, place struct<block: bigint, line: bigint>, text string"
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -33,26 +34,28 @@ def scan_csv(spark: SparkSession, path: str | list[str], schema: StructType | No
 
 
 def scan_source_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The scrapers' files ``SOURCE/*.csv`` and ``SOURCE_listings.csv``, as two tables of ``source`` and ``file_name``.
+    """The scrapers' files ``SOURCE/*.csv`` and ``SOURCE_listings.csv``, as two tables of ``source`` and ``path``.
 
-    The first lists them all. The second adds the ``content`` of those that have any, as one text each, because a
-    file is judged as a whole.
+    The first lists them all. The second has a row per line, with its ``text``, the ``file_size`` and a ``place``
+    that orders the lines of a file. Spark splits a large file over tasks.
     """
-    listed = [empty_table(spark, struct(source=TEXT, file_name=TEXT))]
-    texts = [empty_table(spark, struct(source=TEXT, file_name=TEXT, content=TEXT))]
+    listed = [empty_table(spark, struct(source=TEXT, path=TEXT))]
+    lines = [empty_table(spark, StructType.fromDDL(_LINE_SCHEMA))]
     for source in SOURCES:
         places = (files.join(folder, source), csv_path(folder, listings_table(source)))
         present = [path for path in places if files.exists(spark, path)]
         if not present:
             log.warning("Skipped source %s: it has no files in %s", source, folder)
             continue
-        scanned = spark.read.text(present, wholetext=True, pathGlobFilter="*.csv")
-        named = F.lit(source).alias("source"), F.substring_index("path", "/", -1).alias("file_name")
+        scanned = spark.read.text(present, lineSep="\n", pathGlobFilter="*.csv")
+        named = F.lit(source).alias("source")
         # A scan passes over empty files, but Spark's listing of the folder has them.
         paths = pa.table({"path": pa.array(scanned.inputFiles(), pa.string())})
-        listed.append(spark.createDataFrame(paths).select(*named))
-        texts.append(scanned.selectExpr("_metadata.file_path AS path", "value AS content").select(*named, "content"))
-    return union_all(listed), union_all(texts)
+        listed.append(spark.createDataFrame(paths).select(named, "path"))
+        file = F.col("_metadata.file_path").alias("path"), "_metadata.file_size"
+        place = F.expr("struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line)")
+        lines.append(scanned.select(named, *file, place.alias("place"), F.col("value").alias("text")))
+    return union_all(listed), union_all(lines)
 
 
 def write_csv(rows: DataFrame, folder: str | None, name: str, byte_order_mark: bool = False) -> DataFrame:

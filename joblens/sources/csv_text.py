@@ -47,19 +47,15 @@ def split_files(source_files: DataFrame) -> DataFrame:
     text = F.replace(F.regexp_replace(or_empty("content"), r"\A\ufeff", ""), F.lit("\r\n"), F.lit("\n"))
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
     header = F.get("lines", 0)
-    problem = (
-        F.when(header.isNull(), EMPTY)
-        .when(F.regexp_count("content", F.lit('"')) % 2 == 1, "open_quote")
-        .when(F.exists("lines", lambda fields: F.size(fields) > F.size(header)), "long_record")
-    )
+    problem = file_problem(header, F.regexp_count("content", F.lit('"')), F.array_max(F.transform("lines", F.size)))
     return (
         source_files.where(F.col("source").isin(*SOURCES))
-        .withColumn("lines", once(F.transform(lines, _fields)))
+        .withColumn("lines", once(F.transform(lines, split_fields)))
         .select(
             "file_id",
             "source",
             problem.alias("problem"),
-            F.transform(header, _column_name).alias("header"),
+            column_names(header).alias("header"),
             F.slice("lines", 2, F.size("lines")).alias("records"),
         )
     )
@@ -67,19 +63,49 @@ def split_files(source_files: DataFrame) -> DataFrame:
 
 def typed_records(split: DataFrame) -> DataFrame:
     """One row per record of the readable files. A column that the file or its source lacks is null."""
+    indexed = split.where(F.isnull("problem")).select("file_id", "source", "records", *column_indexes())
+    records = indexed.select("file_id", "source", *RECORD_COLUMNS, F.posexplode("records").alias("index", "fields"))
+    return records.select("file_id", (F.col("index") + 1).alias("record_no"), "source", *column_values())
+
+
+def file_problem(header: Column, quotes: Column, most_fields: Column) -> Column:
+    """Why a file with so many ``quotes``, and ``most_fields`` in a record, cannot be read; null if it can."""
+    return (
+        F.when(header.isNull(), EMPTY)
+        .when(quotes % 2 == 1, "open_quote")
+        .when(most_fields > F.size(header), "long_record")
+    )
+
+
+def column_names(header: Column) -> Column:
+    return F.transform(header, _column_name)
+
+
+def column_indexes() -> list[Column]:
+    """Where each of the `RECORD_COLUMNS` stands in the ``header``, if the ``source`` has such a column."""
 
     def index_of(name: str) -> Column:
         belongs = F.col("source").isin(*[source for source in SOURCES if name in LISTING_COLUMNS[source]])
         return F.when(belongs, F.array_position("header", name) - 1).cast("int")
 
-    indexed = split.where(F.isnull("problem")).withColumns({name: index_of(name) for name in RECORD_COLUMNS})
-    records = indexed.select("file_id", "source", *RECORD_COLUMNS, F.posexplode("records").alias("index", "fields"))
-    return records.select(
-        "file_id",
-        (F.col("index") + 1).alias("record_no"),
-        "source",
-        *[_field_value(name, F.get("fields", F.col(name))).alias(name) for name in RECORD_COLUMNS],
-    )
+    return [index_of(name).alias(name) for name in RECORD_COLUMNS]
+
+
+def column_values() -> list[Column]:
+    """The values that the `column_indexes` point at in ``fields``."""
+    return [_field_value(name, F.get("fields", F.col(name))).alias(name) for name in RECORD_COLUMNS]
+
+
+def ends_in_quotes(line: Column, begins_in_quotes: bool) -> Column:
+    """Whether a quoted field is open at the end of the line."""
+    closed_field = rf'(?:"{_QUOTED_INSIDE}"|(?!"))[^,]*+'
+    text = F.concat(F.lit('"'), line) if begins_in_quotes else line
+    return text.rlike(rf'\A(?:{closed_field},)*+"{_QUOTED_INSIDE}\z')
+
+
+def closes_quotes(line: Column) -> Column:
+    """Whether the line would end a quoted field that is open at its start."""
+    return line.rlike(rf'\A{_QUOTED_INSIDE}"')
 
 
 def _field_value(name: str, text: Column) -> Column:
@@ -87,7 +113,7 @@ def _field_value(name: str, text: Column) -> Column:
     return to_number(text) if name in _BOUNDS else F.when(~text.isin(*_NULL_TEXTS), text)
 
 
-def _fields(line: Column) -> Column:
+def split_fields(line: Column) -> Column:
     def unquoted(field: Column) -> Column:
         inside = F.regexp_replace(field, rf'\A"({_QUOTED_INSIDE})"', "$1")
         return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

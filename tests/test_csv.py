@@ -1,14 +1,18 @@
 """CSV in and out. The damaged files here are made up for the tests."""
 
 import csv
+import random
 from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from joblens.plans.dashboard import Selection, export_selection_csv, market_report
 from joblens.plans.ingest import read_source_files
 from joblens.plans.merge import merge_csv_folder
+from joblens.sources import csv_lines, csv_text
+from joblens.sources.csv_files import scan_source_files
 from joblens.sources.skipped import warn_in_task
 from joblens.sources.tables import read_table
 from tests import plain_readers
@@ -111,6 +115,35 @@ def test_damaged_files_on_disk_are_skipped_whole_and_all_are_accounted_for(spark
     assert parts and all(part.read_bytes().startswith("\ufeffurl,".encode()) for part in parts)
 
 
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    (tmp_path / "card_listings.csv").write_text("Title,Salary\n" + "Developer,5000\n" * 2000)
+    _, lines = scan_source_files(spark, str(tmp_path))
+    per_task = [count for (count,) in values(lines.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 2001 and max(per_task) < 400
+
+
+def test_files_split_at_any_line_read_as_they_do_whole(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "1"})
+    # Made-up jumbles of quotes, commas and line breaks, most of them damaged on purpose.
+    rng, pieces = random.Random(7), ['"', '""', ',"', '",', ",", "\n", "\n", "\r\n", "\r", "a", "ё"]
+    texts = [rng.choice(["", "\ufeff"]) + "".join(rng.choices(pieces, k=size)) for size in [9] * 20 + [200] * 8]
+    texts += ['a,b\n"' + "long\n" * 70 + '",1\n2,3\r', 'a,b\n5" disk,1\n"never closed,2\n3,4\n']
+    (tmp_path / "card").mkdir()
+    for file_id, text in enumerate(texts):
+        (tmp_path / "card" / f"{file_id}.csv").write_bytes(text.encode())
+    split = csv_lines.split_records(scan_source_files(spark, str(tmp_path))[1])
+    judged = {int(Path(row["path"]).stem): row for row in csv_lines.judge_files(split).collect()}
+    found = sorted(split.collect(), key=lambda row: row["place"])
+
+    whole = pa.table({"file_id": range(len(texts)), "source": ["card"] * len(texts), "content": texts})
+    for file in csv_text.split_files(spark.createDataFrame(whole)).collect():
+        verdict = judged.get(file["file_id"], {"problem": csv_text.EMPTY, "header": None})
+        assert (verdict["problem"], verdict["header"]) == (file["problem"], file["header"])
+        own = [row["fields"] for row in found if row["path"].endswith(f"/{file['file_id']}.csv")]
+        assert own[1:] == (file["records"] or [])
+
+
 def test_every_skipped_file_gets_a_warning(caplog):
     batch = pa.record_batch({"file_id": range(1500)})
     assert list(warn_in_task(iter([batch]))) == [batch]
