@@ -182,19 +182,39 @@ def read_loss_texts(formatted: Column, spans: Column) -> Column:
 
 def digest_conversations(conversations: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests read back from `format_conversations`, to audit it against its input."""
-    read = conversations.select(
-        "conv_id",
+    return _digest(_read_back(conversations, ["conv_id"]))
+
+
+def digest_chunks(chunks: DataFrame) -> DataFrame:
+    """`digest_conversations` for the result of `format_in_chunks`, which is read back and counted chunk by chunk.
+
+    The built-in SHA-256 takes one value, so the two texts that it digests are still joined per conversation.
+    """
+    texts = _in_order(F.struct("chunk", "lines", "loss"))
+    counts = [F.sum(name).alias(name) for name in ("n_turns", "loss_chars", "formatted_chars", "attachment_tokens")]
+    joined = [F.array_join(texts[name], "").alias(name) for name in ("lines", "loss")]
+    return _digest(_read_back(chunks, ["conv_id", "chunk"]).groupBy("conv_id").agg(*counts, *joined))
+
+
+def _read_back(formatted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    read = formatted.select(
+        *keys,
         read_turns(F.col("formatted")).alias("turns"),
         F.array_join(read_loss_texts(F.col("formatted"), F.col("loss_spans")), "").alias("loss"),
         F.length("formatted").cast("long").alias("formatted_chars"),
         "attachment_tokens",
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    counts = {"n_turns": F.size("turns").cast("long"), "loss_chars": F.length("loss").cast("long")}
+    return read.withColumns({"lines": F.array_join(lines, ""), **counts}).drop("turns")
+
+
+def _digest(read: DataFrame) -> DataFrame:
     return read.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
+        "loss_chars",
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
         "attachment_tokens",

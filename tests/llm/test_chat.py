@@ -131,3 +131,15 @@ def test_one_endless_conversation_spreads_over_tasks(spark, many_tasks):
     chunks = chat.format_in_chunks(chat.text_messages(turns), chunk_turns=100)
     per_task = [count for (count,) in values(chunks.groupBy(F.spark_partition_id()).count(), "count")]
     assert sum(per_task) == 300 and max(per_task) < 75
+
+
+def test_digests_of_chunks_equal_those_of_whole_conversations(spark):
+    # Made-up turns, with nulls, ties, repeats and control strings.
+    rng, texts = random.Random(7), [None, "", "ё🚀", "\\", chat.END, "plain"]
+    choices = [None, 1, 1, 2], [None, *range(40)], [None, "user", "assistant"], texts
+    rows = [tuple(map(rng.choice, choices)) for _ in range(200)]
+    messages = chat.text_messages(spark.createDataFrame(rows, TURNS))
+    digests = chat.digest_chunks(chat.format_in_chunks(messages, chunk_turns=7))
+    whole = chat.digest_conversations(chat.format_conversations(messages))
+    assert_runs_no_python(digests)
+    assert digests.dtypes == whole.dtypes and values(digests) == values(whole)
