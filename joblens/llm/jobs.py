@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblens.llm import tables
+from joblens.llm.alignment import TokenizerPair
 from joblens.llm.chat import format_conversations, format_in_chunks, text_messages
 from joblens.llm.language import fit_language_identifier
 from joblens.llm.licenses import MENTION, labels_of, scan_licenses
@@ -14,8 +15,11 @@ from joblens.llm.mixing import Mixture, cyclic_weights, plan_mixture
 from joblens.llm.near_duplicates import find_near_duplicates
 from joblens.llm.neighbours import build_index
 from joblens.llm.packing import pack_pieces
+from joblens.llm.pair_index import COUNTS, build_pair_index
+from joblens.llm.periodic_runs import RunDetector, strongest_run
 from joblens.llm.quality_classifier import fit_quality_classifier
 from joblens.llm.quality_rules import fit_quality_rules, trusted_sample
+from joblens.llm.sentence_pieces import PieceTokenizer
 from joblens.llm.tokens import tokenize_pieces
 from joblens.llm.url_filter import ALLOW, BLOCK, UrlFilter, UrlRule
 
@@ -104,6 +108,44 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two tokenizers on every document, and tell how usual its links are in the whole corpus."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    index = build_pair_index(tables.read(spark, data_dir, "documents"), TokenizerPair.load(), [*COUNTS, digest])
+    return index.scored_documents().select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def token_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often the tokens of two tokenizers overlap, and mark the best match of each token of the first."""
+    return build_pair_index(tables.read(spark, data_dir, "documents"), TokenizerPair.load()).pairs
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document with the SentencePiece model, and give digests of the ids and the text."""
+    coded = PieceTokenizer.load().transform(tables.read(spark, data_dir, "documents").select("doc_id", "text"))
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
+    return coded.select("doc_id", "n_tokens", *digests, "verified")
+
+
+def document_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the stretches of every document in which the same words come round at least four times."""
+    return loop_report(tables.read(spark, data_dir, "documents"))
+
+
+def loop_report(documents: DataFrame) -> DataFrame:
+    """Each document's number of runs and its strongest one, with digests of all runs and of the collapsed text."""
+    found = RunDetector().transform(documents.select("doc_id", "text")).withColumn("strongest", strongest_run())
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def standard_mixture(documents: DataFrame) -> Mixture:
     """As many words as there are, shared by the `SOURCE_WEIGHT_CYCLE`, with no source taken over three times."""
     return plan_mixture(documents, cyclic_weights(documents, SOURCE_WEIGHT_CYCLE))
@@ -126,5 +168,9 @@ _JOBS = (
     formatted_chunks,
     url_verdicts,
     license_findings,
+    token_alignments,
+    token_pairs,
+    piece_round_trips,
+    document_loops,
 )
 JOBS = {job.__name__: job for job in _JOBS}

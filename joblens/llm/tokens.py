@@ -26,7 +26,7 @@ _CACHE_BYTES = 16 << 20
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ȟЀ-џ]+$"
 # Byte-level vocabularies spell a printable byte as itself, and the others as the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SYMBOLS = [0x100 + _UNPRINTABLE.index(code) if code in _UNPRINTABLE else code for code in range(256)]
+BYTE_SYMBOLS = [0x100 + _UNPRINTABLE.index(code) if code in _UNPRINTABLE else code for code in range(256)]
 # First bytes of UTF-8 characters that are certainly no white space.
 _STARTS_INK = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 _IS_ASCII_ALNUM = np.array([code < 128 and chr(code).isalnum() for code in range(256)])
@@ -46,9 +46,8 @@ def tokenize_pieces(
     The tokenizer file is read on the submitting machine only. It defaults to `DEFAULT_TOKENIZER` in the folder
     that the environment variable ``TOKENIZER_DIR`` names.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    definition = Path(path).read_text(encoding="utf-8")
-    divisible = _is_divisible(json.loads(definition))
+    definition = read_tokenizer_file(tokenizer_path, DEFAULT_TOKENIZER).decode()
+    divisible = is_divisible(json.loads(definition))
 
     def make_kernel() -> Kernel:
         encoder = Encoder(definition, divisible)
@@ -58,6 +57,11 @@ def tokenize_pieces(
     return documents.select(F.col("doc_id").cast("long"), F.inline(pieces))
 
 
+def read_tokenizer_file(path: str | None, default_name: str) -> bytes:
+    """The file at ``path``, or else the one of that name in the folder that ``TOKENIZER_DIR`` names."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()
+
+
 class Encoder:
     """Encodes texts, remembering a bounded number of fragments so that a word costs the tokenizer only once."""
 
@@ -99,10 +103,10 @@ class Encoder:
 
     def _word_ids(self, word: bytes) -> list[int]:
         """A plain word needs no splitting, and the tokenizer's model alone is several times faster."""
-        return [token.id for token in self._model.tokenize(word.decode("latin-1").translate(_BYTE_SYMBOLS))]
+        return [token.id for token in self._model.tokenize(word.decode("latin-1").translate(BYTE_SYMBOLS))]
 
 
-def _is_divisible(settings: dict) -> bool:
+def is_divisible(settings: dict) -> bool:
     """Whether the tokenizer is of the plain byte-level kind, whose tokens never span `_token_boundaries`."""
     splitter = settings.get("pre_tokenizer") or {}
     added = settings.get("added_tokens", [])
