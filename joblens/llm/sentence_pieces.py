@@ -1,9 +1,8 @@
 """Encoding and decoding with SentencePiece models of the merging (BPE) type.
 
-A text starts as single characters. An agenda holds every two neighbours that together spell a piece, by the score
-of that piece; the best pair merges, the leftmost on a tie, and the pairs that this makes join the agenda. No merge
-can join two characters that stand side by side in no piece. So texts are cut there, and each distinct fragment goes
-through the agenda once. The ``sentencepiece`` library normalises the text beforehand, and checks the result.
+Characters merge into pieces by a score-ordered `joblens.llm.agenda`. No merge can join two characters that stand side
+by side in no piece. So texts are cut there, and each distinct fragment goes through the agenda once. The
+``sentencepiece`` library normalises the text beforehand, and checks the result.
 """
 
 from __future__ import annotations
@@ -12,15 +11,16 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from joblens.llm.agenda import Agenda, code_points
 from joblens.llm.batches import Kernel, as_bytes, from_raw_bytes, over_texts, raw_bytes, struct_of
 from joblens.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
 from joblens.llm.tables import with_fields
@@ -114,11 +114,11 @@ class PieceCodec:
         self.library, self.model = SentencePieceProcessor(model_proto=content), PieceModel.parse(content)
         model = self.model
         ids, self._unknown_id = model.ids_of(NORMAL, USER_DEFINED), model.kinds.index(UNKNOWN)
-        self._costs = {piece: -model.scores[number] for piece, number in ids.items()}
+        self._agenda = Agenda(ids, model.scores)
         self._byte_ids = [number for _, number in sorted(model.ids_of(BYTE).items())]
-        whole = sorted(model.ids_of(USER_DEFINED), key=len, reverse=True)
-        self._whole_pieces = re.compile(f"({'|'.join(map(re.escape, whole))})") if whole else None
-        self._packed_ids = {piece: array("I", [number]).tobytes() for piece, number in ids.items()}
+        # Pieces that the model's author defined are taken whole, the longest first, and merge with nothing.
+        self._whole = {piece.encode(): self._ids_of(number) for piece, number in model.ids_of(USER_DEFINED).items()}
+        self._whole_pattern = re.compile(b"|".join(map(re.escape, sorted(self._whole, key=len, reverse=True))))
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -138,12 +138,7 @@ class PieceCodec:
     def encode(self, texts: pa.Array, add_begin: bool = False, add_end: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that part them."""
         data, offsets = raw_bytes(pa.array(map(self.library.normalize, as_bytes(texts)), pa.binary()))
-        is_cut = np.zeros(len(data) + 1, bool)
-        characters = np.flatnonzero(data & 0xC0 != 0x80)
-        is_cut[characters[1:][~self._may_merge.take(_neighbour_slots(data.tobytes().decode()))]] = True
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = self._cuts(data, offsets)
         fragments = from_raw_bytes(data, cuts).dictionary_encode()
         packed, ends = raw_bytes(self._look_up(fragments.dictionary).take(fragments.indices))
         ids, offsets = packed.view(np.uint32), ends[np.searchsorted(cuts, offsets)] // _ID.itemsize
@@ -161,59 +156,42 @@ class PieceCodec:
         data, ends = raw_bytes(self._surfaces.take(ids + at_start * len(self._starts_text)))
         return pa.array(map(_repaired, as_bytes(from_raw_bytes(data, ends[offsets]))), pa.string())
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        content, is_cut = data.tobytes(), np.zeros(len(data) + 1, bool)
+        characters = np.flatnonzero(data & 0xC0 != 0x80)
+        is_cut[characters[1:]] = ~self._may_merge.take(_neighbour_slots(content.decode()))
+        for start, stop in pairwise(offsets.tolist()) if self._whole else ():
+            for match in self._whole_pattern.finditer(content, start, stop):
+                is_cut[match.start() : match.end()] = False
+                is_cut[list(match.span())] = True
+        is_cut[offsets] = True
+        return np.flatnonzero(is_cut)
+
     def _look_up(self, fragments: pa.Array) -> pa.Array:
         """The ids of each of some distinct fragments, as bytes."""
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        return pa.array([self._known.get(each) or self._learn(each) for each in as_bytes(fragments)], pa.binary())
-
-    def _learn(self, fragment: bytes) -> bytes:
-        symbols = self._symbols(fragment.decode())
-        ids = self._known[fragment] = b"".join([self._packed_ids.get(each) or self._fallback(each) for each in symbols])
-        self._known_bytes += len(fragment) + len(ids) + _BYTES_PER_CACHE_ENTRY
-        return ids
-
-    def _symbols(self, fragment: str) -> list[str]:
-        """The merged symbols. Pieces that the model's author defined are taken whole, and merge with nothing."""
-        if not self._whole_pieces:
-            return merge_symbols(fragment, self._costs)
-        parts = enumerate(self._whole_pieces.split(fragment))
-        return [symbol for at, part in parts for symbol in ([part] if at % 2 else merge_symbols(part, self._costs))]
-
-    def _fallback(self, character: str) -> bytes:
-        ids = [self._byte_ids[code] for code in character.encode()] if self._byte_ids else [self._unknown_id]
-        return array("I", ids).tobytes()
-
-
-def merge_symbols(text: str, costs: dict[str, float]) -> list[str]:
-    """What is left of the characters of ``text`` once no two neighbours spell a piece of ``costs`` any more.
-
-    A symbol is kept at the position of its first character. An entry of the agenda is stale if either of its symbols
-    has merged otherwise since, and then the two no longer end where its piece does.
-    """
-    symbols, size = list(text), len(text)
-    agenda = [(costs[piece], at, piece) for at in range(size - 1) if (piece := text[at : at + 2]) in costs]
-    heapify(agenda)
-    while agenda:
-        _, start, piece = heappop(agenda)
-        middle, end = start + len(symbols[start]), start + len(piece)
-        if not start < middle < end or middle + len(symbols[middle]) != end:
-            continue
-        symbols[start], symbols[middle] = piece, ""
-        if end < size and (longer := piece + symbols[end]) in costs:
-            heappush(agenda, (costs[longer], start, longer))
-        if start:
-            start -= 1
-            while not symbols[start]:
-                start -= 1
-            if (longer := symbols[start] + piece) in costs:
-                heappush(agenda, (costs[longer], start, longer))
-    return list(filter(None, symbols))
+        if not self._known or self._known_bytes > _CACHE_BYTES:
+            self._known, self._known_bytes = dict(self._whole), 0
+        known, wanted = self._known, as_bytes(fragments)
+        new = [fragment for fragment in wanted if fragment not in known]
+        text = b"".join(new)
+        symbols, offsets = self._agenda.merge(text.decode(), pc.utf8_length(pa.array(new, pa.string())).to_numpy())
+        kinds = pa.array(symbols).dictionary_encode()
+        ids, ends = raw_bytes(pa.array(map(self._ids_of, kinds.dictionary.tolist()), pa.binary()).take(kinds.indices))
+        known.update(zip(new, as_bytes(from_raw_bytes(ids, ends[offsets]))))
+        self._known_bytes += len(text) + len(ids) + len(new) * _BYTES_PER_CACHE_ENTRY
+        return pa.array(map(known.get, wanted), pa.binary())
+
+    def _ids_of(self, symbol: int) -> bytes:
+        """A character that is no piece falls back on the pieces of its bytes, if the model has such."""
+        if symbol < self._agenda.first_character:
+            return array("I", [symbol]).tobytes()
+        codes = chr(symbol - self._agenda.first_character).encode()
+        return array("I", [self._byte_ids[code] for code in codes] if self._byte_ids else [self._unknown_id]).tobytes()
 
 
 def _neighbour_slots(text: str) -> np.ndarray:
     """A hash of every two consecutive characters."""
-    codes = np.frombuffer(text.encode("utf-32-le"), _ID)
+    codes = code_points(text)
     return (codes[:-1] * np.uint32(40_503) + codes[1:]) & np.uint32(_NEIGHBOUR_SLOTS - 1)
 
 

@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from joblens.llm import jobs, sentence_pieces
+from joblens.llm import agenda, jobs, sentence_pieces
+from joblens.llm.agenda import merge_symbols
 from joblens.llm.piece_model import CONTROL, NORMAL, UNKNOWN, UNUSED, USER_DEFINED, PieceModel
-from joblens.llm.sentence_pieces import PieceCodec, PieceTokenizer, merge_symbols
+from joblens.llm.sentence_pieces import PieceCodec, PieceTokenizer
 from tests.llm.corpus import ODD_ROWS, documents_of
 from tests.support import records, values
 
@@ -100,8 +101,10 @@ def test_any_ids_decode_as_in_the_library(codec, library):
     assert decoded(codec, sequences) == [library.decode(ids) if ids else "" for ids in sequences]
 
 
+@pytest.mark.parametrize("longest_in_step", [0, 5, 100])
 @pytest.mark.parametrize("adds, trims", [(0, 0), (0, 1), (1, 0), (1, 1)])
-def test_models_with_whole_pieces_tied_scores_and_no_byte_fallback(adds, trims):
+def test_models_with_whole_pieces_tied_scores_and_no_byte_fallback(adds, trims, longest_in_step, monkeypatch):
+    monkeypatch.setattr(agenda, "_LONGEST_IN_STEP", longest_in_step)
     draw = random.Random(2)
     spellings = {"▁", "a", "b", "c", *("".join(draw.choices("▁abcé", k=draw.randint(2, 4))) for _ in range(150))}
     pieces = [(text, -draw.randrange(6), NORMAL) for text in sorted(spellings - {"cab"})]
@@ -128,7 +131,8 @@ def test_forgetting_fragments_changes_nothing(tokenizer, library, monkeypatch):
 
 
 def test_the_check_notices_a_wrong_merge(tokenizer, monkeypatch):
-    monkeypatch.setattr(sentence_pieces, "merge_symbols", lambda text, costs: list(text))
+    monkeypatch.setattr(agenda, "_LONGEST_IN_STEP", 0)
+    monkeypatch.setattr(agenda, "merge_symbols", lambda text, costs: list(text))
     checked = tokenizer._round_trip_kernel()(pa.array(["the", "", "1"]))
     assert checked.field("verified").to_pylist() == [False, True, True]
 
