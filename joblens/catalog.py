@@ -40,6 +40,7 @@ _JOBS = (
     ingest.read_source_files,
     board_streams.ingest_board_incremental,
     board.upsert_by_link,
+    board.board_upsert_changes,
     board.board_change_history,
     # The crawl
     crawl.extract_posting_ids,
@@ -74,6 +75,7 @@ _JOBS = (
     dashboard.market_report,
     dashboard.market_report_filtered,
     dashboard.export_selection_csv,
+    dashboard.export_monthly_csv,
     charts.summary_metrics,
     charts.top_locations,
     charts.top_specialties,
@@ -122,6 +124,7 @@ _JOBS = (
     approximate.approx_top_skills,
     # Streams
     board_streams.stream_unseen_ids,
+    board_streams.stream_board_upserts,
     board_streams.stream_latest_board,
     board_streams.stream_detail_fetch_lag,
     posting_streams.stream_postings_from_payloads,

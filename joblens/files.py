@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -29,29 +30,34 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
-def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename a file or folder. Nothing is ever replaced."""
-    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, destination)
-    file_system.mkdirs(new.getParent())
-    if file_system.exists(new) or not file_system.rename(old, new):
-        raise OSError(f"Could not move {source} to {destination}")
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    file_system, target = _locate(spark, path)
+    with closing(file_system.open(target)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+class OwnFile:
+    """A new file with this ``content``. Nothing is ever replaced."""
+
+    def __init__(self, spark: SparkSession, path: str, content: bytes):
+        self._file_system, self._target = _locate(spark, path)
+        with closing(self._file_system.create(self._target, False)) as stream:
+            stream.write(content)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._target, False)
 
 
 class OwnFolder:
     """A new, uniquely named folder in ``parent``. It lasts until it is removed or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str = "joblens"):
-        self.path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = join(parent, self.name)
         self._file_system, self._target = _locate(spark, self.path)
         self._file_system.mkdirs(self._target)
         self._file_system.deleteOnExit(self._target)
 
-    def __enter__(self) -> OwnFolder:
-        return self
-
-    def __exit__(self, *error) -> None:
-        self.remove()
-
     def keep(self) -> None:
         """Let the folder outlast the application."""
         self._file_system.cancelDeleteOnExit(self._target)
@@ -60,6 +66,9 @@ class OwnFolder:
         self._file_system.delete(self._target, True)
         self._file_system.cancelDeleteOnExit(self._target)
 
+    def remove_child(self, name: str) -> None:
+        self._file_system.delete(self._target.suffix(f"/{name}"), True)
+
 
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(str(path))

@@ -44,6 +44,11 @@ def vacancy_id_of(link: Column | str, most_slashes: int = 1) -> Column:
     return F.nullif(F.regexp_extract(link, pattern, 1), F.lit(""))
 
 
+def stored_vacancy_id(link: Column | str) -> Column:
+    """`vacancy_id_of` a link as the board table may spell it: with outer white space, and a slash more or less."""
+    return vacancy_id_of(strip(link), most_slashes=2)
+
+
 def vacancy_ids_in(page: Column | str) -> Column:
     """The distinct vacancy ids that a board page links to, in order of first appearance."""
     return F.array_distinct(F.regexp_extract_all(page, F.lit(f"{_VACANCY_PATH}([0-9]+)/"), 1))

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblens import files, scratch
+from joblens import scratch
 from joblens.operators.ordered import slice_evenly, with_running_total
 from joblens.operators.reshape import with_schema
 from joblens.plans.archive import ARCHIVE
@@ -40,20 +40,20 @@ def archive_collections(
     """
     out_dir = out_dir or scratch.new_folder(spark)
     path = table_path(out_dir, ARCHIVE)
-    stored = publishing.current_paths(spark, path)
-    if not stored or not files.is_folder(spark, stored[0]):
-        write_table(read_table_or_empty(spark, out_dir if stored else data_dir, ARCHIVE), out_dir, ARCHIVE)
+    if not publishing.current_paths(spark, path):
+        write_table(read_table_or_empty(spark, data_dir, ARCHIVE), out_dir, ARCHIVE)
 
     with scratch.scope():
         postings = numbered(merge_stored_sources(spark, data_dir).postings())
         postings, merged = scratch.stage_measuring(postings, rows=F.count("*"))
         for time in times:
+            version = publishing.versions_of(spark, path).latest()
             figures = F.count("*"), F.max("posting_id"), F.count_if(F.col("collected_at") == time)
             total, last_id, archived = read_table(spark, out_dir, ARCHIVE).agg(*figures).first()
             added = 0 if archived else merged["rows"]
             if added:
                 stamps = {"posting_id": F.col("number") + (last_id or 0), "collected_at": F.lit(time)}
-                publishing.append(with_schema(postings.withColumns(stamps), TABLES[ARCHIVE]), path)
+                publishing.append(with_schema(postings.withColumns(stamps), TABLES[ARCHIVE]), path, version)
             log.info("Collection of %s: %d rows added, %d in all", time, added, total + added)
     return read_table(spark, out_dir, ARCHIVE)
 

@@ -13,6 +13,7 @@ from joblens.operators.ordered import slice_evenly, with_previous, with_running_
 from joblens.operators.reshape import attach, fan_out, union_all, with_schema
 from joblens.schemas import ARRIVAL_COLUMNS, LISTING_COLUMNS, TABLES
 from joblens.sources.tables import read_table, read_table_or_empty, upsert_table, write_table
+from joblens.sources.upsert_table import UpsertTable
 
 BOARD_COLUMNS = tuple(dict.fromkeys(["link", *LISTING_COLUMNS["board"]]))
 TRACKED_COLUMNS = ("title", "salary_min", "salary_max", "salary_text")
@@ -35,22 +36,65 @@ def apply_batches(stored: DataFrame, batches: DataFrame) -> DataFrame:
     return winners.withColumn("action", action).drop("loaded", "any_loaded")
 
 
+def open_board(spark: SparkSession, data_dir: str, out_dir: str) -> UpsertTable:
+    """The board table in ``out_dir``, which starts as the last row per link of the one in ``data_dir``, or empty."""
+    board = upsert_table(spark, out_dir, "board_listings")
+    if not board.exists():
+        stored = read_table_or_empty(spark, data_dir, "board_listings")
+        board.replace(keep_last(stored, ["link"], list(ARRIVAL_COLUMNS)))
+    return board
+
+
+def upsert_batches(board: UpsertTable, batches: DataFrame) -> None:
+    """Apply ``batches`` to the stored table, reading and writing only the partitions of their links."""
+    board.upsert(apply_batches(board.read_matching(batches), batches).where(F.isnotnull("batch_id")))
+
+
 def upsert_board(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Apply ``board_batches`` to the board table in ``out_dir``, which starts as the one in ``data_dir``."""
-    table = upsert_table(spark, out_dir, "board_listings")
+    board = upsert_table(spark, out_dir, "board_listings")
     batches = read_table_or_empty(spark, data_dir, "board_batches")
-    if table.exists():
-        touched = attach(table.read(), batches.select("link").distinct(), ["link"], "left_semi")
-        table.upsert(apply_batches(touched, batches))
+    if board.exists():
+        upsert_batches(board, batches)
     else:
-        table.replace(apply_batches(read_table_or_empty(spark, data_dir, "board_listings"), batches))
-    return table.read()
+        board.replace(apply_batches(read_table_or_empty(spark, data_dir, "board_listings"), batches))
+    return board.read()
+
+
+def with_actions(board: DataFrame) -> DataFrame:
+    """The board's own columns, with the batch that last wrote each row and what that did."""
+    return board.select(*BOARD_COLUMNS, "batch_id", F.coalesce("action", F.lit("kept")).alias("action"))
 
 
 def upsert_by_link(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge later batches into the stored board table by link, a new row replacing the whole old one."""
-    board = upsert_board(spark, data_dir, out_dir or scratch.new_folder(spark))
-    return board.select(*BOARD_COLUMNS, "batch_id", "action")
+    return with_actions(upsert_board(spark, data_dir, out_dir or scratch.new_folder(spark)))
+
+
+def describe_changes(changes: DataFrame) -> DataFrame:
+    """Of `UpsertTable.changes_since`, the new links and those whose listing now reads differently, and in what."""
+    old, new = F.col("old"), F.col("new")
+    differing = F.concat_ws(",", *[F.when(~old[name].eqNullSafe(new[name]), name) for name in BOARD_COLUMNS[1:]])
+    return changes.where(old.isNull() | (differing != "")).select(
+        "link",
+        F.when(old.isNull(), "insert").otherwise("update").alias("change"),
+        "new.batch_id",
+        differing.alias("changed_columns"),
+        "new.title",
+        *[F.expr(f"{side}.salary_{end} AS {side}_salary_{end}") for side in ("old", "new") for end in ("min", "max")],
+    )
+
+
+def board_upsert_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge later batches into the stored board table, and write to ``board_changes`` what that really altered.
+
+    A link that was scraped again unchanged gives no row. A run that alters nothing leaves the earlier list in place.
+    """
+    out_dir = out_dir or scratch.new_folder(spark)
+    board = open_board(spark, data_dir, out_dir)
+    before = board.manifest()
+    upsert_batches(board, read_table_or_empty(spark, data_dir, "board_batches"))
+    return write_table(describe_changes(board.changes_since(before)), out_dir, "board_changes", keep_old_if_empty=True)
 
 
 def keyed_scrapes(batches: DataFrame) -> DataFrame:

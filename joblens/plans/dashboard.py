@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblens import scratch
+from joblens.functions.dates import utc_day
 from joblens.functions.skills import skill_tokens
 from joblens.operators.ordered import slice_evenly, with_running_total
 from joblens.operators.quantiles import counted_quantiles
@@ -21,6 +22,19 @@ from joblens.sources.tables import write_table
 
 TOP_GROUPS, TOP_SKILLS = 12, 15
 BOX = {"min": 0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max": 1}
+EXPORT_COLUMNS = (
+    "posting_id",
+    "source",
+    "title",
+    "company",
+    "loc_en",
+    "specialty",
+    "salary_mid",
+    "salary_text",
+    "skills",
+    "published_at",
+    "url",
+)
 
 
 @dataclass(frozen=True)
@@ -190,22 +204,32 @@ def export_selection_csv(
     table: str = ARCHIVE,
     byte_order_mark: bool = False,
 ) -> DataFrame:
-    """Export the postings behind a selection to the folder ``selection.csv``, unless there are none.
+    """Export the postings behind a selection to ``selection.csv``, unless there are none.
 
     The default selection is web developers paid 100,000 to 300,000.
     """
     chosen = read_located_postings(spark, data_dir, table).where(selection.keeps())
-    export = chosen.select(
-        "posting_id",
-        "source",
-        "title",
-        "company",
-        "loc_en",
-        "specialty",
-        "salary_mid",
-        "salary_text",
-        "skills",
-        "published_at",
-        "url",
+    return write_csv(chosen.select(*EXPORT_COLUMNS), out_dir, "selection", byte_order_mark)
+
+
+def export_monthly_csv(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    selection: Selection = EVERYTHING,
+    table: str = ARCHIVE,
+) -> DataFrame:
+    """Export the postings to ``monthly.csv`` for spreadsheets, in one folder per month of collection.
+
+    All months appear at once, so a reader never gets some of one export and some of another. Returns control totals
+    for each month, read back from the files.
+    """
+    chosen = read_located_postings(spark, data_dir, table).where(selection.keeps())
+    month = F.coalesce(F.date_format(utc_day("collected_at"), "yyyy-MM"), F.lit("undated")).alias("month")
+    written = write_csv(chosen.select(*EXPORT_COLUMNS, month), out_dir, "monthly", True, folder_per="month")
+    return written.groupBy("month").agg(
+        F.count("*").alias("postings"),
+        F.sum("salary_mid").alias("salary_sum"),
+        F.min("posting_id").alias("first_id"),
+        F.max("posting_id").alias("last_id"),
     )
-    return write_csv(export, out_dir, "selection", byte_order_mark)

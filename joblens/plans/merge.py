@@ -137,7 +137,7 @@ def build_postings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def merge_csv_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, byte_order_mark: bool = False
 ) -> DataFrame:
-    """Merge the scrapers' CSV texts in ``source_files`` and write the postings to the folder ``postings.csv``."""
+    """Merge the scrapers' CSV texts in ``source_files`` and write the postings to ``postings.csv``."""
     merge = _merge_records(read_source_files(spark, data_dir, out_dir), read_rules(spark, data_dir))
     return _write_and_log(merge, lambda rows: write_csv(rows, out_dir, "postings", byte_order_mark))
 

@@ -95,5 +95,3 @@ UPSERT_KEYS = {
     "pay_alerts": ("url",),
     "weekly_demand": ("week_start", "specialty"),
 }
-# Of these tables, each batch of a stream needs only the rows that it names in this column.
-LOOKUP_COLUMNS = {"board_pending": "vacancy_id", "live_candidates": "url"}

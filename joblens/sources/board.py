@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens.functions.evaluation import once
-from joblens.functions.links import vacancy_id_of, vacancy_ids_in
+from joblens.functions.links import stored_vacancy_id, vacancy_ids_in
 from joblens.functions.numbers import to_whole_number
-from joblens.functions.text import NOT_SPECIFIED, SPACE_CHARACTERS, match_text, or_empty, strip
+from joblens.functions.text import NOT_SPECIFIED, SPACE_CHARACTERS, match_text, or_empty
 from joblens.operators.keywords import KeywordRules
 from joblens.sources.markup import Element, parse_html, read_each, text_fields
 
@@ -39,8 +39,7 @@ def sightings(payloads: DataFrame) -> DataFrame:
 
 def stored_vacancies(board: DataFrame) -> DataFrame:
     """The rows of the board table that link to a vacancy page, give or take a slash, with its ``vacancy_id``."""
-    vacancy_id = vacancy_id_of(strip("link"), most_slashes=2)
-    return board.withColumn("vacancy_id", once(vacancy_id)).where(F.isnotnull("vacancy_id"))
+    return board.withColumn("vacancy_id", once(stored_vacancy_id("link"))).where(F.isnotnull("vacancy_id"))
 
 
 def detail_listings(pages: DataFrame, rules: KeywordRules) -> DataFrame:

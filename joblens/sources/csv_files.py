@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from joblens import files, scratch
+from joblens.concurrency import side_by_side
 from joblens.operators.reshape import empty_table, union_all
-from joblens.schemas import SOURCES, TEXT, listings_table, struct
+from joblens.schemas import SOURCES, listings_table
 from joblens.sources import publishing
+from joblens.sources.listing import TextFiles, scan_text_files
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +23,6 @@ _WRITE_OPTIONS = dict(
     header=True, escape='"', lineSep="\n", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
 )
 _READ_OPTIONS = dict(header=True, escape='"', multiLine=True)
-_LINE_SCHEMA = "source string, path string, file_size bigint, place struct<block: bigint, line: bigint>, text string"
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -33,46 +34,47 @@ def scan_csv(spark: SparkSession, path: str | list[str], schema: StructType | No
     return spark.read.csv(path, schema=schema, enforceSchema=False, **_READ_OPTIONS)
 
 
-def scan_source_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The scrapers' files ``SOURCE/*.csv`` and ``SOURCE_listings.csv``, as two tables of ``source`` and ``path``.
+def scan_source_files(spark: SparkSession, folder: str) -> TextFiles:
+    """The scrapers' files ``SOURCE/*.csv`` and ``SOURCE_listings.csv``, with the ``source`` in both tables."""
 
-    The first lists them all. The second has a row per line, with its ``text``, the ``file_size`` and a ``place``
-    that orders the lines of a file. Spark splits a large file over tasks.
-    """
-    listed = [empty_table(spark, struct(source=TEXT, path=TEXT))]
-    lines = [empty_table(spark, StructType.fromDDL(_LINE_SCHEMA))]
-    for source in SOURCES:
+    def scan(source: str) -> TextFiles:
         places = (files.join(folder, source), csv_path(folder, listings_table(source)))
         present = [path for path in places if files.exists(spark, path)]
         if not present:
             log.warning("Skipped source %s: it has no files in %s", source, folder)
-            continue
-        scanned = spark.read.text(present, lineSep="\n", pathGlobFilter="*.csv")
-        named = F.lit(source).alias("source")
-        # A scan passes over empty files, but Spark's listing of the folder has them.
-        paths = pa.table({"path": pa.array(scanned.inputFiles(), pa.string())})
-        listed.append(spark.createDataFrame(paths).select(named, "path"))
-        file = F.col("_metadata.file_path").alias("path"), "_metadata.file_size"
-        place = F.expr("struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line)")
-        lines.append(scanned.select(named, *file, place.alias("place"), F.col("value").alias("text")))
-    return union_all(listed), union_all(lines)
+        tables = scan_text_files(spark, present, "*.csv")
+        return TextFiles(*(table.select(F.lit(source).alias("source"), "*") for table in tables))
+
+    return TextFiles(*map(union_all, zip(*side_by_side(spark, [partial(scan, source) for source in SOURCES]))))
 
 
-def write_csv(rows: DataFrame, folder: str | None, name: str, byte_order_mark: bool = False) -> DataFrame:
-    """Replace the folder ``NAME.csv`` unless there are no rows, and return what the new files hold.
+def write_csv(
+    rows: DataFrame, folder: str | None, name: str, byte_order_mark: bool = False, folder_per: str | None = None
+) -> DataFrame:
+    """Publish a new version of ``NAME.csv`` unless there are no rows, and return what its files hold.
 
     CSV cannot tell empty text from null, and line breaks inside values are written as line feeds. Spreadsheets
-    need the ``byte_order_mark`` to recognise UTF-8.
+    need the ``byte_order_mark`` to recognise UTF-8. Each value of the column ``folder_per`` gets a folder of its own,
+    and all of them appear together.
     """
     spark = rows.sparkSession
     path = csv_path(folder or scratch.new_folder(spark), name)
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     plain = rows.withColumns({text: _with_line_feeds(text) for text in texts})
     if byte_order_mark:
-        plain = plain.withColumnRenamed(rows.columns[0], "\ufeff" + rows.columns[0])
-    if not publishing.replace(plain, path, lambda writer, to: writer.csv(to, **_WRITE_OPTIONS), keep_old_if_empty=True):
+        first = next(column for column in rows.columns if column != folder_per)
+        plain = plain.withColumnRenamed(first, "\ufeff" + first)
+    if folder_per:
+        plain = plain.hint("rebalance", F.col(folder_per))
+
+    def save(writer: DataFrameWriter, to: str) -> None:
+        (writer.partitionBy(folder_per) if folder_per else writer).csv(to, **_WRITE_OPTIONS)
+
+    written = publishing.replace(plain, path, save, keep_old_if_empty=True)
+    if not written:
         return empty_table(spark, rows.schema)
-    return scan_csv(spark, path, rows.schema)
+    log.info("The files of %s.csv are in %s", name, written)
+    return scan_csv(spark, written, rows.schema)
 
 
 def _with_line_feeds(text: str) -> Column:

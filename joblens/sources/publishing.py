@@ -1,81 +1,71 @@
 """Replacing and extending stored output so that a failure never leaves it half done.
 
-New files are written once, beside the target, and then renamed into place. Old output is never deleted: it moves
-to the folder ``_previous``, from where it can be restored or left to a retention policy.
+The output at ``PATH`` is written once, to a new folder in ``PATH.versions``. A pointer then lists the folders that make
+it up; see `joblens.sources.versions`. Until there is one, whatever lies at ``PATH`` itself counts, and that is never
+touched. Old versions are never deleted either: a running reader can finish, and they can be restored.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from joblens import files
+from joblens.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
-PREVIOUS = "_previous"
-# Beside a target, the old output while it is being replaced, and complete new files while they are being added.
-_OUTGOING, _INCOMING = ".outgoing", ".incoming"
+
+def versions_of(spark: SparkSession, path: str) -> VersionedFolder:
+    return VersionedFolder(spark, f"{path}.versions")
 
 
 def current_paths(spark: SparkSession, path: str) -> list[str]:
-    """What to read for the output at ``path``, even after a stop between two renames; nothing if there is none."""
-    main = path if files.exists(spark, path) else path + _OUTGOING
-    return [part for part in (main, path + _INCOMING) if files.exists(spark, part)]
+    """What to read for the output at ``path``; nothing if there is none."""
+    versions = versions_of(spark, path)
+    parts = _parts(spark, path, versions.latest())
+    return [path] * parts["with_original"] + [files.join(versions.path, name) for name in parts["folders"]]
 
 
 def replace(
     rows: DataFrame, path: str, save: Callable[[DataFrameWriter, str], None], keep_old_if_empty: bool = False
-) -> bool:
-    """Make ``rows`` the output at ``path``. They may be computed from the old output. False if that stayed."""
+) -> str | None:
+    """Make ``rows`` the output at ``path``, and tell where they are; None if the old output stayed.
+
+    They may be computed from the old output.
+    """
     spark, written = rows.sparkSession, Observation()
-    with _workplace(spark, path) as workplace:
-        new = files.join(workplace.path, "rows")
-        save(rows.observe(written, F.count("*").alias("rows")).write, new)
-        if keep_old_if_empty and not written.get["rows"] and current_paths(spark, path):
-            log.warning("No rows for %s; the old output stays", path)
-            return False
-        _finish_interrupted(spark, path)
-        if files.exists(spark, path):
-            files.move(spark, path, path + _OUTGOING)
-        try:
-            files.move(spark, new, path)
-        finally:
-            _finish_interrupted(spark, path)
-    return True
-
-
-def append(rows: DataFrame, path: str) -> None:
-    """Add all of ``rows`` or none to the Parquet folder at ``path``."""
-    spark = rows.sparkSession
-    with _workplace(spark, path) as workplace:
-        new = files.join(workplace.path, "rows")
-        rows.write.parquet(new)
-        _finish_interrupted(spark, path)
-        files.move(spark, new, path + _INCOMING)
-    _finish_interrupted(spark, path)
-
-
-def _workplace(spark: SparkSession, path: str) -> files.OwnFolder:
-    return files.OwnFolder(spark, path.rpartition("/")[0], prefix="_writing")
-
-
-def _finish_interrupted(spark: SparkSession, path: str) -> None:
-    """Bring together at ``path`` what `current_paths` names."""
-    outgoing, incoming = path + _OUTGOING, path + _INCOMING
-    if files.exists(spark, outgoing):
-        files.move(spark, outgoing, _previous_path(path) if files.exists(spark, path) else path)
-    if files.exists(spark, incoming):
-        for name in files.list_names(spark, incoming):
-            if not name.startswith(("_", ".")):
-                files.move(spark, files.join(incoming, name), files.join(path, name))
-        files.move(spark, incoming, _previous_path(incoming))
-
-
-def _previous_path(path: str) -> str:
-    folder, _, name = path.rpartition("/")
-    return files.join(folder, PREVIOUS, name, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}")
+    versions = versions_of(spark, path)
+    old = versions.latest()
+    with versions.new_data() as folder:
+        save(rows.observe(written, F.count("*").alias("rows")).write.mode("append"), folder.path)
+    if keep_old_if_empty and not written.get["rows"] and current_paths(spark, path):
+        log.warning("No rows for %s; the old output stays", path)
+        folder.remove()
+        return None
+    versions.advance(old, {"with_original": False, "folders": [folder.name]})
+    return folder.path
+
+
+def append(rows: DataFrame, path: str, after: Version | None) -> None:
+    """Add all of ``rows`` or none to the Parquet output at ``path``, unless it has changed since version ``after``."""
+    versions, parts = versions_of(rows.sparkSession, path), _parts(rows.sparkSession, path, after)
+    with versions.new_data() as folder:
+        rows.write.parquet(folder.path, "append")
+    versions.advance(after, {**parts, "folders": [*parts["folders"], folder.name]})
+
+
+def restore(spark: SparkSession, path: str, number: int) -> None:
+    """Make an earlier version of the output at ``path`` current again. This is one more version, and copies nothing."""
+    versions = versions_of(spark, path)
+    wanted = next((version for version in versions.history() if version.number == number), None)
+    if wanted is None:
+        raise FileNotFoundError(f"There is no version {number} of {path}")
+    versions.advance(versions.latest(), wanted.content)
+
+
+def _parts(spark: SparkSession, path: str, version: Version | None) -> dict:
+    return dict(version.content) if version else {"with_original": files.exists(spark, path), "folders": []}

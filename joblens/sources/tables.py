@@ -1,4 +1,8 @@
-"""Stored tables. A data folder holds each as ``NAME.parquet``, or as ``NAME.commits`` if it is upserted."""
+"""Stored tables.
+
+A data folder holds a table as ``NAME.parquet`` if it was landed there, as ``NAME.parquet.versions`` if a job replaces
+or extends it, and as ``NAME.commits`` if it is upserted. The later of these forms takes precedence.
+"""
 
 from __future__ import annotations
 
@@ -6,23 +10,35 @@ import logging
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from joblens import files, scratch, starter_lookups
+from joblens.functions.links import stored_vacancy_id
 from joblens.operators.keywords import KeywordRules
 from joblens.operators.reshape import empty_table, with_schema
-from joblens.schemas import LOOKUP_COLUMNS, SOURCES, TABLES, UPSERT_KEYS, listings_table
+from joblens.schemas import SOURCES, TABLES, UPSERT_KEYS, listings_table
 from joblens.sources import publishing
-from joblens.sources.upsert_table import UpsertTable
+from joblens.sources.upsert_table import PARTITION_ROWS, UpsertTable
 
 log = logging.getLogger(__name__)
 
+PARTITION_ROWS_SETTING = "spark.joblens.upsert.partitionRows"
+
+# What a stream's batch finds the rows of these tables by. All spellings of a vacancy's link lie together.
+_LOOKUPS = {
+    "board_listings": lambda: F.coalesce(stored_vacancy_id("link"), "link"),
+    "live_candidates": lambda: F.col("url"),
+}
+
 
 def table_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.parquet")
 
 
 def upsert_table(spark: SparkSession, folder: str, name: str) -> UpsertTable:
-    return UpsertTable(spark, files.join(folder, f"{name}.commits"), UPSERT_KEYS[name], LOOKUP_COLUMNS.get(name))
+    lookup = _LOOKUPS[name]() if name in _LOOKUPS else None
+    partition_rows = int(spark.conf.get(PARTITION_ROWS_SETTING, str(PARTITION_ROWS)))
+    return UpsertTable(spark, files.join(folder, f"{name}.commits"), UPSERT_KEYS[name], lookup, partition_rows)
 
 
 def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
@@ -75,6 +91,5 @@ def write_table(rows: DataFrame, folder: str | None, name: str, keep_old_if_empt
     """Replace a table and return its new rows. Without a folder, it lasts until the application ends."""
     spark = rows.sparkSession
     path = table_path(folder or scratch.new_folder(spark), name)
-    if not publishing.replace(rows, path, DataFrameWriter.parquet, keep_old_if_empty):
-        return empty_table(spark, rows.schema)
-    return spark.read.schema(rows.schema).parquet(path)
+    written = publishing.replace(rows, path, DataFrameWriter.parquet, keep_old_if_empty)
+    return spark.read.schema(rows.schema).parquet(written) if written else empty_table(spark, rows.schema)

@@ -1,108 +1,233 @@
-"""Updating a Parquet table by key, which plain Parquet cannot do in place."""
+"""Updating a Parquet table by key, at a cost that follows the batch and not the table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from joblens import files
 from joblens.operators.dedup import keep_last
-from joblens.operators.reshape import attach, union_all
+from joblens.operators.reshape import attach, empty_table, union_all
+from joblens.sources.manifest import REMAINDER, Manifest, Part
+from joblens.sources.versions import Version, VersionedFolder
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_BUCKET = "_bucket"
-_BUCKET_COUNT = 1 << 16
+PARTITION_ROWS = 500_000
 
+_LOOKUP, _REMOVED = "_lookup", "_removed"
+# A partition's base is rewritten once its changes have this share of its rows.
+_REWRITING_SHARE = 0.25
 
-@dataclass(frozen=True)
+
+@dataclass(eq=False)
 class UpsertTable:
-    """A folder of numbered Parquet commits, each a whole snapshot or the rows changed since the last commit.
+    """A table with one row per key, in hash partitions of about ``partition_rows`` that split as it grows.
+
+    An upsert writes only its own rows, and counts once a new `Manifest` names them. So a failure leaves the table as
+    it was. `read_matching` opens only the partitions that its keys fall into. When a partition has ``most_changes``
+    upserts, it is compacted on its own: they are merged into one, or into its base if they have grown large beside it.
 
-    A commit counts once Spark has marked it complete, and none is ever rewritten. So a failed write leaves the
-    table as it was, and an upsert writes only what changed. Every ``most_changes`` upserts are folded into a new
-    snapshot. The commits that this object wrote are removed once two newer snapshots exist, which leaves readers
-    time to finish; those of earlier runs stay.
+    Rows are placed and found by their key, or else by ``lookup``, whose value must follow from the key.
 
-    With a ``lookup`` column, whose value must follow from the key, rows are stored in the order of its hash.
-    `read_matching` then skips the files and pages that cannot hold a wanted value.
+    Files that this object wrote are removed one compaction after they were superseded, which leaves readers time to
+    finish. Those of earlier runs stay.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
-    lookup: str | None = None
-    most_changes: int = 16
-    _written: list[files.OwnFolder] = field(default_factory=list, init=False, repr=False)
+    lookup: Column | None = None
+    partition_rows: int = PARTITION_ROWS
+    most_changes: int = 8
+    _own: _OwnFiles = field(default_factory=lambda: _OwnFiles(), init=False, repr=False)
 
     def exists(self) -> bool:
-        return bool(self._current_commits())
+        return self._versions.latest() is not None
+
+    def manifest(self) -> Manifest:
+        return self._latest()[1]
 
     def read(self) -> DataFrame:
-        return self._read(F.lit(True))
+        manifest = self.manifest()
+        return self._live(manifest, manifest.parts).drop(_LOOKUP)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose ``lookup`` value is in that column of ``wanted``."""
-        wanted = wanted.select(self.lookup)
-        buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
-        rows = self._read(F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets))})") if buckets else F.lit(False))
-        return rows.join(wanted, self.lookup, "left_semi")
+        """The rows that agree with any of ``wanted`` on the lookup, or else the key. ``wanted`` is read twice."""
+        manifest, wanted = self.manifest(), self._with_lookup(wanted).select(*self._placed_by)
+        remainders = [0]
+        if manifest.modulus > 1:
+            remainders = wanted.agg(F.collect_set(self._remainder(manifest))).first()[0]
+        rows = self._live(manifest, manifest.covering(remainders))
+        return attach(rows, wanted.distinct(), self._placed_by, "left_semi").drop(_LOOKUP)
+
+    def count(self) -> int:
+        """The number of rows. If the manifest lacks it, only the partitions that have changes are read."""
+        manifest = self.manifest()
+        if manifest.live_rows is not None:
+            return manifest.live_rows
+        unsettled = {part for parts in manifest.partitions() if _changes(parts) for part in parts}
+        return _rows(set(manifest.parts) - unsettled) + self._live(manifest, unsettled).count()
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """The key and the whole ``old`` and ``new`` row of all that differs, from the partitions written to since."""
+        manifest = self.manifest()
+        remainders = manifest.remainders_of(set(manifest.parts) ^ set(earlier.parts))
+        in_those = F.expr(f"{REMAINDER} IN ({', '.join(map(str, [-1, *remainders]))})")
+        sides = [
+            self._live(state, replace(state, modulus=manifest.modulus).covering(remainders))
+            .withColumn(REMAINDER, self._remainder(manifest))
+            .where(in_those)
+            .select(*self.keys, F.struct(*state.schema.names).alias(side))
+            for side, state in (("old", earlier), ("new", manifest))
+        ]
+        both = union_all(sides).groupBy(*self.keys).agg(*[F.first(side, True).alias(side) for side in ("old", "new")])
+        return both.where(~F.col("old").eqNullSafe(F.col("new")))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        in_use = self._current_commits()
-        self._commit(rows, _SNAPSHOT)
-        while len(self._written) > 1 and self._written[0].path not in in_use:
-            self._written.pop(0).remove()
-
-    def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
-        """Insert or replace ``rows``, one per key, and delete ``removed_keys``. Repeating it changes nothing."""
-        commits = self._current_commits()
-        if not commits:
+        """Make ``rows``, one per key, the whole table. They are computed once, and may come from the table itself."""
+        version = self._versions.latest()
+        manifest = Manifest(rows.schema.toNullable(), version.content["modulus"] if version else 1)
+        parts = self._write(manifest, self._with_lookup(rows), is_change=False)
+        self._commit(version, replace(manifest, live_rows=_rows(parts)), parts)
+        self._compact_around(parts)
+
+    def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None, growth: int | None = None) -> None:
+        """Insert or replace ``rows``, one per key, and delete ``removed_keys``. Repeating it changes nothing.
+
+        A caller that knows the ``growth`` in the number of rows spares `count` from reading any.
+        """
+        if not self.exists():
             self.replace(rows)
             return
-        changes = [rows.withColumn("_removed", F.lit(False))]
+        version, manifest = self._latest()
+        changes = [rows.to(manifest.schema).withColumn(_REMOVED, F.lit(False))]
         if removed_keys is not None:
-            changes.append(removed_keys.withColumn("_removed", F.lit(True)))
-        self._commit(union_all(changes), _CHANGES)
-        if len(commits) >= self.most_changes:
-            self.replace(self.read())
-
-    def _read(self, condition: Column) -> DataFrame:
-        commits = self._current_commits()
-        if not commits:
+            changes.append(removed_keys.withColumn(_REMOVED, F.lit(True)))
+        if parts := self._write(manifest, union_all(map(self._with_lookup, changes)), is_change=True):
+            self._commit(version, replace(manifest, live_rows=None if growth is None else self.count() + growth), parts)
+            self._compact_around(parts)
+
+    def compact(self) -> None:
+        """Merge all changes into their bases, for the fastest reading. Partitions without any keep their files."""
+        version, manifest = self._latest()
+        self._rewrite(version, manifest, {part for parts in manifest.partitions() if _changes(parts) for part in parts})
+
+    @property
+    def _versions(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.path)
+
+    @property
+    def _placed_by(self) -> Sequence[str]:
+        return self.keys if self.lookup is None else [_LOOKUP]
+
+    def _with_lookup(self, rows: DataFrame) -> DataFrame:
+        return rows if self.lookup is None else rows.withColumn(_LOOKUP, self.lookup.cast("string"))
+
+    def _remainder(self, manifest: Manifest) -> Column:
+        return F.pmod(F.xxhash64(*self._placed_by), F.lit(manifest.modulus))
+
+    def _latest(self) -> tuple[Version, Manifest]:
+        version = self._versions.latest()
+        if version is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        snapshot = self.spark.read.parquet(commits[0]).where(condition).drop(_BUCKET)
-        if len(commits) == 1:
-            return snapshot
-        changes = self.spark.read.parquet(*commits[1:]).withColumn("_commit", F.col("_metadata.file_path"))
-        changes = changes.where(condition).drop(_BUCKET)
-        latest = keep_last(changes, self.keys, ["_commit"]).where(~F.col("_removed")).drop("_commit", "_removed")
-        return union_all([attach(snapshot, changes.select(*self.keys), self.keys, "left_anti"), latest])
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(self.lookup), F.lit(_BUCKET_COUNT))
-
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        if self.lookup:
-            rows = rows.withColumn(_BUCKET, self._bucket()).sort(_BUCKET)
-        number = 1 + max((int(name.partition("-")[0]) for name in self._commit_names()), default=0)
-        folder = files.OwnFolder(self.spark, self.path, prefix=f"{number:010d}-{kind}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder.path, "append")
-        folder.keep()
-        self._written.append(folder)
-
-    def _commit_names(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.path) if name.partition("-")[0].isdigit()]
-
-    def _current_commits(self) -> list[str]:
-        """Paths of the latest complete snapshot and of the complete changes after it."""
-        commits: list[str] = []
-        for name in reversed(self._commit_names()):
-            if files.exists(self.spark, files.join(self.path, name, "_SUCCESS")):
-                commits.insert(0, files.join(self.path, name))
-                if _SNAPSHOT in name:
-                    break
-        return commits
+        return version, Manifest.from_json(version.content)
+
+    def _scan(self, manifest: Manifest, parts: Collection[Part]) -> DataFrame:
+        schema = StructType(list(manifest.schema)).add(_LOOKUP, "string").add(_REMOVED, "boolean")
+        paths = [files.join(self.path, part.commit, part.folder) for part in parts]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+
+    def _last_changes(self, manifest: Manifest, changes: Collection[Part]) -> DataFrame:
+        in_order = self._scan(manifest, changes).withColumn("_commit", F.col("_metadata.file_path"))
+        return keep_last(in_order, self.keys, ["_commit"]).drop("_commit")
+
+    def _live(self, manifest: Manifest, parts: Collection[Part]) -> DataFrame:
+        """The current rows in these parts, which is right for every key that no other part covers."""
+        rows = self._scan(manifest, [part for part in parts if not part.is_change])
+        if changes := _changes(parts):
+            unchanged = attach(rows, self._scan(manifest, changes).select(*self.keys), self.keys, "left_anti")
+            rows = unchanged.union(self._last_changes(manifest, changes).where(~F.col(_REMOVED)))
+        return rows.drop(_REMOVED)
+
+    def _write(self, manifest: Manifest, rows: DataFrame, is_change: bool) -> list[Part]:
+        placed = rows.withColumn(REMAINDER, self._remainder(manifest))
+        with self._versions.new_data() as folder:
+            # Rebalancing gives a small remainder one file, and spreads a large one over tasks.
+            gathered = placed.hint("rebalance", F.col(REMAINDER)) if manifest.modulus > 1 else placed
+            gathered.write.parquet(folder.path, "append", partitionBy=REMAINDER)
+            written = self.spark.read.schema(f"{_REMOVED} boolean, {REMAINDER} long").parquet(folder.path)
+            counts = sorted(written.groupBy(REMAINDER).count().collect())
+        parts = [Part(folder.name, manifest.modulus, remainder, count, is_change) for remainder, count in counts]
+        self._own.add(folder, parts)
+        return parts
+
+    def _commit(
+        self, after: Version | None, manifest: Manifest, added: Collection[Part], dropped: Collection[Part] = ()
+    ) -> None:
+        manifest = manifest.with_parts(added, dropped, self.partition_rows)
+        self._own.tidy(self._versions.advance(after, manifest.to_json()), manifest.parts)
+
+    def _compact_around(self, touched: Collection[Part]) -> None:
+        """Of the partitions just written to, split those that are too large and compact those that are due."""
+        (version, manifest), touched = self._latest(), set(touched)
+        whole, only_changes = set(), set()
+        for parts in filter(touched.intersection, manifest.partitions()):
+            changes = _changes(parts)
+            is_due = len({part.commit for part in changes}) >= self.most_changes
+            must_split = _rows(parts) > self.partition_rows and any(part.modulus < manifest.modulus for part in parts)
+            if must_split or (is_due and _rows(changes) >= _REWRITING_SHARE * (_rows(parts) - _rows(changes))):
+                whole.update(parts)
+            elif is_due:
+                only_changes.update(changes)
+        self._rewrite(version, manifest, whole, only_changes)
+
+    def _rewrite(
+        self, version: Version, manifest: Manifest, whole: Collection[Part], only_changes: Collection[Part] = ()
+    ) -> None:
+        added = []
+        if whole:
+            added += self._write(manifest, self._live(manifest, whole), is_change=False)
+        if only_changes:
+            added += self._write(manifest, self._last_changes(manifest, only_changes), is_change=True)
+        if whole or only_changes:
+            self._commit(version, manifest, added, {*whole, *only_changes})
+
+
+class _OwnFiles:
+    """What one table object has written, so that it can remove just that once it is out of use."""
+
+    def __init__(self) -> None:
+        self._parts: dict[files.OwnFolder, set[Part]] = {}
+        self._pointers: list[files.OwnFile] = []
+        self._superseded: set[Part] = set()
+        self._superseded_pointers = 0
+
+    def add(self, folder: files.OwnFolder, parts: Collection[Part]) -> None:
+        if parts:
+            self._parts[folder] = set(parts)
+        else:
+            folder.remove()
+
+    def tidy(self, pointer: files.OwnFile, in_use: Collection[Part]) -> None:
+        """If this pointer supersedes any parts, remove those that were superseded before, and their pointers."""
+        unused = set().union(*self._parts.values()).difference(in_use, self._superseded)
+        if unused:
+            for _ in range(self._superseded_pointers):
+                self._pointers.pop(0).remove()
+            for folder, parts in list(self._parts.items()):
+                for part in parts & self._superseded:
+                    folder.remove_child(part.folder)
+                self.add(folder, self._parts.pop(folder) - self._superseded)
+            self._superseded, self._superseded_pointers = unused, len(self._pointers)
+        self._pointers.append(pointer)
+
+
+def _changes(parts: Collection[Part]) -> list[Part]:
+    return [part for part in parts if part.is_change]
+
+
+def _rows(parts: Collection[Part]) -> int:
+    return sum(part.rows for part in parts)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +20,10 @@ from joblens.functions.links import vacancy_id_of, vacancy_link
 from joblens.operators.dedup import keep_last
 from joblens.operators.keywords import KeywordRules
 from joblens.operators.reshape import union_all, with_schema
-from joblens.plans.board import BOARD_COLUMNS, keyed_scrapes
-from joblens.schemas import ARRIVAL_COLUMNS, TABLES
+from joblens.plans.board import BOARD_COLUMNS, keyed_scrapes, open_board, upsert_batches, with_actions
+from joblens.schemas import TABLES
 from joblens.sources.board import board_pages, detail_listings, sightings, stored_vacancies
-from joblens.sources.tables import read_rules, read_table_or_empty, upsert_table
+from joblens.sources.tables import read_rules, upsert_table
 from joblens.sources.upsert_table import UpsertTable
 from joblens.streaming.runner import FILES_PER_BATCH, append_table, catch_up, maintain_table, read_stream
 
@@ -34,10 +35,10 @@ def _vacancy_pages(payloads: DataFrame) -> DataFrame:
     return pages.withColumn("vacancy_id", once(vacancy_id_of("url"))).where(F.isnotnull("vacancy_id"))
 
 
-def known_vacancies(board: DataFrame, named: DataFrame) -> DataFrame:
+def known_vacancies(board: UpsertTable, named: DataFrame) -> DataFrame:
     """The ``named`` vacancies that the board table has. One taken from a page alone names it in ``from_payload``."""
     from_payload = F.when(F.count("*") == F.count("payload_id"), F.min("payload_id")).alias("from_payload")
-    stored = stored_vacancies(board).join(named, "vacancy_id", "left_semi")
+    stored = stored_vacancies(board.read_matching(named.select(vacancy_link("vacancy_id").alias("link"))))
     return stored.groupBy("vacancy_id").agg(F.lit(True).alias("known"), from_payload)
 
 
@@ -61,10 +62,11 @@ def ingest_batch(payloads: DataFrame, rules: KeywordRules, board: UpsertTable, p
     """Merge one batch of pages into ``board``, and give the number of new rows.
 
     A vacancy needs both a list page and a detail page. With only one of them it waits in ``pending``. The board is
-    written first, so that repeating the batch after a stop at any point gives the same tables.
+    written first, so that repeating the batch after a stop at any point gives the same tables. Of either table, only
+    the partitions of the batch's vacancies are read.
     """
     named = scratch.stage(_named_vacancies(payloads))
-    known = scratch.stage(known_vacancies(board.read(), named))
+    known = scratch.stage(known_vacancies(board, named))
     pages = _vacancy_pages(payloads).join(known, "vacancy_id", "left").where(_can_add(F.col("payload_id")))
     details = detail_listings(pages, rules).select(
         vacancy_id_of("link").alias("vacancy_id"), F.struct("payload_id", *BOARD_COLUMNS).alias("detail")
@@ -81,7 +83,7 @@ def ingest_batch(payloads: DataFrame, rules: KeywordRules, board: UpsertTable, p
     vacancies, counted = scratch.stage_measuring(vacancies, new=F.count_if(is_new & complete))
 
     rows = vacancies.where(complete).select("vacancy_id", "detail.*").withColumn("link", vacancy_link("vacancy_id"))
-    board.upsert(with_schema(rows, TABLES["board_listings"]))
+    board.upsert(with_schema(rows, TABLES["board_listings"]), growth=counted["new"])
     waits = is_new & ~complete
     settled = vacancies.where(F.col("waited") & ~waits).select("vacancy_id")
     pending.upsert(vacancies.where(waits).select("vacancy_id", "listed", "detail"), removed_keys=settled)
@@ -96,17 +98,26 @@ def ingest_board_incremental(
     The table in ``out_dir`` starts as the one in ``data_dir``, or empty, and takes each batch as one commit.
     """
     out_dir = out_dir or scratch.new_folder(spark)
-    board, pending = (upsert_table(spark, out_dir, name) for name in ("board_listings", "board_pending"))
-    if not board.exists():
-        stored = read_table_or_empty(spark, data_dir, "board_listings")
-        board.replace(keep_last(stored, ["link"], list(ARRIVAL_COLUMNS)))
-
+    board, pending = open_board(spark, data_dir, out_dir), upsert_table(spark, out_dir, "board_pending")
     rules, added = read_rules(spark, data_dir), []
     payloads = read_stream(spark, data_dir, "payloads", files_per_batch).where("source = 'board' AND status = 200")
     catch_up(payloads, out_dir, "board_pages", lambda pages: added.append(ingest_batch(pages, rules, board, pending)))
-    grown = board.read()
-    log.info("The board table has %d rows, %d of them new", grown.count(), sum(added))
-    return grown.select(*BOARD_COLUMNS, "payload_id")
+    log.info("The board table has %d rows, %d of them new", board.count(), sum(added))
+    return board.read().select(*BOARD_COLUMNS, "payload_id")
+
+
+def stream_board_upserts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Merge each arriving file of ``board_batches`` into the stored board table by link, and never read it again.
+
+    The table ends as after `upsert_by_link`, in whatever order the batches land.
+    """
+    out_dir = out_dir or scratch.new_folder(spark)
+    batches = read_stream(spark, data_dir, "board_batches", files_per_batch)
+    board = open_board(spark, data_dir, out_dir)
+    catch_up(batches, out_dir, "board_upserts", partial(upsert_batches, board))
+    return with_actions(board.read())
 
 
 def first_sightings(payloads: DataFrame) -> DataFrame:

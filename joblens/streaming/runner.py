@@ -10,19 +10,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from joblens import files, scratch
 from joblens.operators.reshape import empty_table
 from joblens.schemas import TABLES
+from joblens.sources.publishing import current_paths
 from joblens.sources.tables import table_path, upsert_table
 
 FILES_PER_BATCH = 1000
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """A table as a stream, whether it is one file, a folder of files or a partitioned folder."""
+    """A table as a stream, whether it is one file, a flat or partitioned folder, or what jobs have appended."""
     path = table_path(data_dir, name)
-    if not files.exists(spark, path):
+    parts = current_paths(spark, path)
+    if not parts:
         raise FileNotFoundError(f"Table {name} is missing: nothing at {path}")
-    if not files.is_folder(spark, path):
-        # The file source insists on a folder unless the path is a pattern.
-        path = table_path(data_dir, f"{{{name}}}")
+    if parts != [path] or not files.is_folder(spark, path):
+        # The file source insists on a single folder unless the path is a pattern.
+        names = [part.removeprefix(files.join(data_dir, "")) for part in parts]
+        path = files.join(data_dir, "{" + ",".join(names) + "}")
     return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 

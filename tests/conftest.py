@@ -3,6 +3,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from joblens.catalog import JOBS
@@ -86,6 +87,13 @@ def data(tmp_path) -> Folder:
     return Folder(tmp_path / "input")
 
 
+@pytest.fixture
+def rows(spark):
+    """Makes a table of pairs of a ``key`` and a ``value``."""
+    schema = pa.struct({"key": pa.string(), "value": pa.int32()})
+    return lambda *pairs: spark.createDataFrame(pa.Table.from_struct_array(pa.array(pairs, schema)))
+
+
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
@@ -14,8 +15,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from joblens import files
 from joblens.definitions import definition
 from joblens.schemas import LISTING_COLUMNS, LONG, SOURCES, TABLES, listings_table, struct
 
@@ -75,8 +78,17 @@ class Folder:
         return self
 
 
+def published(data_dir: str, name: str) -> list[Path]:
+    """Where an output such as ``postings.csv`` lies, found as a tool without this library would."""
+    plain = Path(data_dir, name)
+    pointers = sorted(Path(f"{plain}.versions", "_pointers").glob("*.json"))
+    pointer = json.loads(pointers[-1].read_text()) if pointers else {"with_original": True, "folders": []}
+    return [plain] * pointer["with_original"] + [Path(f"{plain}.versions", folder) for folder in pointer["folders"]]
+
+
 def stored(data_dir: str, table: str) -> pa.Table:
-    return pq.read_table(Path(data_dir) / f"{table}.parquet")
+    parts = map(pq.read_table, published(data_dir, f"{table}.parquet"))
+    return pa.concat_tables(parts, promote_options="permissive")
 
 
 def by_definition(name: str, data_dir: str, **stand_ins: pa.Table) -> pa.Table:
@@ -116,6 +128,29 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert same, f"{columns}: {got} instead of {wanted}"
 
 
+def failing(table: DataFrame) -> DataFrame:
+    return table.withColumn("value", F.raise_error(F.lit("made-up failure")).cast("int"))
+
+
+def stop_in_pointer(monkeypatch, written_share: float | None) -> None:
+    """The process dies before the next pointer file, or after this share of it."""
+    create = files.OwnFile
+
+    def write_and_stop(spark, path, content):
+        if written_share is not None:
+            create(spark, path, content[: int(len(content) * written_share)])
+        raise OSError("made-up stop")
+
+    monkeypatch.setattr(files, "OwnFile", write_and_stop)
+
+
+stops = pytest.mark.parametrize("written_share", [None, 0, 0.9, 1])
+
+
+def files_in(folder: str) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def jaccard(a, b) -> float:
     return len(set(a) & set(b)) / len(set(a) | set(b))
 

@@ -4,11 +4,12 @@ import csv
 import random
 from datetime import date
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from joblens.plans.dashboard import Selection, export_selection_csv, market_report
+from joblens.plans.dashboard import Selection, export_monthly_csv, export_selection_csv, market_report
 from joblens.plans.ingest import read_source_files
 from joblens.plans.merge import merge_csv_folder
 from joblens.sources import csv_lines, csv_text
@@ -17,7 +18,7 @@ from joblens.sources.skipped import warn_in_task
 from joblens.sources.tables import read_table
 from tests import plain_readers
 from tests.samples import posting
-from tests.support import RULES, assert_same_rows, by_definition, of_jobs, records, values
+from tests.support import RULES, assert_same_rows, by_definition, of_jobs, published, records, utc, values
 
 
 def written_rows(folder: Path, encoding: str = "utf-8") -> list[dict]:
@@ -77,7 +78,7 @@ def test_files_on_disk_are_merged_and_reported_on(spark, data, out_dir):
     )
     account = merge_csv_folder(spark, data.path, out_dir)
     assert values(account) == [(None, "feed", "empty", 0, 0, 0), (None, "remote", "read", 2, 1, 1000.5)]
-    merged = written_rows(Path(out_dir, "postings.csv"), "utf-8-sig")
+    merged = written_rows(*published(out_dir, "postings.csv"), "utf-8-sig")
     assert values(merged, "title", "company", "salary_mid", "salary_text", "skills") == [
         ("Developer,\nfirst", "Unknown", "1000.5", "from 1000", "")
     ]
@@ -111,10 +112,36 @@ def test_damaged_files_on_disk_are_skipped_whole_and_all_are_accounted_for(spark
         (10, "read", 3, 2, 10_000),
     ]
     assert values(read_table(spark, out_dir, "skipped_files"), "file_name") == [("1.csv",), ("2.csv",), ("3.csv",)]
-    parts = list(Path(out_dir, "postings.csv").glob("part-*"))
+    parts = list(published(out_dir, "postings.csv")[0].glob("part-*"))
     assert parts and all(part.read_bytes().startswith("\ufeffurl,".encode()) for part in parts)
 
 
+def test_tasks_list_the_files_and_no_path_reaches_python(spark, tmp_path, monkeypatch):
+    names = [f"{number}.csv" for number in range(2100)] + ["a b,+%20[ё].csv"]
+    (tmp_path / "card").mkdir()
+    for name in [*names, "notes.txt"]:
+        (tmp_path / "card" / name).write_text("Title\n" if name in names[-3:] else "")
+    answers, gateway = [], spark.sparkContext._gateway._gateway_client
+    send = gateway.send_command
+
+    def note_answer(*arguments, **options):
+        answers.append(answer := send(*arguments, **options))
+        return answer
+
+    spark.sparkContext.setJobGroup("listing", "")
+    with monkeypatch.context() as patch:
+        patch.setattr(gateway, "send_command", note_answer)
+        listed, lines = scan_source_files(spark, str(tmp_path))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert answers and not any("7.csv" in answer for answer in answers)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("listing")
+
+    assert sorted(unquote(path.rpartition("/")[2]) for (path,) in values(listed, "path")) == sorted(names)
+    assert listed.select(F.spark_partition_id()).distinct().count() > 1
+    file_name = F.substring_index("path", "/", -1)
+    assert listed.select(file_name).intersect(lines.select(file_name)).count() == 3
+
+
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "4k"})
     (tmp_path / "card_listings.csv").write_text("Title,Salary\n" + "Developer,5000\n" * 2000)
@@ -178,10 +205,22 @@ def test_export_keeps_awkward_values(spark, data, out_dir):
     expected = [(number, title, title, 123456.789, date(2025, 2, 1)) for number, title in enumerate(titles.values())]
     assert values(exported, "posting_id", "title", "url", "salary_mid", "published_at") == expected
 
-    folder = Path(out_dir, "selection.csv")
+    (folder,) = published(out_dir, "selection.csv")
     assert all(part.read_bytes().startswith("\ufeffposting_id,".encode()) for part in folder.glob("part-*"))
     on_disk = {int(row["posting_id"]): row["title"] or None for row in written_rows(folder, "utf-8-sig")}
     assert on_disk == dict(enumerate(titles.values()))
 
     assert export_selection_csv(spark, data.path, out_dir, Selection(["Nobody"])).count() == 0
-    assert len(written_rows(folder)) == len(titles)
+    assert len(written_rows(*published(out_dir, "selection.csv"))) == len(titles)
+
+
+def test_each_month_is_exported_to_its_own_folder_and_none_lingers(spark, data, out_dir):
+    times = [utc(2025, 1, 31, 23), utc(2025, 1, 1), utc(2025, 2, 1), None]
+    rows = [posting(posting_id=key, salary_mid=10.0 * key, collected_at=time) for key, time in enumerate(times, 1)]
+    data.add("posting_archive", rows).complete()
+    totals = [("2025-01", 2, 30, 1, 2), ("2025-02", 1, 30, 3, 3), ("undated", 1, 40, 4, 4)]
+    assert values(export_monthly_csv(spark, data.path, out_dir)) == totals
+
+    export_monthly_csv(spark, data.path, out_dir, Selection(salary_to=20))
+    (january,) = published(out_dir, "monthly.csv")[0].glob("month=*")
+    assert values(written_rows(january, "utf-8-sig"), "posting_id") == [("1",), ("2",)]

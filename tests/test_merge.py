@@ -12,7 +12,7 @@ from joblens.sources.list_pages import READERS
 from joblens.sources.tables import read_table
 from tests import plain_readers
 from tests.samples import listing, posting
-from tests.support import RULES, Folder, assert_same_rows, by_definition, of_jobs, records, stored, utc, values
+from tests.support import RULES, Folder, assert_same_rows, by_definition, of_jobs, published, records, stored, utc, values
 
 
 @pytest.fixture
@@ -183,7 +183,7 @@ def test_merged_postings_are_archived_once_per_time_of_collection(spark, data, o
         archived = archiving.archive_collections(spark, data.path, out_dir)
     runs = [(f"Developer {name}", "", utc(2026, 1, day)) for day in (12, 19) for name in "abc"]
     expected = [(40, None, None, utc(2025, 3, 3)), *((41 + number, *row) for number, row in enumerate(runs))]
-    for table in (archived, spark.read.parquet(f"{out_dir}/posting_archive.parquet")):
+    for table in (archived, spark.read.parquet(*map(str, published(out_dir, "posting_archive.parquet")))):
         assert values(table, "posting_id", "title", "skills", "collected_at") == expected
     assert "3 rows added, 7 in all" in caplog.text and "0 rows added, 7 in all" in caplog.text
     assert stored(data.path, "posting_archive").num_rows == 1

@@ -1,6 +1,5 @@
-"""Stored tables, upserts, the shared scratch folder and the session."""
+"""Published tables, the shared scratch folder and the session."""
 
-from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,42 +10,10 @@ from pyspark.sql import functions as F
 from joblens import files, scratch
 from joblens.session import SQL_DEFAULTS
 from joblens.sources import publishing
+from joblens.sources.csv_files import write_csv
 from joblens.sources.tables import read_table, table_path, write_table
-from joblens.sources.upsert_table import UpsertTable
-from tests.support import values
-
-
-@pytest.fixture
-def rows(spark):
-    return lambda *pairs: spark.createDataFrame(list(pairs), "key string, value int")
-
-
-def failing(table):
-    return table.withColumn("value", F.raise_error(F.lit("made-up failure")).cast("int"))
-
-
-def test_upserts_replace_insert_and_delete_across_snapshots(spark, rows, out_dir):
-    table = UpsertTable(spark, out_dir, ["key"], most_changes=2)
-    assert not table.exists()
-    table.upsert(rows(("a", 1), (None, 1), ("gone", 1)))
-    table.upsert(rows((None, 2), ("b", 2)), removed_keys=rows(("gone", 0), ("a", 0)).select("key"))
-    assert values(table.read()) == [(None, 2), ("b", 2)]
-    table.upsert(rows(("a", None)))
-    table.upsert(rows(("b", 4)))
-    assert values(table.read()) == [(None, 2), ("a", None), ("b", 4)]
-    kinds = [path.name.split("-")[1] for path in sorted(Path(out_dir).iterdir())]
-    assert kinds == ["snapshot", "changes", "changes", "snapshot", "changes"]
-
-
-def test_a_failed_commit_leaves_the_table_as_it_was(spark, rows, out_dir):
-    table = UpsertTable(spark, out_dir, ["key"])
-    table.replace(rows(("a", 1)))
-    for write in (table.upsert, table.replace):
-        with pytest.raises(PySparkException):
-            write(failing(rows(("a", 2))))
-        assert values(table.read()) == [("a", 1)]
-    table.upsert(rows(("a", 3)))
-    assert values(table.read()) == [("a", 3)]
+from joblens.sources.versions import WriteConflict
+from tests.support import failing, files_in, stop_in_pointer, stops, stored, values
 
 
 def test_a_failed_computation_leaves_an_overwritten_table_as_it_was(spark, rows, out_dir):
@@ -56,58 +23,56 @@ def test_a_failed_computation_leaves_an_overwritten_table_as_it_was(spark, rows,
     assert values(read_table(spark, out_dir, "numbers")) == [("a", 1)]
 
 
-def stop_at_move(monkeypatch, number: int) -> None:
-    """From that rename on, all of them fail, as if the process had died."""
-    move, calls = files.move, count(1)
+@stops
+@pytest.mark.parametrize("kind, write", [("parquet", write_table), ("csv", write_csv)])
+def test_a_stop_leaves_the_old_output_or_the_new(spark, rows, out_dir, monkeypatch, kind, write, written_share):
+    def read():
+        paths = publishing.current_paths(spark, f"{out_dir}/numbers.{kind}")
+        return spark.read.load(paths, kind, "key string, value int", header=True)
 
-    def move_or_stop(*arguments):
-        if next(calls) >= number:
-            raise OSError("made-up stop")
-        move(*arguments)
-
-    monkeypatch.setattr(files, "move", move_or_stop)
+    write(rows(("a", 1)), out_dir, "numbers")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        stop_in_pointer(patch, written_share)
+        write(rows(("a", 2)), out_dir, "numbers")
+    current, before = read(), files_in(out_dir)
+    write(current.withColumn("value", F.lit(3)), out_dir, "numbers")
+    assert values(read()) == [("a", 3)]
+    # No file has moved or changed, so a reader that began earlier can finish.
+    assert before.items() <= files_in(out_dir).items()
+    assert values(current) == [("a", 2 if written_share == 1 else 1)]
+
+
+@stops
+def test_an_append_adds_all_rows_or_none(spark, rows, out_dir, monkeypatch, written_share):
+    path = table_path(out_dir, "numbers")
+    versions, added = publishing.versions_of(spark, path), 2 * (written_share == 1)
+    rows(("a", 1)).write.parquet(path)
+    landed = files_in(path)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        stop_in_pointer(patch, written_share)
+        publishing.append(rows(("b", 2), ("c", 2)).repartitionByRange(2, "key"), path, versions.latest())
+    assert read_table(spark, out_dir, "numbers").count() == 1 + added
+    publishing.append(rows(("d", 3)), path, versions.latest())
+    assert stored(out_dir, "numbers").num_rows == 2 + added and files_in(path) == landed
 
 
-@pytest.mark.parametrize("move, value", [(1, 1), (2, 1), (3, 2)])
-def test_a_stop_while_switching_leaves_the_old_table_or_the_new(spark, rows, out_dir, monkeypatch, move, value):
-    write_table(rows(("a", 1)), out_dir, "numbers")
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        stop_at_move(patch, move)
-        write_table(rows(("a", 2)), out_dir, "numbers")
-    current = read_table(spark, out_dir, "numbers")
-    assert values(current) == [("a", value)]
-    assert values(write_table(current.withColumn("value", F.lit(3)), out_dir, "numbers")) == [("a", 3)]
-    assert sorted(path.name for path in Path(out_dir).iterdir()) == ["_previous", "numbers.parquet"]
+def test_of_two_writers_the_later_changes_nothing(spark, rows, out_dir):
+    path = table_path(out_dir, "numbers")
+    publishing.append(rows(("a", 1)), path, after=None)
+    with pytest.raises(WriteConflict):
+        publishing.append(rows(("b", 1)), path, after=None)
+    assert values(read_table(spark, out_dir, "numbers")) == [("a", 1)]
 
 
-@pytest.mark.parametrize("move, added", [(1, 0), (2, 2), (3, 2)])
-def test_an_append_adds_all_rows_or_none(spark, rows, out_dir, monkeypatch, move, added):
-    write_table(rows(("a", 1)), out_dir, "numbers")
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        stop_at_move(patch, move)
-        publishing.append(rows(("b", 2), ("c", 2)).repartitionByRange(2, "key"), table_path(out_dir, "numbers"))
-    assert read_table(spark, out_dir, "numbers").count() == 1 + added
-    publishing.append(rows(("d", 3)), table_path(out_dir, "numbers"))
-    assert spark.read.parquet(table_path(out_dir, "numbers")).count() == 2 + added
-
-
-def test_a_long_run_removes_its_own_old_commits_and_no_others(spark, rows, out_dir):
-    UpsertTable(spark, out_dir, ["key"]).replace(rows(("a", 0)))
-    table = UpsertTable(spark, out_dir, ["key"])
-    for value in range(1, 5):
-        table.replace(rows(("a", value)))
-    assert sorted(int(path.name.split("-")[0]) for path in Path(out_dir).iterdir()) == [1, 4, 5]
-    assert values(table.read()) == [("a", 4)]
-
-
-def test_a_lookup_reaches_the_scan(spark, rows, out_dir):
-    table = UpsertTable(spark, out_dir, ["key"], lookup="key")
-    table.upsert(rows(("a", 1), ("b", 1), ("c", 1)))
-    table.upsert(rows(("a", 2)), removed_keys=rows(("b", 0)).select("key"))
-    found = table.read_matching(rows(("a", 0), ("a", 0), ("b", 0)))
-    assert values(found) == [("a", 2)]
-    assert "PushedFilters: [In(_bucket" in found._jdf.queryExecution().executedPlan().toString()
-    assert values(table.read_matching(rows())) == []
+def test_an_earlier_version_can_be_restored(spark, rows, out_dir):
+    path = table_path(out_dir, "numbers")
+    for value in (1, 2):
+        write_table(rows(("a", value)), out_dir, "numbers")
+    publishing.restore(spark, path, 1)
+    assert values(read_table(spark, out_dir, "numbers")) == [("a", 1)]
+    assert [version.number for version in publishing.versions_of(spark, path).history()] == [3, 2, 1]
+    with pytest.raises(FileNotFoundError):
+        publishing.restore(spark, path, 4)
 
 
 def test_scratch_tables_go_to_the_configured_folder(spark, rows):
