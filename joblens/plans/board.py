@@ -10,7 +10,7 @@ from joblens.functions.links import link_key
 from joblens.functions.text import strip
 from joblens.operators.dedup import keep_last
 from joblens.operators.ordered import slice_evenly, with_previous, with_running_total
-from joblens.operators.reshape import attach, fan_out, union_all, with_schema
+from joblens.operators.reshape import fan_out, union_all, with_schema
 from joblens.schemas import ARRIVAL_COLUMNS, LISTING_COLUMNS, TABLES
 from joblens.sources.tables import read_table, read_table_or_empty, upsert_table, write_table
 from joblens.sources.upsert_table import UpsertTable

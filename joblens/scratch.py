@@ -10,9 +10,9 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from joblens import files
+from joblens.session import discarding_shuffles
 
 SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -92,10 +92,7 @@ def _measuring(save: Callable[[DataFrame], DataFrame], rows: DataFrame, measures
 
 def _stage_in(folder: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark, path = rows.sparkSession, files.join(folder, "rows")
-    with ExitStack() as restore:
-        # The written table stands in for the shuffles behind it, which otherwise stay until a garbage collection.
-        if spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
-            restore.callback(spark.conf.unset, _SHUFFLE_CLEANUP)
+    # The written table stands in for the shuffles behind it, which otherwise stay until a garbage collection.
+    with discarding_shuffles(spark):
         rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,8 +1,11 @@
-"""The Spark session that the command line runs jobs in."""
+"""The Spark session that the command line runs jobs in, and every setting that jobs make in other sessions."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -12,8 +15,12 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Lets a JSON object repeat a key, the last value counting. Spark offers this only for a whole session.
+REPEATED_JSON_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # Applied unless the cluster or the caller has set them.
 SQL_DEFAULTS = {
+    **REPEATED_JSON_KEYS,
     "spark.sql.session.timeZone": "UTC",
     # The JVM lower-cases these texts just as ICU does, and ICU takes seconds to load in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
@@ -26,12 +33,37 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock, _cleanup_users = Lock(), Counter()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. They give the same results in any other session."""
     builder = SparkSession.builder.appName("joblens").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
+    apply_defaults(spark, SQL_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Make those of the settings that nobody has made."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
+
+
+@contextmanager
+def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """While any thread is in this block, a finished query's shuffle files go at once, unless the caller chose."""
+    session = spark._jsparkSession.sessionUUID()
+    with _cleanup_lock:
+        is_ours = _cleanup_users[session] > 0 or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        _cleanup_users[session] += is_ours
+        apply_defaults(spark, {_SHUFFLE_CLEANUP: "true"})
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            _cleanup_users[session] -= is_ours
+            if is_ours and not _cleanup_users[session]:
+                spark.conf.unset(_SHUFFLE_CLEANUP)

@@ -1,6 +1,6 @@
 """The board source: list pages that only name vacancy ids, and one detail page per vacancy.
 
-Nothing here shuffles, so it serves batches and streams alike. Repeated payloads give repeated rows.
+Nothing here keeps state, so it serves batches and streams alike. Repeated payloads give repeated rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from joblens.functions.links import stored_vacancy_id, vacancy_ids_in
 from joblens.functions.numbers import to_whole_number
 from joblens.functions.text import NOT_SPECIFIED, SPACE_CHARACTERS, match_text, or_empty
 from joblens.operators.keywords import KeywordRules
-from joblens.sources.markup import Element, parse_html, read_each, text_fields
+from joblens.sources.markup import Element, deal_pages, parse_html, read_each, text_fields
 
 # On a page without skill tags the opening of the description stands in for them: this many characters are
 # stored, and this many decide whether the job is in IT.
@@ -42,8 +42,9 @@ def stored_vacancies(board: DataFrame) -> DataFrame:
     return board.withColumn("vacancy_id", once(stored_vacancy_id("link"))).where(F.isnotnull("vacancy_id"))
 
 
-def detail_listings(pages: DataFrame, rules: KeywordRules) -> DataFrame:
-    """The listing on each detail page that has a title and describes an IT job."""
+def detail_listings(pages: DataFrame, rules: KeywordRules, *further_fields: str) -> DataFrame:
+    """The listing on each detail page that has a title and describes an IT job, on request with its ``description``."""
+    pages = deal_pages(pages.where(F.col("body") != "").select("payload_id", "url", "body"))
     parsed = pages.select("payload_id", "url", once(read_each(F.col("body"), _read_detail, _DETAIL)).alias("page"))
     titled = parsed.select("payload_id", "url", "page.*").where(F.col("title") != "")
 
@@ -60,6 +61,7 @@ def detail_listings(pages: DataFrame, rules: KeywordRules) -> DataFrame:
         F.coalesce("region", F.lit("Russia")).alias("region"),
         skills_or_description(STORED_DESCRIPTION).alias("skills_req"),
         F.coalesce(F.translate("salary_text", "\xa0", " "), F.lit(NOT_SPECIFIED)).alias("salary_text"),
+        *further_fields,
     )
 
 

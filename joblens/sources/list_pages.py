@@ -1,6 +1,6 @@
 """The five sources whose list pages hold whole listings, read from landed payloads in one scan.
 
-Nothing here shuffles before `first_per_link`, and all of it serves batches and streams alike.
+All of it serves batches and streams alike. JSON and XML are read where they are scanned; HTML is first dealt out.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens.functions.evaluation import once
-from joblens.functions.json_values import allow_repeated_keys
 from joblens.functions.text import match_text, or_empty
 from joblens.operators.dedup import keep_first
 from joblens.operators.keywords import OTHER, KeywordRules
 from joblens.schemas import LISTING_COLUMNS
+from joblens.session import REPEATED_JSON_KEYS, apply_defaults
 from joblens.sources import anchors, cards, feed, registry, remote
+from joblens.sources.markup import deal_pages
 
 READERS = {
     "feed": feed.listings_in,
@@ -25,13 +26,14 @@ READERS = {
     "card": cards.listings_in,
     "anchor": anchors.listings_in,
 }
+HTML_SOURCES = frozenset(("card", "anchor"))
 # This source lists every trade, so only its jobs that a keyword rule matches are taken in.
 ALL_TRADES_SOURCE = "registry"
 
 
 def read_pages(payloads: DataFrame, sources: Sequence[str]) -> DataFrame:
     """One row per payload of ``sources``, with its ``listings`` or else the ``problem`` that it has."""
-    allow_repeated_keys(payloads.sparkSession)
+    apply_defaults(payloads.sparkSession, REPEATED_JSON_KEYS)
     columns = {name: kind for source in sources for name, kind in LISTING_COLUMNS[source].items()}
     fetched = F.col("status").eqNullSafe(200)
 
@@ -49,8 +51,9 @@ def read_pages(payloads: DataFrame, sources: Sequence[str]) -> DataFrame:
     problem = (
         F.when(~fetched, "failed").when(or_empty("body") == "", "empty").when(F.isnull("listings"), "unreadable")
     )
+    chosen = payloads.where(F.col("source").isin(*sources))
     return (
-        payloads.where(F.col("source").isin(*sources))
+        (chosen if HTML_SOURCES.isdisjoint(sources) else deal_pages(chosen))
         .withColumn("listings", once(F.coalesce(*map(listings_of, sources))))
         .select("source", "batch_id", "payload_id", "url", problem.alias("problem"), "listings")
     )

@@ -12,15 +12,27 @@ from html.parser import HTMLParser
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+PARSE_PARTITIONS_SETTING = "spark.joblens.parse.partitions"
+
 # HTML elements that never have content, and those whose content is not text.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CODE_TAGS = frozenset(("script", "style"))
 
 
+def deal_pages(pages: DataFrame) -> DataFrame:
+    """Deal HTML pages evenly to `PARSE_PARTITIONS_SETTING` tasks, by default the number of shuffle partitions.
+
+    A scan is split by compressed bytes and row groups, which say nothing of how many pages of one kind a task gets.
+    Parsing a page takes about a hundred times as long as shuffling it, so evening that out pays at every size.
+    """
+    settings = pages.sparkSession.conf
+    return pages.repartition(int(settings.get(PARSE_PARTITIONS_SETTING, settings.get("spark.sql.shuffle.partitions"))))
+
+
 def read_each(body: Column, read: Callable[[str], Any], result: pa.DataType) -> Column:
     """``read`` applied to each body. A null body gives null, and so does one that the parser gives up on."""
 
@@ -124,6 +136,10 @@ class _Page(HTMLParser):
     def handle_comment(self, data: str) -> None:
         self.in_text = False
 
+    def updatepos(self, start: int, stop: int) -> int:
+        """Skip the counting of lines, which nothing here asks for."""
+        return stop
+
     def close_innermost(self) -> None:
         element = self.open.pop()
         self.open_tags[element.tag] -= 1

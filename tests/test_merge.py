@@ -12,7 +12,18 @@ from joblens.sources.list_pages import READERS
 from joblens.sources.tables import read_table
 from tests import plain_readers
 from tests.samples import listing, posting
-from tests.support import RULES, Folder, assert_same_rows, by_definition, of_jobs, published, records, stored, utc, values
+from tests.support import (
+    RULES,
+    Folder,
+    assert_same_rows,
+    by_definition,
+    of_jobs,
+    published,
+    records,
+    stored,
+    utc,
+    values,
+)
 
 
 @pytest.fixture

@@ -12,7 +12,11 @@ from joblens.operators.ranking import top_per_group
 from joblens.operators.reshape import attach
 from joblens.plans import archive, crawl, duplicates, listings, merge, pay, skills
 from joblens.sources import list_pages
+from joblens.sources.board import board_pages, detail_listings
+from joblens.sources.markup import PARSE_PARTITIONS_SETTING
 from joblens.sources.tables import read_rules, read_sources, read_table
+from tests.samples import detail_page, payload
+from tests.support import RULES, values
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -94,3 +98,18 @@ def test_copies_of_one_posting_spread_over_tasks_without_adaptive_help(spark, op
     copies = spark.range(4000).selectExpr(*own).withColumns({name: F.lit(value) for name, value in alike.items()})
     per_task = [row["count"] for row in operator(copies).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) >= 3999 and max(per_task) < sum(per_task) / 3
+
+
+@pytest.mark.parametrize("source", ["card", "anchor", "board"])
+def test_the_pages_of_one_row_group_are_parsed_by_many_tasks(spark, data, configure, source):
+    configure({PARSE_PARTITIONS_SETTING: "6"})
+    copies = [{**detail_page(1), "source": source, "payload_id": 1}] * 60
+    data.add("specialty_rules", RULES).add("payloads", [*copies, *[payload("feed", "")] * 500])
+    payloads = read_table(spark, data.path, "payloads")
+    if source == "board":
+        parsed = detail_listings(board_pages(payloads, "detail"), read_rules(spark, data.path))
+    else:
+        parsed = list_pages.read_pages(payloads, [source])
+    assert values(parsed.groupBy(F.spark_partition_id()).count(), "count") == [(10,)] * 6
+    above, below = planned(parsed).split("Exchange")
+    assert "ArrowEvalPython" in above and "Python" not in below and f"= {source})" in below

@@ -1,6 +1,5 @@
 """Published tables, the shared scratch folder and the session."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from joblens import files, scratch
-from joblens.session import SQL_DEFAULTS
+from joblens.session import SQL_DEFAULTS, discarding_shuffles
 from joblens.sources import publishing
 from joblens.sources.csv_files import write_csv
 from joblens.sources.tables import read_table, table_path, write_table
@@ -101,3 +100,14 @@ def test_an_operator_leaves_only_its_result_behind(spark, rows):
 def test_session_defaults_apply_only_where_nothing_was_set(spark):
     in_force = {name: spark.conf.get(name) for name in SQL_DEFAULTS}
     assert in_force == {**SQL_DEFAULTS, "spark.sql.session.timeZone": "Asia/Vladivostok"}
+
+
+def test_overlapping_stages_share_their_setting_and_leave_the_session_as_it_was(spark):
+    before = spark.conf.getAll
+    first, second = discarding_shuffles(spark), discarding_shuffles(spark)
+    first.__enter__()
+    with second:
+        during = spark.conf.getAll
+        first.__exit__(None, None, None)
+        assert spark.conf.getAll == during != before
+    assert spark.conf.getAll == before
