@@ -79,12 +79,12 @@ def in_tiles(
 def join_in_tiles(
     left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, block_size: int = 1024
 ) -> DataFrame:
-    """An inner join on a key that may be hot on both sides; see `in_tiles`."""
+    """An inner join on a key that may be hot on both sides, partitioned by it and `TILE`; see `in_tiles`."""
     # A stated number of partitions keeps adaptive execution from merging tiles that look small by their input.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sides = in_tiles(left, right, key, left_id, right_id, block_size)
     left, right = (side.repartition(partitions, key, *TILE) for side in sides)
-    return left.join(right.hint("merge"), [key, *TILE]).drop(*TILE)
+    return left.join(right.hint("merge"), [key, *TILE])
 
 
 def _split_lanes(per_key: DataFrame, bits: int) -> DataFrame:

@@ -211,6 +211,15 @@ def test_compared_sets_grow_in_proportion_to_the_input(spark, rng):
     assert neighbouring_sets(table).count() <= 2.2 * neighbouring_sets(table.where("id < 1000")).count()
 
 
+def test_long_sets_are_scored_in_their_tiles_and_only_the_best_pairs_leave(spark, rng):
+    sets = [("g", number, str(number), sorted(map(str, rng.sample(range(18), 13)))) for number in range(800)]
+    table = spark.createDataFrame(sets, MEMBER_SCHEMA)
+    matches = neighbouring_sets(table)
+    assert matches.count() <= 2.2 * neighbouring_sets(table.where("id < 400")).count()
+    plan = matches._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[plan.index("windowspecdefinition(key") : plan.index("SortMergeJoin [key")]
+
+
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
     rows = spark.range(4000).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id") % 50))
     joined = attach_salted(rows, rows.groupBy("key").agg(F.count("*").alias("size"), lanes("id")), "key", "id")
