@@ -26,7 +26,6 @@ from joblens.sources.tables import read_rules
 _FENCE = 2.0
 # The ridge penalty, as a number of imaginary listings on which each trait made no difference.
 _PRIOR_LISTINGS = 3.0
-_MOST_DIMENSIONS = 1 << 23
 _UNTIL_SETTLED = {"solver": "l-bfgs", "tol": 1e-2, "maxIter": 2**31 - 1}
 
 
@@ -48,11 +47,12 @@ def traits(location: str) -> Column:
     )
 
 
-def with_fair_pay(rows: DataFrame, coverage: float = 0.8) -> DataFrame:
+def with_fair_pay(rows: DataFrame, coverage: float = 0.8, most_dimensions: int = 1 << 23) -> DataFrame:
     """Replace ``traits`` by ``predicted`` pay and the range from ``low`` to ``high`` that should hold ``coverage``.
 
     The model is a ridge regression of log pay on every trait of the train rows, however rare, fitted by L-BFGS
-    without a shuffle. Predictions stay within the train salaries, and are null if there are none.
+    without a shuffle. Traits are hashed into at most ``most_dimensions`` coefficients, so beyond an eighth as many
+    traits, ever more of them share one. Predictions stay within the train salaries, and are null if there are none.
     """
     rows = scratch.checkpoint(rows.withColumn("log_pay", F.log("salary_mid")))
     pay = group_quantiles(train_rows(rows), [], "salary_mid", least=0, q1=0.25, q3=0.75, greatest=1).first()
@@ -63,7 +63,7 @@ def with_fair_pay(rows: DataFrame, coverage: float = 0.8) -> DataFrame:
     counts = train_rows(rows).select(F.explode("traits").alias("trait")).groupBy("trait").count()
     freedom = F.sum(F.col("count") / (F.col("count") + _PRIOR_LISTINGS))
     vocabulary_size, model_size = counts.agg(F.count("*"), F.round(freedom, 3)).first()
-    encoded = with_features(rows, "traits", vocabulary_size, _MOST_DIMENSIONS)
+    encoded = with_features(rows, "traits", vocabulary_size, most_dimensions)
 
     q1, q3 = math.log(pay["q1"]), math.log(pay["q3"])
     margin = _FENCE * (q3 - q1) + 1e-9

@@ -2,38 +2,20 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblens import scratch
-from joblens.learning.features import with_features
+from joblens.learning.k_means import cluster_of
 from joblens.operators.ranking import top_per_group
 from joblens.plans.archive import read_postings
 from joblens.plans.skill_network import skill_sets
 from joblens.sources.tables import write_table
 
-_MOST_DIMENSIONS = 1 << 20
-_ROWS_PER_PARTITION = 250_000
-_UNTIL_SETTLED = {"tol": 1e-4, "maxIter": 2**31 - 1}
-
-
-def with_segment(postings: DataFrame, segments: int = 20, seed: int = 1) -> DataFrame:
-    """Add ``segment`` by spherical k-means over ``skill_set``, run until no centre moves any more.
 
-    The first centres are drawn by position. So the rows are laid out by their ids and their number alone, and the
-    segments do not depend on how the input was partitioned.
-    """
-    postings, found = scratch.stage_measuring(postings, rows=F.count("*"))
-    if not found["rows"]:
-        return postings.withColumn("segment", F.lit(0))
-    vocabulary_size = postings.select(F.explode("skill_set")).distinct().count()
-    laid_out = postings.repartition(math.ceil(found["rows"] / _ROWS_PER_PARTITION), "posting_id")
-    k_means = KMeans(k=segments, distanceMeasure="cosine", predictionCol="segment", seed=seed, **_UNTIL_SETTLED)
-    vectors = with_features(laid_out.sortWithinPartitions("posting_id"), "skill_set", vocabulary_size, _MOST_DIMENSIONS)
-    return k_means.fit(vectors).transform(vectors).drop("features")
+def with_segment(postings: DataFrame, segments: int = 20, **options: float) -> DataFrame:
+    """Add ``segment`` by spherical k-means over ``skill_set``; the ``options`` are those of `cluster_of`."""
+    return postings.withColumn("segment", cluster_of(postings, "skill_set", segments, **options))
 
 
 def describe_segments(segmented: DataFrame, top: int = 5) -> DataFrame:
@@ -49,6 +31,7 @@ def describe_segments(segmented: DataFrame, top: int = 5) -> DataFrame:
 
 def segment_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Put each posting that has skills into one of 20 segments, which the table ``segments`` describes."""
-    segmented = scratch.checkpoint(with_segment(skill_sets(read_postings(spark, data_dir), "posting_id")))
+    postings = scratch.stage(skill_sets(read_postings(spark, data_dir), "posting_id"))
+    segmented = scratch.checkpoint(with_segment(postings))
     write_table(describe_segments(segmented), out_dir, "segments")
     return segmented.select("posting_id", F.size("skill_set").alias("skill_count"), "segment")
