@@ -11,6 +11,8 @@ from joblens.plans import (
     charts,
     crawl,
     dashboard,
+    defaults,
+    descriptions,
     duplicates,
     employers,
     ingest,
@@ -93,6 +95,8 @@ _JOBS = (
     rule_audit.unclassified_title_words,
     rule_audit.suggest_specialty_rules,
     rule_audit.reclassify_archive,
+    defaults.default_keyword_coverage,
+    defaults.name_foreign_places,
     duplicates.duplicate_clusters,
     duplicates.near_duplicate_titles,
     # Pay
@@ -109,6 +113,7 @@ _JOBS = (
     skills.skill_frequencies,
     skills.top_skills_by_specialty,
     skills.skill_salary_premium,
+    descriptions.skills_from_descriptions,
     skill_network.skill_pairs,
     skill_network.skill_bundles,
     skill_network.skill_centrality,

@@ -4,7 +4,7 @@ The files in each package's ``sql`` folder say what a job returns, in DuckDB's d
 scale. They serve as precise documentation, and the tests hold every job to its file.
 
 A file names the files it builds on in a line ``-- uses: a, b`` and reads them as tables. ``:spaces`` stands for
-a text of all Unicode white space.
+a text of all Unicode white space, and ``:built_in_rules`` for the rows of the built-in keyword rules.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ import re
 from pathlib import Path
 
 from joblens.functions.text import SPACE_CHARACTERS
+from joblens.starter_lookups import keyword_rules
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _SPACES = "(" + " || ".join(f"chr({ord(character)})" for character in SPACE_CHARACTERS) + ")"
+_RULES = "VALUES " + ", ".join("({priority}, $${label}$$, $${pattern}$$)".format(**rule) for rule in keyword_rules())
 
 
 def defined_names() -> list[str]:
@@ -31,7 +33,7 @@ def definition(name: str) -> str:
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for needed in line.split(", "):
                 include(needed)
-        parts[part] = text.replace(":spaces", _SPACES)
+        parts[part] = text.replace(":spaces", _SPACES).replace(":built_in_rules", _RULES)
 
     include(name)
     clauses = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())

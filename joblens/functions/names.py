@@ -1,14 +1,16 @@
-"""What company names and job titles say about the employer and the role."""
+"""What company names, job titles and locations say about the employer, the role and the place."""
 
 from __future__ import annotations
 
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from joblens.functions.evaluation import using
-from joblens.functions.text import words
+from joblens.functions.text import SPACE, UNKNOWN, words
 from joblens.places import LATIN
 
 _LEGAL_FORMS = ("ооо", "ао", "llc", "inc", "ltd")
@@ -25,6 +27,10 @@ _SENIORITY_WORDS = {
 
 # The words around a Russian place name, and what becomes of them in English.
 _PLACE_WORDS = {r"^город |^г\. ?|,$": "", "ая область$": " oblast", "ий край$": " krai", "ий округ$": " okrug"}
+# The word that marks remote work, with the punctuation before its place.
+_REMOTE = r"(?i)\Aremote(?!\p{L})[ ,(-]*"
+# Other spellings of "USA", lower-cased.
+_UNITED_STATES = ("us", "u.s.", "united states")
 
 
 def employer(company: Column | str) -> Column:
@@ -45,13 +51,47 @@ def seniority(title: Column | str) -> Column:
     return using(words(title), level)
 
 
+def is_russian(location: Column | str) -> Column:
+    return F.regexp_like(location, F.lit(r"[\p{IsCyrillic}&&\p{L}]"))
+
+
+def place_by_rules(location: Column | str) -> Column:
+    """An English name for any location, without a lookup."""
+    return F.when(is_russian(location), romanised_place(location)).otherwise(foreign_place(location))
+
+
+def foreign_place(location: Column | str) -> Column:
+    """The places that a location offers, joined with ``or``; ``Unknown`` if it names none.
+
+    Each loses its accents, its state or country and any remark, and remote work reads ``Remote (PLACE)``. So
+    ``Kraków, Poland; remote - U.S.`` becomes ``Krakow or Remote (USA)``.
+    """
+
+    @F.arrow_udf("string")
+    def decomposed(texts: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(texts, "NFD")
+
+    def reading(part: Column) -> Column:
+        def with_mode(place: Column) -> Column:
+            place = F.when(F.lower(place).isin(*_UNITED_STATES), "USA").otherwise(place)
+            remote = F.when(place == "", "Remote").otherwise(F.format_string("Remote (%s)", place))
+            return F.when(part.rlike(_REMOTE), remote).otherwise(place)
+
+        written = F.trim(F.regexp_extract(F.regexp_replace(part, _REMOTE, ""), r"\A[^,()]*", 0))
+        return using(F.regexp_replace(written, r" [A-Z]{2}\z", ""), with_mode)
+
+    plain = F.trim(F.regexp_replace(F.regexp_replace(decomposed(location), r"\p{M}", ""), f"{SPACE}+", " "))
+    readings = F.transform(F.split(plain, "(?i);| or "), lambda part: using(F.trim(part), reading))
+    name = F.array_join(F.array_distinct(F.array_remove(readings, "")), " or ")
+    return using(name, lambda text: F.when(text != "", text).otherwise(UNKNOWN))
+
+
 def romanised_place(location: Column | str) -> Column:
-    """A Russian place name in Latin letters, without the word for "city" or a final comma. Others stay as they are."""
+    """A Russian place name in Latin letters, without the word for "city" or a final comma."""
     name = F.lower(location)
     for pattern, replacement in _PLACE_WORDS.items():
         name = F.regexp_replace(name, pattern, replacement)
     single = {letter: latin for letter, latin in LATIN.items() if len(latin) == 1}
     for letter in sorted(LATIN.keys() - single.keys()):
         name = F.replace(name, F.lit(letter), F.lit(LATIN[letter]))
-    name = F.initcap(F.translate(name, "".join(single), "".join(single.values())))
-    return F.coalesce(F.when(F.regexp_like(location, F.lit(r"\p{IsCyrillic}")), name), location)
+    return F.initcap(F.translate(name, "".join(single), "".join(single.values())))

@@ -23,6 +23,8 @@ _OBLASTS = """Амур, Архангельск, Астрахань, Белгор
     Ульяновск, Челябинск, Ярославль:Ярослав"""
 _KRAIS = "Алтай, Забайкальский, Камчатка:Камчат, Краснодар, Красноярск, Пермь, Приморский, Ставрополь, Хабаровск"
 _REPUBLICS = "Адыгея, Башкортостан, Бурятия, Дагестан, Карелия, Коми, Марий Эл, Мордовия, Татарстан, Хакасия"
+# Namesakes of regions that are no city, or no longer one.
+_NO_CITIES = "Алтай, Амур, Забайкальский, Камчатка, Ленинград, Приморский, Сахалин, Свердловск"
 # Large cities that give no region its name.
 _CITIES = """Барнаул, Владивосток, Екатеринбург, Ижевск, Иннополис, Казань, Махачкала, Набережные Челны, Новокузнецк,
     Петрозаводск, Ростов-на-Дону, Санкт-Петербург, Саранск, Сочи, Сургут, Тольятти, Улан-Удэ, Уфа, Чебоксары, Якутск"""
@@ -36,7 +38,8 @@ def english_names() -> dict[str, str]:
     for regions, ending, kind in ((_OBLASTS, "ая область", "Oblast"), (_KRAIS, "ий край", "Krai")):
         for place, _, stem in (entry.partition(":") for entry in _listed(regions)):
             names[_adjective_stem(stem or place) + ending] = f"{_in_english(place)} {kind}"
-            cities.append(place)
+            if place not in _listed(_NO_CITIES):
+                cities.append(place)
     names |= {f"Республика {place}": _in_english(place) for place in _listed(_REPUBLICS)}
     return names | {spelling.format(city): _in_english(city) for city in cities for spelling in _CITY_SPELLINGS}
 

@@ -18,6 +18,7 @@ from joblens.schemas import TABLES
 from joblens.sources.csv_files import csv_path, scan_csv
 from joblens.sources.publishing import current_paths
 from joblens.sources.tables import read_location_names, table_path, write_table
+from joblens.starter_lookups import with_place_names
 
 ARCHIVE = "posting_archive"
 
@@ -39,12 +40,16 @@ def repair_postings(stored: DataFrame) -> DataFrame:
     return with_schema(stored, TABLES[ARCHIVE]).withColumns(repairs).where(F.isnotnull("salary_mid"))
 
 
-def translate_locations(postings: DataFrame, location_names: DataFrame) -> DataFrame:
+def translate_locations(postings: DataFrame, location_names: DataFrame | None) -> DataFrame:
     """Add ``loc_en``: the English name of the location, or the location itself if the lookup lacks it.
 
+    Without a lookup, the built-in names and rules apply.
+
     There is no broadcast hint: Spark broadcasts the lookup as long as its files are small. Beyond that it splits a
     hot location in a batch by itself, but not in a stream with state, where the join is salted instead.
     """
+    if location_names is None:
+        return with_place_names(postings)
     if postings.isStreaming:
         located = attach_salted(postings, with_all_lanes(location_names), "location", "posting_id", "left")
     else:

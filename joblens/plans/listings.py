@@ -15,7 +15,6 @@ from joblens.functions import salary
 from joblens.functions.dates import written_day
 from joblens.functions.evaluation import once
 from joblens.functions.links import is_valid_url, repair_url
-from joblens.functions.names import romanised_place
 from joblens.functions.skills import combine_skills
 from joblens.functions.text import NOT_SPECIFIED, clean_location, folded, match_text, or_empty, or_unknown, strip
 from joblens.operators.keywords import OTHER, KeywordRules
@@ -207,10 +206,9 @@ def classify_title(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_with_default_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify listings and give their places English names by the built-in lookups alone.
 
-    A place that the lookup does not know is transliterated.
+    A Russian place that the lookup does not know is transliterated, and a foreign one is named by general rules.
     """
     rules = KeywordRules(starter_lookups.specialty_rules(spark))
     labelled = with_clean_fields(with_specialty(read_listings(spark, data_dir), rules))
-    located = labelled.join(starter_lookups.location_names(spark), "location", "left")
-    loc_en = F.coalesce("loc_en", romanised_place("location")).alias("loc_en")
-    return located.select("source", "row_id", "title", "specialty", "location", loc_en)
+    located = starter_lookups.with_place_names(labelled)
+    return located.select("source", "row_id", "title", "specialty", "location", "loc_en")

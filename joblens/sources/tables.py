@@ -7,7 +7,7 @@ or extends it, and as ``NAME.commits`` if it is upserted. The later of these for
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -72,18 +72,18 @@ def read_sources(spark: SparkSession, folder: str, sources: Iterable[str] = SOUR
 
 
 def read_rules(spark: SparkSession, folder: str) -> KeywordRules:
-    return KeywordRules(_read_lookup(spark, folder, "specialty_rules", starter_lookups.specialty_rules))
+    table = _find_lookup(spark, folder, "specialty_rules")
+    return KeywordRules(starter_lookups.specialty_rules(spark) if table is None else table)
 
 
-def read_location_names(spark: SparkSession, folder: str) -> DataFrame:
-    return _read_lookup(spark, folder, "location_names", starter_lookups.location_names)
+def read_location_names(spark: SparkSession, folder: str) -> DataFrame | None:
+    return _find_lookup(spark, folder, "location_names")
 
 
-def _read_lookup(spark: SparkSession, folder: str, name: str, starter: Callable[..., DataFrame]) -> DataFrame:
+def _find_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     table = find_table(spark, folder, name)
     if table is None:
         log.warning("Table %s is missing from %s; using the built-in one", name, folder)
-        return starter(spark)
     return table
 
 

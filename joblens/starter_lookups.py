@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from joblens.functions.names import place_by_rules
 from joblens.places import english_names
 from joblens.schemas import TABLES
 
@@ -120,6 +122,9 @@ def specialty_rules(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(keyword_rules()), TABLES["specialty_rules"])
 
 
-def location_names(spark: SparkSession) -> DataFrame:
+def with_place_names(rows: DataFrame) -> DataFrame:
+    """Add ``loc_en``: the built-in English name of the ``location``, or else the one that general rules give it."""
     names = english_names()
-    return spark.createDataFrame(pa.table({"location": list(names), "loc_en": list(names.values())})).hint("broadcast")
+    known = rows.sparkSession.createDataFrame(pa.table({"location": list(names), "loc_en": list(names.values())}))
+    located = rows.join(F.broadcast(known), "location", "left")
+    return located.withColumn("loc_en", F.coalesce("loc_en", place_by_rules("location")))

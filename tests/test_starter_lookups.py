@@ -1,9 +1,14 @@
 """The lookups that apply to a data folder without its own."""
 
+from joblens.places import english_names
+from joblens.plans.charts import top_locations
+from joblens.plans.defaults import default_keyword_coverage, name_foreign_places
 from joblens.plans.listings import classify_specialty, label_with_default_lookups
 from joblens.starter_lookups import keyword_rules
+from joblens.streaming.market import stream_live_dashboard
 from tests.plain_readers import label_of
-from tests.support import values
+from tests.samples import posting
+from tests.support import assert_same_rows, by_definition, values
 
 CASES = [
     ("Lead Full Stack Developer (UI/UX)", None, "Full Stack"),
@@ -51,9 +56,53 @@ def test_places_are_translated_without_the_stored_lookups(spark, data):
         # Made-up places, which only transliteration can reach.
         "Город Щучьевск": "Shchuchevsk",
         "Жёлтинская область": "Zhyoltinsk Oblast",
-        "USA, CA": "USA, CA",
+        "USA, CA": "USA",
+        "Remote - US": "Remote (USA)",
         "Unknown": "Unknown",
     }
     data.add("remote_listings", [{"title": "Docker", "location": place} for place in places]).complete()
     labelled = label_with_default_lookups(spark, data.path).where("specialty = 'DevOps / SRE'")
     assert dict(values(labelled, "location", "loc_en")) == places
+
+
+def test_the_namesake_of_a_region_need_not_be_a_city():
+    assert {"г. Приморский", "Город Амур"}.isdisjoint(english_names()) and "Город Тверь" in english_names()
+
+
+def test_foreign_spellings_get_one_name(spark, data):
+    names = {
+        "Remote (USA)": ["Remote - US", "Remote, USA", "remote (United\xa0 States)", "REMOTE u.s."],
+        "Remote": ["Remote", "remote; Remote -"],
+        "Remote (Europe)": ["Remote - Europe (CET hours)"],
+        "Remoteness": ["Remoteness"],
+        "Sao Paulo": ["São Paulo, Brazil", "Sao Paulo SP", "SAO PAULO"],
+        "OSLO": ["Oslo", "OSLO"],
+        "Austin or Dallas or Remote": ["Austin, TX; Dallas TX OR remote; Austin"],
+        "Portland": ["Portland, OR", "Portland OR"],
+        "Unknown": ["Unknown", ", Texas", "(;)"],
+    }
+    spellings = [spelling for group in names.values() for spelling in group]
+    data.add("posting_archive", [posting(location=place) for place in [*spellings, "Remote, Москва"]]).complete()
+    expected = sorted((spelling, 1, name, len(group)) for name, group in names.items() for spelling in group)
+    assert values(name_foreign_places(spark, data.path)) == expected
+    assert values(by_definition("name_foreign_places", data.path)) == expected
+
+
+def test_without_a_lookup_the_dashboard_counts_the_spellings_of_a_place_as_one(spark, data):
+    places = ["Remote - US", "Remote - USA", "Remote, USA", "г. Москва", "Москва,"]
+    data.add("posting_archive", [posting(location=place) for place in places])
+    assert values(top_locations(spark, data.path)) == [("Moscow", 2, 2), ("Remote (USA)", 1, 3)]
+    live = stream_live_dashboard(spark, data.path).where("section = 'top_locations'")
+    assert values(live, "item", "total") == [("Moscow", 2), ("Remote (USA)", 3)]
+
+
+def test_coverage_of_the_keywords(spark, data):
+    stored = [("Backend Developer", "Backend")] * 2 + [("Developer", "Backend"), ("Baker", "Backend")]
+    stored += [("Django tester", "Mobile"), ("Backend", "Mobile"), ("Backend", "Pastry"), ("Backend", None)]
+    data.add("posting_archive", [posting(title=title, specialty=label) for title, label in stored]).complete()
+    coverage = default_keyword_coverage(spark, data.path)
+    assert values(coverage) == [
+        ("Backend", 4, 2, 0.75, 0.5, 2 / 3, "Software Engineer"),
+        ("Mobile", 2, 0, 1, 0, None, "Backend"),
+    ]
+    assert_same_rows(coverage, by_definition("default_keyword_coverage", data.path))
