@@ -30,11 +30,13 @@ class Compressors:
     def sizes(self, texts: Sequence[bytes]) -> np.ndarray:
         """Compressed bytes of each whole text (rows) with each dictionary (columns); 0 for an empty text."""
         sizes = np.zeros((len(texts), len(self._compressors)))
-        windows = [self._windows(text) for text in texts]
+        divided = [windows(text, self._window_bytes) for text in texts]
         for number, compressor in enumerate(self._compressors):
-            sizes[:, number] = [sum(map(len, map(compressor.compress, parts))) for parts in windows]
+            sizes[:, number] = [sum(map(len, map(compressor.compress, parts))) for parts in divided]
         return sizes
 
-    def _windows(self, text: bytes) -> list[bytes]:
-        count = -(-len(text) // self._window_bytes)
-        return [text[len(text) * part // count : len(text) * (part + 1) // count] for part in range(count)]
+
+def windows(text: bytes, window_bytes: int) -> list[bytes]:
+    """The whole text in even parts of at most ``window_bytes``."""
+    count = -(-len(text) // window_bytes)
+    return [text[len(text) * part // count : len(text) * (part + 1) // count] for part in range(count)]

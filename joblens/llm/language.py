@@ -1,6 +1,6 @@
 """Language identification by compression.
 
-Sample text of each language serves, as it is, as a zstandard dictionary. A text is in the language whose
+The commonest words of each language serve, as they are, as a zstandard dictionary. A text is in the language whose
 dictionary compresses it best. A close call is decided again, on the text's distinct words and with every small
 part of the dictionaries in turn, so that neither repetition nor one lucky match can sway it. If the runner-up
 still does almost as well, the text is too short, mixed or in some other language, and is rejected.
@@ -8,7 +8,11 @@ still does almost as well, the text is too short, mixed or in some other languag
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import math
+import re
+import zlib
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +22,10 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joblens.llm.batches import Kernel, as_bytes, over_texts, struct_of, translate
-from joblens.llm.compression import Compressors
-from joblens.llm.sampling import sample_excerpts
+from joblens import scratch
+from joblens.llm.batches import Kernel, as_bytes, chunks, over_texts, struct_of, translate
+from joblens.llm.compression import Compressors, windows
+from joblens.llm.sampling import sample_texts
 from joblens.llm.tables import with_fields
 
 UNDETERMINED = "und"
@@ -28,6 +33,8 @@ UNDETERMINED = "und"
 _CLEAR_MARGIN = 0.2
 _PART_BYTES = 1 << 13
 _WINDOW_BYTES = 512
+# Scripts without spaces make endless words, which are counted in pieces.
+_WORD = re.compile(rb"[^ ]{1,48}")
 # A positive target length makes the fast strategy store unmatched bytes as they are, so only matches save space.
 _ZSTD = {"strategy": zstandard.STRATEGY_FAST, "min_match": 5, "target_length": 1}
 _BLANK_ASCII_NON_LETTERS = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
@@ -85,22 +92,49 @@ class LanguageIdentifier:
 def fit_language_identifier(
     documents: DataFrame,
     rows_per_language: int = 1024,
-    excerpt_chars: int = 1024,
     dictionary_bytes: int = 1 << 17,
     least_margin: float = 0.02,
+    most_bytes: int = 128 << 20,
 ) -> LanguageIdentifier:
     """Learn the languages of ``documents (doc_id, text, lang)``.
 
-    The fit sees at most ``rows_per_language`` documents of each language, and ``excerpt_chars`` characters of
-    each. Rows with a null in any of the three columns, and excerpts without a letter, teach nothing.
+    The fit counts all words in the whole texts of ``rows_per_language`` documents of each language, or of all if there
+    are fewer. Rows with a null in any of the three columns, and texts without a letter, teach nothing. Every task gets
+    all dictionaries, so it is an error if they take more than ``most_bytes``; the default allows for 1,024 full ones.
     """
+
+    def build(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (part for batch in batches for part in chunks(batch["text"]))
+        plain = (text for part in texts for text in _plain_words(part.filter(_has_letter(part))))
+        yield pa.record_batch({"label": [key[0].as_py()], "content": [_dictionary(plain, dictionary_bytes)]})
+
     labelled = documents.select("doc_id", F.col("lang").cast("string").alias("label"))
-    dictionaries = {}
-    for language, excerpts in sample_excerpts(documents, labelled, rows_per_language, excerpt_chars).items():
-        texts = pa.array(excerpts)
-        if content := b"".join(_plain_words(texts.filter(_has_letter(texts)))):
-            dictionaries[language] = content[:dictionary_bytes]
-    return LanguageIdentifier(dictionaries, least_margin)
+    examples = sample_texts(documents, labelled, rows_per_language)
+    built = examples.groupBy("label").applyInArrow(build, "label string, content binary").where(F.length("content") > 0)
+    built, found = scratch.stage_measuring(built, bytes=F.coalesce(F.sum(F.length("content")), F.lit(0)))
+    if found["bytes"] > most_bytes:
+        raise ValueError(f"The dictionaries take {found['bytes']} bytes, but only {most_bytes} may go to each task")
+    return LanguageIdentifier({language: bytes(content) for language, content in built.collect()}, least_margin)
+
+
+def _dictionary(texts: Iterable[bytes], size: int) -> bytes:
+    """The words that most texts have, dealt to the parts of the dictionary until it is full.
+
+    A common word goes to as many parts as would have it in running text, so that each part resembles the language.
+    """
+    holders, occurrences = Counter(), Counter()
+    for text in texts:
+        words = _WORD.findall(text)
+        holders.update(set(words))
+        occurrences.update(words)
+    part_count, total = -(-size // _PART_BYTES), sum(count * (len(word) + 1) for word, count in holders.items())
+    ranked = sorted(holders, key=lambda word: (-holders[word], -occurrences[word], zlib.crc32(word), word))
+    dealt, room = [], size - 1
+    for word in ranked:
+        copies = min(math.ceil(holders[word] * min(size / total, 1)), part_count, room // (len(word) + 1))
+        dealt += [word] * copies
+        room -= copies * (len(word) + 1)
+    return _spaced(word for part in range(part_count) for word in dealt[part::part_count]) if dealt else b""
 
 
 def _compressors(dictionaries: Sequence[bytes]) -> Compressors:
@@ -109,11 +143,8 @@ def _compressors(dictionaries: Sequence[bytes]) -> Compressors:
 
 def _equal_parts(dictionaries: Sequence[bytes]) -> list[list[bytes]]:
     """Consecutive stretches of the dictionaries, as many for each language. A short dictionary's are repeated."""
-    starts = [range(0, max(len(content) - _PART_BYTES, 0) + 1, _PART_BYTES) for content in dictionaries]
-    return [
-        [content[own[turn % len(own)] :][:_PART_BYTES] for content, own in zip(dictionaries, starts)]
-        for turn in range(max(map(len, starts), default=1))
-    ]
+    parts = [windows(content, _PART_BYTES) for content in dictionaries]
+    return [[own[turn % len(own)] for own in parts] for turn in range(max(map(len, parts), default=1))]
 
 
 def _contest(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,8 +8,9 @@ either dictionary and leaves no difference to see, so the curve also takes the b
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +18,20 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from joblens import scratch
 from joblens.llm.batches import Kernel, as_bytes, over_texts, struct_of
-from joblens.llm.compression import Compressors
-from joblens.llm.sampling import sample_excerpts
+from joblens.llm.compression import Compressors, windows
+from joblens.llm.sampling import sample_texts
 from joblens.llm.tables import with_fields
 
 BAD, GOOD = 0, 1
 
 _WINDOW_BYTES = 1024
 _ZSTD = {"strategy": zstandard.STRATEGY_DFAST, "min_match": 5}
-_CALIBRATION_FOLDS = 4
+_CALIBRATION_FOLDS = _NO_FOLD = 4
 _RIDGE = 0.1
+# Added to every length, because a few bytes saved on a very short text are weak evidence.
+_NEUTRAL_BYTES = 200
 # The curve before any example is seen: saving a tenth of a text's bytes is strong evidence.
 _PRIOR_WEIGHTS = np.array([0.0, 50.0, 0.0])
 
@@ -73,36 +77,56 @@ def fit_quality_classifier(
     documents: DataFrame,
     labels: DataFrame,
     rows_per_class: int = 2000,
-    excerpt_chars: int = 2048,
     dictionary_bytes: int = 1 << 14,
     threshold: float = 0.3,
 ) -> QualityClassifier:
     """Learn from ``documents (doc_id, text)`` and ``labels (doc_id, quality)``, where 1 is good and 0 is bad.
 
-    The fit sees at most ``rows_per_class`` labelled documents of each class, and ``excerpt_chars`` characters of
-    each; the classes are weighted back to their shares among all labelled documents. Other and null labels, and
-    labels without a document, are ignored. Without examples of both classes, every text scores 0.5.
+    The fit sees the whole texts of ``rows_per_class`` labelled documents of each class, or of all if there are fewer;
+    the classes are weighted back to their shares among all labelled documents. The texts stay in the tasks. Other and
+    null labels, and labels without a document, are ignored. Without examples of both classes, every text scores 0.5.
     """
     labelled = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("label IN (0, 1)")
     labelled = labelled.join(documents.select("doc_id"), "doc_id", "left_semi")
-    excerpts = sample_excerpts(documents, labelled, rows_per_class, excerpt_chars)
-    if len(excerpts) < 2:
+    labelled, found = scratch.stage_measuring(labelled, good_share=F.avg("label"))
+    examples = sample_texts(documents, labelled, rows_per_class).withColumn("fold", F.col("place") % _CALIBRATION_FOLDS)
+    dictionaries = _train_without_each_fold(examples, dictionary_bytes)
+    if not all(dictionaries[_NO_FOLD]):
         return QualityClassifier((b"", b""), (0.0, 0.0, 0.0), threshold)
 
-    examples = [[text.encode() for text in excerpts[label]] for label in (BAD, GOOD)]
-    good_share = labelled.agg(F.avg("label")).first()[0]
-    evidence, is_good = _held_out_evidence(examples, dictionary_bytes)
+    evidence, is_good = _held_out_evidence(examples, dictionaries)
+    good_share = found["good_share"]
     importance = np.where(is_good, good_share / is_good.mean(), (1 - good_share) / (1 - is_good.mean()))
-    dictionaries = tuple(_train_dictionary(texts, dictionary_bytes) for texts in examples)
-    return QualityClassifier(dictionaries, _fit_curve(evidence, is_good, importance), threshold)
+    return QualityClassifier(dictionaries[_NO_FOLD], _fit_curve(evidence, is_good, importance), threshold)
+
+
+def _train_without_each_fold(examples: DataFrame, size: int) -> list[tuple[bytes, bytes]]:
+    """For each fold and `_NO_FOLD`, the dictionaries of all other examples. Each is trained in a task of its own."""
+
+    def train(rows: pa.Table) -> pa.Table:
+        content = _train_dictionary(rows.sort_by("place")["text"].cast(pa.large_binary()).to_pylist(), size)
+        return rows.select(["left_out", "label"]).slice(0, 1).append_column("content", pa.array([content]))
+
+    folds = list(range(_NO_FOLD + 1))
+    copies = examples.withColumn("left_out", F.explode(F.lit(folds))).where("left_out != fold")
+    groups = copies.repartition(4 * len(folds), "left_out", "label").groupBy("left_out", "label")
+    rows = groups.applyInArrow(train, "left_out int, label int, content binary").collect()
+    trained = {(left_out, label): bytes(content) for left_out, label, content in rows}
+    return [(trained.get((fold, BAD), b""), trained.get((fold, GOOD), b"")) for fold in folds]
 
 
 def _train_dictionary(texts: Sequence[bytes], size: int) -> bytes:
+    samples = [window for text in texts for window in windows(_without_repeats(text), _WINDOW_BYTES)]
     try:
-        return zstandard.train_dictionary(size, list(texts), k=200, d=6, level=3).as_bytes()
+        return zstandard.train_dictionary(size, samples, k=200, d=6, level=3, split_point=1.0).as_bytes()
     except zstandard.ZstdError:
-        # The trainer refuses a handful of examples, but they can serve as the dictionary themselves.
-        return b"\n".join(texts)[:size]
+        # The trainer refuses a handful of samples, but they can serve as the dictionary themselves.
+        return b"\n".join(dict.fromkeys(samples))
+
+
+def _without_repeats(text: bytes) -> bytes:
+    """With each pair of words once, so that one looping text cannot fill a dictionary."""
+    return b" ".join(word for _, word in dict.fromkeys(pairwise([b"", *text.split(b" ")])))
 
 
 def _compressors(dictionaries: Sequence[bytes]) -> Compressors:
@@ -111,21 +135,24 @@ def _compressors(dictionaries: Sequence[bytes]) -> Compressors:
 
 def _evidence(compressors: Compressors, texts: Sequence[bytes]) -> np.ndarray:
     """Per text: 1, the bytes that the good dictionary saves over the bad one per byte, and the better ratio."""
-    ratios = compressors.sizes(texts) / np.array([max(len(text), 1) for text in texts]).reshape(-1, 1)
-    return np.column_stack([np.ones(len(texts)), ratios[:, BAD] - ratios[:, GOOD], ratios.min(axis=1)])
-
-
-def _held_out_evidence(examples: Sequence[Sequence[bytes]], dictionary_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each example's evidence from dictionaries that have not seen it, and its label."""
-    evidence, labels = [], []
-    for fold in range(_CALIBRATION_FOLDS):
-        seen = [[text for at, text in enumerate(texts) if at % _CALIBRATION_FOLDS != fold] for texts in examples]
-        compressors = _compressors([_train_dictionary(texts, dictionary_bytes) for texts in seen])
-        for label, texts in enumerate(examples):
-            unseen = texts[fold::_CALIBRATION_FOLDS]
-            evidence.append(_evidence(compressors, unseen))
-            labels += [label] * len(unseen)
-    return np.vstack(evidence), np.array(labels) == GOOD
+    sizes, lengths = compressors.sizes(texts), np.array([max(len(text), 1) for text in texts])
+    saved = (sizes[:, BAD] - sizes[:, GOOD]) / (lengths + _NEUTRAL_BYTES)
+    return np.column_stack([np.ones(len(texts)), saved, sizes.min(axis=1) / lengths])
+
+
+def _held_out_evidence(examples: DataFrame, dictionaries: Sequence[Sequence[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each example's evidence from the dictionaries that have not seen it, and its label."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressors = list(map(_compressors, dictionaries))
+        for batch in batches:
+            for fold in batch["fold"].unique().to_pylist():
+                rows = batch.filter(batch["fold"].to_numpy() == fold)
+                evidence = _evidence(compressors[fold], rows["text"].cast(pa.binary()).to_pylist())
+                yield rows.select(["label", "place"]).append_column("evidence", pa.array(evidence.tolist()))
+
+    rows = sorted(examples.mapInArrow(measure, "label int, place int, evidence array<double>").collect())
+    return np.array([row["evidence"] for row in rows]), np.array([row["label"] == GOOD for row in rows])
 
 
 def _fit_curve(evidence: np.ndarray, is_good: np.ndarray, importance: np.ndarray) -> tuple[float, float, float]:

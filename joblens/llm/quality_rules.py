@@ -103,7 +103,7 @@ def fit_quality_rules(
 
 
 def trusted_sample(documents: DataFrame, labels: DataFrame, most_rows: int = 250_000) -> DataFrame:
-    """The whole texts of up to ``most_rows`` documents that ``labels (doc_id, quality)`` marks with 1."""
+    """The whole texts of ``most_rows`` documents that ``labels (doc_id, quality)`` marks with 1, or of all if fewer."""
     good = labels.where(F.col("quality") == 1).select("doc_id", F.lit(True).alias("label"))
     return documents.select("doc_id", "text").join(sample_ids(good, most_rows), "doc_id", "left_semi")
 

@@ -2,40 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MOST_CLASSES = 256
+from joblens import scratch
+from joblens.operators.ranking import top_per_group
+from joblens.operators.salting import attach_salted, lanes
 
 
+@scratch.tidy
 def sample_ids(labelled: DataFrame, rows_per_class: int, seed: int = 0) -> DataFrame:
-    """Up to ``rows_per_class`` of the rows ``(doc_id, label)`` for each label, ready to be broadcast.
+    """For each label, the ``rows_per_class`` distinct rows ``(doc_id, label)`` with the least hashes, or all if fewer.
 
-    Ids are hashed to that many slots and each slot keeps one, so a huge class is reduced in every task. Rows
-    with a null are passed over, and more than `MOST_CLASSES` labels are an error.
-    """
-    known = labelled.select("doc_id", "label").dropna()
-    if known.select("label").distinct().count() > MOST_CLASSES:
-        raise ValueError(f"There are more than {MOST_CLASSES} different labels")
-    slot = F.pmod(F.xxhash64(F.lit(seed), F.lit("slot"), "doc_id"), F.lit(rows_per_class))
-    winner = F.min_by("doc_id", F.xxhash64(F.lit(seed), "doc_id"))
-    chosen = known.groupBy("label", slot.alias("slot")).agg(winner.alias("doc_id"))
-    return F.broadcast(chosen)
-
-
-def sample_excerpts(
-    documents: DataFrame, labelled: DataFrame, rows_per_class: int, excerpt_chars: int, seed: int = 0
-) -> dict[object, list[str]]:
-    """For each label, distinct excerpts from the documents of `sample_ids`, in a random but fixed order.
-
-    An excerpt is a stretch of up to ``excerpt_chars`` characters from anywhere in its text.
+    Hashes are first counted by their number of bits, so only about twice that many rows of a class meet in one task.
+    Rows with a null are passed over. The result is stored, and so is broadcast only if it is small.
     """
+    known = labelled.select("doc_id", "label").dropna().distinct()
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
+    known = scratch.stage(known).withColumn("bits", F.length(F.bin(draw)))
+    counts = known.groupBy("label", "bits").agg(F.count("*").alias("count"), lanes("doc_id"))
+    before = F.sum("count").over(Window.partitionBy("label").orderBy("bits")) - F.col("count")
+    needed = counts.withColumn("before", before).where(F.col("before") < rows_per_class)
+    likely = attach_salted(known, needed.select("label", "bits", "lanes"), ["label", "bits"], "doc_id")
+    return top_per_group(likely, ["label"], [draw, "doc_id"], rows_per_class).select("doc_id", "label")
+
+
+def sample_texts(documents: DataFrame, labelled: DataFrame, rows_per_class: int, seed: int = 0) -> DataFrame:
+    """``(label, place, text)``: the distinct whole texts of `sample_ids`, in a random but fixed order per label."""
     texts = documents.select("doc_id", F.col("text").cast("string")).where(F.col("text") != "")
-    places = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
-    start = F.pmod(F.xxhash64(F.lit(seed), "text"), places).cast("int") + 1
-    excerpt = F.make_valid_utf8(F.substring("text", start, F.lit(excerpt_chars)))
     sampled = texts.join(sample_ids(labelled, rows_per_class, seed), "doc_id")
-    excerpts: dict[object, dict[str, None]] = {}
-    for label, _, text in sorted(sampled.groupBy("label", "slot").agg(F.min(excerpt)).collect()):
-        excerpts.setdefault(label, {})[text] = None
-    return {label: list(distinct) for label, distinct in excerpts.items()}
+    distinct = sampled.select("label", F.make_valid_utf8("text").alias("text")).distinct()
+    return scratch.stage(top_per_group(distinct, ["label"], [F.xxhash64(F.lit(seed), "text"), "text"], rows_per_class))

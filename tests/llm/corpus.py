@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +92,24 @@ def components_by_brute_force(texts: dict[int, str | None], width: int, percent:
     return component
 
 
+def even_parts(text: bytes, most_bytes: int) -> list[bytes]:
+    count = math.ceil(len(text) / most_bytes)
+    return [text[start:stop] for start, stop in pairwise(len(text) * at // (count or 1) for at in range(count + 1))]
+
+
+def compressed_size(text: bytes, dictionary: bytes, window_bytes: int, **settings: int) -> int:
+    """With a compressor of its own for each window."""
+    bits = max((len(dictionary) + window_bytes).bit_length(), 10)
+    settings |= dict(window_log=bits, chain_log=bits, hash_log=min(bits + 1, 17), write_content_size=0, write_dict_id=0)
+    parameters, content = zstandard.ZstdCompressionParameters(**settings), zstandard.ZstdCompressionDict(dictionary)
+    content.precompute_compress(compression_params=parameters)
+    frames = [
+        zstandard.ZstdCompressor(dict_data=content, compression_params=parameters).compress(window)
+        for window in even_parts(text, window_bytes)
+    ]
+    return sum(len(frame) - len(zstandard.FRAME_HEADER) for frame in frames)
+
+
 def assert_well_packed(pieces: list[dict], capacity: int) -> int:
     """Every sequence is filled from 0 without gaps or overflow. Gives the number of sequences."""
     filled: dict[int, int] = defaultdict(int)

@@ -1,13 +1,17 @@
+import random
+import re
+import string
 import zlib
 from statistics import mean
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from joblens.llm import jobs
 from joblens.llm.language import LanguageIdentifier, fit_language_identifier
-from joblens.llm.sampling import sample_excerpts
-from tests.llm.corpus import ODD_ROWS, documents_of
+from joblens.llm.sampling import sample_ids
+from tests.llm.corpus import ODD_ROWS, compressed_size, documents_of, even_parts
 from tests.support import records, values
 
 ENGLISH = b" the weather was better than they thought "
@@ -61,9 +65,55 @@ def test_without_examples_nothing_is_identified(spark, no_documents):
     assert values(found, "lang_pred", "score", "rejected") == [("und", 0.0, True)]
 
 
-def test_the_sample_is_bounded(documents):
-    excerpts = sample_excerpts(documents, documents.select("doc_id", F.col("lang").alias("label")), 7, 40)
-    assert {len(texts) for texts in excerpts.values()} <= {6, 7}
-    assert max(len(text) for texts in excerpts.values() for text in texts) == 40
-    with pytest.raises(ValueError, match="different labels"):
-        fit_language_identifier(documents.withColumn("lang", F.col("doc_id")))
+@pytest.mark.parametrize("bound", [7, 1500])
+def test_the_sample_is_the_bound_or_the_whole_class(spark, bound):
+    labelled = spark.range(9000).selectExpr("id % 4500 AS doc_id", "least(id % 4500 DIV 449, 2) AS label")
+    sampled = sample_ids(labelled, bound)
+    assert values(sampled.distinct().groupBy("label").count()) == list(enumerate([min(449, bound)] * 2 + [bound]))
+    assert values(sample_ids(labelled.repartition(3), bound)) == values(sampled)
+
+
+def test_the_end_of_a_long_training_text_counts(spark):
+    rows = [(1, ENGLISH.decode() * 9000 + GERMAN.decode(), "both"), (2, ENGLISH.decode() * 9000, "an")]
+    identifier = fit_language_identifier(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    found = identifier.transform(documents_of(spark, [GERMAN.decode()]))
+    assert values(found, "lang_pred", "rejected") == [("both", False)]
+
+
+def test_hundreds_of_languages_fit_unless_they_exceed_the_budget(spark):
+    # Made-up languages of twenty words each.
+    draw = random.Random(1)
+    texts = [" ".join("".join(draw.choices(string.ascii_lowercase, k=8)) for _ in range(20)) for _ in range(300)]
+    documents = documents_of(spark, texts).withColumn("lang", F.col("doc_id"))
+    found = fit_language_identifier(documents).transform(documents)
+    assert values(found, "doc_id", "lang_pred") == [(key, str(key)) for key in range(300)]
+    with pytest.raises(ValueError, match="only 9999"):
+        fit_language_identifier(documents, most_bytes=9999)
+
+
+def test_winners_and_margins_equal_plain_compression(documents, odd_documents):
+    identifier = fit_language_identifier(documents)
+    assert max(map(len, identifier.dictionaries.values())) <= 1 << 17
+
+    def size(words, dictionary: bytes) -> int:
+        settings = dict(strategy=zstandard.STRATEGY_FAST, min_match=5, target_length=1)
+        return compressed_size(f" {' '.join(words)} ".encode(), dictionary, 512, **settings)
+
+    def contest(sizes: dict[str, int]) -> tuple[str, float]:
+        best, second = sorted(sorted(sizes), key=sizes.get)[:2]
+        return best, 1 - sizes[best] / sizes[second]
+
+    texts = documents.where("doc_id < 150").select("text").union(odd_documents.select("text"))
+    close_calls = 0
+    for row in records(identifier.transform(texts.where("length(text) < 9000 AND text RLIKE '[a-z]'"))):
+        words = re.findall(r"[^\x00-\x60\x7b-\x7f]+", row["text"].lower())
+        winner, margin = contest({name: size(words, content) for name, content in identifier.dictionaries.items()})
+        if margin < 0.2:
+            close_calls += 1
+            parts = {name: even_parts(content, 8192) for name, content in identifier.dictionaries.items()}
+            turns, distinct = range(max(map(len, parts.values()))), dict.fromkeys(words)
+            winner, margin = contest(
+                {name: sum(size(distinct, own[at % len(own)]) for at in turns) for name, own in parts.items()}
+            )
+        assert (row["lang_pred"], row["score"], row["rejected"]) == (winner, pytest.approx(margin), margin < 0.02)
+    assert close_calls
