@@ -6,7 +6,8 @@ member. A small group is one tile. A crowded group takes two passes:
 1. It is dealt into blocks of bounded size, and a few anchor members visit every block. A mass of near copies
    thereby ends up under one label, at a cost linear in its size.
 2. Members outside the commonest label are strays. Each block of strays meets every other block in a tile of its
-   own, so no link is lost. Only this pass is quadratic, in the strays alone, and it spreads over many tasks.
+   own, so no link is lost. Only this pass is quadratic, in the strays alone, and it spreads over many tasks. A group
+   with more than a block of strays is first split, if the caller knows a way that parts no linked pair.
 """
 
 from __future__ import annotations
@@ -32,11 +33,14 @@ _CHUNK_BYTES = 4 << 20
 _LEFT, _BOTH, _RIGHT = 0, 1, 2
 
 
-def spanning_links(members: DataFrame, payload: Sequence[str], test: PairTest) -> DataFrame:
+def spanning_links(
+    members: DataFrame, payload: Sequence[str], test: PairTest, split: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Edges ``(a, b)`` that connect just what the linked pairs within the groups connect.
 
     ``members`` has the numbers ``group`` and ``node``, the group's ``size``, the ``block_size`` to cut it into,
-    and the text or binary columns ``payload`` that the test reads.
+    and the text or binary columns ``payload`` that the test reads. ``split`` takes members of groups that share no
+    node, and gives ``(node, group)`` with finer groups for those that may have a link.
     """
     crowded = F.col("size") > F.col("block_size")
     at_home = F.col("block") == _block(_block_count("size"))
@@ -47,7 +51,8 @@ def spanning_links(members: DataFrame, payload: Sequence[str], test: PairTest) -
     labelled, found = scratch.stage_measuring(labelled, unsettled=F.count_if("unsettled"))
     links = _links(labelled)
     if found["unsettled"]:
-        links = links.union(_links(_label_strays(labelled.where("unsettled"), payload, test)))
+        unsettled = labelled.where("unsettled")
+        links = links.union(_links(_label_strays(_split_up(unsettled, split) if split else unsettled, payload, test)))
     return links
 
 
@@ -73,16 +78,32 @@ def _label_blocks(members: DataFrame, payload: Sequence[str], test: PairTest) ->
     return _label_tiles(tiles, [~is_anchor, "node"], payload, test)
 
 
-def _label_strays(members: DataFrame, payload: Sequence[str], test: PairTest) -> DataFrame:
-    per_label = members.groupBy("group", "label").agg(F.count("*").alias("count"), lanes("node"))
-    per_group = per_label.groupBy("group").agg(
+def _count_strays(members: DataFrame, condition: str) -> tuple[DataFrame, int]:
+    """The groups whose ``strays`` meet the condition, with their ``main_label`` and its size, and how many they are."""
+    per_label = members.groupBy("group", "block_size", "label").agg(F.count("*").alias("count"), lanes("node"))
+    per_group = per_label.groupBy("group", "block_size").agg(
         F.max_by("label", F.struct("count", "label")).alias("main_label"),
         F.max("count").alias("main"),
         (F.sum("count") - F.max("count")).alias("strays"),
         F.bit_or("lanes").alias("lanes"),
     )
-    per_group, found = scratch.stage_measuring(per_group.where("strays > 0"), groups=F.count("*"))
-    if not found["groups"]:
+    per_group, found = scratch.stage_measuring(per_group.where(condition).drop("block_size"), groups=F.count("*"))
+    return per_group, found["groups"]
+
+
+def _split_up(members: DataFrame, split: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    scattered, count = _count_strays(members, "strays > block_size")
+    if not count:
+        return members
+    marked = attach_salted(members, scattered, "group", "node", "left")
+    chosen = marked.where(F.isnotnull("strays"))
+    regrouped = chosen.drop("group").join(split(chosen), "node")
+    return scratch.stage(marked.where(F.isnull("strays")).unionByName(regrouped).select(*members.columns))
+
+
+def _label_strays(members: DataFrame, payload: Sequence[str], test: PairTest) -> DataFrame:
+    per_group, count = _count_strays(members, "strays > 0")
+    if not count:
         return members.limit(0)
 
     stray_blocks, main_blocks = _block_count("strays"), _block_count("main")

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from joblens.llm.batches import from_raw_bytes, over_texts, raw_bytes, run_starts, struct_of
+from joblens.llm.batches import from_raw_bytes, lists_of, over_texts, raw_bytes, run_starts, struct_of
 from joblens.llm.words import Words, renumber
 
 # A signature keeps one byte of each minimum, so two different minima still agree this often.
@@ -70,6 +70,16 @@ class MinHash:
         starts = range(1, self.bands * self.band_width + 1, self.band_width)
         return F.array(*[F.xxhash64(F.lit(at), F.substring(signature, at, self.band_width)) for at in starts])
 
+    def shingle_hashes(self, text: Column | str) -> Column:
+        """An array with a 64-bit hash of each distinct shingle."""
+
+        def hash_texts(texts: pa.Array) -> pa.Array:
+            words, width = self.words(texts), self.shingle_words
+            hashes = words.window_hashes(width, words.word_hashes()).view(np.int64)
+            return lists_of(pa.array(hashes), words.window_counts(width))
+
+        return F.array_distinct(over_texts(text, "array<long>", lambda: hash_texts))
+
     def words(self, texts: pa.Array) -> Words:
         return Words.of(pc.ascii_lower(texts)).padded(self.shingle_words)
 
@@ -129,7 +139,8 @@ class BayesianTest:
 class ExactTest:
     """Passes the pairs of ``rows`` that survive the Bayesian test and whose ``text`` really is similar enough.
 
-    Shingles are compared by their words, not by hashes, and the threshold in whole numbers.
+    Shingles are compared by their words, not by hashes, and the threshold in whole numbers. A pair is not compared
+    if it would fall short even by sharing every shingle that the poorer of the two shares with any of the ``rows``.
     """
 
     def __init__(self, method: MinHash, rows: pa.Table):
@@ -140,15 +151,24 @@ class ExactTest:
         ends = np.cumsum(words.window_counts(method.shingle_words))
         self._sets = [np.unique(part) for part in np.split(shingles, ends[:-1])]
         self._sizes = np.array([len(members) for members in self._sets])
+        is_shared = np.bincount(np.concatenate(self._sets)) > 1
+        self._shareable = np.array([np.count_nonzero(is_shared[members]) for members in self._sets])
         self._in_left = np.zeros(len(shingles), bool)
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        left, right = self._survivors(left, right)
+        possible = self._suffices(np.minimum(self._shareable[left], self._shareable[right]), left, right)
+        left, right = self._survivors(left[possible], right[possible])
+        similar = self._suffices(self._count_shared(left, right), left, right)
+        return left[similar], right[similar]
+
+    def _count_shared(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         shared = np.zeros(len(left), np.int64)
         for start, stop in pairwise([*run_starts(left), len(left)]):
             self._in_left[self._sets[left[start]]] = True
             shared[start:stop] = [np.count_nonzero(self._in_left[self._sets[row]]) for row in right[start:stop]]
             self._in_left[self._sets[left[start]]] = False
+        return shared
+
+    def _suffices(self, shared: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         union = self._sizes[left] + self._sizes[right] - shared
-        similar = (shared > 0) & (shared * self._threshold.denominator >= union * self._threshold.numerator)
-        return left[similar], right[similar]
+        return (shared > 0) & (shared * self._threshold.denominator >= union * self._threshold.numerator)

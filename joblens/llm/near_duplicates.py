@@ -6,7 +6,8 @@
 3. Only suspects have their texts fetched, once each rather than once per pair, and the survivors are verified on
    their full shingle sets. The confirmed links form the components.
 
-Every step gives out about one row per document and band; see `joblens.llm.linking` for crowded buckets.
+Every step gives out about one row per document and band; see `joblens.llm.linking` for crowded buckets, and
+`joblens.llm.rare_shingles` for crowds of texts that only share a template.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from joblens import scratch
 from joblens.llm.linking import spanning_links
 from joblens.llm.minhash import BayesianTest, ExactTest, MinHash
+from joblens.llm.rare_shingles import split_by_rare_shingles
 from joblens.llm.tables import whole_row, with_fields
 from joblens.operators.components import connected_components
 from joblens.operators.salting import attach_salted, lanes
@@ -51,7 +53,8 @@ def find_near_duplicates(documents: DataFrame, method: MinHash = MinHash(), bloc
     candidates = _shared_buckets(originals, method).withColumn("block_size", F.lit(block_size))
     suspects = connected_components(spanning_links(candidates, ["signature"], partial(BayesianTest, method)))
     evidence = _with_texts(suspects, originals, texts, block_size)
-    confirmed = connected_components(spanning_links(evidence, ["signature", "text"], partial(ExactTest, method)))
+    split = partial(split_by_rare_shingles, method=method)
+    confirmed = connected_components(spanning_links(evidence, ["signature", "text"], partial(ExactTest, method), split))
 
     names = confirmed.groupBy("component").agg(F.min("node").alias("least"), lanes("node"))
     named = originals.select("digest", "node", "lanes").join(
@@ -64,10 +67,14 @@ def find_near_duplicates(documents: DataFrame, method: MinHash = MinHash(), bloc
 
 
 def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """The rows that `find_near_duplicates` keeps, with all their columns. A row that is repeated stays once."""
+    """The rows that `find_near_duplicates` keeps, with all their columns. Only wholly equal rows are made one."""
     dropped = find_near_duplicates(documents, method).where(~F.col("kept")).select("doc_id")
-    rows = documents.select(F.col("doc_id").cast("long"), whole_row(documents)).join(dropped, "doc_id", "left_anti")
-    return rows.withColumn("content", F.xxhash64("row.text")).dropDuplicates(["doc_id", "content"]).select("row.*")
+    content = F.md5(F.to_json(F.col("row").withField("text", F.xxhash64("row.text"))))
+    rows = documents.select(F.col("doc_id").cast("long"), whole_row(documents))
+    with_id = rows.where(F.isnotnull("doc_id")).join(dropped, "doc_id", "left_anti")
+    with_id = with_id.withColumn("content", content).dropDuplicates(["doc_id", "content"])
+    without_id = rows.where(F.isnull("doc_id")).withColumn("content", content).dropDuplicates(["content"])
+    return with_id.union(without_id).select("row.*")
 
 
 def _shared_buckets(originals: DataFrame, method: MinHash) -> DataFrame:

@@ -5,9 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from joblens.llm import jobs
-from joblens.llm.minhash import BayesianTest, MinHash
+from joblens.llm import jobs, linking
+from joblens.llm.minhash import BayesianTest, ExactTest, MinHash
 from joblens.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from joblens.llm.rare_shingles import split_by_rare_shingles
 from tests.llm.corpus import ODD_ROWS, components_by_brute_force, documents_of, prose, shingles_of
 from tests.support import jaccard, records, values
 
@@ -46,6 +47,49 @@ def test_crowded_groups_chains_and_borderline_pairs_lose_no_link(spark, many_tas
     assert_exact(found, dict(enumerate(texts)), 2)
 
 
+def templated(count: int) -> list[str]:
+    """Pages that share a template and about 0.7 of their shingles. One in fifty has a true near copy."""
+    pages = [f"{prose(1, 84)} {prose(100 + seed, 17)}" for seed in range(count)]
+    return pages + [edited(page, 1, seed) for seed, page in enumerate(pages[::50])]
+
+
+def test_pages_of_one_template_are_parted_before_their_blocks_meet(spark, monkeypatch):
+    texts, tiled, label_tiles = templated(600), [], linking._label_tiles
+
+    def count_and_label(tiles, order, payload, test):
+        tiled.append(tiles.count() if "text" in payload else 0)
+        return label_tiles(tiles, order, payload, test)
+
+    monkeypatch.setattr(linking, "_label_tiles", count_and_label)
+    found = find_near_duplicates(documents_of(spark, texts), MinHash(shingle_words=2), block_size=32)
+    assert_exact(found, dict(enumerate(texts)), 2)
+    assert len(texts) < sum(tiled) < 2 * len(texts)
+
+
+@pytest.mark.parametrize("count", [250, 500])
+def test_a_block_of_pages_of_one_template_takes_fewer_full_comparisons_than_it_has_pages(count, monkeypatch):
+    method, texts, compared = MinHash(shingle_words=2), templated(count), []
+    test = ExactTest(method, signatures(method, texts).append_column("text", pa.array(texts)))
+    count_shared = test._count_shared
+    monkeypatch.setattr(test, "_count_shared", lambda left, right: compared.extend(left) or count_shared(left, right))
+    assert len(test(*np.triu_indices(len(texts), 1))[0]) == count // 50 and len(compared) < count
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_rare_shingles_part_no_near_duplicates(spark, percent):
+    draw = random.Random(1)
+    texts = [
+        " ".join(f"{family}w{word}" for word in draw.sample(range(11), draw.randint(4, 10)))
+        for family in range(150)
+        for _ in range(3)
+    ]
+    members = documents_of(spark, texts).selectExpr("0 AS group", "doc_id AS node", "text")
+    groups = dict(values(split_by_rare_shingles(members, MinHash(1, percent / 100)), "node", "group"))
+    linked = components_by_brute_force(dict(enumerate(texts)), 1, percent)
+    assert all(groups[key] == groups[least] for key, least in linked.items() if key != least)
+    assert len(set(linked.values())) < len(texts) > len(groups)
+
+
 def test_odd_rows(odd_documents, no_documents):
     expected = [
         dict(doc_id=key, n_shingles=len(shingles_of(text, 5)), component_id=key, kept=True)

@@ -5,7 +5,7 @@ import pytest
 
 import corpus_pipeline
 from joblens import scratch
-from tests.llm.corpus import assert_well_packed, components_by_brute_force, words_of
+from tests.llm.corpus import DOCUMENTS, assert_well_packed, components_by_brute_force, words_of
 from tests.support import records, values
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -69,3 +69,39 @@ def test_odd_rows_and_no_rows(spark, corpus_dir, odd_documents, no_documents, na
     if name != "packing":
         assert result.columns == odd_documents.columns and set(rows) <= set(values(odd_documents))
     assert STAGES[name](spark, no_documents, corpus_dir).collect() == []
+
+
+TEXT = "the same six words every time"
+ROWS = [
+    (None, TEXT, "en", "web", 1),
+    (None, TEXT, "en", "web", 2),
+    (None, TEXT, None, "web", 2),
+    (None, TEXT, None, "web", 2),
+    (-1, TEXT, "en", "web", 1),
+    (-2, TEXT.upper(), "en", "web", 1),
+    (-2, TEXT.upper(), "en", "web", 2),
+    (-2, TEXT.upper(), "en", "web", 2),
+    (-3, "123", "en", "web", 3),
+    (-4, "", "en", "web", 0),
+    (None, None, None, "web", None),
+]
+
+
+@pytest.mark.parametrize(
+    "name, dropped",
+    [("language_id", {8, 9, 10}), ("quality_classifier", {9, 10}), ("near_dedup", {3, 4, 7}), ("source_mixing", set())],
+)
+def test_each_stage_drops_exactly_the_rows_that_it_should(spark, corpus_dir, name, dropped):
+    kept = [row for at, row in enumerate(ROWS) if at not in dropped]
+    result = STAGES[name](spark, spark.createDataFrame(ROWS, DOCUMENTS), corpus_dir)
+    assert Counter(values(result)) == Counter(kept)
+
+
+def test_each_odd_row_becomes_one_piece(spark, corpus_dir):
+    pieces = records(STAGES["packing"](spark, spark.createDataFrame(ROWS, DOCUMENTS), corpus_dir))
+    assert ids_of(pieces) == Counter(row[0] for row in ROWS) and assert_well_packed(pieces, 2048) == 1
+
+
+def test_a_corpus_that_names_no_language_is_not_emptied(spark, corpus_dir, caplog):
+    kept = STAGES["language_id"](spark, spark.createDataFrame(ROWS, DOCUMENTS).where("lang IS NULL"), corpus_dir)
+    assert values(kept) == ROWS[2:4] and "No document names its language" in caplog.text
