@@ -7,6 +7,7 @@ judge repeated rows alike.
 
 from __future__ import annotations
 
+import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,20 @@ from joblens.llm.packing import pack_pieces
 from joblens.llm.quality_classifier import fit_quality_classifier
 from joblens.llm.tokens import tokenize_pieces
 
+log = logging.getLogger("joblens.llm.pipeline")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``docs`` name, and drop the texts that are not clearly in one of them.
 
     Null, empty and letterless texts go. A row whose ``lang`` is null or wrong is judged by its text like any other.
-    If no row names a language, none can be recognised and all go.
+    If no row names a language there is nothing to judge by, so all texts with a letter stay, with a warning.
     """
-    return fit_language_identifier(docs).keep_identified(docs)
+    identifier = fit_language_identifier(docs)
+    if identifier.dictionaries:
+        return identifier.keep_identified(docs)
+    log.warning("No document names its language, so only texts without a letter are dropped")
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +49,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of texts that share 80% of their five-word shingles.
 
-    A repeated row stays once. Texts without words, and rows without an id, are no one's copies and stay.
+    Wholly equal rows stay once. Texts without words, and rows without an id, are no one's copies and stay.
     """
     return drop_near_duplicates(docs)
 
