@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joblens.functions.evaluation import using
 from joblens.llm.batches import over_texts, struct_of
 from joblens.llm.tables import whole_row, with_fields
 from joblens.llm.wildcards import WildcardAutomaton
@@ -105,7 +104,8 @@ class UrlFilter:
         return self.transform(pages.select(whole_row(pages), "url")).where(F.col("verdict") == ALLOW).select("row.*")
 
     def _decide(self, urls: pa.Array) -> pa.Array:
-        return self._outcomes.take(self._automaton.first_match(urls.to_numpy(zero_copy_only=False)))
+        resolved = [_without_parents(url) if "/.." in url else url for url in urls.to_numpy(zero_copy_only=False)]
+        return self._outcomes.take(self._automaton.first_match(resolved))
 
 
 def host_and_path(url: Column) -> Column:
@@ -114,18 +114,21 @@ def host_and_path(url: Column) -> Column:
 
 
 def canonical(host: Column, path: Column) -> tuple[Column, Column]:
-    """The host without user, port and final dots, and the path unescaped and without empty and dot segments."""
+    """The host without user, port and final dots, and the path unescaped and without empty and ``.`` segments."""
     server = F.regexp_replace(F.substring_index(host, "@", -1), r":[0-9]*+\z", "")
     # The decoder is one for forms, which would turn a plus into a space.
     unescaped = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
     plain = F.regexp_replace(F.concat(F.lit("/"), unescaped), r"/(?:/|\./|\.\z)*+", "/")
-    return F.rtrim(server, F.lit(".")), F.replace(using(plain, _without_parents), F.lit(_DIVIDER), F.lit("%23"))
-
-
-def _without_parents(path: Column) -> Column:
-    def step(so_far: Column, segment: Column) -> Column:
-        parent = F.regexp_replace(so_far, r"/[^/]*+\z", "")
-        return F.when(segment == "..", parent).otherwise(F.concat(so_far, F.lit("/"), segment))
-
-    segments = F.split(F.substr(F.regexp_replace(path, r"/\.\.\z", "/../"), F.lit(2)), "/")
-    return F.when(path.contains("/.."), F.aggregate(segments, F.lit(""), step)).otherwise(path)
+    return F.rtrim(server, F.lit(".")), F.replace(plain, F.lit(_DIVIDER), F.lit("%23"))
+
+
+def _without_parents(spellings: str) -> str:
+    """With each ``..`` of the canonical path, which comes last, taking the segment before it away."""
+    head, _, path = spellings.rpartition(_DIVIDER)
+    kept: list[str] = []
+    for segment in (path + "/" * path.endswith("/..")).split("/")[1:]:
+        if segment == "..":
+            del kept[-1:]
+        else:
+            kept.append(segment)
+    return f"{head}{_DIVIDER}/{'/'.join(kept)}"

@@ -15,6 +15,7 @@ import numpy as np
 
 _WORD_BITS = 64
 _WORDS_AT_ONCE = 1 << 16
+_FEWEST_SIDE_BY_SIDE = 4
 _SYMBOL = re.compile(r"\\(?P<escaped>.)|\[(?P<negated>!?)(?P<members>[^\]]+)\]|(?P<plain>.)", re.DOTALL)
 
 
@@ -59,15 +60,26 @@ class WildcardAutomaton:
     def _run(self, classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The last state of each text. They are read side by side, longest first, so the unfinished ones lead."""
         states = np.tile(self._start, (len(starts), 1))
-        for position, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
+        together = lengths[_FEWEST_SIDE_BY_SIDE:].max(initial=0)
+        for position, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(together)).tolist()):
             state = states[:unfinished]
             advanced = state << 1
             advanced[:, 1:] |= state[:, :-1] >> _WORD_BITS - 1
             advanced &= self._expecting[classes[starts[:unfinished] + position]]
             state &= self._loop
             state |= advanced
+        for row in np.flatnonzero(lengths > together):
+            states[row] = self._run_alone(states[row], classes[starts[row] + together : starts[row] + lengths[row]])
         return states
 
+    def _run_alone(self, words: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The same steps with all words in one integer, for the last few texts, which cannot share an array's cost."""
+        masks = (words, self._loop, *self._expecting)
+        state, loop, *expecting = (int.from_bytes(mask.astype("<u8").tobytes(), "little") for mask in masks)
+        for character_class in classes.tolist():
+            state = state << 1 & expecting[character_class] | state & loop
+        return np.frombuffer(state.to_bytes(words.nbytes, "little"), "<u8")
+
     def _lowest_pattern(self, accepted: np.ndarray) -> np.ndarray:
         bits = np.unpackbits(accepted.astype("<u8").view(np.uint8), axis=1, bitorder="little")
         first = np.searchsorted(self._final_bits, bits.argmax(axis=1))

@@ -74,6 +74,7 @@ def test_no_spelling_gets_round_a_rule(spark):
         "http://a.net/../open/deep/../../private/x",
         "http://a.net/private/x/..",
         "http://a.net/private/100%",
+        "http://a.net" + "/deep" * 60_000 + "/.." * 60_000 + "/private/x",
     ]
     others = ["http://a.net@b.net/private/x", "http://a.net/private/../open", "http://a.net"]
     pages = spark.createDataFrame([(url,) for url in disguised + others], "url string")
