@@ -22,12 +22,14 @@ from joblens.plans import (
     pay_models,
     quality,
     refresh,
+    retirement,
     rule_audit,
     skill_network,
     skills,
     trends,
 )
 from joblens.streaming import board as board_streams
+from joblens.streaming import fetch_queue
 from joblens.streaming import market as market_streams
 from joblens.streaming import postings as posting_streams
 
@@ -44,6 +46,7 @@ _JOBS = (
     board.upsert_by_link,
     board.board_upsert_changes,
     board.board_change_history,
+    retirement.retire_board_listings,
     # The crawl
     crawl.extract_posting_ids,
     crawl.new_board_links,
@@ -129,6 +132,7 @@ _JOBS = (
     approximate.approx_top_skills,
     # Streams
     board_streams.stream_unseen_ids,
+    fetch_queue.stream_fetch_queue,
     board_streams.stream_board_upserts,
     board_streams.stream_latest_board,
     board_streams.stream_detail_fetch_lag,

@@ -33,6 +33,7 @@ _OPTIONS = {
     "csv_dir": dict(metavar="DIR", help="folder of the scrapers' CSV files (default: the input folder)"),
     "rates": dict(type=json.loads, metavar="JSON", help='roubles per unit, such as {"USD": 85}'),
     "hours_per_month": dict(type=float, metavar="N", help="working hours that turn hourly pay into monthly pay"),
+    "absent_days": dict(type=float, metavar="N", help="days off all list pages after which a vacancy is closed"),
     "top": dict(type=int, metavar="N", help="length of the top list"),
     "byte_order_mark": dict(action="store_true", default=None, help="mark the files as UTF-8 for spreadsheets"),
 }

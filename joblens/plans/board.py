@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblens import scratch
-from joblens.functions.links import link_key
+from joblens.functions.links import link_key, vacancy_link
 from joblens.functions.text import strip
 from joblens.operators.dedup import keep_last
 from joblens.operators.ordered import slice_evenly, with_previous, with_running_total
 from joblens.operators.reshape import fan_out, union_all, with_schema
 from joblens.schemas import ARRIVAL_COLUMNS, LISTING_COLUMNS, TABLES
+from joblens.sources.board import stored_vacancies
 from joblens.sources.tables import read_table, read_table_or_empty, upsert_table, write_table
 from joblens.sources.upsert_table import UpsertTable
 
@@ -45,6 +46,11 @@ def open_board(spark: SparkSession, data_dir: str, out_dir: str) -> UpsertTable:
     return board
 
 
+def rows_of_vacancies(board: UpsertTable, named: DataFrame) -> DataFrame:
+    """The stored rows of the ``named`` vacancies, however their links are spelt, with their ``vacancy_id``."""
+    return stored_vacancies(board.read_matching(named.select(vacancy_link("vacancy_id").alias("link"))))
+
+
 def upsert_batches(board: UpsertTable, batches: DataFrame) -> None:
     """Apply ``batches`` to the stored table, reading and writing only the partitions of their links."""
     board.upsert(apply_batches(board.read_matching(batches), batches).where(F.isnotnull("batch_id")))

@@ -88,8 +88,11 @@ UPSERT_KEYS = {
     "board_listings": ("link",),
     "board_latest": ("link_key",),
     "board_pending": ("vacancy_id",),
+    "board_retired": ("link",),
     "dashboard_tops": ("section", "item"),
     "detail_fetch_lag": ("vacancy_id",),
+    "fetch_queue": ("vacancy_id",),
+    "fetched_vacancies": ("vacancy_id",),
     "live_candidates": ("source", "link"),
     "live_postings": ("url",),
     "pay_alerts": ("url",),

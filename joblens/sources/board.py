@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens.functions.evaluation import once
-from joblens.functions.links import stored_vacancy_id, vacancy_ids_in
+from joblens.functions.links import stored_vacancy_id, vacancy_id_of, vacancy_ids_in
 from joblens.functions.numbers import to_whole_number
 from joblens.functions.text import NOT_SPECIFIED, SPACE_CHARACTERS, match_text, or_empty
 from joblens.operators.keywords import KeywordRules
@@ -37,6 +37,12 @@ def sightings(payloads: DataFrame) -> DataFrame:
     return rows.select("payload_id", "vacancy_id", (F.col("id_no") + 1).alias("id_no"), "search_term", "fetched_at")
 
 
+def vacancy_pages(payloads: DataFrame) -> DataFrame:
+    """The detail pages that have a body, with the ``vacancy_id`` that they are about."""
+    pages = board_pages(payloads, "detail").where(F.col("body") != "")
+    return pages.withColumn("vacancy_id", once(vacancy_id_of("url"))).where(F.isnotnull("vacancy_id"))
+
+
 def stored_vacancies(board: DataFrame) -> DataFrame:
     """The rows of the board table that link to a vacancy page, give or take a slash, with its ``vacancy_id``."""
     return board.withColumn("vacancy_id", once(stored_vacancy_id("link"))).where(F.isnotnull("vacancy_id"))

@@ -1,7 +1,8 @@
 """Which files of an upserted table hold which keys, so that a batch need not open the others.
 
-A row belongs to the remainder of its key's hash, divided by the table's ``modulus``. The modulus doubles as the table
-grows, but files stay as they are until they are compacted: one written at half the modulus just covers two remainders.
+Every row has a `PLACE`, a hash of its key. The first ``depth`` bits of that are the number of its partition. The depth
+rises as the table grows, but files stay as they are until they are compacted: one that was written a level higher up
+just covers two partitions.
 """
 
 from __future__ import annotations
@@ -13,21 +14,30 @@ from typing import Any, NamedTuple
 
 from pyspark.sql.types import StructType
 
-REMAINDER = "_remainder"
+from joblens.sources.skipping import Span
+
+PLACE, PARTITION = "_place", "_partition"
+PLACE_BITS = 30
 
 
 class Part(NamedTuple):
-    """The files that one commit wrote for one remainder: changes, or else the base that later changes apply to."""
+    """The files that one commit wrote for one partition: changes, or else the base that later changes apply to."""
 
     commit: str
-    modulus: int
-    remainder: int
+    depth: int
+    number: int
     rows: int
     is_change: bool
 
     @property
     def folder(self) -> str:
-        return f"{REMAINDER}={self.remainder}"
+        return f"{PARTITION}={self.number}"
+
+    @property
+    def span(self) -> Span:
+        """The places that its rows may have."""
+        width = 1 << (PLACE_BITS - self.depth)
+        return Span(self.number * width, (self.number + 1) * width - 1)
 
 
 @dataclass(frozen=True)
@@ -35,41 +45,43 @@ class Manifest:
     """The state of a table. ``live_rows`` is its number of rows, if that is known without reading it."""
 
     schema: StructType
-    modulus: int = 1
+    depth: int = 0
     parts: tuple[Part, ...] = ()
     live_rows: int | None = 0
 
     @classmethod
     def from_json(cls, content: Mapping[str, Any]) -> Manifest:
         parts = tuple(Part(commit, *part) for commit, own in content["commits"].items() for part in own)
-        return cls(StructType.fromJson(content["schema"]), content["modulus"], parts, content["live_rows"])
+        return cls(StructType.fromJson(content["schema"]), content["depth"], parts, content["live_rows"])
 
     def to_json(self) -> dict[str, Any]:
         commits = defaultdict(list)
         for part in self.parts:
             commits[part.commit].append(part[1:])
-        return dict(schema=self.schema.jsonValue(), modulus=self.modulus, live_rows=self.live_rows, commits=commits)
+        return dict(schema=self.schema.jsonValue(), depth=self.depth, live_rows=self.live_rows, commits=commits)
 
-    def covering(self, remainders: Collection[int]) -> list[Part]:
-        """The parts that may hold rows of these remainders."""
-        moduli = {part.modulus for part in self.parts}
-        wanted = {(modulus, remainder % modulus) for modulus in moduli for remainder in remainders}
-        return [part for part in self.parts if (part.modulus, part.remainder) in wanted]
-
-    def remainders_of(self, parts: Iterable[Part]) -> set[int]:
-        return {remainder for part in parts for remainder in range(part.remainder, self.modulus, part.modulus)}
+    def covering(self, spans: Collection[Span]) -> list[Part]:
+        """The parts that may hold rows of these places."""
+        wanted = {depth: partitions_of(spans, depth) for depth in {part.depth for part in self.parts}}
+        return [part for part in self.parts if part.number in wanted[part.depth]]
 
     def partitions(self) -> list[list[Part]]:
         """The parts in the smallest groups that share no key, each of which can be compacted on its own."""
-        taken = {(part.modulus, part.remainder) for part in self.parts}
-        moduli, groups = sorted({modulus for modulus, _ in taken}), defaultdict(list)
+        taken = {(part.depth, part.number) for part in self.parts}
+        groups = defaultdict(list)
         for part in self.parts:
-            widest = next(modulus for modulus in moduli if (modulus, part.remainder % modulus) in taken)
-            groups[widest, part.remainder % widest].append(part)
+            enclosing = ((depth, part.number >> (part.depth - depth)) for depth in range(part.depth + 1))
+            groups[next(filter(taken.__contains__, enclosing))].append(part)
         return list(groups.values())
 
     def with_parts(self, added: Iterable[Part], dropped: Collection[Part], partition_rows: int) -> Manifest:
-        """With other parts, and a modulus that gives a remainder at most ``partition_rows`` of theirs on average."""
+        """With other parts, and a depth that gives a partition at most ``partition_rows`` of theirs on average."""
         parts = (*(part for part in self.parts if part not in dropped), *added)
         needed = max(sum(part.rows for part in parts) - 1, 0) // partition_rows
-        return replace(self, parts=parts, modulus=max(self.modulus, 1 << needed.bit_length()))
+        return replace(self, parts=parts, depth=max(self.depth, needed.bit_length()))
+
+
+def partitions_of(spans: Iterable[Span], depth: int) -> set[int]:
+    """The numbers of the partitions that these places fall into."""
+    shift = PLACE_BITS - depth
+    return {number for first, last in spans for number in range(first >> shift, (last >> shift) + 1)}

@@ -59,12 +59,8 @@ def append(rows: DataFrame, path: str, after: Version | None) -> None:
 
 
 def restore(spark: SparkSession, path: str, number: int) -> None:
-    """Make an earlier version of the output at ``path`` current again. This is one more version, and copies nothing."""
-    versions = versions_of(spark, path)
-    wanted = next((version for version in versions.history() if version.number == number), None)
-    if wanted is None:
-        raise FileNotFoundError(f"There is no version {number} of {path}")
-    versions.advance(versions.latest(), wanted.content)
+    """Make an earlier version of the output at ``path`` current again."""
+    versions_of(spark, path).restore(number)
 
 
 def _parts(spark: SparkSession, path: str, version: Version | None) -> dict:

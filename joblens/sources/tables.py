@@ -23,6 +23,7 @@ from joblens.sources.upsert_table import PARTITION_ROWS, UpsertTable
 log = logging.getLogger(__name__)
 
 PARTITION_ROWS_SETTING = "spark.joblens.upsert.partitionRows"
+UPSERTED = ".commits"
 
 # What a stream's batch finds the rows of these tables by. All spellings of a vacancy's link lie together.
 _LOOKUPS = {
@@ -38,7 +39,7 @@ def table_path(folder: str, name: str) -> str:
 def upsert_table(spark: SparkSession, folder: str, name: str) -> UpsertTable:
     lookup = _LOOKUPS[name]() if name in _LOOKUPS else None
     partition_rows = int(spark.conf.get(PARTITION_ROWS_SETTING, str(PARTITION_ROWS)))
-    return UpsertTable(spark, files.join(folder, f"{name}.commits"), UPSERT_KEYS[name], lookup, partition_rows)
+    return UpsertTable(spark, files.join(folder, name + UPSERTED), UPSERT_KEYS[name], lookup, partition_rows)
 
 
 def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:

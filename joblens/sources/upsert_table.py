@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from joblens import files
 from joblens.operators.dedup import keep_last
 from joblens.operators.reshape import attach, empty_table, union_all
-from joblens.sources.manifest import REMAINDER, Manifest, Part
+from joblens.sources import skipping
+from joblens.sources.manifest import PARTITION, PLACE, PLACE_BITS, Manifest, Part, partitions_of
 from joblens.sources.versions import Version, VersionedFolder
 
 PARTITION_ROWS = 500_000
@@ -20,6 +21,9 @@ PARTITION_ROWS = 500_000
 _LOOKUP, _REMOVED = "_lookup", "_removed"
 # A partition's base is rewritten once its changes have this share of its rows.
 _REWRITING_SHARE = 0.25
+_ALL_PLACES = skipping.Span(0, (1 << PLACE_BITS) - 1)
+# However few partitions there are, wanted keys are told apart by this many bits of their places.
+_LOOKUP_DEPTH = 12
 
 
 @dataclass(eq=False)
@@ -27,10 +31,12 @@ class UpsertTable:
     """A table with one row per key, in hash partitions of about ``partition_rows`` that split as it grows.
 
     An upsert writes only its own rows, and counts once a new `Manifest` names them. So a failure leaves the table as
-    it was. `read_matching` opens only the partitions that its keys fall into. When a partition has ``most_changes``
-    upserts, it is compacted on its own: they are merged into one, or into its base if they have grown large beside it.
+    it was. `read_matching` opens only the partitions that its keys fall into, and as files are sorted by the hash, a
+    few hundred keys cost about one page each. When a partition has ``most_changes`` upserts, it is compacted on its
+    own: they are merged into one, or into its base if they have grown large beside it.
 
-    Rows are placed and found by their key, or else by ``lookup``, whose value must follow from the key.
+    Rows are placed and found by their key, or else by ``lookup``, whose value must follow from the key. A new table
+    has 2 ** ``first_depth`` partitions.
 
     Files that this object wrote are removed one compaction after they were superseded, which leaves readers time to
     finish. Those of earlier runs stay.
@@ -42,43 +48,45 @@ class UpsertTable:
     lookup: Column | None = None
     partition_rows: int = PARTITION_ROWS
     most_changes: int = 8
+    first_depth: int = 2
     _own: _OwnFiles = field(default_factory=lambda: _OwnFiles(), init=False, repr=False)
 
     def exists(self) -> bool:
         return self._versions.latest() is not None
 
-    def manifest(self) -> Manifest:
-        return self._latest()[1]
+    def manifest(self, version: int | None = None) -> Manifest:
+        return self._latest()[1] if version is None else Manifest.from_json(self._versions.find(version).content)
 
-    def read(self) -> DataFrame:
-        manifest = self.manifest()
-        return self._live(manifest, manifest.parts).drop(_LOOKUP)
+    def read(self, version: int | None = None) -> DataFrame:
+        """All rows, as they are now or as they were in an earlier ``version`` that is still there."""
+        manifest = self.manifest(version)
+        return self._live(manifest, manifest.parts).select(*manifest.schema.names)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with any of ``wanted`` on the lookup, or else the key. ``wanted`` is read twice."""
-        manifest, wanted = self.manifest(), self._with_lookup(wanted).select(*self._placed_by)
-        remainders = [0]
-        if manifest.modulus > 1:
-            remainders = wanted.agg(F.collect_set(self._remainder(manifest))).first()[0]
-        rows = self._live(manifest, manifest.covering(remainders))
-        return attach(rows, wanted.distinct(), self._placed_by, "left_semi").drop(_LOOKUP)
+        manifest, wanted = self.manifest(), self._placed(wanted)
+        spans = skipping.occupied_spans(wanted, PLACE, PLACE_BITS - max(manifest.depth, _LOOKUP_DEPTH))
+        rows = self._live(manifest, manifest.covering(spans), skipping.near(PLACE, spans, _ALL_PLACES))
+        found = attach(rows, wanted.select(*self._placed_by).distinct(), self._placed_by, "left_semi")
+        return found.select(*manifest.schema.names)
 
     def count(self) -> int:
         """The number of rows. If the manifest lacks it, only the partitions that have changes are read."""
         manifest = self.manifest()
         if manifest.live_rows is not None:
             return manifest.live_rows
-        unsettled = {part for parts in manifest.partitions() if _changes(parts) for part in parts}
+        unsettled = _unsettled(manifest)
         return _rows(set(manifest.parts) - unsettled) + self._live(manifest, unsettled).count()
 
     def changes_since(self, earlier: Manifest) -> DataFrame:
         """The key and the whole ``old`` and ``new`` row of all that differs, from the partitions written to since."""
         manifest = self.manifest()
-        remainders = manifest.remainders_of(set(manifest.parts) ^ set(earlier.parts))
-        in_those = F.expr(f"{REMAINDER} IN ({', '.join(map(str, [-1, *remainders]))})")
+        spans = [part.span for part in set(manifest.parts) ^ set(earlier.parts)]
+        depth = max(manifest.depth, earlier.depth)
+        in_those = F.expr(f"{PARTITION} IN ({', '.join(map(str, [-1, *partitions_of(spans, depth)]))})")
         sides = [
-            self._live(state, replace(state, modulus=manifest.modulus).covering(remainders))
-            .withColumn(REMAINDER, self._remainder(manifest))
+            self._live(state, state.covering(spans))
+            .withColumn(PARTITION, _partition(depth))
             .where(in_those)
             .select(*self.keys, F.struct(*state.schema.names).alias(side))
             for side, state in (("old", earlier), ("new", manifest))
@@ -89,8 +97,8 @@ class UpsertTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table. They are computed once, and may come from the table itself."""
         version = self._versions.latest()
-        manifest = Manifest(rows.schema.toNullable(), version.content["modulus"] if version else 1)
-        parts = self._write(manifest, self._with_lookup(rows), is_change=False)
+        manifest = Manifest(rows.schema.toNullable(), version.content["depth"] if version else self.first_depth)
+        parts = self._write(manifest, self._placed(rows), is_change=False)
         self._commit(version, replace(manifest, live_rows=_rows(parts)), parts)
         self._compact_around(parts)
 
@@ -102,18 +110,17 @@ class UpsertTable:
         if not self.exists():
             self.replace(rows)
             return
-        version, manifest = self._latest()
-        changes = [rows.to(manifest.schema).withColumn(_REMOVED, F.lit(False))]
-        if removed_keys is not None:
-            changes.append(removed_keys.withColumn(_REMOVED, F.lit(True)))
-        if parts := self._write(manifest, union_all(map(self._with_lookup, changes)), is_change=True):
-            self._commit(version, replace(manifest, live_rows=None if growth is None else self.count() + growth), parts)
-            self._compact_around(parts)
+        changes = [self._placed(rows.to(self.manifest().schema)).withColumn(_REMOVED, F.lit(False))]
+        self._change(changes if removed_keys is None else [*changes, self._removals(removed_keys)], growth)
+
+    def delete(self, rows: DataFrame, growth: int | None = None) -> None:
+        """`upsert` without new rows. Only the key and the lookup of ``rows`` count."""
+        self._change([self._removals(rows)], growth)
 
     def compact(self) -> None:
         """Merge all changes into their bases, for the fastest reading. Partitions without any keep their files."""
         version, manifest = self._latest()
-        self._rewrite(version, manifest, {part for parts in manifest.partitions() if _changes(parts) for part in parts})
+        self._rewrite(version, manifest, _unsettled(manifest))
 
     @property
     def _versions(self) -> VersionedFolder:
@@ -123,11 +130,13 @@ class UpsertTable:
     def _placed_by(self) -> Sequence[str]:
         return self.keys if self.lookup is None else [_LOOKUP]
 
-    def _with_lookup(self, rows: DataFrame) -> DataFrame:
-        return rows if self.lookup is None else rows.withColumn(_LOOKUP, self.lookup.cast("string"))
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        rows = rows if self.lookup is None else rows.withColumn(_LOOKUP, self.lookup.cast("string"))
+        return rows.withColumn(PLACE, F.shiftrightunsigned(F.xxhash64(*self._placed_by), 64 - PLACE_BITS).cast("int"))
 
-    def _remainder(self, manifest: Manifest) -> Column:
-        return F.pmod(F.xxhash64(*self._placed_by), F.lit(manifest.modulus))
+    def _removals(self, rows: DataFrame) -> DataFrame:
+        names = dict.fromkeys([*self.keys, *self._placed_by, PLACE])
+        return self._placed(rows).select(*names, F.lit(True).alias(_REMOVED))
 
     def _latest(self) -> tuple[Version, Manifest]:
         version = self._versions.latest()
@@ -135,32 +144,40 @@ class UpsertTable:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         return version, Manifest.from_json(version.content)
 
-    def _scan(self, manifest: Manifest, parts: Collection[Part]) -> DataFrame:
-        schema = StructType(list(manifest.schema)).add(_LOOKUP, "string").add(_REMOVED, "boolean")
+    def _scan(self, manifest: Manifest, parts: Collection[Part], places: Column | None = None) -> DataFrame:
+        schema = StructType(list(manifest.schema)).add(_LOOKUP, "string").add(PLACE, "integer").add(_REMOVED, "boolean")
         paths = [files.join(self.path, part.commit, part.folder) for part in parts]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+        return rows if places is None else rows.where(places)
 
-    def _last_changes(self, manifest: Manifest, changes: Collection[Part]) -> DataFrame:
-        in_order = self._scan(manifest, changes).withColumn("_commit", F.col("_metadata.file_path"))
+    def _last_of(self, changes: DataFrame) -> DataFrame:
+        in_order = changes.withColumn("_commit", F.col("_metadata.file_path"))
         return keep_last(in_order, self.keys, ["_commit"]).drop("_commit")
 
-    def _live(self, manifest: Manifest, parts: Collection[Part]) -> DataFrame:
-        """The current rows in these parts, which is right for every key that no other part covers."""
-        rows = self._scan(manifest, [part for part in parts if not part.is_change])
-        if changes := _changes(parts):
-            unchanged = attach(rows, self._scan(manifest, changes).select(*self.keys), self.keys, "left_anti")
-            rows = unchanged.union(self._last_changes(manifest, changes).where(~F.col(_REMOVED)))
+    def _live(self, manifest: Manifest, parts: Collection[Part], places: Column | None = None) -> DataFrame:
+        """The current rows in these parts and places, which is right for every key that no other part covers."""
+        rows = self._scan(manifest, [part for part in parts if not part.is_change], places)
+        if _changes(parts):
+            changes = self._scan(manifest, _changes(parts), places)
+            unchanged = attach(rows, changes.select(*self.keys), self.keys, "left_anti")
+            rows = unchanged.union(self._last_of(changes).where(~F.col(_REMOVED)))
         return rows.drop(_REMOVED)
 
+    def _change(self, changes: Sequence[DataFrame], growth: int | None) -> None:
+        version, manifest = self._latest()
+        if parts := self._write(manifest, union_all(changes), is_change=True):
+            self._commit(version, replace(manifest, live_rows=None if growth is None else self.count() + growth), parts)
+            self._compact_around(parts)
+
     def _write(self, manifest: Manifest, rows: DataFrame, is_change: bool) -> list[Part]:
-        placed = rows.withColumn(REMAINDER, self._remainder(manifest))
+        # Rebalancing gives a small partition one file, and spreads a large one over tasks.
+        gathered = rows.withColumn(PARTITION, _partition(manifest.depth)).hint("rebalance", F.col(PARTITION))
+        writer = gathered.sortWithinPartitions(PARTITION, PLACE).write.options(**skipping.WRITE_OPTIONS)
         with self._versions.new_data() as folder:
-            # Rebalancing gives a small remainder one file, and spreads a large one over tasks.
-            gathered = placed.hint("rebalance", F.col(REMAINDER)) if manifest.modulus > 1 else placed
-            gathered.write.parquet(folder.path, "append", partitionBy=REMAINDER)
-            written = self.spark.read.schema(f"{_REMOVED} boolean, {REMAINDER} long").parquet(folder.path)
-            counts = sorted(written.groupBy(REMAINDER).count().collect())
-        parts = [Part(folder.name, manifest.modulus, remainder, count, is_change) for remainder, count in counts]
+            writer.parquet(folder.path, "append", partitionBy=PARTITION)
+            written = self.spark.read.schema(f"{PLACE} int, {PARTITION} int").parquet(folder.path)
+            counts = sorted(written.groupBy(PARTITION).count().collect())
+        parts = [Part(folder.name, manifest.depth, number, count, is_change) for number, count in counts]
         self._own.add(folder, parts)
         return parts
 
@@ -177,7 +194,7 @@ class UpsertTable:
         for parts in filter(touched.intersection, manifest.partitions()):
             changes = _changes(parts)
             is_due = len({part.commit for part in changes}) >= self.most_changes
-            must_split = _rows(parts) > self.partition_rows and any(part.modulus < manifest.modulus for part in parts)
+            must_split = _rows(parts) > self.partition_rows and any(part.depth < manifest.depth for part in parts)
             if must_split or (is_due and _rows(changes) >= _REWRITING_SHARE * (_rows(parts) - _rows(changes))):
                 whole.update(parts)
             elif is_due:
@@ -191,7 +208,7 @@ class UpsertTable:
         if whole:
             added += self._write(manifest, self._live(manifest, whole), is_change=False)
         if only_changes:
-            added += self._write(manifest, self._last_changes(manifest, only_changes), is_change=True)
+            added += self._write(manifest, self._last_of(self._scan(manifest, only_changes)), is_change=True)
         if whole or only_changes:
             self._commit(version, manifest, added, {*whole, *only_changes})
 
@@ -225,6 +242,15 @@ class _OwnFiles:
         self._pointers.append(pointer)
 
 
+def _partition(depth: int) -> Column:
+    return F.shiftright(PLACE, PLACE_BITS - depth)
+
+
+def _unsettled(manifest: Manifest) -> set[Part]:
+    """All parts of the partitions that have changes."""
+    return {part for parts in manifest.partitions() if _changes(parts) for part in parts}
+
+
 def _changes(parts: Collection[Part]) -> list[Part]:
     return [part for part in parts if part.is_change]
 

@@ -45,6 +45,21 @@ class VersionedFolder:
     def latest(self) -> Version | None:
         return next(self.history(), None)
 
+    def find(self, number: int) -> Version:
+        for version in self.history():
+            if version.number == number:
+                return version
+        raise FileNotFoundError(f"There is no version {number} in {self.path}")
+
+    def restore(self, number: int) -> None:
+        """Make an earlier version current again. This is one more version, and copies nothing."""
+        self.advance(self.latest(), self.find(number).content)
+
+    def data_up_to(self, version: Version) -> list[str]:
+        """The names of the folders of `new_data` that were begun before this version, and so get no later pointer."""
+        numbers = {name: name.partition("-")[0] for name in files.list_names(self.spark, self.path)}
+        return [name for name, number in numbers.items() if number.isdigit() and int(number) <= version.number]
+
     @contextmanager
     def new_data(self) -> Iterator[files.OwnFolder]:
         """A folder to write to, whose name sorts after all that are in use. It is removed if the block fails."""

@@ -15,14 +15,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblens import scratch
-from joblens.functions.evaluation import once
 from joblens.functions.links import vacancy_id_of, vacancy_link
 from joblens.operators.dedup import keep_last
 from joblens.operators.keywords import KeywordRules
 from joblens.operators.reshape import union_all, with_schema
-from joblens.plans.board import BOARD_COLUMNS, keyed_scrapes, open_board, upsert_batches, with_actions
+from joblens.plans.board import (
+    BOARD_COLUMNS,
+    keyed_scrapes,
+    open_board,
+    rows_of_vacancies,
+    upsert_batches,
+    with_actions,
+)
 from joblens.schemas import TABLES
-from joblens.sources.board import board_pages, detail_listings, sightings, stored_vacancies
+from joblens.sources.board import detail_listings, sightings, vacancy_pages
 from joblens.sources.tables import read_rules, upsert_table
 from joblens.sources.upsert_table import UpsertTable
 from joblens.streaming.runner import FILES_PER_BATCH, append_table, catch_up, maintain_table, read_stream
@@ -30,16 +36,10 @@ from joblens.streaming.runner import FILES_PER_BATCH, append_table, catch_up, ma
 log = logging.getLogger(__name__)
 
 
-def _vacancy_pages(payloads: DataFrame) -> DataFrame:
-    pages = board_pages(payloads, "detail").where(F.col("body") != "")
-    return pages.withColumn("vacancy_id", once(vacancy_id_of("url"))).where(F.isnotnull("vacancy_id"))
-
-
 def known_vacancies(board: UpsertTable, named: DataFrame) -> DataFrame:
     """The ``named`` vacancies that the board table has. One taken from a page alone names it in ``from_payload``."""
     from_payload = F.when(F.count("*") == F.count("payload_id"), F.min("payload_id")).alias("from_payload")
-    stored = stored_vacancies(board.read_matching(named.select(vacancy_link("vacancy_id").alias("link"))))
-    return stored.groupBy("vacancy_id").agg(F.lit(True).alias("known"), from_payload)
+    return rows_of_vacancies(board, named).groupBy("vacancy_id").agg(F.lit(True).alias("known"), from_payload)
 
 
 def _can_add(payload_id: Column) -> Column:
@@ -54,7 +54,7 @@ def _can_add(payload_id: Column) -> Column:
 def _named_vacancies(payloads: DataFrame) -> DataFrame:
     """Each vacancy that some page is about, and whether a list page is among them."""
     listed = sightings(payloads).select("vacancy_id", F.lit(True).alias("listed"))
-    fetched = _vacancy_pages(payloads).select("vacancy_id", F.lit(False).alias("listed"))
+    fetched = vacancy_pages(payloads).select("vacancy_id", F.lit(False).alias("listed"))
     return listed.union(fetched).groupBy("vacancy_id").agg(F.max("listed").alias("listed"))
 
 
@@ -67,7 +67,7 @@ def ingest_batch(payloads: DataFrame, rules: KeywordRules, board: UpsertTable, p
     """
     named = scratch.stage(_named_vacancies(payloads))
     known = scratch.stage(known_vacancies(board, named))
-    pages = _vacancy_pages(payloads).join(known, "vacancy_id", "left").where(_can_add(F.col("payload_id")))
+    pages = vacancy_pages(payloads).join(known, "vacancy_id", "left").where(_can_add(F.col("payload_id")))
     details = detail_listings(pages, rules).select(
         vacancy_id_of("link").alias("vacancy_id"), F.struct("payload_id", *BOARD_COLUMNS).alias("detail")
     )
@@ -167,7 +167,7 @@ def fetch_lags(payloads: DataFrame, slow_seconds: int = 3600) -> DataFrame:
     sighting, and could not report a missing page without a watermark.
     """
     listed = sightings(payloads).select("vacancy_id", F.col("fetched_at").alias("listed_at"))
-    fetched = _vacancy_pages(payloads).select("vacancy_id", F.col("fetched_at").alias("detail_at"))
+    fetched = vacancy_pages(payloads).select("vacancy_id", F.col("fetched_at").alias("detail_at"))
     lag = (F.unix_micros("detail_at") - F.unix_micros("listed_at")) / 1e6
     state = F.when(lag.isNull(), "missing").when(lag > slow_seconds, "slow").otherwise("prompt")
     return (

@@ -10,6 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from joblens.plans.board import board_upsert_changes, open_board
+from joblens.plans.retirement import retire_board_listings
+from joblens.sources.skipping import Span, near
 from joblens.sources.tables import PARTITION_ROWS_SETTING, read_table
 from joblens.sources.upsert_table import UpsertTable
 from joblens.sources.versions import WriteConflict
@@ -24,6 +26,7 @@ from tests.support import (
     files_in,
     stop_in_pointer,
     stops,
+    utc,
     values,
 )
 
@@ -45,7 +48,7 @@ def table(spark, rows, out_dir) -> UpsertTable:
 
 
 def test_upserts_replace_insert_and_delete_across_compactions(spark, rows, out_dir):
-    table = UpsertTable(spark, out_dir, ["key"], most_changes=2)
+    table = UpsertTable(spark, out_dir, ["key"], most_changes=2, first_depth=0)
     assert not table.exists()
     table.upsert(rows(("a", 1), (None, 1), ("gone", 1)))
     table.upsert(rows((None, 2), ("b", 2)), removed_keys=rows(("gone", 0), ("a", 0)).select("key"))
@@ -57,7 +60,7 @@ def test_upserts_replace_insert_and_delete_across_compactions(spark, rows, out_d
 
 
 def test_random_upserts_equal_a_dictionary_while_partitions_split(spark, rows, out_dir):
-    draw, expected, moduli = random.Random(1), {}, set()
+    draw, expected, depths = random.Random(1), {}, set()
     table = UpsertTable(spark, out_dir, ["key"], F.substring("key", 1, 3), partition_rows=12, most_changes=2)
     table.replace(rows())
     keys = [None, *(f"{number:03d}{spelling}" for number in range(60) for spelling in "ab")]
@@ -67,7 +70,7 @@ def test_random_upserts_equal_a_dictionary_while_partitions_split(spark, rows, o
         table.upsert(rows(*[(key, step) for key in drawn[:size]]), removed)
         expected = {key: expected[key] for key in expected.keys() - drawn} | dict.fromkeys(drawn[:size], step)
         assert sorted(values(table.read()), key=str) == sorted(expected.items(), key=str)
-        moduli.add(len({part.modulus for part in table.manifest().parts}))
+        depths.add(len({part.depth for part in table.manifest().parts}))
         if step % 2:
             stems = {key and key[:3] for key in drawn}
             found = table.read_matching(rows(*[(stem, 0) for stem in stems]))
@@ -77,7 +80,7 @@ def test_random_upserts_equal_a_dictionary_while_partitions_split(spark, rows, o
             changes = table.changes_since(earlier).selectExpr("key", "old.value AS old", "new.value AS new")
             differences = {(key, before.get(key), expected.get(key)) for key in drawn if key in before | expected}
             assert set(values(changes)) == differences
-    assert max(moduli) > 1 and table.manifest().modulus >= 8
+    assert max(depths) > 1 and table.manifest().depth >= 3
 
 
 def test_a_lookup_opens_only_the_partitions_of_its_keys(table, rows):
@@ -88,6 +91,29 @@ def test_a_lookup_opens_only_the_partitions_of_its_keys(table, rows):
     assert values(table.read_matching(rows())) == table.read_matching(rows()).inputFiles() == []
 
 
+@pytest.mark.parametrize("count", [0, 1, 200, 600, 5000])
+def test_skipping_keeps_every_wanted_value(spark, count):
+    wanted = sorted(random.Random(count).sample(range(100_000), count) + [0, 99_999] * (count > 1))
+    condition = near("id", [Span(value, value) for value in wanted], Span(0, 99_999))
+    kept = {value for (value,) in values(spark.range(100_000).where(condition))}
+    assert kept == set(wanted) if count <= 200 else kept > set(wanted)
+
+
+def test_lookups_in_files_of_many_pages_find_the_latest_rows(spark, rows, out_dir):
+    draw, table = random.Random(2), UpsertTable(spark, out_dir, ["key"], partition_rows=20_000)
+    expected = dict(numbered(50_000)) | {None: 0}
+    table.replace(rows(*expected.items()))
+    changed = draw.sample(list(expected), 9000)
+    table.upsert(rows(*[(key, 1) for key in changed[:6000]]))
+    table.delete(rows(*[(key, 0) for key in changed[4000:]]))
+    expected = {key: 0 for key in expected.keys() - changed} | dict.fromkeys(changed[:4000], 1)
+    for count in (30, 500):
+        keys = [None, *(key for key, _ in draw.sample(numbered(60_000), count))]
+        found = table.read_matching(rows(*[(key, 0) for key in keys]))
+        assert dict(values(found)) == {key: expected[key] for key in keys if key in expected}
+    assert (table.read(version=1).count(), table.count()) == (50_001, len(expected))
+
+
 def test_small_changes_are_compacted_without_their_base_and_deletions_hold(table, rows):
     bases = data_files(table)
     table.upsert(rows(("k1", 1)))
@@ -102,7 +128,7 @@ def test_small_changes_are_compacted_without_their_base_and_deletions_hold(table
 
 def test_compacting_one_partition_leaves_the_files_of_the_others(table, rows, out_dir):
     bases, on_disk = data_files(table), files_in(out_dir)
-    neighbours = [key for key, _ in values(table.read().where(F.pmod(F.xxhash64("key"), F.lit(8)) == 3))][:15]
+    neighbours = [key for key, _ in values(table.read().where("shiftrightunsigned(xxhash64(key), 61) = 3"))][:15]
     for value in (1, 2):
         table.upsert(rows(*[(key, value) for key in neighbours]))
     kept = data_files(table) & bases
@@ -161,17 +187,33 @@ def test_a_long_run_removes_its_own_old_commits_and_no_others(spark, rows, out_d
     assert values(table.read()) == [("a", 4)]
 
 
-def test_a_small_batch_reads_no_more_when_the_board_grows_tenfold(spark, tmp_path, configure, caplog):
-    # Hadoop counts only the bytes of plain reads.
-    configure({PARTITION_ROWS_SETTING: "4000", "parquet.hadoop.vectored.io.enabled": "false"})
-
-    def bytes_so_far() -> int:
-        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+@pytest.fixture
+def bytes_so_far(spark, configure):
+    """Tells how much Spark has read. Hadoop counts only plain reads, and those with all that they read ahead."""
+    configure({"parquet.hadoop.vectored.io.enabled": "false"})
+    file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem
+    settings = file_systems.getLocal(spark._jsc.hadoopConfiguration()).getConf()
+    read_ahead = settings.get("io.file.buffer.size")
+    settings.set("io.file.buffer.size", "4096")
+    yield lambda: sum(each.getBytesRead() for each in file_systems.getAllStatistics())
+    settings.set("io.file.buffer.size", read_ahead)
+
+
+# Until partitions are full, the page indexes of their files still grow with the board.
+@pytest.mark.parametrize(
+    "settings, vacancies, board_rows, most_growth",
+    [({PARTITION_ROWS_SETTING: "4000"}, 1, 12_000, 1.3), ({}, 25, 100_000, 2)],
+    ids=["full partitions", "growing partitions"],
+)
+def test_a_small_batch_reads_little_more_when_the_board_grows_tenfold(
+    spark, tmp_path, configure, caplog, bytes_so_far, settings, vacancies, board_rows, most_growth
+):
+    configure(settings)
 
     def bytes_for_a_batch(size: int) -> tuple[int, int]:
         data, out_dir = Folder(tmp_path / str(size)), str(tmp_path / f"{size}-out")
         data.add("board_listings", pa.table({"row_id": range(size), "link": map(board_link, range(size))}))
-        data.add("specialty_rules", RULES).add("payloads", [list_page(size), detail_page(size)])
+        data.add("specialty_rules", RULES).add("payloads", [list_page(*range(1, vacancies), size), detail_page(size)])
         open_board(spark, data.path, out_dir)
         before = bytes_so_far()
         with caplog.at_level(logging.INFO, "joblens"):
@@ -180,8 +222,8 @@ def test_a_small_batch_reads_no_more_when_the_board_grows_tenfold(spark, tmp_pat
         assert f"{size + 1} rows, 1 of them new" in caplog.text and grown.count() == size + 1
         return for_the_batch, bytes_so_far() - before - for_the_batch
 
-    (small, small_scan), (large, large_scan) = bytes_for_a_batch(12_000), bytes_for_a_batch(120_000)
-    assert 0 < large < 1.3 * small and large_scan > 7 * small_scan
+    (small, small_scan), (large, large_scan) = bytes_for_a_batch(board_rows), bytes_for_a_batch(10 * board_rows)
+    assert 0 < large < most_growth * small and large_scan > 7 * small_scan
 
 
 def test_board_changes_are_listed_once_and_come_from_many_partitions(spark, folders, out_dir, configure):
@@ -190,3 +232,23 @@ def test_board_changes_are_listed_once_and_come_from_many_partitions(spark, fold
     assert_same_rows(board_upsert_changes(spark, folders["awkward"], out_dir), expected)
     assert board_upsert_changes(spark, folders["awkward"], out_dir).count() == 0
     assert_same_rows(read_table(spark, out_dir, "board_changes"), expected)
+
+
+def test_closed_vacancies_move_once_even_after_a_stop(spark, data, out_dir, monkeypatch, configure):
+    configure({PARTITION_ROWS_SETTING: "10"})
+    closed = [board_link(1), f" {board_link(1)}/"]
+    data.add("board_listings", [{"link": link} for link in [*closed, None, *map(board_link, range(2, 50))]])
+    times = {1: utc(2025, 1, 31, 23, 59), 2: utc(2025, 2, 1), 3: utc(2025, 3, 1), 4: None, 99: utc(2025, 1, 1)}
+    data.add("payloads", [list_page(vacancy, 3, fetched_at=time) for vacancy, time in times.items()])
+    board = open_board(spark, data.path, out_dir)
+    bases = data_files(board)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(UpsertTable, "delete", lambda *given, **named: 1 / 0)
+        retire_board_listings(spark, data.path, out_dir)
+
+    for _ in range(2):
+        retired = retire_board_listings(spark, data.path, out_dir)
+        assert values(retired, "link", "last_listed_at") == [(link, times[1]) for link in sorted(closed)]
+        left = [link for (link,) in values(board.read(), "link")]
+        assert len(left) == board.count() == 49 and not set(closed) & set(left)
+    assert bases < data_files(board) and len(data_files(board) - bases) == 1
