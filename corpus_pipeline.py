@@ -20,11 +20,13 @@ from joblens.llm.language import fit_language_identifier
 from joblens.llm.near_duplicates import drop_near_duplicates
 from joblens.llm.packing import pack_pieces
 from joblens.llm.quality_classifier import fit_quality_classifier
+from joblens.llm.session import in_small_batches
 from joblens.llm.tokens import tokenize_pieces
 
 log = logging.getLogger("joblens.llm.pipeline")
 
 
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``docs`` name, and drop the texts that are not clearly in one of them.
 
@@ -38,6 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
+@in_small_batches
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the ``labels`` of ``docs``, and drop the texts that score below 0.3.
 
@@ -46,6 +49,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return fit_quality_classifier(docs, tables.read(spark, sf_dir, "labels")).keep_good(docs)
 
 
+@in_small_batches
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of texts that share 80% of their five-word shingles.
 
@@ -62,6 +66,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return standard_mixture(docs).rows()
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack every row, repeats included: one row per piece, with its token ids, sequence and offset.
 

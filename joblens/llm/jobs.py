@@ -20,6 +20,7 @@ from joblens.llm.periodic_runs import RunDetector, strongest_run
 from joblens.llm.quality_classifier import fit_quality_classifier
 from joblens.llm.quality_rules import fit_quality_rules, trusted_sample
 from joblens.llm.sentence_pieces import PieceTokenizer
+from joblens.llm.session import in_small_batches
 from joblens.llm.tokens import tokenize_pieces
 from joblens.llm.url_filter import ALLOW, BLOCK, UrlFilter, UrlRule
 
@@ -33,6 +34,7 @@ SITE_RULES = (
 )
 
 
+@in_small_batches
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality. A fifth are ``held_out`` from learning, to measure the scores on."""
     documents = tables.read(spark, data_dir, "documents")
@@ -41,11 +43,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.transform(documents).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+@in_small_batches
 def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 80% of their word pairs, directly or through others."""
     return find_near_duplicates(tables.read(spark, data_dir, "documents"), MinHash(shingle_words=2))
 
 
+@in_small_batches
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its statistics, and by how much it reads like those labelled good."""
     documents = tables.read(spark, data_dir, "documents").select("doc_id", "text")
@@ -53,6 +57,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.transform(documents).drop("text")
 
 
+@in_small_batches
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language. A third are ``held_out`` from learning, to measure the predictions on."""
     documents = tables.read(spark, data_dir, "documents")
@@ -72,6 +77,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_index(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0))
 
 
+@in_small_batches
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell where each piece of each document lies in sequences of 2048 tokens."""
     return packing_manifest(tables.read(spark, data_dir, "documents"))
@@ -87,11 +93,13 @@ def formatted_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_in_chunks(text_messages(tables.read(spark, data_dir, "conversations")))
 
 
+@in_small_batches
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the `SITE_RULES`, or else by the built-in patterns of unwanted pages."""
     return UrlFilter(SITE_RULES).transform(tables.read(spark, data_dir, "pages").select("page_id", "url")).drop("url")
 
 
+@in_small_batches
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every document's licenses. The ``base`` figures cover bare mentions of the four commonest."""
     scanned = scan_licenses(tables.read(spark, data_dir, "documents").select("doc_id", "text"))
@@ -108,6 +116,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@in_small_batches
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align two tokenizers on every document, and tell how usual its links are in the whole corpus."""
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
@@ -115,11 +124,13 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.scored_documents().select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
 
 
+@in_small_batches
 def token_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often the tokens of two tokenizers overlap, and mark the best match of each token of the first."""
     return build_pair_index(tables.read(spark, data_dir, "documents"), TokenizerPair.load()).pairs
 
 
+@in_small_batches
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document with the SentencePiece model, and give digests of the ids and the text."""
     coded = PieceTokenizer.load().transform(tables.read(spark, data_dir, "documents").select("doc_id", "text"))
@@ -127,6 +138,7 @@ def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", "n_tokens", *digests, "verified")
 
 
+@in_small_batches
 def document_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the stretches of every document in which the same words come round at least four times."""
     return loop_report(tables.read(spark, data_dir, "documents"))

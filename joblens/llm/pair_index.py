@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from joblens import scratch
 from joblens.llm import alignment
 from joblens.llm.alignment import Aligner, TokenizerPair
-from joblens.llm.batches import byte_lengths, chunk_bounds, prefer_small_batches
+from joblens.llm.batches import byte_lengths, chunk_bounds
 from joblens.llm.bitmaps import SEGMENT_SLOTS, Bitmaps
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -82,7 +82,6 @@ def build_pair_index(
     says what becomes of null, empty and long texts. Each row is a document of its own, even if its id is null or
     repeated. No rows give an empty index.
     """
-    prefer_small_batches(documents.sparkSession)
     posting_fields = ", ".join(f"{name} {kind}" for name, kind in _POSTING_FIELDS.items())
     schema = StructType.fromDDL(f"position long, doc_id long, {alignment.FIELDS}, {posting_fields}")
     arrow_schema = to_arrow_schema(schema)
