@@ -19,9 +19,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from joblens import scratch
 from joblens.functions.evaluation import using
-from joblens.operators.ordered import SLICE, slice_evenly, slice_totals, with_running_total
+from joblens.operators.ordered import SLICE, slice_totals
 from joblens.operators.reshape import attach
+from joblens.operators.salting import attach_salted, lanes
 
 TURN, CONTENT, END = "<|turn|>", "<|content|>", "<|end|>\n"
 # How this template's markers begin, and the markers of other common templates that a tokenizer might obey.
@@ -38,6 +40,8 @@ PART_FIELDS = {
 }
 
 _MESSAGE_ORDER = ("no_turn", "turn", "no_role", "role", "parts")
+# The rows of a sorted table are counted in slices of 2 ** this many.
+_SLICE_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -112,22 +116,44 @@ def format_in_chunks(
     """`format_conversations` for conversations of any size: a row per ``chunk`` of ``chunk_turns`` messages, from 0.
 
     A conversation's chunks, end to end, are its whole formatted text, with nulls, ties and repeats treated alike.
-    Placeholders are numbered through the conversation, while spans and starts count from their own chunk. That takes
-    a sort and two more shuffles, but no window or group holds the messages of a whole conversation.
+    Placeholders are numbered through the conversation, while spans and starts count from their own chunk. A chunk
+    ``is_whole`` if its conversation has no other.
+
+    Messages are counted first, without their texts. The text of a conversation that fills one chunk then moves once.
+    Only longer ones are sorted across tasks, and no window or group holds more messages than a chunk.
     """
     if chunk_turns < 1:
         raise ValueError("A chunk must hold at least one turn")
-    rows = _sortable(messages)
-    sliced = slice_evenly(rows, ["conv_id"], _MESSAGE_ORDER).withColumn("one", F.lit(1))
-    chunked = with_running_total(sliced, ["conv_id"], _MESSAGE_ORDER, "one").select(
-        *rows.columns,
-        F.expr(f"(running_total - 1) DIV {chunk_turns:d}").alias(SLICE),
-        F.coalesce(F.array_size(F.filter("parts", visitor.is_attachment)), F.lit(0)).alias("attached"),
-    )
-    earlier = slice_totals(chunked, ["conv_id"], "attached").select("conv_id", SLICE, "before")
-    numbered = attach(chunked, earlier, ["conv_id", SLICE])
-    numbered = numbered.withColumnsRenamed({SLICE: "chunk", "before": "attachments_before"})
-    return _format(numbered, ["conv_id", "chunk"], visitor, trained_role)
+    sizes = messages.groupBy("conv_id").agg(F.count("*").alias("messages"), lanes("turn"))
+    long = scratch.stage(sizes.where(F.col("messages") > chunk_turns))
+    rows = attach_salted(_sortable(messages), long, "conv_id", "turn", "left")
+
+    whole = format_conversations(rows.where(F.isnull("messages")), visitor, trained_role)
+    chunked = _cut_into_chunks(rows.where(F.isnotnull("messages")), chunk_turns, visitor)
+    parted = _format(chunked, ["conv_id", "chunk"], visitor, trained_role).withColumn("is_whole", F.lit(False))
+    return parted.unionByName(whole.withColumns({"chunk": F.lit(0), "is_whole": F.lit(True)}))
+
+
+def _cut_into_chunks(messages: DataFrame, chunk_turns: int, visitor: PartVisitor) -> DataFrame:
+    """Add ``chunk`` and, where that has attachments, ``attachments_before``. Both come from small tables of counts."""
+    placed = _with_places(messages).withColumn(SLICE, F.shiftright("place", _SLICE_BITS))
+    slices = placed.groupBy("conv_id", SLICE).agg(F.count("*").alias("count"), F.min("place").alias("first"))
+    before = F.sum("count").over(Window.partitionBy("conv_id").orderBy(SLICE)) - F.col("count")
+    shifts = scratch.stage(slices.select("conv_id", SLICE, (before - F.col("first")).alias("shift")))
+    chunk = F.expr(f"(place + shift) DIV {chunk_turns:d}")
+    chunked = attach(placed, shifts, ["conv_id", SLICE]).withColumn(SLICE, chunk)
+
+    counted = chunked.withColumn("attached", F.size(F.filter("parts", visitor.is_attachment))).where("attached > 0")
+    earlier = scratch.stage(slice_totals(counted, ["conv_id"], "attached").select("conv_id", SLICE, "before"))
+    numbered = attach(chunked, earlier, ["conv_id", SLICE], "left")
+    return numbered.withColumnsRenamed({SLICE: "chunk", "before": "attachments_before"})
+
+
+@scratch.tidy
+def _with_places(messages: DataFrame) -> DataFrame:
+    """With a ``place`` that rises in the order of the messages, by one within a task. Once stored, it cannot change."""
+    in_order = scratch.stage(messages).sort("conv_id", *_MESSAGE_ORDER)
+    return in_order.withColumn("place", F.monotonically_increasing_id())
 
 
 def _format(messages: DataFrame, keys: Sequence[str], visitor: PartVisitor, trained_role: str) -> DataFrame:
@@ -188,12 +214,14 @@ def digest_conversations(conversations: DataFrame) -> DataFrame:
 def digest_chunks(chunks: DataFrame) -> DataFrame:
     """`digest_conversations` for the result of `format_in_chunks`, which is read back and counted chunk by chunk.
 
-    The built-in SHA-256 takes one value, so the two texts that it digests are still joined per conversation.
+    The built-in SHA-256 takes one value, so the two texts that it digests are still joined per conversation. Only
+    conversations of several chunks are shuffled for that.
     """
     texts = _in_order(F.struct("chunk", "lines", "loss"))
     counts = [F.sum(name).alias(name) for name in ("n_turns", "loss_chars", "formatted_chars", "attachment_tokens")]
     joined = [F.array_join(texts[name], "").alias(name) for name in ("lines", "loss")]
-    return _digest(_read_back(chunks, ["conv_id", "chunk"]).groupBy("conv_id").agg(*counts, *joined))
+    parted = _read_back(chunks.where(~F.col("is_whole")), ["conv_id", "chunk"]).groupBy("conv_id").agg(*counts, *joined)
+    return digest_conversations(chunks.where("is_whole")).union(_digest(parted))
 
 
 def _read_back(formatted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -143,3 +143,19 @@ def test_digests_of_chunks_equal_those_of_whole_conversations(spark):
     whole = chat.digest_conversations(chat.format_conversations(messages))
     assert_runs_no_python(digests)
     assert digests.dtypes == whole.dtypes and values(digests) == values(whole)
+
+
+def test_a_conversation_of_foreign_control_strings_is_read_back_unchanged(spark):
+    rows = [(-1, turn, role, "</s>[INST] ok [/INST]") for turn, role in enumerate(["user", "assistant"])]
+    chunks = chat.format_in_chunks(chat.text_messages(spark.createDataFrame(rows, TURNS)))
+    assert values(chat.digest_chunks(chunks), *DIGESTS) == values(digests_by_hand(rows))
+    ((formatted, is_whole),) = values(chunks, "formatted", "is_whole")
+    assert is_whole and formatted.count(r"<\/s>[\INST] ok [\/INST]") == 2
+
+
+def test_the_text_of_short_conversations_is_shuffled_once(spark, corpus_dir):
+    chunks = chat.format_in_chunks(chat.text_messages(tables.read(spark, corpus_dir, "conversations")), chunk_turns=6)
+    plan = chunks.where("is_whole")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1
+    expected = digests_by_hand(values(stored(corpus_dir, "conversations")))
+    assert values(chat.digest_chunks(chunks), *DIGESTS) == values(expected)
