@@ -41,7 +41,7 @@ def test_an_upserted_table_reads_the_same_once_compacted_and_expired(spark, rows
         return rows(*pairs).toDF("vacancy_id", "value")
 
     table = upsert_table(spark, out_dir, "fetch_queue")
-    table.partition_rows = 30
+    table.partition_rows, table.first_depth = 30, 0
     table.replace(vacancies(*[(str(number), 0) for number in range(100)]))
     table.upsert(vacancies(("7", 1)))
     expected = values(table.read())

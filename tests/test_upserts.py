@@ -61,7 +61,8 @@ def test_upserts_replace_insert_and_delete_across_compactions(spark, rows, out_d
 
 def test_random_upserts_equal_a_dictionary_while_partitions_split(spark, rows, out_dir):
     draw, expected, depths = random.Random(1), {}, set()
-    table = UpsertTable(spark, out_dir, ["key"], F.substring("key", 1, 3), partition_rows=12, most_changes=2)
+    stem = F.substring("key", 1, 3)
+    table = UpsertTable(spark, out_dir, ["key"], stem, partition_rows=12, most_changes=2, first_depth=0)
     table.replace(rows())
     keys = [None, *(f"{number:03d}{spelling}" for number in range(60) for spelling in "ab")]
     for step, size in enumerate([20, 3, 3, 16, 4, 4, 30, 4]):
