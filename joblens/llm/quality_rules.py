@@ -105,7 +105,9 @@ def fit_quality_rules(
 def trusted_sample(documents: DataFrame, labels: DataFrame, most_rows: int = 250_000) -> DataFrame:
     """The whole texts of ``most_rows`` documents that ``labels (doc_id, quality)`` marks with 1, or of all if fewer."""
     good = labels.where(F.col("quality") == 1).select("doc_id", F.lit(True).alias("label"))
-    return documents.select("doc_id", "text").join(sample_ids(good, most_rows), "doc_id", "left_semi")
+    # There is one label, so these are at most ``most_rows`` ids. Sending them out spares shuffling every text.
+    chosen = F.broadcast(sample_ids(good, most_rows).select("doc_id"))
+    return documents.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
 
 
 def count_ngrams(documents: DataFrame, buckets: int) -> np.ndarray:
