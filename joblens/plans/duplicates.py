@@ -10,8 +10,9 @@ from joblens.functions.evaluation import once
 from joblens.functions.skills import skill_set
 from joblens.functions.text import NOT_SPECIFIED, UNKNOWN, strip, words
 from joblens.operators.components import connected_components
+from joblens.operators.nearest_sets import nearest_of_other_owners
 from joblens.operators.salting import attach_salted, lanes, look_up_salted
-from joblens.operators.set_similarity import nearest_of_other_owners, similar_pairs
+from joblens.operators.set_similarity import similar_pairs
 from joblens.plans.archive import read_postings, with_employer
 from joblens.plans.listings import NO_SALARY, OK, read_listings, with_verdict
 

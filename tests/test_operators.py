@@ -17,7 +17,7 @@ from joblens.operators.linear_system import solve_symmetric
 from joblens.operators.ordered import SLICE, slice_evenly, with_previous, with_running_total
 from joblens.operators.quantiles import group_quantiles, quantile
 from joblens.operators.salting import attach_salted, join_in_tiles, lanes, look_up_salted
-from joblens.operators.set_similarity import nearest_of_other_owners, neighbouring_sets, similar_pairs
+from joblens.operators.set_similarity import similar_pairs
 from joblens.operators.spelling import join_within_edits
 from tests.support import assert_same_rows, edits, jaccard, values
 
@@ -177,49 +177,6 @@ def test_pairs_right_at_the_threshold_are_found_however_their_items_hash(spark):
     assert values(similar_pairs(twins, 0.8)) == [("g", first, first + 1, 0.8) for first in range(0, 20_000, 2)]
 
 
-def assert_true_best_of_other_owners(spark, members):
-    found = defaultdict(list)
-    nearest = nearest_of_other_owners(spark.createDataFrame(members, MEMBER_SCHEMA), threshold=0.5, k=3)
-    pairs = values(nearest, "id", "other_id", "similarity")
-    assert len({pair[:2] for pair in pairs}) == len(pairs)
-    for member_id, other_id, similarity in pairs:
-        member, other = members[member_id], members[other_id]
-        assert member[0] == other[0] and member[2] != other[2] and similarity == jaccard(member[3], other[3])
-        found[member_id].append(similarity)
-    for group, member_id, owner, items in members:
-        rivals = [jaccard(items, other[3]) for other in members if other[0] == group and other[2] != owner]
-        assert sorted(found[member_id]) == sorted(score for score in rivals if score >= 0.5)[-3:]
-
-
-def test_nearest_sets_are_the_true_best_of_other_owners(spark, members):
-    assert_true_best_of_other_owners(spark, members)
-
-
-def test_one_owners_variants_of_a_set_do_not_crowd_out_the_other_owners(spark, rng):
-    owned = [
-        (owner, [*core, f"extra {number}"])
-        for core in ("abcd", "ABCDEFGHIJKLMN")
-        for number, owner in enumerate(["agency"] * 300 + list("vwxyz"))
-    ]
-    owned += [(f"firm {number % 50}", map(str, rng.sample(range(25), rng.randint(3, 6)))) for number in range(1190)]
-    assert_true_best_of_other_owners(spark, [("g", at, owner, sorted(own)) for at, (owner, own) in enumerate(owned)])
-
-
-def test_compared_sets_grow_in_proportion_to_the_input(spark, rng):
-    sets = [("g", number, "", sorted(map(str, rng.sample(range(60), 12)))) for number in range(2000)]
-    table = spark.createDataFrame(sets, MEMBER_SCHEMA)
-    assert neighbouring_sets(table).count() <= 2.2 * neighbouring_sets(table.where("id < 1000")).count()
-
-
-def test_long_sets_are_scored_in_their_tiles_and_only_the_best_pairs_leave(spark, rng):
-    sets = [("g", number, str(number), sorted(map(str, rng.sample(range(18), 13)))) for number in range(800)]
-    table = spark.createDataFrame(sets, MEMBER_SCHEMA)
-    matches = neighbouring_sets(table)
-    assert matches.count() <= 2.2 * neighbouring_sets(table.where("id < 400")).count()
-    plan = matches._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan[plan.index("windowspecdefinition(key") : plan.index("SortMergeJoin [key")]
-
-
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
     rows = spark.range(4000).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id") % 50))
     joined = attach_salted(rows, rows.groupBy("key").agg(F.count("*").alias("size"), lanes("id")), "key", "id")
