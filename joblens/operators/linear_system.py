@@ -1,7 +1,7 @@
 """Sparse symmetric positive definite equations, solved by conjugate gradients (Hestenes and Stiefel, 1952).
 
-Matrix and vectors are tables throughout. A step is one join and one aggregation, and only four sums leave the
-cluster. It takes far fewer steps than power iteration or alternating updates would on the same problems.
+Matrix and vectors are tables throughout. A step is one lookup and one aggregation, and is steered by four sums. It
+takes far fewer steps than power iteration or alternating updates would on the same problems.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblens import scratch
+from joblens.operators.lookup import prepare_look_up
 from joblens.operators.reshape import fan_out
 
 log = logging.getLogger(__name__)
@@ -52,9 +53,9 @@ def _iterate(state: DataFrame, matrix: DataFrame, tolerance: float, most_steps:
         "curvature": F.sum(direction * image),
     }
 
-    goal = None
+    beside_matrix, goal = prepare_look_up(matrix, state, "unknown", "into"), None
     for step_no in range(1, most_steps + 1):
-        multiplied = matrix.join(state, "unknown").groupBy(F.col("into").alias("unknown")).agg(*product)
+        multiplied = beside_matrix(state).groupBy(F.col("into").alias("unknown")).agg(*product)
         state, sums = scratch.checkpoint_measuring(multiplied, **dot_products)
         if not sums["error"]:
             return state

@@ -12,8 +12,8 @@ from joblens.functions.numbers import finite
 from joblens.functions.salary import midpoint
 from joblens.functions.text import clean_location, or_unknown
 from joblens.operators.dedup import keep_last
+from joblens.operators.lookup import look_up
 from joblens.operators.reshape import with_schema
-from joblens.operators.salting import attach_salted, with_all_lanes
 from joblens.schemas import TABLES
 from joblens.sources.csv_files import csv_path, scan_csv
 from joblens.sources.publishing import current_paths
@@ -44,16 +44,11 @@ def translate_locations(postings: DataFrame, location_names: DataFrame | None) -
     """Add ``loc_en``: the English name of the location, or the location itself if the lookup lacks it.
 
     Without a lookup, the built-in names and rules apply.
-
-    There is no broadcast hint: Spark broadcasts the lookup as long as its files are small. Beyond that it splits a
-    hot location in a batch by itself, but not in a stream with state, where the join is salted instead.
     """
     if location_names is None:
         return with_place_names(postings)
-    if postings.isStreaming:
-        located = attach_salted(postings, with_all_lanes(location_names), "location", "posting_id", "left")
-    else:
-        located = postings.join(location_names, "location", "left")
+    identity = [name for name in ("posting_id", "url") if name in postings.columns]
+    located = look_up(postings, location_names, "location", identity or postings.columns, "left")
     return located.withColumn("loc_en", F.coalesce("loc_en", "location"))
 
 
