@@ -30,6 +30,7 @@ from joblens.plans import (
 )
 from joblens.streaming import board as board_streams
 from joblens.streaming import fetch_queue
+from joblens.streaming import listings as listing_streams
 from joblens.streaming import market as market_streams
 from joblens.streaming import postings as posting_streams
 
@@ -52,6 +53,7 @@ _JOBS = (
     crawl.new_board_links,
     crawl.crawl_health,
     crawl.extraction_health,
+    crawl.detail_page_health,
     crawl.search_term_yield,
     crawl.vacancy_spells,
     crawl.daily_open_vacancies,
@@ -136,6 +138,7 @@ _JOBS = (
     board_streams.stream_board_upserts,
     board_streams.stream_latest_board,
     board_streams.stream_detail_fetch_lag,
+    listing_streams.stream_source_listings,
     posting_streams.stream_postings_from_payloads,
     posting_streams.stream_pay_alerts,
     market_streams.stream_live_dashboard,

@@ -12,8 +12,9 @@ from joblens.functions.text import PLACEHOLDERS, unless_placeholder
 from joblens.operators.ordered import SLICE, with_running_total
 from joblens.operators.reshape import fan_out, union_all
 from joblens.sources import list_pages
-from joblens.sources.board import sightings, stored_vacancies
-from joblens.sources.tables import read_table, read_table_or_empty
+from joblens.sources.board import PROBLEMS, SELECTORS, detail_outcomes, sightings, stored_vacancies
+from joblens.sources.skipped import report_skipped
+from joblens.sources.tables import read_rules, read_table, read_table_or_empty, write_table
 
 
 def _read_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +93,34 @@ def extraction_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction_counts(listed)
 
 
+def outcome_counts(outcomes: DataFrame) -> DataFrame:
+    """Per crawl batch, its detail pages by outcome, and how often each field took its fallback or was missing."""
+    return outcomes.groupBy("batch_id").agg(
+        F.count("*").alias("pages"),
+        *[F.count_if(F.col("problem") == problem).alias(problem) for problem in PROBLEMS],
+        F.count_if(F.isnull("problem")).alias("listings"),
+        *[
+            F.count_if(F.array_contains(fields, name)).alias(f"{name}_{fields}")
+            for fields in ("fallbacks", "missing")
+            for name in SELECTORS
+            if (name, fields) != ("title", "missing")
+        ],
+    )
+
+
+def detail_page_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Account per crawl batch for every board detail page, and show where the usual selectors have stopped working.
+
+    Rising fallbacks warn of a change in the site's markup before any field is lost. The pages that gave no listing
+    are listed in ``board_skipped`` with the reason, so that robot checks and failures can be fetched again.
+    """
+    outcomes = detail_outcomes(read_table(spark, data_dir, "payloads"), read_rules(spark, data_dir))
+    outcomes = scratch.stage(outcomes.distinct())
+    skipped = outcomes.where(F.isnotnull("problem")).select("payload_id", "problem", "url")
+    report_skipped(skipped, out_dir, "board_skipped")
+    return write_table(outcome_counts(outcomes), out_dir, "detail_page_health")
+
+
 def term_yields(seen: DataFrame) -> DataFrame:
     """Per search term, the vacancies it showed, those it showed first and those only it showed."""
     finds = scratch.checkpoint(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from joblens import scratch
 from joblens.concurrency import side_by_side
-from joblens.schemas import LISTING_COLUMNS, listings_table
+from joblens.schemas import listings_table
 from joblens.sources import board, csv_text, list_pages
 from joblens.sources.skipped import report_skipped
 from joblens.sources.tables import read_rules, read_table, read_table_or_empty, write_table
@@ -30,11 +30,7 @@ def ingest_sources(
     all_pages = scratch.stage(list_pages.read_pages(landed, sources), partition_by="source")
 
     def write_listings(source: str) -> DataFrame:
-        listings = list_pages.candidates(all_pages.where(F.col("source") == source))
-        if source == list_pages.ALL_TRADES_SOURCE:
-            listings = list_pages.drop_other_trades(listings, read_rules(spark, data_dir))
-        columns = dict.fromkeys(["link", *LISTING_COLUMNS[source], "payload_id", "item_no"])
-        table = list_pages.first_per_link(listings.select("source", *columns)).drop("source")
+        table = list_pages.source_listings(all_pages, source, partial(read_rules, spark, data_dir))
         return write_table(table, out_dir, listings_table(source), keep_old_if_empty=source in _KEPT_IF_EMPTY)
 
     def write_skipped(source: str) -> None:

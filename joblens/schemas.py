@@ -85,7 +85,7 @@ TABLES = {
 TABLES["board_listings"].add("action", TEXT)
 
 UPSERT_KEYS = {
-    "board_listings": ("link",),
+    **{listings_table(source): ("link",) for source in SOURCES},
     "board_latest": ("link_key",),
     "board_pending": ("vacancy_id",),
     "board_retired": ("link",),
@@ -96,5 +96,6 @@ UPSERT_KEYS = {
     "live_candidates": ("source", "link"),
     "live_postings": ("url",),
     "pay_alerts": ("url",),
+    "skipped_payloads": ("payload_id",),
     "weekly_demand": ("week_start", "specialty"),
 }

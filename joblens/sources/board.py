@@ -13,15 +13,25 @@ from joblens.functions.evaluation import once
 from joblens.functions.links import stored_vacancy_id, vacancy_id_of, vacancy_ids_in
 from joblens.functions.numbers import to_whole_number
 from joblens.functions.text import NOT_SPECIFIED, SPACE_CHARACTERS, match_text, or_empty
-from joblens.operators.keywords import KeywordRules
+from joblens.operators.keywords import OTHER, KeywordRules
 from joblens.sources.markup import Element, deal_pages, parse_html, read_each, text_fields
 
 # On a page without skill tags the opening of the description stands in for them: this many characters are
 # stored, and this many decide whether the job is in IT.
 STORED_DESCRIPTION, MATCHED_DESCRIPTION = 500, 800
 
+# The element that usually holds a field of a detail page, and the one to fall back on where that is absent.
+SELECTORS = {
+    "title": (dict(tag="h1", css_class="vacancy-card__title"), dict(css_class="vacancy-card__title")),
+    "company": (dict(itemprop="legalName"), dict(css_class="vacancy-company-stats__name")),
+    "region": (dict(css_class="vacancy-requirements__city"), dict(css_class="vacancy-card__location")),
+    "description": (dict(itemprop="description"), dict(css_class="vacancy-card__description")),
+}
+# Why a detail page gives no listing. The first that applies counts.
+PROBLEMS = FAILED, EMPTY, UNTITLED, OTHER_TRADE = "failed", "empty", "untitled", "other_trade"
+
 _DETAIL = pa.struct(
-    text_fields("title", "company", "region", "salary_text", "salary_min", "salary_max", "skills", "description")
+    [*text_fields(*SELECTORS, "salary_text", "salary_min", "salary_max", "skills"), ("fallbacks", pa.list_(pa.utf8()))]
 )
 
 
@@ -50,14 +60,8 @@ def stored_vacancies(board: DataFrame) -> DataFrame:
 
 def detail_listings(pages: DataFrame, rules: KeywordRules, *further_fields: str) -> DataFrame:
     """The listing on each detail page that has a title and describes an IT job, on request with its ``description``."""
-    pages = deal_pages(pages.where(F.col("body") != "").select("payload_id", "url", "body"))
-    parsed = pages.select("payload_id", "url", once(read_each(F.col("body"), _read_detail, _DETAIL)).alias("page"))
-    titled = parsed.select("payload_id", "url", "page.*").where(F.col("title") != "")
-
-    def skills_or_description(length: int) -> Column:
-        return F.coalesce(F.nullif("skills", F.lit("")), F.substring(or_empty("description"), 1, length))
-
-    in_it = rules.keep_matching(titled, match_text("title", skills_or_description(MATCHED_DESCRIPTION)))
+    titled = _parsed(pages.where(F.col("body") != ""), "payload_id", "url").where(F.col("title") != "")
+    in_it = rules.keep_matching(titled, _matched_text())
     return in_it.select(
         "payload_id",
         F.col("url").alias("link"),
@@ -65,17 +69,53 @@ def detail_listings(pages: DataFrame, rules: KeywordRules, *further_fields: str)
         F.coalesce("company", F.lit(NOT_SPECIFIED)).alias("company"),
         *[F.coalesce(to_whole_number(name), F.lit(0)).alias(name) for name in ("salary_min", "salary_max")],
         F.coalesce("region", F.lit("Russia")).alias("region"),
-        skills_or_description(STORED_DESCRIPTION).alias("skills_req"),
+        _skills_or_description(STORED_DESCRIPTION).alias("skills_req"),
         F.coalesce(F.translate("salary_text", "\xa0", " "), F.lit(NOT_SPECIFIED)).alias("salary_text"),
         *further_fields,
     )
 
 
-def _read_detail(body: str) -> dict[str, str | None]:
-    page = parse_html(body)
+def detail_outcomes(payloads: DataFrame, rules: KeywordRules) -> DataFrame:
+    """Every response for a detail page, with the one of `PROBLEMS` that keeps it from `detail_listings`, if any.
+
+    Of the fields in `SELECTORS`, ``fallbacks`` has those that only the second selector found, and ``missing`` those
+    that neither did. Both are null for a page without a title, which is no vacancy page at all.
+    """
+    problem = F.when(~F.col("status").eqNullSafe(200), FAILED).when(or_empty("body") == "", EMPTY)
+    pages = payloads.where((F.col("source") == "board") & (F.col("kind") == "detail"))
+    pages = pages.withColumns({"problem": problem, "body": F.when(problem.isNull(), F.col("body"))})
+    labelled = rules.with_label(_parsed(pages, "batch_id", "payload_id", "url", "problem"), _matched_text())
+
+    is_titled = or_empty("title") != ""
+    on_reading = F.when(~is_titled, UNTITLED).when(F.col("specialty") == OTHER, OTHER_TRADE)
+    missing = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in SELECTORS]))
+    return labelled.select(
+        "batch_id",
+        "payload_id",
+        "url",
+        F.coalesce("problem", on_reading).alias("problem"),
+        F.when(is_titled, F.col("fallbacks")).alias("fallbacks"),
+        F.when(is_titled, missing).alias("missing"),
+    )
 
-    def of_class(name: str) -> Element | None:
-        return page.find(css_class=name)
+
+def _parsed(pages: DataFrame, *columns: str) -> DataFrame:
+    page = once(read_each(F.col("body"), _read_detail, _DETAIL)).alias("page")
+    return deal_pages(pages.select(*columns, "body")).select(*columns, page).select(*columns, "page.*")
+
+
+def _skills_or_description(length: int) -> Column:
+    return F.coalesce(F.nullif("skills", F.lit("")), F.substring(or_empty("description"), 1, length))
+
+
+def _matched_text() -> Column:
+    return match_text("title", _skills_or_description(MATCHED_DESCRIPTION))
+
+
+def _read_detail(body: str) -> dict[str, str | list[str] | None]:
+    page = parse_html(body)
+    usual = {name: page.find(**first) for name, (first, _) in SELECTORS.items()}
+    found = {name: usual[name] or page.find(**second) for name, (_, second) in SELECTORS.items()}
 
     def bound(name: str) -> str | None:
         boxes = page.find_all("span", itemprop="baseSalary")
@@ -83,14 +123,13 @@ def _read_detail(body: str) -> dict[str, str | None]:
         return meta and meta.attributes.get("content")
 
     return {
-        "title": _tight_text(page.find("h1", "vacancy-card__title") or of_class("vacancy-card__title")),
-        "company": _tight_text(page.find(itemprop="legalName") or of_class("vacancy-company-stats__name")),
-        "region": _tight_text(of_class("vacancy-requirements__city") or of_class("vacancy-card__location")),
-        "salary_text": _tight_text(of_class("vacancy-card__salary"), " "),
+        **{name: _tight_text(found[name]) for name in ("title", "company", "region")},
+        "salary_text": _tight_text(page.find(css_class="vacancy-card__salary"), " "),
         "salary_min": bound("minValue"),
         "salary_max": bound("maxValue"),
         "skills": ", ".join(map(_tight_text, page.find_all(css_class="vacancy-card__skills-item"))),
-        "description": _tight_text(page.find(itemprop="description") or of_class("vacancy-card__description"), " "),
+        "description": _tight_text(found["description"], " "),
+        "fallbacks": [name for name in SELECTORS if found[name] is not usual[name]],
     }
 
 

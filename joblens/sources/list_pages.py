@@ -5,7 +5,7 @@ All of it serves batches and streams alike. JSON and XML are read where they are
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,3 +77,12 @@ def drop_other_trades(listings: DataFrame, rules: KeywordRules) -> DataFrame:
 def first_per_link(listings: DataFrame) -> DataFrame:
     """For each link of each source, the listing that landed first. This also absorbs repeated payloads."""
     return keep_first(listings, ["source", "link"], ["payload_id", "item_no"])
+
+
+def source_listings(pages: DataFrame, source: str, get_rules: Callable[[], KeywordRules]) -> DataFrame:
+    """What ``pages`` give the table of one source. The rules are asked for only if that source needs them."""
+    listings = candidates(pages.where(F.col("source") == source))
+    if source == ALL_TRADES_SOURCE:
+        listings = drop_other_trades(listings, get_rules())
+    columns = dict.fromkeys(["link", *LISTING_COLUMNS[source], "payload_id", "item_no"])
+    return first_per_link(listings.select("source", *columns)).drop("source")

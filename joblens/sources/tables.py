@@ -91,6 +91,14 @@ def _find_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame | Non
 def write_table(rows: DataFrame, folder: str | None, name: str, keep_old_if_empty: bool = False) -> DataFrame:
     """Replace a table and return its new rows. Without a folder, it lasts until the application ends."""
     spark = rows.sparkSession
+    if folder and name in UPSERT_KEYS and (upserted := upsert_table(spark, folder, name)).exists():
+        # Readers prefer this form, and would never see rows that were published beside it.
+        rows = scratch.stage(rows)
+        if keep_old_if_empty and rows.isEmpty():
+            log.warning("No rows for %s; the old output stays", upserted.path)
+        else:
+            upserted.replace(rows)
+        return rows
     path = table_path(folder or scratch.new_folder(spark), name)
     written = publishing.replace(rows, path, DataFrameWriter.parquet, keep_old_if_empty)
     return spark.read.schema(rows.schema).parquet(written) if written else empty_table(spark, rows.schema)

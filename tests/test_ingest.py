@@ -1,7 +1,7 @@
 """Extraction from landed pages. The broken bodies here are made up for the tests."""
 
 import logging
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -9,8 +9,8 @@ from joblens.functions.text import PLACEHOLDERS
 from joblens.plans import crawl, ingest
 from joblens.sources.tables import read_table
 from tests import plain_readers
-from tests.samples import board_link, list_page, payload
-from tests.support import RULES, assert_same_rows, of_jobs, records, utc, values
+from tests.samples import board_link, detail_page, list_page, payload
+from tests.support import RULES, assert_same_rows, of_jobs, records, stored, utc, values
 
 LIST_JOBS = {
     "feed": ingest.ingest_feed_rss,
@@ -55,6 +55,48 @@ def test_detail_pages_equal_the_plain_reader(result, tables_dir):
     assert_same_rows(result, plain_readers.detail_pages(tables_dir))
 
 
+@of_jobs("detail_page_health")
+def test_detail_page_health_counts_what_the_plain_reader_finds(result, tables_dir):
+    selectors = {
+        "title": ("h1.vacancy-card__title", ".vacancy-card__title"),
+        "company": ("[legalName]", ".vacancy-company-stats__name"),
+        "region": (".vacancy-requirements__city", ".vacancy-card__location"),
+        "description": ("[description]", ".vacancy-card__description"),
+    }
+    extracted = {row["payload_id"] for row in plain_readers.detail_pages(tables_dir)}
+
+    def counted_under(page: dict) -> list[str]:
+        if page["status"] != 200 or not page["body"]:
+            return ["empty" if page["status"] == 200 else "failed"]
+        root = plain_readers.Tree(page["body"]).root
+        hits = {name: [plain_readers.select(root, each) for each in both] for name, both in selectors.items()}
+        if not any(map(plain_readers.text, sum(hits["title"], [])[:1])):
+            return ["untitled"]
+        unusual = [f"{name}_{'fallbacks' if other else 'missing'}" for name, (usual, other) in hits.items() if not usual]
+        return ["listings" if page["payload_id"] in extracted else "other_trade", *unusual]
+
+    landed = {row["payload_id"]: row for row in records(stored(tables_dir, "payloads"))}
+    pages = [row for row in landed.values() if (row["source"], row["kind"]) == ("board", "detail")]
+    expected = Counter((page["batch_id"], name) for page in pages for name in ["pages", *counted_under(page)])
+    counts = {(row["batch_id"], name): row[name] for row in records(result) for name in result.column_names[1:]}
+    assert Counter(counts) == expected
+
+
+def test_every_detail_page_is_accounted_for_once(spark, data, out_dir):
+    renamed = '<h2 class="vacancy-card__title">Developer</h2><i class="vacancy-card__location">Town</i>'
+    pages = [detail_page(1), {**detail_page(2), "body": renamed}, detail_page(3, "Baker"), detail_page(4, " ")]
+    pages += [{**detail_page(5), "body": None}, detail_page(6, status=503), detail_page(7, status=None), list_page(1)]
+    numbered = [{**page, "payload_id": number} for number, page in enumerate(pages, 1)]
+    data.add("specialty_rules", RULES).add("payloads", numbered * 2)
+    (health,) = records(crawl.detail_page_health(spark, data.path, out_dir))
+    assert {name: count for name, count in health.items() if count} == {
+        **dict(batch_id=1, pages=7, failed=2, empty=1, untitled=1, other_trade=1, listings=2),
+        **dict(title_fallbacks=1, region_fallbacks=1, company_missing=3, region_missing=2, description_missing=3),
+    }
+    skipped = values(read_table(spark, out_dir, "board_skipped"), "payload_id", "problem")
+    assert skipped == [(3, "other_trade"), (4, "untitled"), (5, "empty"), (6, "failed"), (7, "failed")]
+
+
 def rss(*items: str) -> str:
     inside = "".join(f"<item>{item}</item>" for item in items)
     return f"<rss><channel><title>Jobs: all</title><link>home</link>{inside}</channel></rss>"
