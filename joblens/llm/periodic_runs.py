@@ -3,7 +3,8 @@
 A *run* is a stretch whose words repeat at some smallest distance, its period, and that no neighbouring word extends.
 In one of the two lexicographic orders, a rotation of its period is the longest Lyndon word at its position (Bannai
 and others, "The 'Runs' Theorem", 2017). So each position has only two candidates, whatever the length of the period.
-Suffix trees of the text and of its reversal extend every candidate in both directions, in constant time.
+The suffix tree of the text extends every candidate forwards, in constant time. That of its reversal extends backwards
+those that can still become long enough.
 """
 
 from __future__ import annotations
@@ -94,15 +95,31 @@ class RunDetector:
 
         ahead = forward.common_extension(left, right)
         del forward
-        last = len(symbols) - 1
-        behind = SuffixTrees(np.roll(symbols[::-1], -1)).common_extension(last - left, last - right)
         period = right - left
+        needed = np.maximum(self.least_words, self.least_repeats * period)
+        # Every repeat of the root finds the run, so only the first counts, which has less than a period behind it.
+        can_reach = ahead + 2 * period - 1 >= needed
+        left, period, ahead, needed = (each[can_reach] for each in (left, period, ahead, needed))
+
+        owner = np.searchsorted(ends, left)
+        behind = _extend_backwards(symbols, sizes, owner, left, left + period)
         length = behind + period + ahead
-        # Every repeat of the root finds the run, so only the first counts.
-        found = (behind < period) & (length >= np.maximum(self.least_words, self.least_repeats * period))
-        start, length, period = (left - behind)[found], length[found], period[found]
-        owner = np.searchsorted(ends, start)
-        return np.stack([owner, start - (ends + 1 - sizes)[owner], length, period])[:, np.lexsort([period, start])]
+        start = left - behind - (ends + 1 - sizes)[owner]
+        runs = np.stack([owner, start, length, period])[:, (behind < period) & (length >= needed)]
+        owner, start, _, period = runs
+        return runs[:, np.lexsort([period, start, owner])]
+
+
+def _extend_backwards(
+    symbols: np.ndarray, sizes: np.ndarray, owner: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """How many symbols agree before each two positions of a text. Only texts that are asked about get a tree."""
+    if not len(owner):
+        return np.zeros_like(left)
+    is_asked = np.bincount(owner, minlength=len(sizes)) > 0
+    reversal = np.roll(symbols[np.repeat(is_asked, sizes)][::-1], -1)
+    mirror = len(reversal) - 1 + np.cumsum(sizes * ~is_asked)[owner]
+    return SuffixTrees(reversal).common_extension(mirror - left, mirror - right)
 
 
 def strongest_run(runs: Column | str = "runs") -> Column:

@@ -83,6 +83,15 @@ def test_all_runs_of_small_alphabets_equal_brute_force(parts, repeats):
         assert found["collapsed"] == collapsed_by_brute_force(text.split(), runs)
 
 
+@pytest.mark.parametrize("rotation", range(5))
+def test_a_run_of_just_the_least_length_is_found_in_any_rotation_among_texts_without_runs(rotation):
+    loop = [f"w{(at + rotation) % 5}" for at in range(20)]
+    parts = [["no", "run", "here"], loop, [], loop[:-1], ["nor", "here"], ["first", *loop, "zzz"], ["end"]]
+    found = RunDetector()._scan(pa.array(map(" ".join, parts))).field("runs").to_pylist()
+    runs = [[tuple(run.values()) for run in each] for each in found]
+    assert runs == [[], [(0, 20, 5)], [], [], [], [(1, 20, 5)], []]
+
+
 def test_the_report_equals_brute_force_on_the_sample(spark, corpus_dir, document_rows):
     expected = [report_by_brute_force(key, words_of(row["text"])) for key, row in sorted(document_rows.items())]
     assert values(jobs.document_loops(spark, corpus_dir)) == expected
