@@ -74,6 +74,12 @@ class Manifest:
             groups[next(filter(taken.__contains__, enclosing))].append(part)
         return list(groups.values())
 
+    def widened(self, schema: StructType) -> Manifest:
+        """With those columns of ``schema`` added that the table lacks. As in Spark, the case of a name is ignored."""
+        known = {name.lower() for name in self.schema.names}
+        added = [column for column in schema.toNullable() if column.name.lower() not in known]
+        return replace(self, schema=StructType([*self.schema, *added]))
+
     def with_parts(self, added: Iterable[Part], dropped: Collection[Part], partition_rows: int) -> Manifest:
         """With other parts, and a depth that gives a partition at most ``partition_rows`` of theirs on average."""
         parts = (*(part for part in self.parts if part not in dropped), *added)

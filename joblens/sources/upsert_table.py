@@ -105,17 +105,22 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None, growth: int | None = None) -> None:
         """Insert or replace ``rows``, one per key, and delete ``removed_keys``. Repeating it changes nothing.
 
-        A caller that knows the ``growth`` in the number of rows spares `count` from reading any.
+        A column that the table lacks is added to it, and reads as null in the older rows, whose files stay. A caller
+        that knows the ``growth`` in the number of rows spares `count` from reading any.
         """
         if not self.exists():
             self.replace(rows)
             return
-        changes = [self._placed(rows.to(self.manifest().schema)).withColumn(_REMOVED, F.lit(False))]
-        self._change(changes if removed_keys is None else [*changes, self._removals(removed_keys)], growth)
+        version, manifest = self._latest()
+        manifest = manifest.widened(rows.schema)
+        changes = [self._placed(rows.to(manifest.schema)).withColumn(_REMOVED, F.lit(False))]
+        if removed_keys is not None:
+            changes.append(self._removals(removed_keys))
+        self._change(version, manifest, changes, growth)
 
     def delete(self, rows: DataFrame, growth: int | None = None) -> None:
         """`upsert` without new rows. Only the key and the lookup of ``rows`` count."""
-        self._change([self._removals(rows)], growth)
+        self._change(*self._latest(), [self._removals(rows)], growth)
 
     def compact(self) -> None:
         """Merge all changes into their bases, for the fastest reading. Partitions without any keep their files."""
@@ -163,8 +168,7 @@ class UpsertTable:
             rows = unchanged.union(self._last_of(changes).where(~F.col(_REMOVED)))
         return rows.drop(_REMOVED)
 
-    def _change(self, changes: Sequence[DataFrame], growth: int | None) -> None:
-        version, manifest = self._latest()
+    def _change(self, version: Version, manifest: Manifest, changes: Sequence[DataFrame], growth: int | None) -> None:
         if parts := self._write(manifest, union_all(changes), is_change=True):
             self._commit(version, replace(manifest, live_rows=None if growth is None else self.count() + growth), parts)
             self._compact_around(parts)

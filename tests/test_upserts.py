@@ -138,6 +138,17 @@ def test_compacting_one_partition_leaves_the_files_of_the_others(table, rows, ou
     assert dict(values(table.read())) == dict(numbered(600)) | dict.fromkeys(neighbours, 2)
 
 
+def test_a_new_column_is_kept_without_rewriting_the_older_rows(table, rows):
+    bases = data_files(table)
+    table.upsert(rows(("k1", 1), ("k2", 1)).select(F.lit("remote").alias("mode"), "key", F.col("value").alias("Value")))
+    assert bases < data_files(table) and table.read().columns == ["key", "value", "mode"]
+    assert table.read(version=1).columns == ["key", "value"]
+    table.upsert(rows(("k2", 2)))
+    table.compact()
+    assert values(table.read().where("value > 0 OR mode IS NOT NULL")) == [("k1", 1, "remote"), ("k2", 2, None)]
+    assert table.count() == 600
+
+
 def test_an_empty_upsert_writes_nothing(table, rows, out_dir):
     before = files_in(out_dir)
     table.upsert(rows())
