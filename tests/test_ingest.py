@@ -72,8 +72,8 @@ def test_detail_page_health_counts_what_the_plain_reader_finds(result, tables_di
         hits = {name: [plain_readers.select(root, each) for each in both] for name, both in selectors.items()}
         if not any(map(plain_readers.text, sum(hits["title"], [])[:1])):
             return ["untitled"]
-        unusual = [f"{name}_{'fallbacks' if other else 'missing'}" for name, (usual, other) in hits.items() if not usual]
-        return ["listings" if page["payload_id"] in extracted else "other_trade", *unusual]
+        fields = [f"{name}_{'fallbacks' if other else 'missing'}" for name, (usual, other) in hits.items() if not usual]
+        return ["listings" if page["payload_id"] in extracted else "other_trade", *fields]
 
     landed = {row["payload_id"]: row for row in records(stored(tables_dir, "payloads"))}
     pages = [row for row in landed.values() if (row["source"], row["kind"]) == ("board", "detail")]
