@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import LinearRegression
 
-from joblens.learning.fair_pay import predict_salary_range
+from joblens.learning.fair_pay import impute_missing_salaries, predict_salary_range
 from joblens.learning.rare_traits import fit_effects
-from tests.samples import posting
+from tests.samples import listing, posting
 from tests.support import values
 
 # Only its own 30 skills tell what a team pays, which makes 36,000 traits.
@@ -43,3 +43,13 @@ def test_rare_effects_are_those_of_a_ridge_regression(spark, many_tasks):
     exact = np.linalg.solve(holds.T @ holds + 3 * np.eye(30), holds.T @ [miss for _, miss in rows])
     effects = dict(values(fit_effects(spark.createDataFrame(rows, "rare array<long>, miss double"), 3.0, 1e-4)))
     assert [effects.get(trait, 0) for trait in range(30)] == pytest.approx(exact, abs=0.02)
+
+
+def test_missing_salaries_learn_every_trait_with_a_bounded_model_on_the_driver(spark, data, coefficients_on_driver):
+    offers = [(skills, stated) for skills, pay in TEAMS for stated in (pay, pay, pay, pay, None)]
+    rows = [listing(str(at), skills=skills, salary_min=stated) for at, (skills, stated) in enumerate(offers)]
+    data.add("remote_listings", rows).add("specialty_rules", [dict(priority=1, label="Backend", pattern="developer")])
+    missing = impute_missing_salaries(spark, data.complete().path).where("role = 'missing'")
+    estimates = [pay for _, pay in values(missing, "row_id", "estimate")]
+    assert estimates == pytest.approx([pay for _, pay in TEAMS], rel=0.1)
+    assert max(coefficients_on_driver) <= 1 << 18
