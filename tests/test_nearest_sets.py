@@ -110,3 +110,17 @@ def test_the_work_on_variants_of_one_long_set_grows_in_proportion(work_for, owne
     members = [("g", owner_of(at), [*"ABCDEFGHIJKLM", at]) for at in range(2000)]
     half, whole = work_for(members[:1000], block_size=50), work_for(members, block_size=50)
     assert all(0 < whole[measure] <= 2.2 * half[measure] for measure in ("sent", "compared", "returned"))
+
+
+def test_short_sets_are_not_copied_more_often_as_their_keys_fill(work_for, rng):
+    members = [("g", str(at), rng.sample(range(24), 5)) for at in range(8000)]
+    half, whole = work_for(members[:4000]), work_for(members)
+    assert 0 < whole["sent"] <= 2.2 * half["sent"]
+    # A set of five has three keys, and takes at most three partners from each.
+    assert 0 < whole["returned"] <= 3 * 3 * len(members)
+
+
+def test_dense_short_sets_and_their_long_neighbours_find_the_true_best(spark, rng):
+    owners, sizes = ["agency"] * 10 + list("abcdefghijklmnopqrst"), [3, 4, 5, 6, 7, 9, 10, 11, 12]
+    members = [("g", rng.choice(owners), rng.sample(range(18), rng.choice(sizes))) for _ in range(1500)]
+    assert_true_best_of_other_owners(spark, members)
